@@ -1,0 +1,145 @@
+"""Gradient-boosted regression trees with squared error.
+
+Trees are grown in stages. The trees of a stage share a trunk, chosen on the residuals that the earlier stages
+left. Below a shared trunk the regions cannot affect each other, so each task boosts its own region through the
+whole stage without waiting for the others.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallywheel.models import regions
+from tallywheel.models.encoding import OneHot
+from tallywheel.models.regions import BINS, TASK, Binning, Split, Trunk, bin_matrix
+from tallywheel.models.subtrees import LeafRules, Trees, grow, on_grid
+from tallywheel.operators.metrics import PREDICTED
+from tallywheel.session import materialize
+
+TRUNK_DEPTH = 3
+
+
+class Stage(NamedTuple):
+    """A trunk, and for each of its regions the subtrees grown there."""
+
+    trunk: Trunk
+    subtrees: list[Trees]
+
+
+@dataclass(frozen=True)
+class BoostedModel:
+    """Its size depends on the number and depth of the trees, never on the training rows, so it can be broadcast."""
+
+    binning: Binning
+    base: float
+    stages: list[Stage]
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        return self.binning.apply(rows).withColumn(PREDICTED, self.base + _output_of(self.stages)).drop(BINS)
+
+    def split_gains(self) -> list[tuple[str, int, float]]:
+        """Per encoded feature: its splits and the squared error they removed. A shared trunk counts once."""
+        trunks = [split for stage in self.stages for split in stage.trunk.splits]
+        subtrees = [trees for stage in self.stages for trees in stage.subtrees]
+        feature = np.concatenate([[split.feature for split in trunks], *(trees.feature for trees in subtrees)])
+        gain = np.concatenate([[split.gain for split in trunks], *(trees.gain for trees in subtrees)])
+        gains = (gain[(feature == index) & (gain > 0)] for index in range(len(self.binning.names)))
+        return [(name, len(own), float(own.sum())) for name, own in zip(self.binning.names, gains)]
+
+    def to_json(self) -> dict:
+        stages = [
+            {
+                "trunk": [split._asdict() for split in trunk.splits],
+                "subtrees": [{name: array.tolist() for name, array in trees._asdict().items()} for trees in subtrees],
+            }
+            for trunk, subtrees in self.stages
+        ]
+        return {**asdict(self.binning), "base": self.base, "stages": stages}
+
+    @classmethod
+    def from_json(cls, content: dict) -> BoostedModel:
+        stages = [
+            Stage(Trunk(tuple(Split(**split) for split in stage["trunk"])), list(map(Trees.of, stage["subtrees"])))
+            for stage in content["stages"]
+        ]
+        return cls(Binning(content["borders"], OneHot(**content["category"])), content["base"], stages)
+
+
+@dataclass(frozen=True)
+class Boosting:
+    """Settings of a boosted ensemble. Each tree sees a random ``row_share`` of rows and ``feature_share`` of features.
+
+    Fewer ``trees_per_stage`` renew the trunk more often, at the cost of more Spark jobs. ``region_cells`` is the
+    size above which a region is divided further.
+    """
+
+    trees: int = 600
+    max_depth: int = 6
+    learning_rate: float = 0.05
+    row_share: float = 0.9
+    feature_share: float = 0.9
+    l1: float = 0.0
+    l2: float = 1.0
+    seed: int = 0
+    trees_per_stage: int = 200
+    region_cells: int = 250_000
+
+    def fit(self, train: DataFrame, numeric: Sequence[str], category: str, target: str) -> BoostedModel:
+        binning = Binning.fit(train, numeric, category)
+        cells = binning.cells(train, target)
+        base = float(on_grid(cells.agg(F.sum("total") / F.sum("weight")).first()[0]))
+        cells, stages = _minus(cells, F.lit(base)), []
+        for first in range(0, self.trees, self.trees_per_stage):
+            if stages:
+                cells = materialize(_minus(cells, _output_of(stages[-1:])))
+            stages.append(self._fit_stage(cells, range(self.trees)[first : first + self.trees_per_stage]))
+        return BoostedModel(binning, base, stages)
+
+    def _fit_stage(self, cells: DataFrame, tree_numbers: range) -> Stage:
+        rules, trunk_depth = LeafRules(l1=self.l1, l2=self.l2), min(TRUNK_DEPTH, self.max_depth // 2)
+        trunk = regions.plant_trunk(cells, rules, trunk_depth, self.max_depth - 1, self.region_cells)
+        depth_left = [self.max_depth - depth for depth in trunk.depths()]
+        seed, rate, row_share, feature_share = self.seed, self.learning_rate, self.row_share, self.feature_share
+
+        def boost(region: int, bins: np.ndarray, weight: np.ndarray, residual: np.ndarray) -> Trees:
+            # All regions draw the same features for a tree, but each draws its own rows.
+            feature_draws = np.random.default_rng([seed, tree_numbers.start])
+            row_draws = np.random.default_rng([seed, tree_numbers.start, region + 1])
+            trees = []
+            for _ in tree_numbers:
+                features = np.sort(feature_draws.permutation(len(bins))[: max(1, int(feature_share * len(bins)))])
+                drawn = row_draws.binomial(weight, row_share).astype(float)
+                tree = grow(bins, drawn, residual * drawn / weight, features, depth_left[region], rules)
+                # A shortened step removes rate * (2 - rate) of the error that the full step would remove.
+                trees.append(tree._replace(value=on_grid(rate * tree.value), gain=rate * (2 - rate) * tree.gain))
+                residual = residual - weight * trees[-1].total(bins)
+            return Trees.joined(trees)
+
+        tasks = cells.withColumn(TASK, regions.region_of(trunk))
+        grown = regions.grow_subtrees(tasks, len(depth_left), boost).toArrow().sort_by(TASK)
+        return Stage(trunk, [regions.trees_in_row(grown, region) for region in range(len(depth_left))])
+
+
+def _minus(cells: DataFrame, prediction: Column) -> DataFrame:
+    return cells.withColumn("total", F.col("total") - F.col("weight") * prediction)
+
+
+def _output_of(stages: Sequence[Stage]) -> Column:
+    @F.arrow_udf("double")
+    def output(column: pa.Array) -> pa.Array:
+        bins, total = bin_matrix(column), np.zeros(len(column))
+        for trunk, subtrees in stages:
+            located = trunk.locate(bins)
+            for region, trees in enumerate(subtrees):
+                inside = np.flatnonzero(located == region)
+                total[inside] += trees.total(bins.take(inside, axis=1))
+        return pa.array(total)
+
+    return output(BINS)

@@ -1,0 +1,102 @@
+"""Random regression forests.
+
+Deep trees grow with the training data, so a forest is never collected or broadcast. Its subtrees stay in a
+checkpointed table, and the cells to be predicted are shuffled to the subtrees of their region.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallywheel.models import regions
+from tallywheel.models.regions import BINS, TASK, Binning, Trunk, bin_matrix, trees_in_row
+from tallywheel.models.subtrees import LeafRules, Trees, grow, on_grid
+from tallywheel.operators.metrics import PREDICTED
+from tallywheel.session import materialize
+
+TRUNK_DEPTH = 2
+
+
+@dataclass(frozen=True)
+class TaskLayout:
+    """One task for each region and batch of trees."""
+
+    trunk: Trunk
+    batches: int
+
+    @property
+    def tasks(self) -> int:
+        return len(self.trunk.depths()) * self.batches
+
+    def assign(self, cells: DataFrame) -> DataFrame:
+        """Send each cell to all tasks of its region."""
+        copies = cells.withColumn(TASK, F.explode(F.sequence(F.lit(0), F.lit(self.batches - 1))))
+        return copies.withColumn(TASK, regions.region_of(self.trunk) * self.batches + F.col(TASK))
+
+
+@dataclass(frozen=True)
+class ForestModel:
+    binning: Binning
+    layout: TaskLayout
+    subtrees: DataFrame
+    trees: int
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        binned, tasks = self.binning.apply(rows), self.layout.tasks
+        cells = self.layout.assign(binned.select(BINS).distinct())
+        pairs = regions.by_task(cells, tasks).cogroup(regions.by_task(self.subtrees, tasks))
+        votes = pairs.applyInArrow(_vote, f"{BINS} array<short>, vote double")
+        means = votes.groupBy(BINS).agg((F.sum("vote") / self.trees).alias(PREDICTED))
+        return binned.join(means, BINS).drop(BINS)
+
+
+@dataclass(frozen=True)
+class Forest:
+    """Settings of a forest whose trees may split on every feature and each see a bootstrap sample of the rows.
+
+    The trees share one trunk, because splits chosen on that many rows hardly depend on the sample.
+    """
+
+    trees: int = 300
+    max_depth: int = 64
+    min_leaf_rows: int = 2
+    seed: int = 0
+    trees_per_task: int = 50
+    region_cells: int = 20_000
+
+    def fit(self, train: DataFrame, numeric: Sequence[str], category: str, target: str) -> ForestModel:
+        binning = Binning.fit(train, numeric, category)
+        cells, rules = binning.cells(train, target), LeafRules(self.min_leaf_rows)
+        trunk_depth = min(TRUNK_DEPTH, self.max_depth // 2)
+        trunk = regions.plant_trunk(cells, rules, trunk_depth, self.max_depth, self.region_cells)
+        depth_left = [self.max_depth - depth for depth in trunk.depths()]
+        seed, tree_numbers, batches = self.seed, range(self.trees), math.ceil(self.trees / self.trees_per_task)
+
+        def bag(task: int, bins: np.ndarray, weight: np.ndarray, total: np.ndarray) -> Trees:
+            region, batch = divmod(task, batches)
+            trees = []
+            for number in tree_numbers[batch::batches]:
+                drawn = np.random.default_rng([seed, number, region]).multinomial(weight.sum(), weight / weight.sum())
+                seen = np.flatnonzero(drawn)
+                sample = bins.take(seen, axis=1), drawn[seen].astype(float), (total * drawn / weight)[seen]
+                tree = grow(*sample, np.arange(len(bins)), depth_left[region], rules)
+                trees.append(tree._replace(value=on_grid(tree.value)))
+            return Trees.joined(trees)
+
+        layout = TaskLayout(trunk, batches)
+        subtrees = materialize(regions.grow_subtrees(layout.assign(cells), layout.tasks, bag))
+        return ForestModel(binning, layout, subtrees, self.trees)
+
+
+def _vote(cells: pa.Table, subtrees: pa.Table) -> pa.Table:
+    """The summed prediction of one task's subtrees for the cells of its region."""
+    bins = cells[BINS].combine_chunks()
+    votes = trees_in_row(subtrees, 0).total(bin_matrix(bins)) if len(bins) else np.zeros(0)
+    return pa.table({BINS: bins.cast(pa.list_(pa.int16())), "vote": votes})

@@ -1,0 +1,204 @@
+"""How the work of growing regression trees is divided over the cluster.
+
+1. Each feature is cut into at most 256 bins, and the training rows are aggregated to *cells*: distinct
+   combinations of bins, with their row count and target sum. Only this step sees every row.
+2. The top levels of a tree, its *trunk*, are chosen from histograms that Spark aggregates over all cells.
+3. The trunk's leaves are *regions*. Cells are shuffled by region and each task grows the subtrees below one.
+
+Many trees share a trunk, so an ensemble costs a few Spark jobs. Spark ML runs a job for every level of every
+boosted tree, which takes minutes for hundreds of trees however small the data is. The division into trunk and
+in-memory subtrees follows PLANET (Panda et al., VLDB 2009).
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+from tallywheel.models.encoding import NotEnoughData, OneHot
+from tallywheel.models.subtrees import GRID, LAST_BIN, LeafRules, Trees
+from tallywheel.operators.frames import finite_values
+from tallywheel.operators.ordering import with_running_totals
+from tallywheel.session import materialize
+
+BINS = "_bins"
+TASK = "task"
+MAX_BINS = LAST_BIN + 1
+
+# A trunk split leaves each side this share of the cells, and a region this small is not worth dividing.
+MIN_SIDE_SHARE = 0.25
+MIN_CELLS_TO_DIVIDE = 256
+
+SUBTREES_SCHEMA = (
+    f"{TASK} int, depth array<long>, feature array<long>, cut array<long>, left array<long>, "
+    "value array<double>, gain array<double>"
+)
+
+
+@dataclass(frozen=True)
+class Binning:
+    """The bin borders of each numeric feature, and the labels of the category."""
+
+    borders: dict[str, list[float]]
+    category: OneHot
+
+    @classmethod
+    def fit(cls, train: DataFrame, numeric: Sequence[str], category: str) -> Binning:
+        """Give each value its own bin, or else space bins half by rows and half by distinct values.
+
+        Quantiles of the rows alone would lump a long tail, such as the one busy location, into a single bin.
+        """
+        one_hot = OneHot.fit(train, category)
+        if not one_hot.labels:
+            raise NotEnoughData("There are no training rows.")
+        tallies = finite_values(train, numeric).groupBy("column_name", "value").count().withColumn("values", F.lit(1))
+        ranked = with_running_totals(tallies, ["column_name"], ["value"], ["count", "values"])
+        rank, distinct = F.col("running_values"), F.col("total_values")
+        progress = (F.col("running_count") / F.col("total_count") + rank / distinct) / 2
+        bin_no = F.when(distinct > MAX_BINS, F.ceil(progress * MAX_BINS)).otherwise(rank)
+        extents = ranked.groupBy("column_name", bin_no).agg(F.min("value").alias("low"), F.max("value").alias("high"))
+
+        bins = {name: [] for name in numeric}
+        for extent in sorted(extents.collect(), key=lambda extent: extent.low):
+            bins[extent.column_name].append(extent)
+        return cls({name: [(a.high + b.low) / 2 for a, b in pairwise(bins[name])] for name in numeric}, one_hot)
+
+    @property
+    def names(self) -> list[str]:
+        return [*self.borders, *self.category.names]
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Add the array of each row's bins."""
+        outputs = [f"_bin_{index}" for index in range(len(self.borders))]
+        # Bucketizer wants two buckets at least; any border will do for a constant feature.
+        splits = [[-math.inf, *(borders or [0.0]), math.inf] for borders in self.borders.values()]
+        bucketed = Bucketizer(splitsArray=splits, inputCols=list(self.borders), outputCols=outputs).transform(rows)
+        bins = F.concat(F.array(*outputs).cast("array<short>"), self.category.flags().cast("array<short>"))
+        return bucketed.select(*rows.columns, bins.alias(BINS))
+
+    def cells(self, train: DataFrame, target: str) -> DataFrame:
+        total = F.sum(F.rint(F.col(target) * GRID) / GRID)
+        return materialize(self.apply(train).groupBy(BINS).agg(F.count("*").alias("weight"), total.alias("total")))
+
+
+class Split(NamedTuple):
+    region: int
+    feature: int
+    cut: int
+    gain: float
+
+
+@dataclass(frozen=True)
+class Trunk:
+    """All cells start in region 0. The n-th split moves its region's cells above the cut into a new region n."""
+
+    splits: tuple[Split, ...] = ()
+
+    def depths(self) -> list[int]:
+        """The number of splits above each region."""
+        depths = [0]
+        for split in self.splits:
+            depths[split.region] += 1
+            depths.append(depths[split.region])
+        return depths
+
+    def locate(self, bins: np.ndarray) -> np.ndarray:
+        region = np.zeros(bins.shape[1], dtype=int)
+        for new, split in enumerate(self.splits, 1):
+            region[(region == split.region) & (bins[split.feature] > split.cut)] = new
+        return region
+
+
+def region_of(trunk: Trunk) -> Column:
+    """``Trunk.locate`` as a Spark expression."""
+    below = [str(region) for region in range(len(trunk.splits) + 1)]
+    for split in reversed(trunk.splits):
+        moved = below.pop()
+        below[split.region] = f"if({BINS}[{split.feature}] > {split.cut}, {moved}, {below[split.region]})"
+    return F.expr(below[0])
+
+
+def plant_trunk(cells: DataFrame, rules: LeafRules, min_depth: int, max_depth: int, region_cells: int) -> Trunk:
+    """Split ``min_depth`` levels deep, and further wherever a region has more than ``region_cells`` cells."""
+    trunk, undivided = Trunk(), [0]
+    for depth in range(1, max_depth + 1):
+        chosen = _balanced_splits(_histograms(cells, trunk, undivided), rules)
+        undivided = []
+        for best in chosen.itertuples():
+            trunk = Trunk((*trunk.splits, Split(best.region, best.feature, best.cut, best.gain)))
+            sides = {best.region: best.left_cells, len(trunk.splits): best.right_cells}
+            undivided += [region for region, size in sides.items() if depth < min_depth or size > region_cells]
+        if not undivided:
+            break
+    return trunk
+
+
+def _histograms(cells: DataFrame, trunk: Trunk, regions: list[int]) -> pd.DataFrame:
+    """Cells, rows and target sum per region, feature and bin; the number of bins bounds what is fetched."""
+    return (
+        cells.withColumn("region", region_of(trunk))
+        .where(F.col("region").isin(regions))
+        .selectExpr("region", f"posexplode({BINS}) AS (feature, cut)", "weight", "total")
+        .groupBy("region", "feature", "cut")
+        .agg(*map(F.expr, ("count(*) AS cells", "sum(weight) AS weight", "sum(total) AS total")))
+        .toArrow()
+        .to_pandas()
+    )
+
+
+def _balanced_splits(histograms: pd.DataFrame, rules: LeafRules) -> pd.DataFrame:
+    """For each region, the best of the splits that share its cells out fairly."""
+    per_feature = histograms.set_index(["region", "feature", "cut"]).sort_index().groupby(["region", "feature"])
+    left, whole = per_feature.cumsum(), per_feature.transform("sum")
+    right = whole - left
+    merit_left, merit_right, merit_whole = (rules.merit(part.weight, part.total) for part in (left, right, whole))
+    candidates = pd.DataFrame(
+        {"gain": merit_left + merit_right - merit_whole, "left_cells": left.cells, "right_cells": right.cells}
+    )
+    allowed = (
+        (whole.cells >= MIN_CELLS_TO_DIVIDE)
+        & (np.minimum(left.cells, right.cells) >= MIN_SIDE_SHARE * whole.cells)
+        & (np.minimum(left.weight, right.weight) >= rules.min_rows)
+    )
+    candidates = candidates[allowed].reset_index()
+    return candidates.loc[candidates.groupby("region")["gain"].idxmax()]
+
+
+def by_task(rows: DataFrame, tasks: int) -> GroupedData:
+    """Group by the ``task`` column, each value in its own partition: the groups are small in bytes but not in work."""
+    return rows.repartitionById(tasks, TASK).groupBy(TASK)
+
+
+def grow_subtrees(
+    cells: DataFrame, tasks: int, grow_task: Callable[[int, np.ndarray, np.ndarray, np.ndarray], Trees]
+) -> DataFrame:
+    """Call ``grow_task(task, bins, weight, total)`` on each task's cells, in a fixed order; one row per result."""
+
+    def run(group: pa.Table) -> pa.Table:
+        bins = bin_matrix(group[BINS].combine_chunks())
+        order = np.lexsort(bins)
+        weight, total = (group[name].to_numpy()[order] for name in ("weight", "total"))
+        trees = grow_task(group[TASK][0].as_py(), bins.take(order, axis=1), weight, total)
+        return pa.table({TASK: group[TASK][:1], **{name: [array] for name, array in trees._asdict().items()}})
+
+    return by_task(cells, tasks).applyInArrow(run, SUBTREES_SCHEMA)
+
+
+def trees_in_row(subtrees: pa.Table, index: int) -> Trees:
+    """One row of the result of ``grow_subtrees``."""
+    return Trees.of({name: subtrees[name][index].values for name in Trees._fields})
+
+
+def bin_matrix(bins: pa.Array) -> np.ndarray:
+    """A column of bin arrays as a matrix with one row per feature."""
+    return np.ascontiguousarray(bins.flatten().to_numpy().reshape(len(bins), -1).T, dtype=np.uint8)

@@ -1,0 +1,130 @@
+"""Array arithmetic for the part of a regression tree that one task grows.
+
+The input is the binned cells of one region (see ``models.regions``): ``bins`` has one row per feature and one
+column per cell, ``weight`` is the number of training rows in each cell and ``total`` the sum of their targets.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+
+LAST_BIN = 255
+MIN_GAIN = 1e-6
+STEPS_AT_ONCE = 32_768
+
+# Targets and leaf values are multiples of 1 / GRID. Their sums are then exact, so the order in which Spark adds
+# them up changes neither a model nor a prediction.
+GRID = 2.0**20
+
+
+def on_grid(value: np.ndarray | float) -> np.ndarray:
+    return np.rint(value * GRID) / GRID
+
+
+@dataclass(frozen=True)
+class LeafRules:
+    """The least number of rows in a leaf, and the L1 and L2 penalties on its value."""
+
+    min_rows: int = 1
+    l1: float = 0.0
+    l2: float = 0.0
+
+    def value(self, weight: np.ndarray, total: np.ndarray) -> np.ndarray:
+        """The leaf value with the least penalised squared error; 0 for an empty leaf."""
+        return self._shrunk(total) / np.maximum(weight + self.l2, 1.0)
+
+    def merit(self, weight: np.ndarray, total: np.ndarray) -> np.ndarray:
+        """How much that value lowers the penalised squared error."""
+        return self._shrunk(total) ** 2 / np.maximum(weight + self.l2, 1.0)
+
+    def _shrunk(self, total: np.ndarray) -> np.ndarray:
+        return total - np.clip(total, -self.l1, self.l1) if self.l1 else total
+
+
+class Trees(NamedTuple):
+    """Trees as arrays over their nodes. A cell moves to ``left``, or to ``left + 1`` if its bin exceeds ``cut``.
+
+    A leaf is its own left child and has the last bin as its cut, so a cell that reaches it stays there.
+    """
+
+    depth: np.ndarray
+    feature: np.ndarray
+    cut: np.ndarray
+    left: np.ndarray
+    value: np.ndarray
+    gain: np.ndarray
+
+    @classmethod
+    def of(cls, arrays: Mapping[str, Sequence]) -> Trees:
+        return cls(*(np.asarray(arrays[name]) for name in cls._fields))
+
+    @classmethod
+    def joined(cls, parts: Sequence[Trees]) -> Trees:
+        starts = np.cumsum([0, *(len(part.left) for part in parts)])
+        shifted = (part._replace(left=part.left + start) for part, start in zip(parts, starts))
+        return cls(*map(np.concatenate, zip(*shifted)))
+
+    def total(self, bins: np.ndarray) -> np.ndarray:
+        """For each cell, the sum of the values of the leaves it falls in."""
+        flat, cell, roots = bins.ravel(), np.arange(bins.shape[1]), np.flatnonzero(self.depth == 0)
+        start, steps, total = self.feature * len(cell), self.depth.max(), np.zeros(len(cell))
+        trees_at_once = 1 + STEPS_AT_ONCE // (len(cell) + 1)
+        for first in range(0, len(roots), trees_at_once):
+            node = roots[first : first + trees_at_once, None]
+            for _ in range(steps):
+                node = self.left.take(node) + (flat.take(start.take(node) + cell) > self.cut.take(node))
+            total += self.value.take(node).sum(axis=0)
+        return total
+
+
+def grow(
+    bins: np.ndarray, weight: np.ndarray, total: np.ndarray, features: np.ndarray, max_depth: int, rules: LeafRules
+) -> Trees:
+    """Grow one least-squares tree level by level, splitting on the given features only."""
+    node = np.zeros(len(weight), dtype=int)
+    levels, first, count = [], 0, 1
+    while count:
+        node_weight, node_total = np.bincount(node, weight, count), np.bincount(node, total, count)
+        feature, cut, gain = np.zeros(count, dtype=int), np.zeros(count, dtype=int), np.zeros(count)
+        if len(levels) < max_depth:
+            # Nodes too small to split share slot 0 of the search, whose result is ignored.
+            is_open = (node_weight >= 2 * rules.min_rows) & (np.bincount(node, minlength=count) > 1)
+            slot = is_open.cumsum() * is_open
+            found = _best_splits(bins, slot[node], is_open.sum() + 1, weight, total, features, rules)
+            feature, cut, gain = (best[slot] * is_open for best in found)
+        splits = gain > MIN_GAIN
+        child = 2 * (splits.cumsum() - 1)
+        left = first + np.where(splits, count + child, np.arange(count))
+        cut = np.where(splits, cut, LAST_BIN)
+        depth = np.full(count, len(levels))
+        levels.append((depth, feature, cut, left, rules.value(node_weight, node_total), gain * splits))
+
+        if not splits.all():
+            moving = np.flatnonzero(splits[node])
+            bins, node, weight, total = bins.take(moving, axis=1), node[moving], weight[moving], total[moving]
+        node = child[node] + (bins[feature[node], np.arange(len(node))] > cut[node])
+        first, count = first + count, 2 * int(splits.sum())
+    return Trees(*map(np.concatenate, zip(*levels)))
+
+
+def _best_splits(bins, node, nodes, weight, total, features, rules):
+    """Feature, cut and gain of each node's best split; the gain is 0 where the leaf rules allow none."""
+    widths = bins.max(axis=1, initial=0)[features].astype(int) + 1
+    weights, totals = [], []
+    for feature, width in zip(features, widths):
+        slot = node * width + bins[feature]
+        weights.append(np.bincount(slot, weight, nodes * width).reshape(nodes, width).cumsum(axis=1))
+        totals.append(np.bincount(slot, total, nodes * width).reshape(nodes, width).cumsum(axis=1))
+    left_weight, left_total = np.hstack(weights), np.hstack(totals)
+    all_weight, all_total = left_weight[:, -1:], left_total[:, -1:]
+    right_weight = all_weight - left_weight
+
+    merit = rules.merit(left_weight, left_total) + rules.merit(right_weight, all_total - left_total)
+    merit *= np.minimum(left_weight, right_weight) >= rules.min_rows
+    best = merit.argmax(axis=1)
+    gain = np.maximum(merit[np.arange(nodes), best] - rules.merit(all_weight, all_total)[:, 0], 0.0)
+    return np.repeat(features, widths)[best], best - np.repeat(widths.cumsum() - widths, widths)[best], gain
