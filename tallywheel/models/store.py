@@ -43,6 +43,7 @@ class ModelStore:
 
     def __init__(self, spark: SparkSession, output_dir: str, name: str = MODEL_NAME):
         self.spark = spark
+        self.output_dir = output_dir
         self.name = name
         self.versions = Versions(spark, f"{output_dir}/models/{name}/versions")
         self._promotions = Versions(spark, f"{output_dir}/models/{name}/promotions")
@@ -63,15 +64,16 @@ class ModelStore:
         found = self.find(version)
         return StoredModel(self.name, found.number, load_model(self.spark, found.path), found.facts)
 
+    def aliases(self) -> dict[str, int]:
+        """The version that each alias names, for those that name one."""
+        newest, promotion = self.versions.latest(), self._promotions.latest()
+        numbers = {CANDIDATE: newest and newest.number, PRODUCTION: promotion and promotion.facts["version"]}
+        return {alias: number for alias, number in numbers.items() if number}
+
     def find(self, version: int | str) -> Version:
         """The folder and training record of a version, given by number or alias."""
-        if version == CANDIDATE:
-            found = self.versions.latest()
-        elif version == PRODUCTION:
-            promotion = self._promotions.latest()
-            found = promotion and self.versions.get(promotion.facts["version"])
-        else:
-            found = self.versions.get(int(version)) if str(version).isdecimal() else None
+        number = int(version) if str(version).isdecimal() else self.aliases().get(version)
+        found = self.versions.get(number) if number else None
         if found is None:
             raise ModelNotFound(f"Model {self.name} has no version '{version}' in {self.versions.root}")
         return found

@@ -97,3 +97,7 @@ def changed_hours(ledger: DataFrame) -> DataFrame:
     after = F.sum("change").over(Window.partitionBy(TIME).orderBy(F.asc_nulls_first(VERSION)))
     counts = ledger.select(VERSION, TIME, (after - F.col("change")).alias("count_before"), after.alias("count_after"))
     return counts.where(F.col(VERSION).isNotNull())
+
+
+def _recency() -> Column:
+    return F.struct(VERSION, "update_id")

@@ -11,6 +11,12 @@ from tallywheel.sources.raw import RawTables
 from tallywheel.sources.workspace import Workspace
 
 
+def stored_trips(workspace: Workspace) -> PartitionedTable:
+    """The copy of the trips that ``merge_trip_updates`` maintains."""
+    schema = ddl(corrections.TRACKED_TRIPS)
+    return PartitionedTable(workspace.spark, workspace.folder("trips"), schema, by_id_range("trip_id"))
+
+
 def merge_trip_updates(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the deliveries into a stored copy of the trips, and keep the updates of unknown sources aside.
 
@@ -21,8 +27,7 @@ def merge_trip_updates(spark: SparkSession, input_dir: str, output_dir: str | No
     updates = raw.read("trip_updates")
     workspace.write("rejected_trip_updates", updates.where(~corrections.has_known_source()).distinct())
 
-    winners = corrections.winning_updates(updates)
-    trips = PartitionedTable(spark, workspace.folder("trips"), ddl(corrections.TRACKED_TRIPS), by_id_range("trip_id"))
+    trips, winners = stored_trips(workspace), corrections.winning_updates(updates)
     if trips.exists():
         trips.merge(corrections.not_yet_superseded(winners, trips.read()), corrections.replace_trips)
     else:

@@ -33,7 +33,7 @@ def write_stages(
     add_calendar: Callable[[DataFrame], DataFrame] = with_calendar,
     final_format: str = "parquet",
 ) -> DataFrame:
-    """Store hourly counts and each step of their enrichment as a table, and return the last one."""
+    """Store hourly counts and each step of their enrichment as a table, and return the rows of the last one."""
     dated = add_calendar(workspace.write("hourly_rentals", counts))
     with_readings = with_weather(dated, raw.read("weather"))
     stages = {
@@ -41,7 +41,9 @@ def write_stages(
         "rentals_with_weather": with_readings,
         FINAL_DATASET: with_holiday_flag(with_readings, raw.read("holidays")),
     }
-    return workspace.write_all(stages, formats={FINAL_DATASET: final_format})[FINAL_DATASET]
+    stored = workspace.write_all(stages, formats={FINAL_DATASET: final_format})
+    # Reading CSV back would turn empty text into null.
+    return (stages if final_format == "csv" else stored)[FINAL_DATASET]
 
 
 def stored_final_dataset(workspace: Workspace, input_dir: str) -> DataFrame:

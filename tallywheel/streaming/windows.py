@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywheel.functions.clock import hour_number, hour_start
+from tallywheel.functions.clock import HourSpan, hour_number, hour_start
 from tallywheel.schemas import DEMAND, TIME
 from tallywheel.sources.partitioned_table import PartitionedTable, by_month
 from tallywheel.sources.raw import RawTables
@@ -17,15 +17,18 @@ from tallywheel.sources.workspace import Workspace
 from tallywheel.streaming.batches import drain
 
 SECONDS_PER_HOUR = 3600
+# A watermark starts at 1970 and would drop anything older, so instants are counted from the year 1 instead.
+ORIGIN = HourSpan.of_years(1, 1).first
 
 
 def windowed_counts(trips: DataFrame, lateness: str) -> DataFrame:
     """A streaming count per hour whose state is dropped ``lateness`` behind the newest trip."""
-    # Watermarks need instants. Reading the wall clock as UTC keeps the session's zone out of it.
-    instant = F.timestamp_seconds(hour_number(F.col(TIME)) * SECONDS_PER_HOUR)
+    # Watermarks need instants. Deriving them from hour numbers keeps the session's time zone out of it.
+    instant = F.timestamp_seconds((hour_number(F.col(TIME)) - ORIGIN) * SECONDS_PER_HOUR)
     timed = trips.where(F.col(TIME).isNotNull()).select(instant.alias("instant")).withWatermark("instant", lateness)
     counts = timed.groupBy(F.window("instant", "1 hour")).agg(F.count("*").alias(DEMAND))
-    return counts.select(hour_start(F.floor(F.unix_seconds("window.start") / SECONDS_PER_HOUR)).alias(TIME), DEMAND)
+    hour = F.floor(F.unix_seconds("window.start") / SECONDS_PER_HOUR) + ORIGIN
+    return counts.select(hour_start(hour).alias(TIME), DEMAND)
 
 
 def watermarked_hourly_stream(
