@@ -13,11 +13,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from tallywheel import plans, streaming
+from tallywheel.functions.clock import HourSpan
+from tallywheel.models.demand import RECIPES
 from tallywheel.models.store import CANDIDATE, MODEL_NAME, ModelNotFound, ModelStore
 from tallywheel.plans import datasets
 from tallywheel.session import build_session
 from tallywheel.sources.workspace import TableNotFound, Workspace
 
+# Parameters that only some jobs have, and the option that sets each.
+JOB_OPTIONS = {"recipe": "--recipe", "span": "--years", "files_per_batch": "--files-per-batch"}
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every batch and streaming job by name: the public functions of a session and a folder of raw tables."""
@@ -41,7 +46,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         options.command(options)
-    except (TableNotFound, ModelNotFound) as problem:
+    except (argparse.ArgumentError, TableNotFound, ModelNotFound) as problem:
         print(f"tallywheel: {problem}", file=sys.stderr)
         return 1
     return 0
@@ -61,6 +66,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=jobs(), metavar="job", help="one of those that 'tallywheel jobs' lists")
     run.add_argument("--input", required=True, help="folder of raw tables")
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: %(default)s)")
+    run.add_argument("--recipe", choices=RECIPES, help="the model that train_demand_model fits")
+    run.add_argument("--years", type=_years, dest="span", metavar="FIRST-LAST", help="the span of a coverage audit")
+    run.add_argument("--files-per-batch", type=int, help="the most files of a table that a stream takes at once")
     promote.add_argument("--version", default=CANDIDATE, help="number or alias (default: %(default)s)")
     for subparser in (run, models, promote):
         subparser.add_argument("--output", required=True, help="folder of stored tables and models")
@@ -69,6 +77,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _years(text: str) -> HourSpan:
+    first, _, last = text.partition("-")
+    return HourSpan.of_years(int(first), int(last or first))
+
+
 def _list_jobs(_options: argparse.Namespace) -> None:
     """List the jobs."""
     for name, job in jobs().items():
@@ -77,11 +90,17 @@ def _list_jobs(_options: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     """Run a job. A job that stores no tables of its own has its result stored under its name."""
-    spark, job = build_session(), jobs()[options.job]
-    if "output_dir" in inspect.signature(job).parameters:
-        result = job(spark, options.input, options.output)
+    job = jobs()[options.job]
+    parameters = inspect.signature(job).parameters
+    given = {name: value for name in JOB_OPTIONS if (value := getattr(options, name)) is not None}
+    if unknown := [JOB_OPTIONS[name] for name in given if name not in parameters]:
+        raise argparse.ArgumentError(None, f"{options.job} doesn't take {', '.join(unknown)}")
+
+    spark = build_session()
+    if "output_dir" in parameters:
+        result = job(spark, options.input, options.output, **given)
     else:
-        result = Workspace(spark, options.output).write(options.job, job(spark, options.input))
+        result = Workspace(spark, options.output).write(options.job, job(spark, options.input, **given))
     result.show(options.show, truncate=False)
 
 

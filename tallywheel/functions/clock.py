@@ -25,7 +25,7 @@ def hour_number(time: Column) -> Column:
 
 def hour_start(number: Column) -> Column:
     """The time at which a numbered hour starts."""
-    return F.timestamp_add("HOUR", number, F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'") + F.expr("INTERVAL 1 HOUR") * number
 
 
 def floor_to_hour(time: Column) -> Column:

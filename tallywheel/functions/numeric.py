@@ -26,7 +26,7 @@ def finite_or_null(value: Column) -> Column:
 
 
 def floor_double(value: Column) -> Column:
-    """Round down but stay a double, so that values beyond the 64-bit integers remain distinct."""
+    """The floor as a double, so that values beyond the 64-bit integers remain distinct."""
     return F.when(F.abs(value) < WHOLE_DOUBLES_FROM, F.floor(value).cast("double")).otherwise(value)
 
 

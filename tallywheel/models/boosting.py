@@ -8,7 +8,7 @@ whole stage without waiting for the others.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywheel.models import regions
-from tallywheel.models.encoding import OneHot
-from tallywheel.models.regions import BINS, TASK, Binning, Split, Trunk, bin_matrix
+from tallywheel.models.regions import BINS, TASK, Binning, Trunk, bin_matrix
 from tallywheel.models.subtrees import LeafRules, Trees, grow, on_grid
 from tallywheel.operators.metrics import PREDICTED
 from tallywheel.session import materialize
@@ -55,21 +54,18 @@ class BoostedModel:
 
     def to_json(self) -> dict:
         stages = [
-            {
-                "trunk": [split._asdict() for split in trunk.splits],
-                "subtrees": [{name: array.tolist() for name, array in trees._asdict().items()} for trees in subtrees],
-            }
+            {"trunk": trunk.to_json(), "subtrees": [trees.to_json() for trees in subtrees]}
             for trunk, subtrees in self.stages
         ]
-        return {**asdict(self.binning), "base": self.base, "stages": stages}
+        return {"binning": self.binning.to_json(), "base": self.base, "stages": stages}
 
     @classmethod
     def from_json(cls, content: dict) -> BoostedModel:
         stages = [
-            Stage(Trunk(tuple(Split(**split) for split in stage["trunk"])), list(map(Trees.of, stage["subtrees"])))
+            Stage(Trunk.from_json(stage["trunk"]), [Trees.of(arrays) for arrays in stage["subtrees"]])
             for stage in content["stages"]
         ]
-        return cls(Binning(content["borders"], OneHot(**content["category"])), content["base"], stages)
+        return cls(Binning.from_json(content["binning"]), content["base"], stages)
 
 
 @dataclass(frozen=True)

@@ -15,8 +15,6 @@ from tallywheel.operators.metrics import ACTUAL, PREDICTED
 from tallywheel.operators.splits import TRAIN, side
 from tallywheel.schemas import DEMAND
 
-STORABLE_REGRESSORS = {regressor.__name__: regressor for regressor in (LinearModel, BoostedModel)}
-
 
 @dataclass(frozen=True)
 class DemandModel:
@@ -37,18 +35,6 @@ class DemandModel:
         """``predict`` for rows whose demand is known, which becomes ``actual``."""
         return self.predict(rows).withColumnRenamed(DEMAND, ACTUAL)
 
-    def to_json(self) -> dict:
-        kind = type(self.regressor).__name__
-        if kind not in STORABLE_REGRESSORS:
-            raise TypeError(f"A {kind} is a table of its own and cannot be stored as one file.")
-        content = {"kind": kind, "log_target": self.log_target, "input_schema": self.input_schema}
-        return {**content, "regressor": self.regressor.to_json()}
-
-    @classmethod
-    def from_json(cls, content: dict) -> DemandModel:
-        regressor = STORABLE_REGRESSORS[content["kind"]].from_json(content["regressor"])
-        return cls(regressor, content["log_target"], content["input_schema"])
-
 
 @dataclass(frozen=True)
 class Recipe:
@@ -94,4 +80,5 @@ RECIPES = {
     "ridge_raw": Recipe(RIDGE),
     "ridge_log": Recipe(RIDGE, log_target=True),
 }
-CHOSEN_RECIPE = RECIPES["boosted_default_log"]
+CHOSEN = "boosted_default_log"
+CHOSEN_RECIPE = RECIPES[CHOSEN]

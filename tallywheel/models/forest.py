@@ -56,6 +56,16 @@ class ForestModel:
         means = votes.groupBy(BINS).agg((F.sum("vote") / self.trees).alias(PREDICTED))
         return binned.join(means, BINS).drop(BINS)
 
+    def to_json(self) -> dict:
+        """Everything but the table of subtrees."""
+        layout = {"trunk": self.layout.trunk.to_json(), "batches": self.layout.batches}
+        return {"binning": self.binning.to_json(), **layout, "trees": self.trees}
+
+    @classmethod
+    def from_json(cls, content: dict, subtrees: DataFrame) -> ForestModel:
+        layout = TaskLayout(Trunk.from_json(content["trunk"]), content["batches"])
+        return cls(Binning.from_json(content["binning"]), layout, subtrees, content["trees"])
+
 
 @dataclass(frozen=True)
 class Forest:

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -73,6 +73,13 @@ class Binning:
             bins[extent.column_name].append(extent)
         return cls({name: [(a.high + b.low) / 2 for a, b in pairwise(bins[name])] for name in numeric}, one_hot)
 
+    @classmethod
+    def from_json(cls, content: dict) -> Binning:
+        return cls(content["borders"], OneHot(**content["category"]))
+
+    def to_json(self) -> dict:
+        return asdict(self)
+
     @property
     def names(self) -> list[str]:
         return [*self.borders, *self.category.names]
@@ -104,6 +111,13 @@ class Trunk:
 
     splits: tuple[Split, ...] = ()
 
+    @classmethod
+    def from_json(cls, content: list[dict]) -> Trunk:
+        return cls(tuple(Split(**split) for split in content))
+
+    def to_json(self) -> list[dict]:
+        return [split._asdict() for split in self.splits]
+
     def depths(self) -> list[int]:
         """The number of splits above each region."""
         depths = [0]

@@ -14,7 +14,7 @@ import numpy as np
 
 LAST_BIN = 255
 MIN_GAIN = 1e-6
-STEPS_AT_ONCE = 32_768
+SIEVE_DEPTH = 5
 
 # Targets and leaf values are multiples of 1 / GRID. Their sums are then exact, so the order in which Spark adds
 # them up changes neither a model nor a prediction.
@@ -68,16 +68,33 @@ class Trees(NamedTuple):
         shifted = (part._replace(left=part.left + start) for part, start in zip(parts, starts))
         return cls(*map(np.concatenate, zip(*shifted)))
 
+    def to_json(self) -> dict[str, list]:
+        return {name: array.tolist() for name, array in self._asdict().items()}
+
     def total(self, bins: np.ndarray) -> np.ndarray:
         """For each cell, the sum of the values of the leaves it falls in."""
-        flat, cell, roots = bins.ravel(), np.arange(bins.shape[1]), np.flatnonzero(self.depth == 0)
-        start, steps, total = self.feature * len(cell), self.depth.max(), np.zeros(len(cell))
-        trees_at_once = 1 + STEPS_AT_ONCE // (len(cell) + 1)
-        for first in range(0, len(roots), trees_at_once):
-            node = roots[first : first + trees_at_once, None]
+        return self._total_by_sieving(bins) if self.depth.max() <= SIEVE_DEPTH else self._total_by_walking(bins)
+
+    def _total_by_sieving(self, bins: np.ndarray) -> np.ndarray:
+        """Test all cells at every node. For shallow trees, these byte-wide passes beat following each cell."""
+        node, total = np.flatnonzero(self.depth == 0), np.zeros(bins.shape[1])
+        inside = np.ones((len(node), len(total)), dtype=bool)
+        while len(node):
+            is_leaf = self.cut[node] == LAST_BIN
+            total += np.einsum("n,nc->c", self.value[node[is_leaf]], inside[is_leaf])
+            node, inside = node[~is_leaf], inside[~is_leaf]
+            above = bins[self.feature[node]] > self.cut[node, None].astype(np.uint8)
+            node = np.concatenate([self.left[node], self.left[node] + 1])
+            inside = np.concatenate([inside & ~above, inside & above])
+        return total
+
+    def _total_by_walking(self, bins: np.ndarray) -> np.ndarray:
+        cell, total = np.arange(bins.shape[1]), np.zeros(bins.shape[1])
+        roots = np.flatnonzero(self.depth == 0)
+        for node, steps in zip(roots, np.maximum.reduceat(self.depth, roots)):
             for _ in range(steps):
-                node = self.left.take(node) + (flat.take(start.take(node) + cell) > self.cut.take(node))
-            total += self.value.take(node).sum(axis=0)
+                node = self.left[node] + (bins[self.feature[node], cell] > self.cut[node])
+            total += self.value[node]
         return total
 
 
@@ -85,46 +102,53 @@ def grow(
     bins: np.ndarray, weight: np.ndarray, total: np.ndarray, features: np.ndarray, max_depth: int, rules: LeafRules
 ) -> Trees:
     """Grow one least-squares tree level by level, splitting on the given features only."""
-    node = np.zeros(len(weight), dtype=int)
+    # Every bin of every feature is a candidate cut, and has one slot in a node's histogram.
+    widths = bins.max(axis=1)[features].astype(int) + 1
+    starts = widths.cumsum() - widths
+    feature_of, cut_of = np.repeat(features, widths), np.arange(widths.sum()) - np.repeat(starts, widths)
+    slots = np.ascontiguousarray(bins[features].T) + starts
+
+    cell, node, total = np.arange(len(weight)), np.zeros(len(weight), dtype=int), on_grid(total)
     levels, first, count = [], 0, 1
     while count:
         node_weight, node_total = np.bincount(node, weight, count), np.bincount(node, total, count)
-        feature, cut, gain = np.zeros(count, dtype=int), np.zeros(count, dtype=int), np.zeros(count)
+        best, gain = np.zeros(count, dtype=int), np.zeros(count)
         if len(levels) < max_depth:
-            # Nodes too small to split share slot 0 of the search, whose result is ignored.
+            # Nodes too small to split share histogram 0, whose result is ignored.
             is_open = (node_weight >= 2 * rules.min_rows) & (np.bincount(node, minlength=count) > 1)
-            slot = is_open.cumsum() * is_open
-            found = _best_splits(bins, slot[node], is_open.sum() + 1, weight, total, features, rules)
-            feature, cut, gain = (best[slot] * is_open for best in found)
+            histogram = is_open.cumsum() * is_open
+            found = _best_splits(slots, widths, histogram[node], weight, total, rules)
+            best, gain = (per_histogram[histogram] * is_open for per_histogram in found)
         splits = gain > MIN_GAIN
+        feature, cut = feature_of[best], np.where(splits, cut_of[best], LAST_BIN)
         child = 2 * (splits.cumsum() - 1)
         left = first + np.where(splits, count + child, np.arange(count))
-        cut = np.where(splits, cut, LAST_BIN)
         depth = np.full(count, len(levels))
         levels.append((depth, feature, cut, left, rules.value(node_weight, node_total), gain * splits))
 
         if not splits.all():
             moving = np.flatnonzero(splits[node])
-            bins, node, weight, total = bins.take(moving, axis=1), node[moving], weight[moving], total[moving]
-        node = child[node] + (bins[feature[node], np.arange(len(node))] > cut[node])
+            cell, slots, node, weight, total = (array[moving] for array in (cell, slots, node, weight, total))
+        node = child[node] + (bins[feature[node], cell] > cut[node])
         first, count = first + count, 2 * int(splits.sum())
     return Trees(*map(np.concatenate, zip(*levels)))
 
 
-def _best_splits(bins, node, nodes, weight, total, features, rules):
-    """Feature, cut and gain of each node's best split; the gain is 0 where the leaf rules allow none."""
-    widths = bins.max(axis=1, initial=0)[features].astype(int) + 1
-    weights, totals = [], []
-    for feature, width in zip(features, widths):
-        slot = node * width + bins[feature]
-        weights.append(np.bincount(slot, weight, nodes * width).reshape(nodes, width).cumsum(axis=1))
-        totals.append(np.bincount(slot, total, nodes * width).reshape(nodes, width).cumsum(axis=1))
-    left_weight, left_total = np.hstack(weights), np.hstack(totals)
-    all_weight, all_total = left_weight[:, -1:], left_total[:, -1:]
-    right_weight = all_weight - left_weight
+def _best_splits(
+    slots: np.ndarray, widths: np.ndarray, node: np.ndarray, weight: np.ndarray, total: np.ndarray, rules: LeafRules
+) -> tuple[np.ndarray, np.ndarray]:
+    """Slot and gain of each node's best split; the gain is 0 where the leaf rules allow none."""
+    nodes, size = node.max() + 1, widths.sum()
+    index, earlier_features = (slots + size * node[:, None]).ravel(), np.repeat(np.arange(len(widths)), widths)
+
+    def left_and_whole(amount: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        running = np.bincount(index, amount.repeat(len(widths)), nodes * size).reshape(nodes, size).cumsum(axis=1)
+        # The slots of each feature add up to the whole node.
+        whole = running[:, [widths[0] - 1]]
+        return running - whole * earlier_features, whole
 
+    (left_weight, all_weight), (left_total, all_total) = left_and_whole(weight), left_and_whole(total)
+    right_weight = all_weight - left_weight
     merit = rules.merit(left_weight, left_total) + rules.merit(right_weight, all_total - left_total)
     merit *= np.minimum(left_weight, right_weight) >= rules.min_rows
-    best = merit.argmax(axis=1)
-    gain = np.maximum(merit[np.arange(nodes), best] - rules.merit(all_weight, all_total)[:, 0], 0.0)
-    return np.repeat(features, widths)[best], best - np.repeat(widths.cumsum() - widths, widths)[best], gain
+    return merit.argmax(axis=1), np.maximum(merit.max(axis=1) - rules.merit(all_weight, all_total)[:, 0], 0.0)

@@ -64,8 +64,7 @@ def count_changes(originals: DataFrame, applied: DataFrame, winners: DataFrame,
         originals.join(first_time, TRIP_KEY, "left_semi")
     )
     signed = winners.withColumn("change", F.lit(1)).unionByName(replaced.withColumn("change", F.lit(-1)))
-    changes = aggregate_hourly(signed.dropna(subset=[*series, TIME]), {DEMAND: F.sum("change")}, series)
-    return changes.where(F.col(DEMAND) != 0)
+    return aggregate_hourly(signed, {DEMAND: F.sum("change")}, series).where(F.col(DEMAND) != 0)
 
 
 def hourly_ledger(trips: DataFrame, updates: DataFrame) -> DataFrame:
@@ -78,10 +77,10 @@ def hourly_ledger(trips: DataFrame, updates: DataFrame) -> DataFrame:
     first_updates = updates.where(has_known_source()).groupBy(*TRIP_KEY).agg(F.min(VERSION).alias("until"))
     originals = as_tracked(trips).join(first_updates, TRIP_KEY, "left")
 
-    dated = originals.unionByName(states).where(F.col(TIME).isNotNull())
-    spells = aggregate_hourly(dated, {"trips": F.count("*")}, [VERSION, "until"])
-    entries = spells.selectExpr(
-        TIME, f"stack(2, {VERSION}, trips, until, if(until IS NULL, 0, -trips)) AS ({VERSION}, change)"
+    # Each state of a trip counts from one version until another: it is added at the first and taken back at the last.
+    lifetimes = originals.unionByName(states).withColumn("life", F.struct(F.col(VERSION).alias("since"), "until"))
+    entries = aggregate_hourly(lifetimes, {"trips": F.count("*")}, ["life"]).selectExpr(
+        TIME, f"stack(2, life.since, trips, life.until, if(life.until IS NULL, 0, -trips)) AS ({VERSION}, change)"
     )
     return entries.groupBy(VERSION, TIME).agg(F.sum("change").alias("change")).where(F.col("change") != 0)
 

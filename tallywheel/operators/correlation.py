@@ -9,23 +9,30 @@ from pyspark.sql import functions as F
 
 from tallywheel.functions.numeric import quoted, sum_or_zero
 from tallywheel.operators.frames import null_non_finite
+from tallywheel.session import materialize_with_size
+
+# A pattern of missing columns is one bit per column in a 64-bit integer.
+MAX_COLUMNS = 63
 
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per ordered pair of columns. The correlation is null if either is constant on their common rows.
 
-    One pass computes centred moments for each pattern of missing columns, of which there are few. A pair's
-    moments are then pooled from the patterns that have both its columns.
+    Rows are aggregated by their pattern of missing columns, of which there are few: first to means, then to
+    products about those means, which keeps large offsets from cancelling digits. A pair's moments are pooled from
+    the patterns that have both its columns.
     """
+    if len(columns) > MAX_COLUMNS:
+        raise ValueError(f"At most {MAX_COLUMNS} columns can be correlated at once.")
     count, pair = F.col("count"), Window.partitionBy("a", "b")
-    centred = _pair_moments(rows, columns).withColumns(
+    centred = _pair_moments(_pattern_moments(rows, columns), len(columns)).withColumns(
         {
             f"shift_{side}": F.col(f"mean_{side}")
             - F.sum(count * F.col(f"mean_{side}")).over(pair) / F.sum(count).over(pair)
             for side in "ab"
         }
     )
-    ab, aa, bb = (F.expr(f"sum(count * (covariance_{x}{y} + shift_{x} * shift_{y}))") for x, y in ("ab", "aa", "bb"))
+    ab, aa, bb = (F.expr(f"sum(product_{x}{y} + count * shift_{x} * shift_{y})") for x, y in ("ab", "aa", "bb"))
     both_vary = (F.min("low_a") < F.max("high_a")) & (F.min("low_b") < F.max("high_b"))
     pearson = F.when(F.col("a") == F.col("b"), 1.0).otherwise(F.try_divide(ab, F.sqrt(aa) * F.sqrt(bb)))
     pooled = centred.groupBy("a", "b").agg(
@@ -42,36 +49,43 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _pair_moments(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Moments per missing-value pattern and pair of column indexes ``b <= a``; null if the pattern lacks either."""
+def _pattern_moments(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per pattern: the count, and arrays of the columns' means, extremes and summed products about those means."""
     names = [f"x{index}" for index in range(len(columns))]
-    values = null_non_finite(rows.selectExpr(*(f"double({quoted(c)}) AS {x}" for c, x in zip(columns, names))))
-    # One row without values counts for no pair, but makes every pair appear when the input is empty.
-    blank = rows.sparkSession.sql("SELECT " + ", ".join(f"double(NULL) AS {x}" for x in names))
 
     def each(template: str, among: Sequence[str] = names) -> str:
         return f"array({', '.join(template.format(x) for x in among)})"
 
-    triangle = ", ".join(each(f"covar_pop({x}, {{}})", names[: index + 1]) for index, x in enumerate(names))
-    patterns = (
-        values.unionByName(blank)
-        .groupBy(*(F.expr(f"{x} IS NULL") for x in names))
-        .agg(
-            F.count("*").alias("count"),
-            F.expr(each("avg({})")).alias("mean"),
-            F.expr(each("min({})")).alias("low"),
-            F.expr(each("max({})")).alias("high"),
-            F.expr(f"array({triangle})").alias("covariance"),
-        )
+    # One row without values counts for no pair, but makes every pair appear when the input is empty.
+    blank = rows.sparkSession.sql("SELECT " + ", ".join(f"double(NULL) AS {x}" for x in names))
+    doubles = null_non_finite(rows.selectExpr(*(f"double({quoted(c)}) AS {x}" for c, x in zip(columns, names))))
+    pattern = " + ".join(f"if({x} IS NULL, {1 << bit}L, 0L)" for bit, x in enumerate(names))
+    values = doubles.unionByName(blank).selectExpr("*", f"{pattern} AS pattern")
+
+    summaries = {"count": "count(*)", "mean": each("avg({})"), "low": each("min({})"), "high": each("max({})")}
+    patterns = materialize_with_size(
+        values.groupBy("pattern").agg(*(F.expr(summary).alias(name) for name, summary in summaries.items()))
+    )
+    triangle = ", ".join(each(f"sum({x} * {{}})", names[: index + 1]) for index, x in enumerate(names))
+    products = (
+        values.join(patterns, "pattern")
+        .selectExpr("pattern", *(f"{x} - mean[{index}] AS {x}" for index, x in enumerate(names)))
+        .groupBy("pattern")
+        .agg(F.expr(f"array({triangle})").alias("product"))
     )
+    return products.join(patterns, "pattern")
+
+
+def _pair_moments(patterns: DataFrame, width: int) -> DataFrame:
+    """One row per pattern and pair of column indexes ``b <= a``, with null moments if the pattern lacks either."""
     moments = {
         "count": "count",
         **{f"{moment}_{side}": f"{moment}[{side}]" for moment in ("mean", "low", "high") for side in "ab"},
-        **{f"covariance_{x}{y}": f"covariance[{x}][{y}]" for x, y in ("ab", "aa", "bb")},
+        **{f"product_{x}{y}": f"product[{x}][{y}]" for x, y in ("ab", "aa", "bb")},
     }
     has_both = "low[a] IS NOT NULL AND low[b] IS NOT NULL"
     return (
-        patterns.selectExpr("*", f"explode(sequence(0, {len(names) - 1})) AS a")
+        patterns.selectExpr("*", f"explode(sequence(0, {width - 1})) AS a")
         .selectExpr("*", "explode(sequence(0, a)) AS b")
         .selectExpr("a", "b", *(f"if({has_both}, {moment}, NULL) AS {name}" for name, moment in moments.items()))
     )

@@ -49,10 +49,10 @@ def engineer_features(prepared: DataFrame, series: Sequence[str] = ()) -> DataFr
     Lags come first, so an hour without weather still lends its demand to the hours after it.
     """
     numbered = with_position(prepared, TIME_ORDER, "_position", series)
-    described = numbered.withColumns(context_features(F.col(TIME), F.col("is_holiday"), F.col(CATEGORY)))
-    complete = with_row_lags(described, DEMAND, LAGS, "_position", series).dropna()
-    columns = [name for name in complete.columns if name not in (*series, "_position")]
-    return with_position(complete, ["_position"], "row_no", series).select(*series, "row_no", *columns)
+    complete = with_row_lags(numbered, DEMAND, LAGS, "_position", series).dropna()
+    features = context_features(F.col(TIME), F.col("is_holiday"), F.col(CATEGORY))
+    columns = dict.fromkeys([*series, "row_no", *prepared.columns, *features, *LAGS])
+    return with_position(complete, ["_position"], "row_no", series).withColumns(features).select(*columns)
 
 
 def baseline_rows(prepared: DataFrame) -> DataFrame:

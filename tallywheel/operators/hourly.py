@@ -12,26 +12,27 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywheel.functions.clock import hour_number, hour_start
 from tallywheel.operators.frames import named
 from tallywheel.schemas import DEMAND, SOURCE, TIME, TRIP_TABLES
 
 
 def aggregate_hourly(events: DataFrame, measures: Mapping[str, Column], series: Sequence[str] = ()) -> DataFrame:
-    """Aggregate per series and clock hour. Events without a time form a group of their own."""
-    grouped = events.groupBy(*series, hour_number(F.col(TIME)).alias(TIME)).agg(*named(measures))
-    return grouped.withColumn(TIME, hour_start(F.col(TIME)))
+    """Aggregate per series and clock hour. Events without a time or series key are left out."""
+    for key in (*series, TIME):
+        events = events.where(F.col(key).isNotNull())
+    # Unlike ``date_trunc``, a window over wall-clock times doesn't pass through the session's time zone.
+    return events.groupBy(*series, F.window(TIME, "1 hour").start.alias(TIME)).agg(*named(measures))
 
 
 def hourly_counts(trips: DataFrame, series: Sequence[str] = ()) -> DataFrame:
-    """Trips per series and clock hour. Trips without a time or series key are left out; empty hours get no row."""
-    return aggregate_hourly(_countable(trips, series), {DEMAND: F.count("*")}, series)
+    """Trips per series and clock hour. Hours without trips get no row."""
+    return aggregate_hourly(trips, {DEMAND: F.count("*")}, series)
 
 
 def hourly_counts_by_source(trips: DataFrame, series: Sequence[str] = ()) -> DataFrame:
     """Like ``hourly_counts``, with one more count column for each ``trip_source``."""
     per_source = {f"{source}_count": F.count_if(F.col(SOURCE) == source) for source in TRIP_TABLES}
-    return aggregate_hourly(_countable(trips, series), {**per_source, DEMAND: F.count("*")}, series)
+    return aggregate_hourly(trips, {**per_source, DEMAND: F.count("*")}, series)
 
 
 def join_source_counts(counts: Mapping[str, DataFrame], series: Sequence[str] = ()) -> DataFrame:
@@ -46,9 +47,3 @@ def add_counts(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> Da
     """Add changes, which may be negative, to stored counts. A key whose total falls to zero loses its row."""
     sums = [F.sum(name).alias(name) for name in stored.columns if name not in keys]
     return stored.unionByName(changes).groupBy(*keys).agg(*sums).where(F.col(DEMAND) != 0)
-
-
-def _countable(trips: DataFrame, series: Sequence[str]) -> DataFrame:
-    for key in (*series, TIME):
-        trips = trips.where(F.col(key).isNotNull())
-    return trips

@@ -13,7 +13,6 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywheel.operators.frames import join_null_safe
 from tallywheel.session import materialize
 
 BLOCK = "_block"
@@ -51,21 +50,25 @@ def with_running_totals(frame: DataFrame, by: Sequence[str], order: Order, weigh
     group = Window.partitionBy(*by).orderBy(BLOCK)
     earlier_blocks = group.rowsBetween(Window.unboundedPreceding, -1)
     all_blocks = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
+    # Each block of a group is opened by a row that carries in the weight of the blocks before it.
+    openers = (
         blocks.groupBy(*by, BLOCK)
         .agg(*(F.sum(weight).alias(weight) for weight in weights))
         .select(
             *by,
             BLOCK,
-            *(F.coalesce(F.sum(w).over(earlier_blocks), F.lit(0)).alias(f"_before_{w}") for w in weights),
-            *(F.sum(w).over(all_blocks).alias(f"total_{w}") for w in weights),
+            F.lit(True).alias("_is_opener"),
+            *(F.coalesce(F.sum(weight).over(earlier_blocks), F.lit(0)).alias(weight) for weight in weights),
+            *(F.sum(weight).over(all_blocks).alias(f"total_{weight}") for weight in weights),
         )
     )
 
-    so_far = Window.partitionBy(*by, BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {f"running_{w}": F.col(f"_before_{w}") + F.sum(w).over(so_far) for w in weights}
-    helpers = [BLOCK, *(f"_before_{w}" for w in weights)]
-    return join_null_safe(blocks, offsets, [*by, BLOCK]).withColumns(running).drop(*helpers)
+    in_block = Window.partitionBy(*by, BLOCK).orderBy(F.asc_nulls_last("_is_opener"), *order)
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = {f"running_{weight}": F.sum(weight).over(so_far) for weight in weights}
+    totals = {f"total_{weight}": F.first(f"total_{weight}").over(so_far) for weight in weights}
+    summed = blocks.unionByName(openers, allowMissingColumns=True).withColumns({**running, **totals})
+    return summed.where(F.col("_is_opener").isNull()).drop(BLOCK, "_is_opener")
 
 
 def with_place(frame: DataFrame, order: Order) -> DataFrame:

@@ -115,9 +115,9 @@ def histogram(
     return edges.join(counts, ["column_name", "bin_no"], "left").fillna(0, list(tallies))
 
 
-def group_means(rows: DataFrame, by: Column | str, value: str, **extra: Column) -> DataFrame:
+def group_means(rows: DataFrame, by: Sequence[Column | str], value: str, **extra: Column) -> DataFrame:
     """``row_count`` and ``mean_count`` of a value per group, with any further aggregates."""
-    return rows.groupBy(by).agg(F.count("*").alias("row_count"), F.avg(value).alias("mean_count"), *named(extra))
+    return rows.groupBy(*by).agg(F.count("*").alias("row_count"), F.avg(value).alias("mean_count"), *named(extra))
 
 
 def means_by_flag(rows: DataFrame, by: str, value: str, flag: str, if_false: str, if_true: str) -> DataFrame:

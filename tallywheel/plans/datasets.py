@@ -22,8 +22,9 @@ def hourly(spark: SparkSession, input_dir: str, series: Sequence[str] = ()) -> D
 
 def prepared(spark: SparkSession, input_dir: str, series: Sequence[str] = ()) -> DataFrame:
     """Hourly demand with calendar, weather and holiday flag."""
-    raw = RawTables(spark, input_dir)
-    dated = with_calendar(hourly(spark, input_dir, series))
+    raw, counts = RawTables(spark, input_dir), hourly(spark, input_dir, series)
+    # The windows that follow need each series in one place; gathering it now moves three columns instead of sixteen.
+    dated = with_calendar(counts.repartition(*series) if series else counts)
     return with_holiday_flag(with_weather(dated, raw.read("weather")), raw.read("holidays"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywheel.functions.clock import HOURS_PER_WEEK
-from tallywheel.models.demand import BASELINE_RECIPE, CHOSEN_RECIPE, RECIPES, RIDGE, DemandModel, Recipe
+from tallywheel.models.demand import BASELINE_RECIPE, CHOSEN, CHOSEN_RECIPE, RECIPES, RIDGE, DemandModel, Recipe
 from tallywheel.models.encoding import NotEnoughData, OneHot, Scaler
 from tallywheel.models.linear import predict_each
 from tallywheel.models.store import ModelStore
@@ -57,9 +57,9 @@ def train(recipe: Recipe, split_rows: DataFrame, **facts: Any) -> TrainingRun:
     return TrainingRun(model, scored, {"run_id": uuid.uuid4().hex, **recipe.describe(), "metrics": metrics, **facts})
 
 
-def _train_and_register(store: ModelStore, input_dir: str, split_rows: DataFrame) -> TrainingRun:
+def _train_and_register(store: ModelStore, recipe: Recipe, input_dir: str, split_rows: DataFrame) -> TrainingRun:
     data_version = RawTables(store.spark, input_dir).fingerprint(datasets.DEMAND_SOURCES)
-    run = train(CHOSEN_RECIPE, split_rows, data_version=data_version)
+    run = train(recipe, split_rows, data_version=data_version)
     store.register(run.model, run.record)
     return run
 
@@ -147,10 +147,15 @@ def random_forest_demand(spark: SparkSession, input_dir: str, output_dir: str |
 
 
 @empty_if_untrainable(HOURLY_OUTCOME_SCHEMA)
-def train_demand_model(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train the boosted demand model, register it as the candidate with its record, and return its predictions."""
+def train_demand_model(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, recipe: str = CHOSEN
+) -> DataFrame:
+    """Train the demand model, register it as the candidate with its record, and return its predictions.
+
+    It is the boosted model on log demand unless ``recipe`` names another entrant of the comparison.
+    """
     store = ModelStore(spark, Workspace(spark, output_dir).path)
-    run = _train_and_register(store, input_dir, datasets.split_features(spark, input_dir))
+    run = _train_and_register(store, RECIPES[recipe], input_dir, datasets.split_features(spark, input_dir))
     return run.scored.select("row_no", TIME, *OUTCOME)
 
 
@@ -222,6 +227,6 @@ def pooled_location_model(spark: SparkSession, input_dir: str, output_dir: str |
     """Train one boosted model on the hours of all locations, store it with its errors, and return its predictions."""
     workspace = Workspace(spark, output_dir)
     store = ModelStore(spark, workspace.path, "pooled_location_demand")
-    run = _train_and_register(store, input_dir, _location_split(spark, input_dir))
+    run = _train_and_register(store, CHOSEN_RECIPE, input_dir, _location_split(spark, input_dir))
     workspace.write("pooled_location_metrics", _metrics_table(run))
     return run.scored.select(LOCATION, "row_no", *OUTCOME)

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywheel.functions.clock import hour_number
+from tallywheel.functions.numeric import floor_double
 from tallywheel.operators import profiling, quality
 from tallywheel.operators.correlation import correlation_matrix
 from tallywheel.operators.features import CATEGORY
+from tallywheel.operators.frames import finite_values
 from tallywheel.operators.ordering import with_place
 from tallywheel.plans import datasets
 from tallywheel.plans.preparation import stored_final_dataset
@@ -17,6 +19,8 @@ from tallywheel.session import materialize
 from tallywheel.sources.workspace import Workspace
 
 HISTOGRAM_BINS = 50
+BANDED_READINGS = ("temperature_c", "humidity", "windspeed_kmh")
+BAND_WIDTH = 5
 
 
 def _numeric_columns(prepared: DataFrame) -> list[str]:
@@ -61,13 +65,13 @@ def demand_histogram(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def mean_demand_by_hour(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show the daily demand curve."""
-    return profiling.group_means(datasets.prepared(spark, input_dir), "hour", DEMAND)
+    return profiling.group_means(datasets.prepared(spark, input_dir), ["hour"], DEMAND)
 
 
 def mean_demand_by_month(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show season and growth as the mean hourly demand of each month."""
     month_start = F.trunc(F.col(TIME).cast("date"), "month").alias("month_start")
-    return profiling.group_means(datasets.prepared(spark, input_dir), month_start, DEMAND)
+    return profiling.group_means(datasets.prepared(spark, input_dir), [month_start], DEMAND)
 
 
 def weekend_hour_profile(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -86,10 +90,17 @@ def condition_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rank the weather labels by mean hourly demand, with counts and medians."""
     labelled = datasets.prepared(spark, input_dir).where(F.col(CATEGORY).isNotNull())
     # The exact median holds one entry per distinct hourly count, and the calendar bounds those.
-    means = profiling.group_means(labelled, CATEGORY, DEMAND, median_count=F.median(DEMAND))
+    means = profiling.group_means(labelled, [CATEGORY], DEMAND, median_count=F.median(DEMAND))
     return with_place(means, [F.desc("mean_count"), CATEGORY])
 
 
+def mean_demand_by_weather(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show mean demand in bands of temperature, humidity and wind, which reveals bends that a correlation hides."""
+    readings = finite_values(datasets.prepared(spark, input_dir), BANDED_READINGS, keep=[DEMAND])
+    band_start = (floor_double(F.col("value") / BAND_WIDTH) * BAND_WIDTH).alias("band_start")
+    return profiling.group_means(readings, [F.col("column_name").alias("reading"), band_start], DEMAND)
+
+
 def demand_correlations(spark: SparkSession, input_dir: str) -> DataFrame:
     """Correlate calendar, weather and demand, to find useful and redundant features."""
     prepared = datasets.prepared(spark, input_dir)

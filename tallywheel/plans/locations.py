@@ -13,7 +13,7 @@ from tallywheel.functions.clock import HourSpan, hour_number
 from tallywheel.operators import coverage
 from tallywheel.operators.features import LAGS, engineer_features
 from tallywheel.operators.frames import as_rows
-from tallywheel.operators.hourly import aggregate_hourly, hourly_counts_by_source
+from tallywheel.operators.hourly import hourly_counts, hourly_counts_by_source
 from tallywheel.operators.lags import with_clock_lags, with_row_lags
 from tallywheel.operators.metrics import ACTUAL, PREDICTED, regression_metrics
 from tallywheel.operators.ordering import with_position
@@ -76,9 +76,10 @@ def location_naive_forecast_metrics(spark: SparkSession, input_dir: str) -> Data
 
 
 def _trips_per_hour(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Located trips per hour, with the undated ones under a null hour."""
-    located = RawTables(spark, input_dir).trips().where(F.col(LOCATION).isNotNull())
-    return aggregate_hourly(located, {coverage.OCCURRENCES: F.count("*")}, SERIES)
+    """Trips per location and hour. Undated ones are filed before all history, where they count as out of range."""
+    time = F.coalesce(TIME, F.expr("TIMESTAMP_NTZ'0001-01-01 00:00:00'"))
+    trips = RawTables(spark, input_dir).trips().withColumn(TIME, time)
+    return hourly_counts(trips, SERIES).withColumnRenamed(DEMAND, coverage.OCCURRENCES)
 
 
 def location_coverage_audit(spark: SparkSession, input_dir: str, span: HourSpan = SERVICE_YEARS) -> DataFrame:

@@ -21,7 +21,13 @@ from tallywheel.sources.csv_tables import read_untyped_csv, with_file_order
 from tallywheel.sources.raw import RawTables
 from tallywheel.sources.workspace import Workspace
 
+# The stage tables, in the order in which they build on each other.
+HOURLY = "hourly_rentals"
+WITH_CALENDAR = "rentals_with_time_features"
+WITH_WEATHER = "rentals_with_weather"
 FINAL_DATASET = "final_dataset"
+FEATURES = "engineered_features"
+STAGE_TABLES = (HOURLY, WITH_CALENDAR, WITH_WEATHER, FINAL_DATASET, FEATURES)
 
 log = logging.getLogger(__name__)
 
@@ -34,11 +40,11 @@ def write_stages(
     final_format: str = "parquet",
 ) -> DataFrame:
     """Store hourly counts and each step of their enrichment as a table, and return the rows of the last one."""
-    dated = add_calendar(workspace.write("hourly_rentals", counts))
+    dated = add_calendar(workspace.write(HOURLY, counts))
     with_readings = with_weather(dated, raw.read("weather"))
     stages = {
-        "rentals_with_time_features": dated,
-        "rentals_with_weather": with_readings,
+        WITH_CALENDAR: dated,
+        WITH_WEATHER: with_readings,
         FINAL_DATASET: with_holiday_flag(with_readings, raw.read("holidays")),
     }
     stored = workspace.write_all(stages, formats={FINAL_DATASET: final_format})
@@ -46,6 +52,10 @@ def write_stages(
     return (stages if final_format == "csv" else stored)[FINAL_DATASET]
 
 
+def _stored_counts(workspace: Workspace, input_dir: str) -> DataFrame:
+    return workspace.read_or_build(HOURLY, lambda: datasets.hourly(workspace.spark, input_dir))
+
+
 def stored_final_dataset(workspace: Workspace, input_dir: str) -> DataFrame:
     """The table that ``final_dataset`` last wrote, built first if it has never run."""
     return workspace.read_or_build(FINAL_DATASET, lambda: datasets.prepared(workspace.spark, input_dir))
@@ -53,7 +63,7 @@ def stored_final_dataset(workspace: Workspace, input_dir: str) -> DataFrame:
 
 def hourly_rentals(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count booked and walk-up trips together per clock hour."""
-    return Workspace(spark, output_dir).write("hourly_rentals", datasets.hourly(spark, input_dir))
+    return Workspace(spark, output_dir).write(HOURLY, datasets.hourly(spark, input_dir))
 
 
 def hourly_rentals_by_source(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -67,6 +77,18 @@ def citywide_clock_lags(spark: SparkSession, input_dir: str) -> DataFrame:
     return with_clock_lags(datasets.hourly(spark, input_dir), DEMAND, LAGS)
 
 
+def rentals_with_time_features(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the calendar stage alone, on the stored hourly counts."""
+    workspace = Workspace(spark, output_dir)
+    return workspace.write(WITH_CALENDAR, with_calendar(_stored_counts(workspace, input_dir)))
+
+
+def rentals_with_weather(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the weather stage on the stored hourly counts, so that revised weather needs no new pass over the trips."""
+    workspace, weather = Workspace(spark, output_dir), RawTables(spark, input_dir).read("weather")
+    return workspace.write(WITH_WEATHER, with_weather(with_calendar(_stored_counts(workspace, input_dir)), weather))
+
+
 def final_dataset(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the model-ready hourly table. It has no per-source counts, because they add up to the target."""
     raw = RawTables(spark, input_dir)
@@ -105,7 +127,7 @@ def final_dataset_verified_export(spark: SparkSession, input_dir: str, output_di
 def engineered_features(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the training table from the stored model-ready table: cyclic hour, peak flag, merged rain and lags."""
     workspace = Workspace(spark, output_dir)
-    return workspace.write("engineered_features", engineer_features(stored_final_dataset(workspace, input_dir)))
+    return workspace.write(FEATURES, engineer_features(stored_final_dataset(workspace, input_dir)))
 
 
 def chronological_split(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -20,15 +20,12 @@ from tallywheel.operators.splits import TEST, TRAIN, side, with_chronological_sp
 from tallywheel.plans import datasets
 from tallywheel.plans.demand_models import train
 from tallywheel.plans.guards import empty_if_untrainable
-from tallywheel.plans.preparation import FINAL_DATASET, write_stages
+from tallywheel.plans.preparation import FEATURES, STAGE_TABLES, write_stages
 from tallywheel.schemas import DEMAND, TIME
 from tallywheel.sources.raw import RawTables
 from tallywheel.sources.versions import Version, Versions
 from tallywheel.sources.workspace import Workspace
 
-FEATURES = "engineered_features"
-STAGE_TABLES = ("hourly_rentals", "rentals_with_time_features", "rentals_with_weather", FINAL_DATASET, FEATURES)
-
 log = logging.getLogger(__name__)
 
 

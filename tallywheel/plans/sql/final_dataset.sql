@@ -1,17 +1,5 @@
--- Hourly demand with calendar, weather and holiday flag.
--- uses: hourly_rentals, finite_weather
-SELECT
-    r.datetime,
-    r.total_count,
-    hour(r.datetime)::INT AS hour,
-    day(r.datetime)::INT AS day_of_month,
-    month(r.datetime)::INT AS month,
-    year(r.datetime)::INT AS year,
-    week(r.datetime)::INT AS week,
-    (isodow(r.datetime) - 1)::INT AS day_of_week,
-    isodow(r.datetime) >= 6 AS is_weekend,
-    w.* EXCLUDE (id, datetime),
-    h.holiday IS NOT NULL AS is_holiday
-FROM hourly_rentals AS r
-LEFT JOIN finite_weather AS w ON w.datetime = r.datetime
+-- Hourly demand with calendar columns, weather and holiday flag.
+-- uses: rentals_with_weather
+SELECT r.*, h.holiday IS NOT NULL AS is_holiday
+FROM rentals_with_weather AS r
 LEFT JOIN holidays AS h ON h.holiday_date = r.datetime::DATE

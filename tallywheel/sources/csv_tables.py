@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywheel.functions.numeric import quoted
@@ -21,11 +21,11 @@ READ_OPTIONS = {**DIALECT, "multiLine": "true", "lineSep": "\n", "mode": "FAILFA
 # Header names that mark a column as wall-clock time.
 TIME_HEADERS = ("datetime", "date")
 
-# Types that a text column may turn out to have, narrowest first, with the test that each of its values must pass.
-TYPE_TESTS = {
-    "boolean": "lower({0}) IN ('true', 'false')",
-    "bigint": "{0} = trim({0}) AND try_cast({0} AS bigint) IS NOT NULL",
-    "double": "{0} = trim({0}) AND try_cast({0} AS double) IS NOT NULL",
+# Types that a text column may turn out to have, narrowest first, with the spelling of their values.
+TYPE_SPELLINGS = {
+    "boolean": "(?i:true|false)",
+    "bigint": "-?[0-9]{1,18}",
+    "double": "-?(?:[0-9]+(?:[.][0-9]+)?(?:[eE][-+]?[0-9]+)?|Infinity)|NaN",
 }
 
 
@@ -36,14 +36,13 @@ def read_untyped_csv(spark: SparkSession, path: str, if_blank: Mapping[str, str]
     for it, or stays text.
     """
     text = spark.read.options(**READ_OPTIONS).csv(path)
-    verdicts = text.agg(*(F.expr(_type_of(quoted(name))) for name in text.columns)).first()
+    values = text.unpivot([], None, "name", "value")
+    inferred = dict(values.groupBy("name").agg(_type_of(F.col("value"))).collect())
 
-    def data_type(name: str, verdict: str | None) -> str:
-        return "timestamp_ntz" if name in TIME_HEADERS else verdict or (if_blank or {}).get(name, "string")
+    def data_type(name: str) -> str:
+        return "timestamp_ntz" if name in TIME_HEADERS else inferred.get(name) or (if_blank or {}).get(name, "string")
 
-    return text.select(
-        *(F.col(quoted(name)).cast(data_type(name, verdict)) for name, verdict in zip(text.columns, verdicts))
-    )
+    return text.select(*(F.col(quoted(name)).cast(data_type(name)) for name in text.columns))
 
 
 def with_file_order(scanned: DataFrame, name: str) -> DataFrame:
@@ -52,10 +51,9 @@ def with_file_order(scanned: DataFrame, name: str) -> DataFrame:
     return scanned.withColumn(name, place)
 
 
-def _type_of(column: str) -> str:
+def _type_of(text: Column) -> Column:
     """An aggregate that names the narrowest type that fits all values of a text column; null without values."""
-    cases = " ".join(
-        f"WHEN bool_and({column} IS NULL OR ({test.format(column)})) THEN '{data_type}'"
-        for data_type, test in TYPE_TESTS.items()
-    )
-    return f"CASE WHEN count({column}) = 0 THEN NULL {cases} ELSE 'string' END"
+    verdict = F.when(F.count(text) == 0, None)
+    for data_type, spelling in TYPE_SPELLINGS.items():
+        verdict = verdict.when(F.bool_and(text.rlike(rf"\A(?:{spelling})\z")), data_type)
+    return verdict.otherwise("string")

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Container, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywheel.operators.frames import small_table
 from tallywheel.session import materialize
 from tallywheel.sources.files import Files
 from tallywheel.sources.versions import Versions
 
 PARTITION = "part"
 MAX_PARTITIONS = 4096
+MAX_PIECES = 16
 ID_RANGE_BITS = 18
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -38,7 +40,7 @@ class PartitionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column):
         self.spark = spark
         self.path = path
-        self._empty = spark.createDataFrame([], schema).limit(0)
+        self._empty = small_table(spark, [], schema)
         self._partition = F.coalesce(F.pmod(partition, F.lit(MAX_PARTITIONS)), F.lit(0)).cast("int")
         self._versions = Versions(spark, path)
 
@@ -46,59 +48,63 @@ class PartitionedTable:
         return self._versions.latest() is not None
 
     def read(self) -> DataFrame:
-        layout = self._state()["layout"]
-        return self._read(layout, layout.keys())
+        return self._read()
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole content of the table."""
-        self._commit(rows, {}, self._state()["batch_id"])
+        self._commit(rows, self._state()["layout"], None)
 
     def merge(self, changes: DataFrame, combine: Combine, batch_id: int | None = None) -> None:
         """Replace the partitions that ``changes`` falls in by ``combine(their stored rows, changes)``."""
-        self._apply(changes, combine, batch_id, keep_stored=False)
+        if self._has_applied(batch_id):
+            return
+        changes = materialize(changes)
+        if touched := self._partitions_of(changes):
+            self._commit(combine(self._read(touched), changes), touched, batch_id)
 
     def append(self, rows: DataFrame, batch_id: int | None = None, unless_stored: Sequence[str] = ()) -> None:
-        """Add rows without rewriting any, except rows whose key ``unless_stored`` is in their partition already."""
+        """Add rows, except those whose key ``unless_stored`` is in their partition already.
 
-        def fresh(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return new.join(stored, list(unless_stored), "left_anti") if unless_stored else new
+        Stored rows are rewritten only to compact a partition that many appends have left in pieces.
+        """
+        if self._has_applied(batch_id):
+            return
+        if unless_stored:
+            rows = materialize(rows)
+            rows = rows.join(self._read(self._partitions_of(rows)), list(unless_stored), "left_anti")
+        fragmented = {part for part, numbers in self._state()["layout"].items() if len(numbers) >= MAX_PIECES}
+        self._commit(rows.select(*self._empty.columns).union(self._read(fragmented)), fragmented, batch_id)
 
-        self._apply(rows, fresh, batch_id, keep_stored=True)
+    def _has_applied(self, batch_id: int | None) -> bool:
+        return batch_id is not None and batch_id <= self._state()["batch_id"]
 
-    def _apply(self, changes: DataFrame, combine: Combine, batch_id: int | None, keep_stored: bool) -> None:
-        state = self._state()
-        if batch_id is not None and batch_id <= state["batch_id"]:
-            return
-        changes = materialize(changes)
-        touched = {str(row[0]) for row in changes.select(self._partition).distinct().collect()}
-        if touched:
-            layout = state["layout"]
-            kept = {part: numbers for part, numbers in layout.items() if keep_stored or part not in touched}
-            rows = combine(self._read(layout, touched), changes)
-            self._commit(rows, kept, state["batch_id"] if batch_id is None else batch_id)
+    def _partitions_of(self, rows: DataFrame) -> set[str]:
+        return {str(row[0]) for row in rows.select(self._partition).distinct().collect()}
 
     def _state(self) -> dict:
         """The last batch applied, and for each partition the numbers of the versions that hold its files."""
         latest = self._versions.latest()
         return latest.facts if latest else {"batch_id": -1, "layout": {}}
 
-    def _read(self, layout: dict[str, list[int]], partitions: Iterable[str]) -> DataFrame:
+    def _read(self, partitions: Container[str] | None = None) -> DataFrame:
         folders = [
             f"{self._versions.path_of(number)}/{PARTITION}={part}"
-            for part in partitions
-            for number in layout.get(part, [])
+            for part, numbers in self._state()["layout"].items()
+            if partitions is None or part in partitions
+            for number in numbers
         ]
         return self.spark.read.schema(self._empty.schema).parquet(*folders) if folders else self._empty
 
-    def _commit(self, rows: DataFrame, kept: dict[str, list[int]], batch_id: int) -> None:
-        draft = self._versions.begin()
+    def _commit(self, rows: DataFrame, replaced: Container[str], batch_id: int | None) -> None:
+        """Write rows as a new version, in which they take the place of the ``replaced`` partitions."""
+        state, draft = self._state(), self._versions.begin()
         # Rebalancing gives each partition few files, yet splits an oversized one among several tasks.
         placed = rows.select(*self._empty.columns, self._partition.alias(PARTITION)).hint("rebalance", PARTITION)
         placed.write.partitionBy(PARTITION).parquet(draft.path)
 
-        layout = dict(kept)
+        layout = {part: numbers for part, numbers in state["layout"].items() if part not in replaced}
         for name in Files(self.spark, self.path).names(draft.path):
             column, _, part = name.partition("=")
             if column == PARTITION:
                 layout[part] = [*layout.get(part, []), draft.number]
-        self._versions.commit(draft, batch_id=batch_id, layout=layout)
+        self._versions.commit(draft, batch_id=state["batch_id"] if batch_id is None else batch_id, layout=layout)

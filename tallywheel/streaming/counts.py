@@ -83,7 +83,7 @@ def trip_file_stream(
     def load_batch(files: DataFrame, batch_id: int) -> None:
         parsed = materialize(parse_exports(files, TRIP_EXPORT).drop("id", "user_id", LOCATION))
         quarantine.append(bad_lines(parsed), batch_id)
-        counts = aggregate_hourly(good_rows(parsed).where(F.col(TIME).isNotNull()), measures)
+        counts = aggregate_hourly(good_rows(parsed), measures)
         table.merge(counts, partial(add_counts, keys=[TIME]), batch_id)
 
     drain(RawTables(spark, input_dir).stream("raw_files", files_per_batch), table.path, load_batch)

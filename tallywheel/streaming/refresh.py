@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallywheel.functions.numeric import sum_or_zero
 from tallywheel.operators.corrections import VERSION, counts_at_version, hourly_ledger
 from tallywheel.operators.frames import small_table
-from tallywheel.plans.releases import FEATURES, Releases
+from tallywheel.plans.preparation import FEATURES, HOURLY
+from tallywheel.plans.releases import Releases
 from tallywheel.schemas import DEMAND, TRIP_UPDATES, ddl
 from tallywheel.session import materialize
 from tallywheel.sources.partitioned_table import PartitionedTable
@@ -54,7 +55,7 @@ def _released(releases: Releases) -> dict[int, Version]:
 
 def _summary(releases: Releases, release: Version) -> tuple:
     tables = releases.tables(release)
-    trips, hours = tables.read("hourly_rentals").agg(sum_or_zero(DEMAND), F.count("*")).first()
+    trips, hours = tables.read(HOURLY).agg(sum_or_zero(DEMAND), F.count("*")).first()
     metrics = release.facts.get("training", {}).get("metrics", {})
     feature_rows = tables.read(FEATURES).count()
     return release.facts[VERSION], trips, hours, feature_rows, metrics.get("train_rows", 0), metrics.get("rmse_test")

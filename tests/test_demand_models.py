@@ -12,6 +12,8 @@ from tests.awkward_tables import at
 from tests.plain_fits import baseline_fit, errors, feature_rows, ridge_predictions, rmse
 from tests.support import rows_of, stated, write_raw_tables
 
+MODELLING_JOBS = [name for name, job in jobs().items() if job.__module__ == demand_models.__name__]
+
 
 @pytest.fixture(scope="module")
 def rows(medium_dir):
@@ -32,6 +34,10 @@ def by_row_no(frame):
     return frame.toArrow().to_pandas().sort_values("row_no", ignore_index=True)
 
 
+def measures_of(side):
+    return [f"{side}_rows", f"rmse_{side}", f"mae_{side}", f"r2_{side}"]
+
+
 def assert_beats_simple_models(scored, rows):
     assert scored[["row_no", "datetime", "split"]].equals(rows[["row_no", "datetime", "split"]])
     assert scored.actual.equals(rows.total_count)
@@ -55,7 +61,7 @@ def test_training_registers_a_candidate_with_its_record(boosted, store):
     settings = {"trees": 600, "max_depth": 6, "learning_rate": 0.05, "row_share": 0.9, "feature_share": 0.9, "seed": 0}
     assert settings.items() <= candidate.record["parameters"].items()
     for name, part in boosted.groupby("split"):
-        recorded = [candidate.record["metrics"][key] for key in (f"{name}_rows", f"rmse_{name}", f"mae_{name}", f"r2_{name}")]
+        recorded = [candidate.record["metrics"][key] for key in measures_of(name)]
         assert recorded == pytest.approx([len(part), *errors(part.actual, part.predicted)])
 
 
@@ -79,7 +85,7 @@ def test_the_comparison_ranks_the_same_fits_as_the_single_jobs(spark, medium_dir
     }
     for model, scored in known.items():
         for name, part in scored.groupby("split"):
-            listed = table.loc[model, [f"{name}_rows", f"rmse_{name}", f"mae_{name}", f"r2_{name}"]]
+            listed = table.loc[model, measures_of(name)]
             assert list(listed) == pytest.approx([len(part), *errors(part.total_count, part.predicted)])
 
     trees = table[table.index.str.match("boosted|random_forest")]
@@ -130,9 +136,7 @@ def test_the_pooled_model_beats_the_overall_mean(spark, large_dir, output_dir):
     assert record["metrics"]["rmse_test"] == pytest.approx(rmse(test.actual, test.predicted))
 
 
-@pytest.mark.parametrize(
-    "name", [name for name, job in jobs().items() if job.__module__ == demand_models.__name__] + ["model_store_promotion"]
-)
+@pytest.mark.parametrize("name", [*MODELLING_JOBS, "model_store_promotion"])
 def test_a_single_hour_gives_no_model_and_no_rows(spark, tmp_path, name):
     trips, weather = [(1, at(0), 1, 1)], [(1, at(0), "clear", 1.0, 1.0, 1.0, 1.0)]
     assert jobs()[name](spark, write_raw_tables(tmp_path, direct_trips=trips, weather=weather)).isEmpty()

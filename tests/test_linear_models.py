@@ -21,7 +21,8 @@ def folder(request):
 
 def test_the_baseline_is_the_shortest_least_squares_fit(spark, folder, output_dir):
     terms, rows = baseline_fit(folder)
-    expected = [(name, len(part), *map(close, errors(part.total_count, part.predicted))) for name, part in rows.groupby("split")]
+    sides = rows.groupby("split")
+    expected = [(name, len(part), *map(close, errors(part.total_count, part.predicted))) for name, part in sides]
     assert rows_of(demand_models.linear_baseline(spark, folder, output_dir)) == expected
     assert dict(rows_of(demand_models.linear_baseline_coefficients(spark, folder))) == close(terms)
 

@@ -37,7 +37,7 @@ def test_the_first_week_only_feeds_the_lags(spark, tmp_path, hours, feature_rows
 
 
 def test_both_sides_of_the_split_are_stored(spark, awkward_dir, output_dir):
-    sizes = {row.split: row.row_count for row in preparation.chronological_split(spark, awkward_dir, output_dir).collect()}
+    sizes = dict(preparation.chronological_split(spark, awkward_dir, output_dir).select("split", "row_count").collect())
     assert sizes == {name: Workspace(spark, output_dir).read(f"{name}_features").count() for name in ("train", "test")}
 
 

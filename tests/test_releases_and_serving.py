@@ -108,7 +108,7 @@ def test_a_request_like_a_training_row_gets_that_rows_prediction(spark, awkward_
     assert rows_of(streamed.select("request_id", "raw_prediction")) == sorted({row[:2] for row in answers})
 
 
-def test_streamed_requests_are_answered_once_across_stops_and_promotions(spark, tmp_path, output_dir, store, monkeypatch):
+def test_streamed_requests_are_answered_once_across_restarts(spark, tmp_path, output_dir, store, monkeypatch):
     requests = [request for request in awkward_tables()["prediction_requests"] if request[5] != 1e300]
     folder = write_raw_tables(tmp_path / "in", prediction_requests=requests[:40] + requests[-4:])
     store.promote(store.register(last_hour_plus(-0.5), {}))
@@ -136,6 +136,14 @@ def test_the_command_line_lists_and_runs_jobs(spark, awkward_dir, output_dir, ca
         assert_same_table(Workspace(spark, output_dir).read(name), stated(awkward_dir, name))
 
 
+def test_the_command_line_passes_options_only_to_jobs_that_have_them(spark, empty_dir, output_dir, capsys):
+    options = ["--input", empty_dir, "--output", output_dir, "--years", "2020"]
+    assert main(["run", "hour_coverage_gaps", *options]) == 0
+    assert {gap.gap_hours for gap in Workspace(spark, output_dir).read("hour_coverage_gaps").collect()} == {366 * 24}
+    assert main(["run", "hourly_rentals", *options]) == 1
+    assert "hourly_rentals doesn't take --years" in capsys.readouterr().err
+
+
 def test_the_command_line_promotes_and_lists_models(output_dir, store, capsys):
     assert main(["promote", "--output", output_dir]) == 1
     assert "has no version 'candidate'" in capsys.readouterr().err

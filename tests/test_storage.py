@@ -86,6 +86,14 @@ def test_a_replayed_batch_is_applied_once(table, pairs):
     assert rows_of(table.read()) == [(0, "x"), (1, "x")]
 
 
+def test_many_appends_are_compacted(table, pairs, monkeypatch):
+    monkeypatch.setattr("tallywheel.sources.partitioned_table.MAX_PIECES", 3)
+    for key in range(5):
+        table.append(pairs((key, "x")))
+    assert rows_of(table.read()) == [(key, "x") for key in range(5)]
+    assert len(table.read().inputFiles()) == 2
+
+
 def test_appending_can_skip_keys_that_are_stored(table, pairs):
     table.append(pairs((1, "first")), unless_stored=["key"])
     table.append(pairs((1, "again"), (2, "new")), unless_stored=["key"])

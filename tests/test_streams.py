@@ -38,7 +38,7 @@ def commits(output_dir):
         (corrected_hourly_stream, ["trip_updates"], "applied_updates", "corrected_location_counts"),
     ],
 )
-def test_shuffled_arrivals_stops_and_replays(spark, tmp_path, output_dir, monkeypatch, job, streamed, stop_at, statement):
+def test_arrivals_stops_and_replays(spark, tmp_path, output_dir, monkeypatch, job, streamed, stop_at, statement):
     tables = awkward_tables()
     arriving = {name: tables.pop(name) for name in streamed}
     for rows in arriving.values():
@@ -73,7 +73,7 @@ def test_the_file_stream_quarantines_what_the_batch_load_does(spark, awkward_dir
 
 
 def test_a_watermark_takes_late_trips_until_it_closes_their_hour(spark, tmp_path, output_dir):
-    folder = write_raw_tables(tmp_path / "in", direct_trips=[(n, at(hour), 1, 1) for n, hour in enumerate([0, 90, 100])])
+    folder = write_raw_tables(tmp_path / "in", direct_trips=[(hour, at(hour), 1, 1) for hour in (0, 90, 100)])
     watermarked_hourly_stream(spark, folder, output_dir, lateness="1 day")
     land(folder, "registered_trips", [(1, at(0, 30), 1, 1), (2, at(90, 30), 1, 1)])
     counts = watermarked_hourly_stream(spark, folder, output_dir, lateness="1 day")

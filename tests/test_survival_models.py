@@ -87,7 +87,8 @@ def test_history_and_weights_on_all_passengers(spark, folder):
 
     expected = sorted(zip(["bias", *FEATURES], newton_fit(inputs, label), history[-1, 2:]))
     assert rows_of(survival.survival_weight_comparison(spark, folder)) == [
-        (term, pytest.approx(exact, abs=1e-6), pytest.approx(descended, abs=1e-10)) for term, exact, descended in expected
+        (term, pytest.approx(exact, abs=1e-6), pytest.approx(descended, abs=1e-10))
+        for term, exact, descended in expected
     ]
 
 

@@ -6,8 +6,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallywheel.models import regions
-from tallywheel.models.boosting import BoostedModel, Boosting
+from tallywheel.models.boosting import Boosting
+from tallywheel.models.demand import DemandModel
 from tallywheel.models.forest import Forest
+from tallywheel.models.store import load_model, save_model
 from tallywheel.models.subtrees import LeafRules, grow
 from tallywheel.operators.frames import small_table
 from tests.plain_fits import rmse
@@ -17,6 +19,8 @@ NUMERIC = ["x", "y", "constant"]
 QUICK_BOOSTING = Boosting(trees=60, learning_rate=0.2, trees_per_stage=25)
 QUICK_FOREST = Forest(trees=12, trees_per_task=5)
 
+both_ensembles = pytest.mark.parametrize("learner", [QUICK_BOOSTING, QUICK_FOREST], ids=["boosting", "forest"])
+
 
 @pytest.fixture(scope="module")
 def sample(spark):
@@ -97,7 +101,7 @@ def test_a_trunk_divides_cells_until_every_region_is_small(sample):
     assert 0 < np.bincount(in_spark).min() <= np.bincount(in_spark).max() <= 400
 
 
-@pytest.mark.parametrize("learner", [QUICK_BOOSTING, QUICK_FOREST], ids=["boosting", "forest"])
+@both_ensembles
 def test_ensembles_approach_the_noise_and_ignore_partitioning(sample, learner):
     train, held_out = sample
     actual, predicted = predictions(learner.fit(train, NUMERIC, "label", "target"), held_out)
@@ -109,8 +113,8 @@ def test_ensembles_approach_the_noise_and_ignore_partitioning(sample, learner):
     assert not np.array_equal(predictions(reseeded, held_out)[1], predicted)
 
 
-def test_a_boosted_model_has_the_requested_shape_and_survives_json(sample):
-    train, held_out = sample
+def test_a_boosted_model_has_the_requested_shape(sample):
+    train, _ = sample
     model = QUICK_BOOSTING.fit(train, NUMERIC, "label", "target")
     for (trunk, subtrees), size in zip(model.stages, [25, 25, 10], strict=True):
         assert len(subtrees) == 8
@@ -121,7 +125,14 @@ def test_a_boosted_model_has_the_requested_shape_and_survives_json(sample):
     gains = {name: gain for name, _, gain in model.split_gains()}
     assert gains["constant"] == 0
     assert gains["label=b"] > 10 * gains["label=c"]
-    assert np.array_equal(predictions(BoostedModel.from_json(model.to_json()), held_out), predictions(model, held_out))
+
+
+@both_ensembles
+def test_saving_and_loading_changes_no_prediction(spark, sample, learner, output_dir):
+    train, held_out = sample
+    model = DemandModel(learner.fit(train, NUMERIC, "label", "target"), False, {"x": "int"})
+    save_model(spark, model, output_dir)
+    assert np.array_equal(predictions(load_model(spark, output_dir), held_out), predictions(model, held_out))
 
 
 def test_each_boosting_step_takes_the_learning_rate_of_what_is_left(spark):
@@ -131,7 +142,7 @@ def test_each_boosting_step_takes_the_learning_rate_of_what_is_left(spark):
     assert np.abs(actual - predicted) == pytest.approx(5 * 0.75**7, abs=1e-5)
 
 
-@pytest.mark.parametrize("learner", [QUICK_BOOSTING, QUICK_FOREST], ids=["boosting", "forest"])
+@both_ensembles
 def test_one_training_row_predicts_itself_for_anything_unseen(spark, learner):
     schema = "id int, x double, label string, target double"
     model = learner.fit(small_table(spark, [(1, 2.0, "a", 7.0)], schema), ["x"], "label", "target")
