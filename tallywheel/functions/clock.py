@@ -73,6 +73,7 @@ class HourSpan:
 
     @classmethod
     def of_years(cls, first_year: int, last_year: int) -> HourSpan:
+        """All hours of the given calendar years."""
         start, end = ((date(year, 1, 1) - date(1970, 1, 1)).days for year in (first_year, last_year + 1))
         return cls(start * HOURS_PER_DAY, end * HOURS_PER_DAY - 1)
 

@@ -20,10 +20,12 @@ WEEKEND_PEAK_HOURS = (12, 13, 14, 15, 16)
 
 
 def merge_rain(conditions: Column) -> Column:
+    """One label for both kinds of rain; any other text stays as it is."""
     return F.when(conditions.isin(*RAIN_CONDITIONS), RAIN).otherwise(conditions)
 
 
 def is_peak_hour(time: Column) -> Column:
+    """Whether a time lies in a peak hour of its kind of day."""
     hour = F.hour(time)
     return F.when(is_weekend(time), hour.isin(*WEEKEND_PEAK_HOURS)).otherwise(hour.isin(*WEEKDAY_PEAK_HOURS))
 

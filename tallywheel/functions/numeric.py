@@ -35,6 +35,7 @@ def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
 
 
 def sum_or_zero(value: Column | str) -> Column:
+    """A sum that is 0 instead of null without rows."""
     return F.coalesce(F.sum(value), F.lit(0))
 
 

@@ -41,6 +41,7 @@ class BoostedModel:
     stages: list[Stage]
 
     def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``predicted`` batch by batch, without a shuffle."""
         return self.binning.apply(rows).withColumn(PREDICTED, self.base + _output_of(self.stages)).drop(BINS)
 
     def split_gains(self) -> list[tuple[str, int, float]]:
@@ -88,6 +89,7 @@ class Boosting:
     region_cells: int = 250_000
 
     def fit(self, train: DataFrame, numeric: Sequence[str], category: str, target: str) -> BoostedModel:
+        """Start from the mean target, and fit each stage to what the stages before it left unexplained."""
         binning = Binning.fit(train, numeric, category)
         cells = binning.cells(train, target)
         base = float(on_grid(cells.agg(F.sum("total") / F.sum("weight")).first()[0]))

@@ -53,6 +53,7 @@ class Recipe:
         return DemandModel(regressor, self.log_target, dict(train.drop("target").dtypes))
 
     def describe(self) -> dict:
+        """The settings as plain values, for the record of a training run."""
         return {
             "learner": type(self.learner).__name__,
             "parameters": asdict(self.learner),

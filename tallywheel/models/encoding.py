@@ -52,6 +52,7 @@ class Scaler:
         return cls(list(columns), means, list(map(math.sqrt, variances)))
 
     def scaled(self) -> dict[str, Column]:
+        """The scaled value of each column, by its name."""
         return {
             name: (F.col(quoted(name)).cast("double") - mean) / scale
             for name, mean, scale in zip(self.columns, self.means, self.scales)

@@ -43,12 +43,15 @@ class TaskLayout:
 
 @dataclass(frozen=True)
 class ForestModel:
+    """A fitted forest; ``subtrees`` has one row for each task of the layout."""
+
     binning: Binning
     layout: TaskLayout
     subtrees: DataFrame
     trees: int
 
     def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``predicted``. Each distinct cell is predicted once and joined back to its rows."""
         binned, tasks = self.binning.apply(rows), self.layout.tasks
         cells = self.layout.assign(binned.select(BINS).distinct())
         pairs = regions.by_task(cells, tasks).cogroup(regions.by_task(self.subtrees, tasks))
@@ -82,6 +85,7 @@ class Forest:
     region_cells: int = 20_000
 
     def fit(self, train: DataFrame, numeric: Sequence[str], category: str, target: str) -> ForestModel:
+        """Grow the forest. A tree's sample draws as many rows from each region as the region has."""
         binning = Binning.fit(train, numeric, category)
         cells, rules = binning.cells(train, target), LeafRules(self.min_leaf_rows)
         trunk_depth = min(TRUNK_DEPTH, self.max_depth // 2)

@@ -45,10 +45,12 @@ class LinearModel:
     intercept: float
 
     def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``predicted``."""
         prediction = _prediction(self.numeric, self.category, lambda name: F.lit(getattr(self, name)))
         return rows.withColumn(PREDICTED, prediction)
 
     def terms(self) -> dict[str, float]:
+        """The intercept and every coefficient, by name."""
         names = ["intercept", *self.numeric, *OneHot(self.category, self.labels).names]
         return dict(zip(names, [self.intercept, *self.coefficients, *self.label_effects]))
 
@@ -68,6 +70,7 @@ class LeastSquares:
     standardize: bool = False
 
     def fit(self, train: DataFrame, numeric: Sequence[str], category: str, target: str) -> LinearModel:
+        """One model for all rows."""
         moments = collect_per_label(_moments(train, numeric, category, target), category)
         if not moments:
             raise NotEnoughData("There are no training rows.")

@@ -35,18 +35,22 @@ Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 @dataclass(frozen=True)
 class LogisticModel:
+    """A bias and one weight for each column of the scaler, which applies to the scaled value."""
+
     scaler: Scaler
     bias: float
     weights: list[float]
 
     @classmethod
     def unscaled(cls, bias: float, weights: Mapping[str, float]) -> LogisticModel:
+        """A model from given weights that apply to the columns as they are."""
         return cls(Scaler.identity(list(weights)), bias, list(weights.values()))
 
     def terms(self) -> dict[str, float]:
         return {**dict(zip(self.scaler.columns, self.weights)), "bias": self.bias}
 
     def margin(self) -> Column:
+        """The log-odds of the positive class."""
         products = (weight * feature for weight, feature in zip(self.weights, self.scaler.scaled().values()))
         return sum(products, start=F.lit(self.bias))
 
@@ -85,6 +89,7 @@ class Patterns:
         return cls(counts, label, Scaler.fit(counts, features, copies="count"))
 
     def model(self, parameters: np.ndarray) -> LogisticModel:
+        """The model whose bias is the first parameter and whose weights are the rest."""
         bias, *weights = parameters.tolist()
         return LogisticModel(self.scaler, bias, weights)
 

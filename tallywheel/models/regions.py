@@ -94,11 +94,14 @@ class Binning:
         return bucketed.select(*rows.columns, bins.alias(BINS))
 
     def cells(self, train: DataFrame, target: str) -> DataFrame:
+        """One row per combination of bins, with its number of rows as ``weight`` and target sum as ``total``."""
         total = F.sum(F.rint(F.col(target) * GRID) / GRID)
         return materialize(self.apply(train).groupBy(BINS).agg(F.count("*").alias("weight"), total.alias("total")))
 
 
 class Split(NamedTuple):
+    """The division of a region at a bin of a feature, and the squared error that it removes."""
+
     region: int
     feature: int
     cut: int
@@ -127,6 +130,7 @@ class Trunk:
         return depths
 
     def locate(self, bins: np.ndarray) -> np.ndarray:
+        """The region of each cell."""
         region = np.zeros(bins.shape[1], dtype=int)
         for new, split in enumerate(self.splits, 1):
             region[(region == split.region) & (bins[split.feature] > split.cut)] = new

@@ -27,6 +27,8 @@ class ModelNotFound(LookupError):
 
 @dataclass(frozen=True)
 class StoredModel:
+    """A loaded model with its place in the store and the record of its training."""
+
     name: str
     version: int
     model: DemandModel
@@ -49,6 +51,7 @@ def save_model(spark: SparkSession, model: DemandModel, folder: str) -> None:
 
 
 def load_model(spark: SparkSession, folder: str) -> DemandModel:
+    """Read what ``save_model`` wrote."""
     content = Files(spark, folder).read_json(f"{folder}/{MODEL_FILE}")
     tables = {name: spark.read.parquet(f"{folder}/{name}") for name in content["tables"]}
     regressor = REGRESSORS[content["kind"]].from_json(content["regressor"], **tables)
@@ -78,6 +81,7 @@ class ModelStore:
         return number
 
     def load(self, version: int | str) -> StoredModel:
+        """The model of a version, given by number or alias."""
         found = self.find(version)
         return StoredModel(self.name, found.number, load_model(self.spark, found.path), found.facts)
 

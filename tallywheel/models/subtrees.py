@@ -60,10 +60,12 @@ class Trees(NamedTuple):
 
     @classmethod
     def of(cls, arrays: Mapping[str, Sequence]) -> Trees:
+        """Trees from one sequence per field, as in JSON or in an Arrow row."""
         return cls(*(np.asarray(arrays[name]) for name in cls._fields))
 
     @classmethod
     def joined(cls, parts: Sequence[Trees]) -> Trees:
+        """Several trees in one set of arrays."""
         starts = np.cumsum([0, *(len(part.left) for part in parts)])
         shifted = (part._replace(left=part.left + start) for part, start in zip(parts, starts))
         return cls(*map(np.concatenate, zip(*shifted)))

@@ -23,6 +23,7 @@ TRACKED_TRIPS = {SOURCE: "string", "trip_id": "bigint", **TRIP_STATE, VERSION: "
 
 
 def has_known_source() -> Column:
+    """Whether an update names one of the trip sources exactly, in case and spaces."""
     return F.coalesce(F.col(SOURCE).isin(*TRIP_TABLES), F.lit(False))
 
 

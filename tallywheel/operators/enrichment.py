@@ -18,10 +18,12 @@ WEATHER_COLUMNS = ("conditions", *WEATHER_READINGS)
 
 
 def with_calendar(hourly: DataFrame) -> DataFrame:
+    """Add hour, day of month, month, year, ISO week, day of week and weekend flag."""
     return hourly.withColumns(calendar_columns(F.col(TIME)))
 
 
 def with_day_parts(hourly: DataFrame) -> DataFrame:
+    """Add hour, date, day of week, weekend flag and time of day."""
     return hourly.withColumns(day_part_columns(F.col(TIME)))
 
 

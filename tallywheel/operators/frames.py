@@ -24,6 +24,7 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
 
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
+    """Each column under its key as its name."""
     return [column.alias(name) for name, column in columns.items()]
 
 

@@ -34,4 +34,5 @@ def split_features(spark: SparkSession, input_dir: str, series: Sequence[str] =
 
 
 def passengers(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The raw passenger table."""
     return RawTables(spark, input_dir).read("passengers")

@@ -57,7 +57,8 @@ def train(recipe: Recipe, split_rows: DataFrame, **facts: Any) -> TrainingRun:
     return TrainingRun(model, scored, {"run_id": uuid.uuid4().hex, **recipe.describe(), "metrics": metrics, **facts})
 
 
-def _train_and_register(store: ModelStore, recipe: Recipe, input_dir: str, split_rows: DataFrame) -> TrainingRun:
+def train_candidate(store: ModelStore, recipe: Recipe, input_dir: str, split_rows: DataFrame) -> TrainingRun:
+    """``train``, then register the model with a fingerprint of the raw files that its rows came from."""
     data_version = RawTables(store.spark, input_dir).fingerprint(datasets.DEMAND_SOURCES)
     run = train(recipe, split_rows, data_version=data_version)
     store.register(run.model, run.record)
@@ -155,7 +156,7 @@ def train_demand_model(
     It is the boosted model on log demand unless ``recipe`` names another entrant of the comparison.
     """
     store = ModelStore(spark, Workspace(spark, output_dir).path)
-    run = _train_and_register(store, RECIPES[recipe], input_dir, datasets.split_features(spark, input_dir))
+    run = train_candidate(store, RECIPES[recipe], input_dir, datasets.split_features(spark, input_dir))
     return run.scored.select("row_no", TIME, *OUTCOME)
 
 
@@ -227,6 +228,6 @@ def pooled_location_model(spark: SparkSession, input_dir: str, output_dir: str |
     """Train one boosted model on the hours of all locations, store it with its errors, and return its predictions."""
     workspace = Workspace(spark, output_dir)
     store = ModelStore(spark, workspace.path, "pooled_location_demand")
-    run = _train_and_register(store, CHOSEN_RECIPE, input_dir, _location_split(spark, input_dir))
+    run = train_candidate(store, CHOSEN_RECIPE, input_dir, _location_split(spark, input_dir))
     workspace.write("pooled_location_metrics", _metrics_table(run))
     return run.scored.select(LOCATION, "row_no", *OUTCOME)

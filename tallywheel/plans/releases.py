@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ from tallywheel.plans.demand_models import train
 from tallywheel.plans.guards import empty_if_untrainable
 from tallywheel.plans.preparation import FEATURES, STAGE_TABLES, write_stages
 from tallywheel.schemas import DEMAND, TIME
+from tallywheel.session import concurrently
 from tallywheel.sources.raw import RawTables
 from tallywheel.sources.versions import Version, Versions
 from tallywheel.sources.workspace import Workspace
@@ -38,12 +41,26 @@ class Releases:
         self.models = ModelStore(self.spark, workspace.path)
 
     def tables(self, release: Version) -> Workspace:
+        """The stage tables of one release."""
         return Workspace(self.spark, release.path)
 
-    def build(self, raw: RawTables, counts: DataFrame, data_version: int | str) -> Version:
-        """Derive all tables and the model from hourly counts, commit them, and make the model the candidate."""
+    def build(self, raw: RawTables, counts: Mapping[int | str, DataFrame]) -> None:
+        """Make one release for each data version from its hourly counts, and register its model as the candidate.
+
+        Several versions are prepared side by side, but committed in the order given.
+        """
         self.register_latest()
-        draft = self.versions.begin()
+        drafts = dict(zip(counts, self.versions.begin_many(len(counts))))
+
+        def prepare(data_version: int | str) -> dict[str, Any]:
+            return self._prepare(drafts[data_version], raw, counts[data_version], data_version)
+
+        for draft, facts in zip(drafts.values(), concurrently(self.spark, prepare, drafts)):
+            self.versions.commit(draft, **facts)
+            self.register_latest()
+
+    def _prepare(self, draft: Version, raw: RawTables, counts: DataFrame, data_version: int | str) -> dict[str, Any]:
+        """Write the tables and the model of one release, and return the facts to commit it with."""
         facts = {"run_id": uuid.uuid4().hex, "data_version": data_version}
         tables = self.tables(draft)
         features = tables.write(FEATURES, engineer_features(write_stages(tables, raw, counts)))
@@ -51,12 +68,9 @@ class Releases:
             run = train(CHOSEN_RECIPE, with_chronological_split(features), **facts)
         except NotEnoughData as problem:
             log.warning("Data version %s is released without a model: %s", data_version, problem)
-        else:
-            save_model(self.spark, run.model, draft.path)
-            facts["training"] = run.record
-        release = self.versions.commit(draft, **facts)
-        self.register_latest()
-        return release
+            return facts
+        save_model(self.spark, run.model, draft.path)
+        return {**facts, "training": run.record}
 
     def register_latest(self) -> None:
         """Register the newest release's model unless that is done, which also mends a stop right after a commit."""
@@ -83,7 +97,8 @@ class Releases:
 def rebuild_all_outputs(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild every table and the model from the raw sources as one release, and describe what it holds."""
     raw, releases = RawTables(spark, input_dir), Releases(Workspace(spark, output_dir))
-    return releases.describe(releases.build(raw, hourly_counts(raw.trips()), raw.fingerprint(datasets.DEMAND_SOURCES)))
+    releases.build(raw, {raw.fingerprint(datasets.DEMAND_SOURCES): hourly_counts(raw.trips())})
+    return releases.describe(releases.versions.latest())
 
 
 def predict_with_aliases(store: ModelStore, rows: DataFrame) -> DataFrame:

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywheel.functions.numeric import whole_count
+from tallywheel.models.demand import CHOSEN_RECIPE
 from tallywheel.models.store import PRODUCTION, ModelStore, StoredModel
 from tallywheel.operators.metrics import PREDICTED
 from tallywheel.operators.requests import model_inputs, observed_lags, rejection_reasons
 from tallywheel.plans import datasets
-from tallywheel.plans.demand_models import train_demand_model
+from tallywheel.plans.demand_models import train_candidate
 from tallywheel.sources.raw import RawTables
 from tallywheel.sources.workspace import Workspace
 
@@ -36,8 +37,9 @@ def answer(requests: DataFrame, stored: StoredModel, keep: Sequence[str] = ("req
 
 def deploy_new_model(workspace: Workspace, input_dir: str) -> None:
     """Train the demand model and promote it straight to production."""
-    train_demand_model(workspace.spark, input_dir, workspace.path)
-    ModelStore(workspace.spark, workspace.path).promote()
+    store = ModelStore(workspace.spark, workspace.path)
+    train_candidate(store, CHOSEN_RECIPE, input_dir, datasets.split_features(workspace.spark, input_dir))
+    store.promote()
 
 
 def request_validation(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

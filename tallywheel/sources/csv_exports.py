@@ -96,10 +96,12 @@ def parse_exports(files: DataFrame, layout: ExportLayout) -> DataFrame:
 
 
 def good_rows(parsed: DataFrame) -> DataFrame:
+    """The typed rows among parsed lines."""
     return parsed.where(F.col("reason").isNull()).drop("line_no", "line", "reason")
 
 
 def bad_lines(parsed: DataFrame) -> DataFrame:
+    """The rejected ones among parsed lines, with their place, text and reason."""
     return parsed.where(F.col("reason").isNotNull()).select("file_id", "line_no", "line", "reason")
 
 

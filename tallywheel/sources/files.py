@@ -19,6 +19,9 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self._system.getFileStatus(self._path(path)).isDirectory()
+
     def names(self, folder: str) -> list[str]:
         """The entries of a folder; none if it doesn't exist."""
         if not self.exists(folder):

@@ -48,6 +48,7 @@ class PartitionedTable:
         return self._versions.latest() is not None
 
     def read(self) -> DataFrame:
+        """The rows as of the last commit; later commits don't change the returned frame."""
         return self._read()
 
     def replace(self, rows: DataFrame) -> None:

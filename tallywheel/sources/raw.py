@@ -23,27 +23,33 @@ class RawTables:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self._files = Files(spark, folder)
+        self._files = Files(spark, str(folder))
 
     def read(self, name: str) -> DataFrame:
+        """A table with its declared schema."""
         file_format = self._format_of(name)
         path = f"{self.folder}/{name}.{file_format}"
-        return self.spark.read.load(path, file_format, ddl(RAW_TABLES[name]), **FORMAT_OPTIONS[file_format])
+        rows = self.spark.read.load(path, file_format, ddl(RAW_TABLES[name]), **FORMAT_OPTIONS[file_format])
+        # A table that is partitioned into folders would otherwise gain their key as a column.
+        return rows.select(*RAW_TABLES[name])
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of files. New rows must arrive as new files; a rewritten file is not noticed."""
         file_format = self._format_of(name)
-        # A stream refuses the plain path of a single file, but takes a pattern for either a file or a folder.
-        pattern = f"{self.folder}/{{{name}}}.{file_format}"
+        path = f"{self.folder}/{name}.{file_format}"
+        if not self._files.is_folder(path):
+            # A stream refuses the plain path of a single file, but takes a pattern that matches only that file.
+            path = f"{self.folder}/{{{name}}}.{file_format}"
         pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-        options = {**FORMAT_OPTIONS[file_format], **pace}
-        return self.spark.readStream.load(pattern, file_format, ddl(RAW_TABLES[name]), **options)
+        reader = self.spark.readStream.options(**FORMAT_OPTIONS[file_format], **pace)
+        return reader.load(path, file_format, ddl(RAW_TABLES[name])).select(*RAW_TABLES[name])
 
     def trips(self) -> DataFrame:
         """Booked and walk-up trips together, told apart by ``trip_source``."""
         return _both_sources(self.read)
 
     def trip_stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """``trips`` as a stream."""
         return _both_sources(lambda name: self.stream(name, files_per_batch))
 
     def fingerprint(self, names: Iterable[str]) -> str:

@@ -22,6 +22,8 @@ FOLDER_NAME = re.compile(r"v(\d{6,})")
 
 @dataclass(frozen=True)
 class Version:
+    """A numbered folder, and the facts that were committed with it."""
+
     number: int
     path: str
     facts: dict[str, Any] = field(default_factory=dict)
@@ -39,8 +41,12 @@ class Versions:
 
     def begin(self) -> Version:
         """The next unused folder, for the caller to fill and then commit."""
-        number = max(self._numbers(), default=0) + 1
-        return Version(number, self.path_of(number))
+        return self.begin_many(1)[0]
+
+    def begin_many(self, count: int) -> list[Version]:
+        """Several unused folders, for a writer that fills them side by side."""
+        first = max(self._numbers(), default=0) + 1
+        return [Version(number, self.path_of(number)) for number in range(first, first + count)]
 
     def commit(self, draft: Version, **facts: Any) -> Version:
         """Make a filled folder visible, together with some facts about it."""
@@ -48,6 +54,7 @@ class Versions:
         return replace(draft, facts=facts)
 
     def get(self, number: int) -> Version | None:
+        """The version of that number, if it is committed."""
         path = self.path_of(number)
         marker = f"{path}/{MARKER}"
         return Version(number, path, self._files.read_json(marker)) if self._files.exists(marker) else None

@@ -39,9 +39,11 @@ class Workspace:
         return f"{self.path}/{name}"
 
     def within(self, name: str) -> Workspace:
+        """A workspace in a subfolder, for tables that belong together."""
         return Workspace(self.spark, self.folder(name))
 
     def stage(self, name: str, rows: DataFrame, file_format: str = "parquet") -> StagedTable:
+        """Write the next version of a table without publishing it yet."""
         versions = Versions(self.spark, self.folder(name))
         draft = versions.begin()
         rows.write.format(file_format).options(**WRITE_OPTIONS[file_format]).save(draft.path)
@@ -72,6 +74,7 @@ class Workspace:
         return version
 
     def read(self, name: str) -> DataFrame:
+        """The current version of a table, with the schema it was written with."""
         version = self.current(name)
         return self._load(version.path, **version.facts)
 

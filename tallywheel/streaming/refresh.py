@@ -38,8 +38,7 @@ def refresh_on_new_data(spark: SparkSession, input_dir: str, output_dir: str | N
         arrived = {row[VERSION] for row in updates.select(VERSION).distinct().collect()}
         if pending := sorted(arrived - _released(releases).keys()):
             ledger = materialize(hourly_ledger(raw.trips(), delivered.read()))
-            for version in pending:
-                releases.build(raw, counts_at_version(ledger, version), version)
+            releases.build(raw, {version: counts_at_version(ledger, version) for version in pending})
         releases.register_latest()
 
     drain(raw.stream("trip_updates"), delivered.path, release_batch)

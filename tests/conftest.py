@@ -5,7 +5,7 @@ import pytest
 
 from tallywheel.session import CHECKPOINT_SETTING, build_session
 from tests.awkward_tables import awkward_tables
-from tests.support import settings, write_raw_tables
+from tests.support import SPREAD_OUT, settings, write_raw_tables
 
 
 @pytest.fixture(scope="session")
@@ -31,9 +31,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def many_partitions(spark):
-    """Keep tiny inputs spread over all shuffle partitions and joined by shuffling, as large ones would be."""
-    overrides = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, overrides):
+    with settings(spark, SPREAD_OUT):
         yield
 
 

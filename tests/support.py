@@ -24,6 +24,9 @@ ARROW_TYPES = {
     "array<int>": pa.list_(pa.int32()),
 }
 
+# Settings that keep tiny inputs spread over all shuffle partitions and joined by shuffling, as large ones would be.
+SPREAD_OUT = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def land(folder, name, rows):
     """Add one more file of rows to a raw table."""

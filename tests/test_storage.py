@@ -14,6 +14,7 @@ from tallywheel.sources.partitioned_table import PartitionedTable
 from tallywheel.sources.raw import RawTables
 from tallywheel.sources.versions import Versions
 from tallywheel.sources.workspace import TableNotFound, Workspace
+from tallywheel.streaming.counts import hourly_rentals_stream
 from tests.support import ask, assert_same_table, land, rows_of, stated, stopping_before_commit, write_raw_tables
 
 PAIRS = "key int, value string"
@@ -119,6 +120,15 @@ def test_raw_tables_may_be_csv_files(spark, small_dir, tmp_path):
     assert_same_table(preparation.final_dataset(spark, str(tmp_path)), stated(small_dir, "final_dataset"))
 
 
+def test_raw_tables_may_be_partitioned_into_folders(spark, small_dir, tmp_path):
+    raw = RawTables(spark, small_dir)
+    by_year = raw.read("registered_trips").withColumn("year", F.year("datetime"))
+    by_year.write.partitionBy("year").parquet(str(tmp_path / "registered_trips.parquet"))
+    raw.read("direct_trips").write.parquet(str(tmp_path / "direct_trips.parquet"))
+    assert_same_table(preparation.hourly_rentals(spark, tmp_path), stated(small_dir, "hourly_rentals"))
+    assert_same_table(hourly_rentals_stream(spark, tmp_path), stated(small_dir, "hourly_rentals_by_source"))
+
+
 def test_the_fingerprint_changes_only_with_the_files(spark, tmp_path):
     raw = RawTables(spark, write_raw_tables(tmp_path))
     before = raw.fingerprint(RAW_TABLES)
