@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 PROBABILITY_CLIP = 1e-15
 WHOLE_DOUBLES_FROM = 2.0**52
 
+# A feature whose values lie closer together than this counts as constant. The sines of 01:00 and 11:00, for one,
+# differ only by rounding, and scaling would blow that difference up.
+CONSTANT_WITHIN = 1e-12
+
 
 def quoted(name: str) -> str:
     """A column name as an identifier in SQL text."""

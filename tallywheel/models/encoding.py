@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallywheel.functions.numeric import quoted
+from tallywheel.functions.numeric import CONSTANT_WITHIN, quoted
 
 MAX_LABELS = 10_000
 
@@ -38,18 +37,15 @@ class Scaler:
         """Learn from rows without nulls; the column ``copies`` says how often each counts."""
         weight, values = quoted(copies) if copies else "1", [f"double({quoted(name)})" for name in columns]
 
-        def weighted_means(terms: Sequence[str], if_constant: str) -> list[float]:
-            aggregates = (
-                f"if(min({x}) < max({x}), sum({weight} * {term}) / sum({weight}), {if_constant.format(x)})"
-                for x, term in zip(values, terms)
-            )
-            return list(train.selectExpr(*aggregates).first())
+        def mean_of(term: str) -> str:
+            return f"sum({weight} * {term}) / sum({weight})"
 
-        means = weighted_means(values, if_constant="min({})")
+        means = list(train.selectExpr(*map(mean_of, values)).first())
         if None in means:
             raise NotEnoughData("There are no training values to learn a scaling from.")
-        variances = weighted_means([f"pow({x} - {mean!r}D, 2)" for x, mean in zip(values, means)], if_constant="1D")
-        return cls(list(columns), means, list(map(math.sqrt, variances)))
+        variances = (mean_of(f"pow({x} - {mean!r}D, 2)") for x, mean in zip(values, means))
+        scales = (f"if(max({x}) - min({x}) > {CONSTANT_WITHIN}, sqrt({v}), 1D)" for x, v in zip(values, variances))
+        return cls(list(columns), means, list(train.selectExpr(*scales).first()))
 
     def scaled(self) -> dict[str, Column]:
         """The scaled value of each column, by its name."""

@@ -6,6 +6,8 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 
+from tallywheel.functions.numeric import CONSTANT_WITHIN
+
 # Directions with less than this share of the largest variance are exact collinearities blurred by rounding.
 RANK_TOLERANCE = 1e-11
 
@@ -29,7 +31,7 @@ def solve(moments: Sequence[Mapping], penalty: float, standardize: bool) -> dict
     # Columns are the label indicators, the numeric features and last the target.
     rows = counts.sum()
     means = np.concatenate([counts, sums.sum(axis=0)]) / rows
-    varies = np.concatenate([counts < rows, lows.min(axis=0) < highs.max(axis=0)])
+    varies = np.concatenate([counts < rows, highs.max(axis=0) - lows.min(axis=0) > CONSTANT_WITHIN])
     gram = np.block([[np.diag(counts), sums], [sums.T, upper + np.triu(upper, 1).T]])
     scatter = (gram - rows * np.outer(means, means)) * np.outer(varies, varies)
 

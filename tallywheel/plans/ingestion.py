@@ -6,20 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywheel.session import materialize
 from tallywheel.sources import csv_exports
-from tallywheel.sources.csv_exports import ExportLayout, bad_lines, good_rows, parse_exports
+from tallywheel.sources.csv_exports import ExportLayout, bad_lines, export_lines, good_rows, parse_lines
 from tallywheel.sources.raw import RawTables
 from tallywheel.sources.workspace import Workspace
 
 
-def load_exports(workspace: Workspace, files: DataFrame, layout: ExportLayout) -> DataFrame:
-    """Parse the files once, store ``loaded_<kind>`` and ``quarantined_<kind>``, and return the former."""
-    parsed = materialize(parse_exports(files, layout))
+def load_exports(workspace: Workspace, lines: DataFrame, layout: ExportLayout) -> DataFrame:
+    """Parse the lines once, store ``loaded_<kind>`` and ``quarantined_<kind>``, and return the former."""
+    parsed = materialize(parse_lines(lines, layout))
     loaded, quarantined = f"loaded_{layout.kind}", f"quarantined_{layout.kind}"
     return workspace.write_all({loaded: good_rows(parsed), quarantined: bad_lines(parsed)})[loaded]
 
 
 def _load_raw_files(spark: SparkSession, input_dir: str, output_dir: str | None, layout: ExportLayout) -> DataFrame:
-    return load_exports(Workspace(spark, output_dir), RawTables(spark, input_dir).read("raw_files"), layout)
+    lines = export_lines(RawTables(spark, input_dir).read("raw_files"), layout)
+    return load_exports(Workspace(spark, output_dir), lines, layout)
 
 
 def read_trip_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

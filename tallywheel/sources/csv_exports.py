@@ -60,23 +60,30 @@ HOLIDAY_EXPORT = ExportLayout("holidays", schemas.HOLIDAYS, quoting=True)
 PASSENGER_EXPORT = ExportLayout("passengers", schemas.PASSENGERS)
 
 
-def landed_files(spark: SparkSession, path: str, layout: ExportLayout) -> DataFrame:
-    """Export files in a folder, one per row as in the ``raw_files`` table. ``file_id`` is a hash of the path."""
-    return spark.read.text(path, wholetext=True).select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.lit(layout.kind).alias("file_kind"),
-        F.col("value").alias("csv_text"),
-    )
-
-
-def parse_exports(files: DataFrame, layout: ExportLayout) -> DataFrame:
-    """One row per data line in the files of the layout's kind. Bad lines have a ``reason`` and keep their text."""
-    lines = (
+def export_lines(files: DataFrame, layout: ExportLayout) -> DataFrame:
+    """The lines of the ``raw_files`` rows of one kind, without each file's header and without empty lines."""
+    return (
         files.where(F.col("file_kind") == layout.kind)
         .select("file_id", F.posexplode(F.split("csv_text", r"\r?\n")).alias("position", "line"))
         .where((F.col("position") > 0) & (F.col("line") != ""))
-        .withColumn("fields", F.when(F.col("line").rlike(layout.line_pattern()), layout.fields(F.col("line"))))
+        .select("file_id", (F.col("position") + 1).alias("line_no"), "line")
     )
+
+
+def landed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``export_lines`` for files on storage, with a hash of the path as ``file_id``.
+
+    A large file is split among many tasks, so its lines have no number.
+    """
+    # With a separator that never occurs and no quoting, the CSV reader drops headers but leaves lines whole.
+    lines = spark.read.csv(path, "line string", sep="\uffff", quote="", header=True)
+    return lines.select(F.xxhash64("_metadata.file_path").alias("file_id"), F.expr("int(NULL) AS line_no"), "line")
+
+
+def parse_lines(lines: DataFrame, layout: ExportLayout) -> DataFrame:
+    """The typed fields of each line. Bad lines have a ``reason`` and keep their text."""
+    is_well_formed = F.col("line").rlike(layout.line_pattern())
+    lines = lines.withColumn("fields", F.when(is_well_formed, layout.fields(F.col("line"))))
     values = []
     reason = F.when(F.col("fields").isNull(), "malformed line")
     for index, (name, data_type) in enumerate(layout.columns.items()):
@@ -86,13 +93,8 @@ def parse_exports(files: DataFrame, layout: ExportLayout) -> DataFrame:
         reason = reason.when(F.col(name).isNull() & is_filled, f"impossible {name}")
 
     checked = lines.select("*", *values).withColumn("reason", reason)
-    return checked.select(
-        "file_id",
-        *layout.columns,
-        (F.col("position") + 1).alias("line_no"),
-        F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
-        "reason",
-    )
+    text_if_bad = F.when(F.col("reason").isNotNull(), F.col("line"))
+    return checked.select("file_id", *layout.columns, "line_no", text_if_bad.alias("line"), "reason")
 
 
 def good_rows(parsed: DataFrame) -> DataFrame:

@@ -141,7 +141,7 @@ def _passengers():
         (0, 30.0, 2, 9.0, 0, 1, None, None),
         (1, 30.0, 2, 9.0, INT_MAX, INT_MAX, 3, 2),
         (None, 1e12, 2, 1e30, 0, 0, 1, 2),
-        (None, 1e12, 2, 2e30, 0, 0, 1, 2),
+        (None, 1e25, 2, 2e30, 0, 0, 1, 2),
     ]
 
 

@@ -3,7 +3,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallywheel.models.demand import RIDGE
+from tallywheel.models.encoding import Scaler
 from tallywheel.models.normal_equations import solve
+from tallywheel.operators.frames import small_table
 from tallywheel.plans import demand_models, releases
 from tallywheel.sources.workspace import Workspace
 from tests.plain_fits import baseline_fit, errors, feature_rows, ridge_predictions, rmse, split_in_time
@@ -77,6 +80,14 @@ def test_each_location_gets_its_own_ridge_fit(spark, folder, output_dir):
     assert Workspace(spark, output_dir).read("location_ridge_models").count() == len(expected)
 
 
+def test_a_difference_in_the_last_digit_is_not_scaled_up(spark):
+    sines = [(np.sin(np.pi / 12), "a", 1.0), (np.sin(11 * np.pi / 12), "a", 3.0)]
+    train = small_table(spark, sines, "x double, label string, y double")
+    assert sines[0][0] != sines[1][0]
+    assert Scaler.fit(train, ["x"]).scales == [1.0]
+    assert RIDGE.fit(train, ["x"], "label", "y").terms() == close({"intercept": 2.0, "x": 0.0, "label=a": 0.0})
+
+
 small_numbers = st.integers(-3, 3)
 
 

@@ -6,10 +6,10 @@ from pathlib import Path
 import pytest
 
 from tallywheel.plans import audits, deliveries, demand_reports, ingestion, passenger_reports, preparation
-from tallywheel.sources.csv_exports import HOLIDAY_EXPORT, landed_files
+from tallywheel.sources.csv_exports import HOLIDAY_EXPORT, landed_lines
 from tallywheel.sources.workspace import TableNotFound, Workspace
 from tests.awkward_tables import TRIP_LINES, at, awkward_tables
-from tests.support import assert_same_table, land, rows_of, stated, stopping_before_commit, write_raw_tables
+from tests.support import assert_same_table, land, rows_of, settings, stated, stopping_before_commit, write_raw_tables
 
 
 def steady_tables(folder, hours):
@@ -68,14 +68,18 @@ def test_every_line_is_either_loaded_or_quarantined(spark, awkward_dir, output_d
     assert {row[3] for row in quarantined} == {"malformed line", "impossible datetime", "impossible id"}
 
 
-def test_exports_can_be_loaded_from_a_folder_of_files(spark, tmp_path, output_dir):
-    landing = tmp_path / "landing"
-    landing.mkdir()
-    # The second record is deliberately broken for the test.
-    (landing / "a.csv").write_bytes(b'id,date,holiday\r\n1,2011-01-17,"Bells, Boats"\r\n2,2011-01-32,Never\r\n')
-    files = landed_files(spark, str(landing), HOLIDAY_EXPORT)
-    loaded = ingestion.load_exports(Workspace(spark, output_dir), files, HOLIDAY_EXPORT)
-    assert rows_of(loaded.select("id", "holiday")) == [(1, "Bells, Boats")]
+def test_a_large_export_file_is_loaded_by_many_tasks(spark, tmp_path, output_dir):
+    good = [f'{serial},2011-01-17,"Bells, ""Boats"" \\ "' for serial in range(300)]
+    # These records are deliberately broken for the test.
+    bad = ["1,2011-01-32,Never", '"2,2011-01-17,Unclosed', " 3,2011-01-17,Padded ", "#4,2011-01-17,Commented"]
+    (tmp_path / "export.csv").write_bytes("\r\n".join(["id,date,holiday", *bad, "", *good]).encode())
+    workspace = Workspace(spark, output_dir)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        lines = landed_lines(spark, str(tmp_path / "export.csv"))
+        assert lines.rdd.getNumPartitions() > 4
+        loaded = ingestion.load_exports(workspace, lines, HOLIDAY_EXPORT)
+    assert rows_of(loaded.select("id", "holiday")) == [(serial, 'Bells, "Boats" \\ ') for serial in range(300)]
+    assert sorted(row.line for row in workspace.read("quarantined_holidays").collect()) == sorted(bad)
 
 
 def test_the_coverage_audit_stores_its_details(spark, awkward_dir, output_dir):

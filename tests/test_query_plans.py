@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallywheel.operators.corrections import winning_updates
 from tallywheel.plans import audits, datasets, deliveries, locations, preparation, serving, survival
-from tallywheel.sources.csv_exports import TRIP_EXPORT, parse_exports
+from tallywheel.sources.csv_exports import TRIP_EXPORT, export_lines, parse_lines
 from tallywheel.sources.raw import RawTables
 from tests.awkward_tables import at
 from tests.support import settings, write_raw_tables
@@ -46,7 +46,7 @@ def test_all_windows_over_a_location_share_one_shuffle(spark, small_dir, plan_of
 
 
 def test_the_kind_of_export_is_filtered_in_the_scan(spark, small_dir, plan_of):
-    plan = plan_of(parse_exports(RawTables(spark, small_dir).read("raw_files"), TRIP_EXPORT))
+    plan = plan_of(parse_lines(export_lines(RawTables(spark, small_dir).read("raw_files"), TRIP_EXPORT), TRIP_EXPORT))
     assert "EqualTo(file_kind,trips)" in plan
     assert "Exchange" not in plan
 
