@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywheel.operators.hourly import aggregate_hourly
+from tallywheel.operators.frames import as_rows
+from tallywheel.operators.hourly import aggregate_hourly, in_a_series
 from tallywheel.schemas import DEMAND, SOURCE, TIME, TRIP_STATE, TRIP_TABLES
 
 VERSION = "data_version"
@@ -65,7 +66,7 @@ def count_changes(originals: DataFrame, applied: DataFrame, winners: DataFrame,
         originals.join(first_time, TRIP_KEY, "left_semi")
     )
     signed = winners.withColumn("change", F.lit(1)).unionByName(replaced.withColumn("change", F.lit(-1)))
-    return aggregate_hourly(signed, {DEMAND: F.sum("change")}, series).where(F.col(DEMAND) != 0)
+    return aggregate_hourly(in_a_series(signed, series), {DEMAND: F.sum("change")}, series).where(F.col(DEMAND) != 0)
 
 
 def hourly_ledger(trips: DataFrame, updates: DataFrame) -> DataFrame:
@@ -79,10 +80,10 @@ def hourly_ledger(trips: DataFrame, updates: DataFrame) -> DataFrame:
     originals = as_tracked(trips).join(first_updates, TRIP_KEY, "left")
 
     # Each state of a trip counts from one version until another: it is added at the first and taken back at the last.
-    lifetimes = originals.unionByName(states).withColumn("life", F.struct(F.col(VERSION).alias("since"), "until"))
-    entries = aggregate_hourly(lifetimes, {"trips": F.count("*")}, ["life"]).selectExpr(
-        TIME, f"stack(2, life.since, trips, life.until, if(life.until IS NULL, 0, -trips)) AS ({VERSION}, change)"
-    )
+    lifetimes = aggregate_hourly(originals.unionByName(states), {"trips": F.count("*")}, [VERSION, "until"])
+    added = {VERSION: F.col(VERSION), "change": F.col("trips")}
+    taken_back = {VERSION: F.col("until"), "change": F.when(F.col("until").isNotNull(), -F.col("trips"))}
+    entries = lifetimes.select(TIME, as_rows([added, taken_back]))
     return entries.groupBy(VERSION, TIME).agg(F.sum("change").alias("change")).where(F.col("change") != 0)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallywheel.functions.numeric import quoted, sum_or_zero
 from tallywheel.operators.frames import null_non_finite
-from tallywheel.session import materialize_with_size
+from tallywheel.session import materialize_as_table
 
 # A pattern of missing columns is one bit per column in a 64-bit integer.
 MAX_COLUMNS = 63
@@ -63,7 +63,7 @@ def _pattern_moments(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     values = doubles.unionByName(blank).selectExpr("*", f"{pattern} AS pattern")
 
     summaries = {"count": "count(*)", "mean": each("avg({})"), "low": each("min({})"), "high": each("max({})")}
-    patterns = materialize_with_size(
+    patterns = materialize_as_table(
         values.groupBy("pattern").agg(*(F.expr(summary).alias(name) for name, summary in summaries.items()))
     )
     triangle = ", ".join(each(f"sum({x} * {{}})", names[: index + 1]) for index, x in enumerate(names))

@@ -17,22 +17,25 @@ from tallywheel.schemas import DEMAND, SOURCE, TIME, TRIP_TABLES
 
 
 def aggregate_hourly(events: DataFrame, measures: Mapping[str, Column], series: Sequence[str] = ()) -> DataFrame:
-    """Aggregate per series and clock hour. Events without a time or series key are left out."""
-    for key in (*series, TIME):
-        events = events.where(F.col(key).isNotNull())
+    """Aggregate per series and clock hour. Events without a time are left out."""
     # Unlike ``date_trunc``, a window over wall-clock times doesn't pass through the session's time zone.
     return events.groupBy(*series, F.window(TIME, "1 hour").start.alias(TIME)).agg(*named(measures))
 
 
+def in_a_series(events: DataFrame, series: Sequence[str]) -> DataFrame:
+    """The events that have every series key, as filters that reach the scan."""
+    return reduce(lambda kept, key: kept.where(F.col(key).isNotNull()), series, events)
+
+
 def hourly_counts(trips: DataFrame, series: Sequence[str] = ()) -> DataFrame:
-    """Trips per series and clock hour. Hours without trips get no row."""
-    return aggregate_hourly(trips, {DEMAND: F.count("*")}, series)
+    """Trips per series and clock hour. Trips without a time or series key are left out; empty hours get no row."""
+    return aggregate_hourly(in_a_series(trips, series), {DEMAND: F.count("*")}, series)
 
 
 def hourly_counts_by_source(trips: DataFrame, series: Sequence[str] = ()) -> DataFrame:
     """Like ``hourly_counts``, with one more count column for each ``trip_source``."""
     per_source = {f"{source}_count": F.count_if(F.col(SOURCE) == source) for source in TRIP_TABLES}
-    return aggregate_hourly(trips, {**per_source, DEMAND: F.count("*")}, series)
+    return aggregate_hourly(in_a_series(trips, series), {**per_source, DEMAND: F.count("*")}, series)
 
 
 def join_source_counts(counts: Mapping[str, DataFrame], series: Sequence[str] = ()) -> DataFrame:

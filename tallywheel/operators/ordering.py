@@ -1,7 +1,7 @@
 """Positions and running totals over a whole table, without sorting it in one task.
 
 The table is range-partitioned into sorted blocks. A row's result is its result within its block plus the totals
-of the blocks before it. Spark draws block borders from a sample, so the blocks are checkpointed: the totals and
+of the blocks before it. Spark draws block borders from a sample, so the blocks are stored first: the totals and
 the rows they are added to must come from the same borders, also after an executor is lost.
 """
 
@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywheel.session import materialize
+from tallywheel.session import materialize, materialize_as_table
 
 BLOCK = "_block"
 # ``monotonically_increasing_id`` keeps a row's index within its partition in the low 33 bits.
@@ -33,7 +33,7 @@ def with_position(frame: DataFrame, order: Order, name: str = "row_no", series:
         return frame.withColumn(name, F.row_number().over(Window.partitionBy(*series).orderBy(*order)).cast("long"))
 
     index = F.monotonically_increasing_id().bitwiseAND(INDEX_MASK)
-    blocks = materialize(_in_blocks(frame, order).sortWithinPartitions(*order).withColumn(name, index))
+    blocks = materialize_as_table(_in_blocks(frame, order).sortWithinPartitions(*order).withColumn(name, index))
     sizes = dict(blocks.groupBy(BLOCK).count().collect())
     starts = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=1)
     start_of = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")

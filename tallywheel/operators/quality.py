@@ -11,7 +11,7 @@ from tallywheel.functions.numeric import floor_double, sum_or_zero
 from tallywheel.operators.frames import as_rows, finite_values, join_null_safe, null_non_finite
 from tallywheel.operators.ordering import with_running_totals
 from tallywheel.operators.profiling import for_every_column
-from tallywheel.session import materialize_with_size
+from tallywheel.session import materialize_as_table
 
 # ``order_check`` merges 2**16 neighbouring runs at a time, so four merges span all 64-bit serial numbers.
 RUN_BITS = 16
@@ -50,7 +50,7 @@ def repeats_under_new_id(rows: DataFrame, alike: Sequence[str], serial: str) ->
     An aggregation first finds the few groups that have more than one id; only their rows are then ranked.
     """
     groups = rows.groupBy(*alike).agg(F.min(serial).alias("first_id"), F.max(serial).alias("_last_id"))
-    repeated = materialize_with_size(groups.where(F.col("first_id") < F.col("_last_id")).drop("_last_id"))
+    repeated = materialize_as_table(groups.where(F.col("first_id") < F.col("_last_id")).drop("_last_id"))
     later = join_null_safe(rows.select(*alike, serial), repeated, alike).where(F.col(serial) > F.col("first_id"))
     ranked = with_running_totals(later.distinct().withColumn("ids", F.lit(1)), alike, [serial], ["ids"])
     return ranked.select(*alike, serial, (F.col("running_ids") + 1).alias("occurrence"), "first_id")

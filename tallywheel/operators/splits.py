@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallywheel.operators.frames import expand_copies
 from tallywheel.operators.ordering import with_position
-from tallywheel.session import materialize_with_size
+from tallywheel.session import materialize_as_table
 
 SPLIT = "split"
 TRAIN = "train"
@@ -45,7 +45,7 @@ def with_stratified_split(rows: DataFrame, label: str, seed: int, train_share: F
     classes = shuffled.groupBy(label).agg(F.min("_position").alias("_first"), F.count("*").alias("_size"))
     position_in_class = F.col("_position") - F.col("_first") + 1
     split = _split(position_in_class, F.col("_size"), train_share)
-    return shuffled.join(materialize_with_size(classes), label).select(*columns, split.alias(SPLIT))
+    return shuffled.join(materialize_as_table(classes), label).select(*columns, split.alias(SPLIT))
 
 
 def _split(position: Column, size: Column, train_share: Fraction) -> Column:

@@ -22,7 +22,7 @@ from tallywheel.plans import datasets
 from tallywheel.plans.guards import empty_if_untrainable
 from tallywheel.plans.preparation import stored_final_dataset
 from tallywheel.schemas import DEMAND, LOCATION, TIME
-from tallywheel.session import concurrently, materialize
+from tallywheel.session import concurrently, materialize, materialize_as_table
 from tallywheel.sources.raw import RawTables
 from tallywheel.sources.workspace import Workspace
 
@@ -210,7 +210,7 @@ def demand_feature_importance(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _location_split(spark: SparkSession, input_dir: str) -> DataFrame:
     rows = datasets.split_features(spark, input_dir, [LOCATION])
-    return materialize(rows.select(LOCATION, "row_no", SPLIT, DEMAND, *MODEL_FEATURES, CATEGORY))
+    return materialize_as_table(rows.select(LOCATION, "row_no", SPLIT, DEMAND, *MODEL_FEATURES, CATEGORY))
 
 
 def location_ridge_models(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

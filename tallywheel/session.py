@@ -56,11 +56,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize_with_size(frame: DataFrame) -> DataFrame:
-    """``materialize`` as a Parquet table, whose size Spark knows when it plans a join.
+def materialize_as_table(frame: DataFrame) -> DataFrame:
+    """``materialize`` as a Parquet table, which costs a little more to write and much less to read again.
 
-    The frame is then broadcast if it is below the session's threshold, which spares the other side its shuffle,
-    and joined by shuffling if it is not.
+    Spark also knows its size when it plans a join: it broadcasts the table if it is below the session's threshold,
+    which spares the other side its shuffle, and shuffles both sides if it is not.
     """
     path = new_run_folder(frame.sparkSession)
     frame.write.parquet(path)

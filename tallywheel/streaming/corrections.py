@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallywheel.operators import corrections
 from tallywheel.operators.hourly import add_counts, hourly_counts
 from tallywheel.schemas import LOCATION, TIME, ddl
-from tallywheel.session import materialize_with_size
+from tallywheel.session import materialize_as_table
 from tallywheel.sources.partitioned_table import PartitionedTable, by_id_range, by_month
 from tallywheel.sources.raw import RawTables
 from tallywheel.sources.workspace import Workspace
@@ -38,7 +38,7 @@ def corrected_hourly_stream(
 
     def apply_batch(updates: DataFrame, batch_id: int) -> None:
         earlier = applied.read()
-        winners = materialize_with_size(corrections.not_yet_superseded(corrections.winning_updates(updates), earlier))
+        winners = materialize_as_table(corrections.not_yet_superseded(corrections.winning_updates(updates), earlier))
         # Trips are stored in the order of their ids, so this lets the scan skip the files outside the batch's range.
         nearby = trips.where(F.col("id").between(*winners.agg(F.min("trip_id"), F.max("trip_id")).first()))
         changes = corrections.count_changes(corrections.as_tracked(nearby), earlier, winners, [LOCATION])
