@@ -44,10 +44,10 @@ def demand_profile(spark: SparkSession, input_dir: str, output_dir: str | None =
     workspace = Workspace(spark, output_dir)
     prepared = stored_final_dataset(workspace, input_dir)
     reports = {
-        "columns": profiling.describe(prepared, _numeric_columns(prepared), profiling.TAIL_PERCENTS),
+        "columns": lambda: profiling.describe(prepared, _numeric_columns(prepared), profiling.TAIL_PERCENTS),
         "span": _span_gap(prepared),
         "duplicate_hours": quality.key_audit(prepared, TIME),
-        "correlations": correlation_matrix(prepared, _numeric_columns(prepared)),
+        "correlations": lambda: correlation_matrix(prepared, _numeric_columns(prepared)),
     }
     return workspace.within("demand_profile").write_all(reports)["columns"]
 

@@ -23,9 +23,9 @@ def passenger_profile(spark: SparkSession, input_dir: str, output_dir: str | Non
     """Summarise every passenger column; also stores the share of duplicate rows and the correlations."""
     rows = passengers(spark, input_dir)
     reports = {
-        "columns": profiling.describe(rows, rows.columns),
+        "columns": lambda: profiling.describe(rows, rows.columns),
         "duplicate_rows": quality.duplicate_rows(rows),
-        "correlations": correlation_matrix(rows, rows.columns),
+        "correlations": lambda: correlation_matrix(rows, rows.columns),
     }
     return Workspace(spark, output_dir).within("passenger_profile").write_all(reports)["columns"]
 

@@ -17,7 +17,6 @@ from tallywheel.operators.splits import SPLIT, TEST, TRAIN, side, with_stratifie
 from tallywheel.plans.datasets import passengers
 from tallywheel.plans.guards import empty_if_untrainable
 from tallywheel.plans.passenger_reports import MEASURES
-from tallywheel.session import materialize
 from tallywheel.sources.workspace import Workspace
 
 CLEANED = "clean_passengers"
@@ -60,7 +59,7 @@ def _weights_side_by_side(spark: SparkSession, regularized: LogisticModel, desce
 def _evaluate(scored: DataFrame) -> DataFrame:
     """One row of confusion counts and ``HEADLINE_METRICS``."""
     area = metrics.roc_auc(scored, LABEL, [PROBABILITY]).select("auc").scalar()
-    return materialize(metrics.decision_metrics(metrics.confusion_counts(scored, LABEL)).withColumn("roc_auc", area))
+    return metrics.decision_metrics(metrics.confusion_counts(scored, LABEL)).withColumn("roc_auc", area)
 
 
 def _metrics_side_by_side(regularized: DataFrame, descended: DataFrame) -> DataFrame:
@@ -94,15 +93,20 @@ def survival_classifier(spark: SparkSession, input_dir: str, output_dir: str | N
     rows = _stored_split(workspace, input_dir)
     model = fit_regularized(Patterns.of(side(rows, TRAIN), FEATURES, LABEL))
     tested = model.predict(side(rows, TEST))
-    evaluation = _evaluate(tested)
-    reports = {
-        "weights": _weights(spark, model),
-        "test_metrics": evaluation,
-        "confusion_matrix": metrics.confusion_matrix(evaluation),
-        "class_report": metrics.class_report(evaluation, *CLASS_NAMES),
-        "roc_curve": metrics.roc_curve(tested, LABEL, PROBABILITY),
-    }
-    workspace.within("survival_classifier").write_all(reports)
+    reports = workspace.within("survival_classifier")
+    evaluation = reports.write_all(
+        {
+            "weights": _weights(spark, model),
+            "test_metrics": lambda: _evaluate(tested),
+            "roc_curve": lambda: metrics.roc_curve(tested, LABEL, PROBABILITY),
+        }
+    )["test_metrics"]
+    reports.write_all(
+        {
+            "confusion_matrix": metrics.confusion_matrix(evaluation),
+            "class_report": metrics.class_report(evaluation, *CLASS_NAMES),
+        }
+    )
     return model.predict(rows)
 
 
@@ -118,15 +122,24 @@ def survival_gradient_descent(spark: SparkSession, input_dir: str, output_dir: s
     patterns, test = Patterns.of(side(rows, TRAIN), FEATURES, LABEL), side(rows, TEST)
     steps = descend(patterns)
     model = steps[-1].model
-    evaluation = _evaluate(model.predict(test))
-    reports = {"weights": _weights(spark, model), "history": _history(spark, steps), "test_metrics": evaluation}
+    reports = workspace.within("survival_gradient_descent")
+    evaluation = reports.write_all(
+        {
+            "weights": _weights(spark, model),
+            "history": _history(spark, steps),
+            "test_metrics": lambda: _evaluate(model.predict(test)),
+        }
+    )["test_metrics"]
     with suppress(NotEnoughData):
         regularized = fit_regularized(patterns)
         weights = _weights_side_by_side(spark, regularized, model)
         scores = _metrics_side_by_side(_evaluate(regularized.predict(test)), evaluation)
-        reports["weight_differences"] = weights.selectExpr("*", "descent_weight - regularized_weight AS difference")
-        reports["metric_differences"] = scores.selectExpr("*", "descent - regularized AS difference")
-    workspace.within("survival_gradient_descent").write_all(reports)
+        reports.write_all(
+            {
+                "weight_differences": weights.selectExpr("*", "descent_weight - regularized_weight AS difference"),
+                "metric_differences": scores.selectExpr("*", "descent - regularized AS difference"),
+            }
+        )
     return model.predict(rows)
 
 

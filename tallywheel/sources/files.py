@@ -13,6 +13,7 @@ class Files:
     """The Hadoop file system that holds ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self._jvm = spark._jvm
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -26,7 +27,10 @@ class Files:
         """The entries of a folder; none if it doesn't exist."""
         if not self.exists(folder):
             return []
-        return [status.getPath().getName() for status in self._system.listStatus(self._path(folder))]
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._path(folder)))
+        # One joined text instead of a JVM call per entry: a long-lived stream leaves thousands of versions.
+        listing = self._jvm.org.apache.commons.lang3.StringUtils.joinWith("\n", paths)
+        return [path.rpartition("/")[2] for path in listing.splitlines()]
 
     def read_json(self, path: str) -> Any:
         stream = self._system.open(self._path(path))

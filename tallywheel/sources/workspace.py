@@ -57,12 +57,16 @@ class Workspace:
         return staged.rows
 
     def write_all(
-        self, tables: Mapping[str, DataFrame], formats: Mapping[str, str] | None = None
+        self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]], formats: Mapping[str, str] | None = None
     ) -> dict[str, DataFrame]:
-        """Store several independent tables side by side, as Parquet unless ``formats`` says otherwise."""
+        """Store several independent tables side by side, as Parquet unless ``formats`` says otherwise.
+
+        A table whose very definition runs Spark jobs can be given as a function, so that those overlap too.
+        """
 
         def write(name: str) -> DataFrame:
-            return self.write(name, tables[name], (formats or {}).get(name, "parquet"))
+            rows = tables[name]
+            return self.write(name, rows() if callable(rows) else rows, (formats or {}).get(name, "parquet"))
 
         return dict(zip(tables, concurrently(self.spark, write, tables)))
 
