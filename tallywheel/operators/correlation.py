@@ -24,28 +24,11 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     if len(columns) > MAX_COLUMNS:
         raise ValueError(f"At most {MAX_COLUMNS} columns can be correlated at once.")
-    count, pair = F.col("count"), Window.partitionBy("a", "b")
-    centred = _pair_moments(_pattern_moments(rows, columns), len(columns)).withColumns(
-        {
-            f"shift_{side}": F.col(f"mean_{side}")
-            - F.sum(count * F.col(f"mean_{side}")).over(pair) / F.sum(count).over(pair)
-            for side in "ab"
-        }
-    )
-    ab, aa, bb = (F.expr(f"sum(product_{x}{y} + count * shift_{x} * shift_{y})") for x, y in ("ab", "aa", "bb"))
-    both_vary = (F.min("low_a") < F.max("high_a")) & (F.min("low_b") < F.max("high_b"))
-    pearson = F.when(F.col("a") == F.col("b"), 1.0).otherwise(F.try_divide(ab, F.sqrt(aa) * F.sqrt(bb)))
-    pooled = centred.groupBy("a", "b").agg(
-        sum_or_zero(count).alias("pair_count"), F.when(both_vary, pearson).alias("correlation")
-    )
-
-    names, correlation = F.lit(list(columns)), F.col("correlation")
+    pooled = _pool(_pair_moments(_pattern_moments(rows, columns), len(columns)))
+    names = F.lit(list(columns))
     both_ways = F.expr("inline(array_distinct(array(struct(a AS x, b AS y), struct(b AS x, a AS y))))")
     return pooled.select("*", both_ways).select(
-        F.get(names, "x").alias("column_a"),
-        F.get(names, "y").alias("column_b"),
-        "pair_count",
-        F.when(F.abs(correlation) > 1, F.signum(correlation)).otherwise(correlation).alias("correlation"),
+        F.get(names, "x").alias("column_a"), F.get(names, "y").alias("column_b"), "pair_count", "correlation"
     )
 
 
@@ -89,3 +72,18 @@ def _pair_moments(patterns: DataFrame, width: int) -> DataFrame:
         .selectExpr("*", "explode(sequence(0, a)) AS b")
         .selectExpr("a", "b", *(f"if({has_both}, {moment}, NULL) AS {name}" for name, moment in moments.items()))
     )
+
+
+def _pool(moments: DataFrame) -> DataFrame:
+    """Combine the patterns of each pair: products about a pattern's own means are moved to the pair's means."""
+    count, pair = F.col("count"), Window.partitionBy("a", "b")
+
+    def shift(mean: Column) -> Column:
+        return mean - F.sum(count * mean).over(pair) / F.sum(count).over(pair)
+
+    shifted = moments.withColumns({"shift_a": shift(F.col("mean_a")), "shift_b": shift(F.col("mean_b"))})
+    ab, aa, bb = (F.expr(f"sum(product_{x}{y} + count * shift_{x} * shift_{y})") for x, y in ("ab", "aa", "bb"))
+    pearson = F.greatest(F.least(F.try_divide(ab, F.sqrt(aa) * F.sqrt(bb)), F.lit(1.0)), F.lit(-1.0))
+    both_vary = (F.min("low_a") < F.max("high_a")) & (F.min("low_b") < F.max("high_b"))
+    correlation = F.when(both_vary, F.when(F.col("a") == F.col("b"), 1.0).otherwise(pearson))
+    return shifted.groupBy("a", "b").agg(sum_or_zero(count).alias("pair_count"), correlation.alias("correlation"))

@@ -16,7 +16,7 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 WRITE_OPTIONS = {**DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-READ_OPTIONS = {**DIALECT, "multiLine": "true", "lineSep": "\n", "mode": "FAILFAST"}
+READ_OPTIONS = {**DIALECT, "multiLine": "true", "mode": "FAILFAST"}
 
 # Header names that mark a column as wall-clock time.
 TIME_HEADERS = ("datetime", "date")

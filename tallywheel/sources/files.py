@@ -29,7 +29,7 @@ class Files:
             return []
         paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._path(folder)))
         # One joined text instead of a JVM call per entry: a long-lived stream leaves thousands of versions.
-        listing = self._jvm.org.apache.commons.lang3.StringUtils.joinWith("\n", paths)
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
         return [path.rpartition("/")[2] for path in listing.splitlines()]
 
     def read_json(self, path: str) -> Any:

@@ -101,11 +101,13 @@ def test_appending_can_skip_keys_that_are_stored(table, pairs):
     assert rows_of(table.read()) == [(1, "first"), (2, "new")]
 
 
-def test_csv_types_come_from_headers_and_values(spark, tmp_path):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_csv_types_come_from_headers_and_values(spark, tmp_path, line_end):
     (tmp_path / "t.csv").write_text(
         "datetime,date,other_day,whole,mixed,flag,padded,blank\n"
         "2011-03-13 02:30:00,2011-03-13,2011-03-13,7,1,True, 1,\n"
-        ",,,,2.5,false,2,\n"
+        ",,,,2.5,false,2,\n",
+        newline=line_end,
     )
     frame = read_untyped_csv(spark, str(tmp_path / "t.csv"))
     types = ["timestamp_ntz", "timestamp_ntz", "string", "bigint", "double", "boolean", "string", "string"]

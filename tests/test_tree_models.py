@@ -1,14 +1,18 @@
+import subprocess
+import sys
 from dataclasses import replace
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from tallywheel.models import regions
 from tallywheel.models.boosting import Boosting
 from tallywheel.models.demand import DemandModel
 from tallywheel.models.forest import Forest
+from tallywheel.models.normal_equations import solve
 from tallywheel.models.store import load_model, save_model
 from tallywheel.models.subtrees import LeafRules, grow
 from tallywheel.operators.frames import small_table
@@ -83,6 +87,12 @@ def test_penalties_shrink_leaf_values():
     assert LeafRules(l1=0.5, l2=1.0).value(weight, total).tolist() == [-2.0, 0.0, 0.0]
 
 
+def test_task_helpers_load_where_the_package_is_not_installed(tmp_path):
+    shipped = cloudpickle.dumps([grow, LeafRules(), regions.Trunk(), regions.bin_matrix, regions.trees_in_row, solve])
+    loader = "import pickle, sys; sys.modules['tallywheel'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", loader], input=shipped, cwd=tmp_path, check=True)
+
+
 def test_binning_keeps_few_values_apart_and_resolves_a_long_tail(spark):
     rows = spark.range(50_000).selectExpr("id % 24 AS few", "if(id < 1000, id * 10, id % 3) AS tailed", "'a' AS label")
     borders = regions.Binning.fit(rows, ["few", "tailed"], "label").borders
