@@ -100,18 +100,52 @@ class Trees(NamedTuple):
         return total
 
 
+class Candidates:
+    """The cuts worth trying on some cells: one for each bin in a feature's range, numbered through as *slots*."""
+
+    def __init__(self, bins: np.ndarray, features: np.ndarray):
+        low, high = bins.min(axis=1).astype(int), bins.max(axis=1).astype(int)
+        varying = features[low[features] < high[features]]
+        self.features = varying if len(varying) else features[:1]
+        self.widths = (high - low + 1)[self.features]
+        self.offsets = self.widths.cumsum() - self.widths - low[self.features]
+        self.feature_of = self.features.repeat(self.widths)
+        self.cut_of = np.arange(self.widths.sum()) - self.offsets.repeat(self.widths)
+
+    def slots_of(self, bins: np.ndarray) -> np.ndarray:
+        """One row per cell, with its slot for each feature."""
+        return np.ascontiguousarray(bins[self.features].T) + self.offsets
+
+    def best(
+        self, slots: np.ndarray, node: np.ndarray, weight: np.ndarray, total: np.ndarray, rules: LeafRules
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Slot and gain of each node's best split; the gain is 0 where the leaf rules allow none."""
+        shape = node.max() + 1, len(self.cut_of)
+        index = (slots + shape[1] * node[:, None]).ravel()
+        earlier_features = np.arange(len(self.features)).repeat(self.widths)
+
+        def left_and_whole(amount: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            histograms = np.bincount(index, amount.repeat(len(self.features)), shape[0] * shape[1]).reshape(shape)
+            running = histograms.cumsum(axis=1)
+            # The slots of each feature add up to the whole node.
+            whole = running[:, [self.widths[0] - 1]]
+            return running - whole * earlier_features, whole
+
+        (left_weight, all_weight), (left_total, all_total) = left_and_whole(weight), left_and_whole(total)
+        right_weight = all_weight - left_weight
+        merit = rules.merit(left_weight, left_total) + rules.merit(right_weight, all_total - left_total)
+        merit *= np.minimum(left_weight, right_weight) >= rules.min_rows
+        return merit.argmax(axis=1), np.maximum(merit.max(axis=1) - rules.merit(all_weight, all_total)[:, 0], 0.0)
+
+
 def grow(
     bins: np.ndarray, weight: np.ndarray, total: np.ndarray, features: np.ndarray, max_depth: int, rules: LeafRules
 ) -> Trees:
     """Grow one least-squares tree level by level, splitting on the given features only."""
-    # Every bin of every feature is a candidate cut, and has one slot in a node's histogram.
-    widths = bins.max(axis=1)[features].astype(int) + 1
-    starts = widths.cumsum() - widths
-    feature_of, cut_of = np.repeat(features, widths), np.arange(widths.sum()) - np.repeat(starts, widths)
-    slots = np.ascontiguousarray(bins[features].T) + starts
-
-    cell, node, total = np.arange(len(weight)), np.zeros(len(weight), dtype=int), on_grid(total)
-    levels, first, count = [], 0, 1
+    candidates = Candidates(bins, features)
+    cell, slots, total = np.arange(len(weight)), candidates.slots_of(bins), on_grid(total)
+    # The current level has ``count`` nodes, numbered from ``first``; ``node`` is each cell's index among them.
+    levels, node, first, count = [], np.zeros_like(cell), 0, 1
     while count:
         node_weight, node_total = np.bincount(node, weight, count), np.bincount(node, total, count)
         best, gain = np.zeros(count, dtype=int), np.zeros(count)
@@ -119,10 +153,11 @@ def grow(
             # Nodes too small to split share histogram 0, whose result is ignored.
             is_open = (node_weight >= 2 * rules.min_rows) & (np.bincount(node, minlength=count) > 1)
             histogram = is_open.cumsum() * is_open
-            found = _best_splits(slots, widths, histogram[node], weight, total, rules)
+            found = candidates.best(slots, histogram[node], weight, total, rules)
             best, gain = (per_histogram[histogram] * is_open for per_histogram in found)
+
         splits = gain > MIN_GAIN
-        feature, cut = feature_of[best], np.where(splits, cut_of[best], LAST_BIN)
+        feature, cut = candidates.feature_of[best], np.where(splits, candidates.cut_of[best], LAST_BIN)
         child = 2 * (splits.cumsum() - 1)
         left = first + np.where(splits, count + child, np.arange(count))
         depth = np.full(count, len(levels))
@@ -134,23 +169,3 @@ def grow(
         node = child[node] + (bins[feature[node], cell] > cut[node])
         first, count = first + count, 2 * int(splits.sum())
     return Trees(*map(np.concatenate, zip(*levels)))
-
-
-def _best_splits(
-    slots: np.ndarray, widths: np.ndarray, node: np.ndarray, weight: np.ndarray, total: np.ndarray, rules: LeafRules
-) -> tuple[np.ndarray, np.ndarray]:
-    """Slot and gain of each node's best split; the gain is 0 where the leaf rules allow none."""
-    nodes, size = node.max() + 1, widths.sum()
-    index, earlier_features = (slots + size * node[:, None]).ravel(), np.repeat(np.arange(len(widths)), widths)
-
-    def left_and_whole(amount: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        running = np.bincount(index, amount.repeat(len(widths)), nodes * size).reshape(nodes, size).cumsum(axis=1)
-        # The slots of each feature add up to the whole node.
-        whole = running[:, [widths[0] - 1]]
-        return running - whole * earlier_features, whole
-
-    (left_weight, all_weight), (left_total, all_total) = left_and_whole(weight), left_and_whole(total)
-    right_weight = all_weight - left_weight
-    merit = rules.merit(left_weight, left_total) + rules.merit(right_weight, all_total - left_total)
-    merit *= np.minimum(left_weight, right_weight) >= rules.min_rows
-    return merit.argmax(axis=1), np.maximum(merit.max(axis=1) - rules.merit(all_weight, all_total)[:, 0], 0.0)

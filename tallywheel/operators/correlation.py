@@ -83,7 +83,8 @@ def _pool(moments: DataFrame) -> DataFrame:
 
     shifted = moments.withColumns({"shift_a": shift(F.col("mean_a")), "shift_b": shift(F.col("mean_b"))})
     ab, aa, bb = (F.expr(f"sum(product_{x}{y} + count * shift_{x} * shift_{y})") for x, y in ("ab", "aa", "bb"))
-    pearson = F.greatest(F.least(F.try_divide(ab, F.sqrt(aa) * F.sqrt(bb)), F.lit(1.0)), F.lit(-1.0))
+    ratio = F.try_divide(ab, F.sqrt(aa) * F.sqrt(bb))
+    pearson = F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)
     both_vary = (F.min("low_a") < F.max("high_a")) & (F.min("low_b") < F.max("high_b"))
     correlation = F.when(both_vary, F.when(F.col("a") == F.col("b"), 1.0).otherwise(pearson))
     return shifted.groupBy("a", "b").agg(sum_or_zero(count).alias("pair_count"), correlation.alias("correlation"))
