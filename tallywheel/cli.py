@@ -18,6 +18,7 @@ from tallywheel.models.demand import RECIPES
 from tallywheel.models.store import CANDIDATE, MODEL_NAME, ModelNotFound, ModelStore
 from tallywheel.plans import datasets
 from tallywheel.session import build_session
+from tallywheel.sources.retention import unused_folders
 from tallywheel.sources.workspace import TableNotFound, Workspace
 
 # Parameters that only some jobs have, and the option that sets each.
@@ -71,7 +72,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--years", type=_years, dest="span", metavar="FIRST-LAST", help="the span of a coverage audit")
     run.add_argument("--files-per-batch", type=int, help="the most files of a table that a stream takes at once")
     promote.add_argument("--version", default=CANDIDATE, help="number or alias (default: %(default)s)")
-    for subparser in (run, models, promote):
+    for subparser in (run, models, promote, add("unused", _list_unused)):
         subparser.add_argument("--output", required=True, help="folder of stored tables and models")
     for subparser in (models, promote):
         subparser.add_argument("--name", default=MODEL_NAME, help="model name (default: %(default)s)")
@@ -118,3 +119,9 @@ def _promote(options: argparse.Namespace) -> None:
     """Put a stored version of a model in production."""
     number = ModelStore(build_session(), options.output, options.name).promote(options.version)
     print(f"Version {number} of {options.name} is now in production.")
+
+
+def _list_unused(options: argparse.Namespace) -> None:
+    """List the folders of superseded and abandoned versions, which are safe to clear out."""
+    for folder in unused_folders(build_session(), options.output):
+        print(folder)

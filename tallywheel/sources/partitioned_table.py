@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Container, Sequence
+from collections.abc import Callable, Container, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +30,11 @@ def by_id_range(serial: str) -> Column:
     return F.shiftright(serial, ID_RANGE_BITS)
 
 
+def folders_of(versions: Versions, layout: Mapping[str, Sequence[int]]) -> list[str]:
+    """The folders that hold the partitions of a layout."""
+    return [f"{versions.path_of(number)}/{PARTITION}={part}" for part, numbers in layout.items() for number in numbers]
+
+
 class PartitionedTable:
     """Each change writes new files for its partitions, then commits the list of folders that make up the table.
 
@@ -88,12 +93,9 @@ class PartitionedTable:
         return latest.facts if latest else {"batch_id": -1, "layout": {}}
 
     def _read(self, partitions: Container[str] | None = None) -> DataFrame:
-        folders = [
-            f"{self._versions.path_of(number)}/{PARTITION}={part}"
-            for part, numbers in self._state()["layout"].items()
-            if partitions is None or part in partitions
-            for number in numbers
-        ]
+        layout = self._state()["layout"]
+        wanted = {part: numbers for part, numbers in layout.items() if partitions is None or part in partitions}
+        folders = folders_of(self._versions, wanted)
         return self.spark.read.schema(self._empty.schema).parquet(*folders) if folders else self._empty
 
     def _commit(self, rows: DataFrame, replaced: Container[str], batch_id: int | None) -> None:

@@ -45,7 +45,7 @@ class Versions:
 
     def begin_many(self, count: int) -> list[Version]:
         """Several unused folders, for a writer that fills them side by side."""
-        first = max(self._numbers(), default=0) + 1
+        first = max(self.numbers(), default=0) + 1
         return [Version(number, self.path_of(number)) for number in range(first, first + count)]
 
     def commit(self, draft: Version, **facts: Any) -> Version:
@@ -61,10 +61,11 @@ class Versions:
 
     def history(self) -> Iterator[Version]:
         """Committed versions, newest first."""
-        return filter(None, map(self.get, sorted(self._numbers(), reverse=True)))
+        return filter(None, map(self.get, reversed(self.numbers())))
 
     def latest(self) -> Version | None:
         return next(self.history(), None)
 
-    def _numbers(self) -> list[int]:
-        return [int(match[1]) for match in map(FOLDER_NAME.fullmatch, self._files.names(self.root)) if match]
+    def numbers(self) -> list[int]:
+        """The numbers of all folders, committed or not, in ascending order."""
+        return sorted(int(match[1]) for match in map(FOLDER_NAME.fullmatch, self._files.names(self.root)) if match)

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tallywheel.cli import main
 from tallywheel.operators.frames import small_table
 from tallywheel.plans import preparation
 from tallywheel.schemas import RAW_TABLES
@@ -101,6 +102,25 @@ def test_appending_can_skip_keys_that_are_stored(table, pairs):
     assert rows_of(table.read()) == [(1, "first"), (2, "new")]
 
 
+def test_only_folders_that_nothing_needs_are_reported_as_unused(spark, output_dir, pairs, capsys):
+    workspace = Workspace(spark, output_dir).within("reports")
+    for value in ("old", "new"):
+        workspace.write("plain", pairs((1, value)))
+    workspace.stage("plain", pairs((1, "still being checked")))
+    table = PartitionedTable(spark, f"{output_dir}/upserted", PAIRS, F.col("key"))
+    table.replace(pairs((1, "a"), (2, "b")))
+    table.merge(pairs((2, "B")), upsert)
+    history = Versions(spark, f"{output_dir}/history")
+    kept, abandoned, newest = history.begin_many(3)
+    Path(abandoned.path).mkdir(parents=True)
+    history.commit(kept)
+    history.commit(newest)
+
+    assert main(["unused", "--output", output_dir]) == 0
+    listed = [line.removeprefix(f"{output_dir}/") for line in capsys.readouterr().out.splitlines()]
+    assert listed == ["history/v000002", "reports/plain/v000001", "upserted/v000001/part=2"]
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_csv_types_come_from_headers_and_values(spark, tmp_path, line_end):
     (tmp_path / "t.csv").write_text(
