@@ -68,6 +68,7 @@ class Binning:
         bin_no = F.when(distinct > MAX_BINS, F.ceil(progress * MAX_BINS)).otherwise(rank)
         extents = ranked.groupBy("column_name", bin_no).agg(F.min("value").alias("low"), F.max("value").alias("high"))
 
+        # At most MAX_BINS rows per feature are fetched.
         bins = {name: [] for name in numeric}
         for extent in sorted(extents.collect(), key=lambda extent: extent.low):
             bins[extent.column_name].append(extent)

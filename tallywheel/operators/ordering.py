@@ -34,6 +34,7 @@ def with_position(frame: DataFrame, order: Order, name: str = "row_no", series:
 
     index = F.monotonically_increasing_id().bitwiseAND(INDEX_MASK)
     blocks = materialize_as_table(_in_blocks(frame, order).sortWithinPartitions(*order).withColumn(name, index))
+    # Only one count per partition is fetched.
     sizes = dict(blocks.groupBy(BLOCK).count().collect())
     starts = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=1)
     start_of = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")

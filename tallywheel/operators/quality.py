@@ -103,7 +103,10 @@ def series_checks(numbered: DataFrame, time: str, count: str) -> DataFrame:
 
 
 def binary_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column: the codes that occur, and the rows that hold anything but 0 or 1, null included."""
+    """Per column: the codes that occur, and the rows that hold anything but 0 or 1, null included.
+
+    Rows are counted per code first, so the list gathers each code once.
+    """
     codes = rows.unpivot([], list(columns), "column_name", "code").groupBy("column_name", "code").count()
     is_valid = F.coalesce(F.col("code").isin(0, 1), F.lit(False))
     found = codes.groupBy("column_name").agg(

@@ -21,7 +21,7 @@ def merge_trip_updates(spark: SparkSession, input_dir: str, output_dir: str | No
     """Upsert the deliveries into a stored copy of the trips, and keep the updates of unknown sources aside.
 
     The first run makes that copy from the raw trips, with the updates already in place. Later runs rewrite only
-    the id ranges for which there is a newer update than the stored one.
+    the id ranges for which there is a newer update than the stored one, and don't read the raw trips again.
     """
     raw, workspace = RawTables(spark, input_dir), Workspace(spark, output_dir)
     updates = raw.read("trip_updates")

@@ -103,6 +103,7 @@ def location_coverage_gaps(spark: SparkSession, input_dir: str, span: HourSpan =
 
 def location_demand_percentiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Describe each location's hourly demand by mean, spread and exact percentiles."""
+    # The exact percentile holds one entry per distinct hourly count of a location, and the calendar bounds those.
     percentiles = F.percentile(DEMAND, [percent / 100 for percent in TAIL_PERCENTS])
     per_location = datasets.hourly(spark, input_dir, SERIES).groupBy(LOCATION)
     return per_location.agg(

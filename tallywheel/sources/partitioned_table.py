@@ -85,6 +85,7 @@ class PartitionedTable:
         return batch_id is not None and batch_id <= self._state()["batch_id"]
 
     def _partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that rows fall in: at most ``MAX_PARTITIONS``."""
         return {str(row[0]) for row in rows.select(self._partition).distinct().collect()}
 
     def _state(self) -> dict:

@@ -16,6 +16,9 @@ from tallywheel.sources.workspace import TableNotFound
 # Accepted formats in order of preference. CSV columns are taken by position, whatever the header calls them.
 FORMAT_OPTIONS = {"parquet": {}, "csv": {**DIALECT, "mode": "FAILFAST"}}
 
+# By default a stream skips files modified a week before the newest it has seen, as a restored backfill would be.
+MAX_FILE_AGE = "36500d"
+
 
 class RawTables:
     """Tables stored as ``<folder>/<name>.parquet`` or ``<folder>/<name>.csv``: one file, or a folder of files."""
@@ -41,7 +44,7 @@ class RawTables:
             # A stream refuses the plain path of a single file, but takes a pattern that matches only that file.
             path = f"{self.folder}/{{{name}}}.{file_format}"
         pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-        reader = self.spark.readStream.options(**FORMAT_OPTIONS[file_format], **pace)
+        reader = self.spark.readStream.options(maxFileAge=MAX_FILE_AGE, **FORMAT_OPTIONS[file_format], **pace)
         return reader.load(path, file_format, ddl(RAW_TABLES[name])).select(*RAW_TABLES[name])
 
     def trips(self) -> DataFrame:

@@ -25,7 +25,7 @@ def corrected_hourly_stream(
 
     A second table remembers the last update applied to each trip, so that stale and repeated updates change
     nothing. It is committed after the counts: a batch that stops in between is replayed against the same memory,
-    finds the counts done and completes the rest.
+    finds the counts done and completes the rest. The trip tables must not change after the first run.
     """
     raw, workspace = RawTables(spark, input_dir), Workspace(spark, output_dir)
     counts = PartitionedTable(spark, workspace.folder("corrected_counts"), LOCATION_COUNTS_SCHEMA, by_month(TIME))

@@ -35,6 +35,7 @@ def refresh_on_new_data(spark: SparkSession, input_dir: str, output_dir: str | N
 
     def release_batch(updates: DataFrame, batch_id: int) -> None:
         delivered.append(updates, batch_id)
+        # One row per delivery, each of which needs a release of its own.
         arrived = {row[VERSION] for row in updates.select(VERSION).distinct().collect()}
         if pending := sorted(arrived - _released(releases).keys()):
             ledger = materialize(hourly_ledger(raw.trips(), delivered.read()))

@@ -29,12 +29,13 @@ SPREAD_OUT = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.s
 
 
 def land(folder, name, rows):
-    """Add one more file of rows to a raw table."""
+    """Add one more file of rows to a raw table, and return its path."""
     schema = pa.schema({column: ARROW_TYPES[data_type] for column, data_type in RAW_TABLES[name].items()})
     table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
-    path = Path(folder) / f"{name}.parquet"
-    path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, path / f"{uuid.uuid4().hex}.parquet")
+    path = Path(folder) / f"{name}.parquet" / f"{uuid.uuid4().hex}.parquet"
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(table, path)
+    return path
 
 
 def write_raw_tables(folder, **tables):

@@ -1,6 +1,8 @@
 """Streams end with the batch result, whatever the arrival order, the batch borders and the stops."""
 
+import os
 import random
+import time
 from pathlib import Path
 
 import pytest
@@ -65,6 +67,14 @@ def test_arrivals_stops_and_replays(spark, tmp_path, output_dir, monkeypatch, jo
     assert commits(output_dir) == done
 
 
+def test_a_file_that_lands_with_an_old_modification_time_still_counts(spark, tmp_path, output_dir):
+    folder = write_raw_tables(tmp_path / "in", direct_trips=[(1, at(0), 1, 1)])
+    hourly_rentals_stream(spark, folder, output_dir)
+    a_year_ago = time.time() - 365 * 24 * 3600
+    os.utime(land(folder, "direct_trips", [(2, at(0), 1, 1)]), (a_year_ago, a_year_ago))
+    assert rows_of(hourly_rentals_stream(spark, folder, output_dir)) == [(at(0), 0, 2, 2)]
+
+
 def test_the_file_stream_quarantines_what_the_batch_load_does(spark, awkward_dir, output_dir):
     trip_file_stream(spark, awkward_dir, output_dir)
     ingestion.read_trip_files(spark, awkward_dir, output_dir)
