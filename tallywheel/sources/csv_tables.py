@@ -1,4 +1,4 @@
-"""Tables as CSV files with a header, written so that every value survives the trip."""
+"""Tables as CSV files with a header, written so that every value but empty text comes back unchanged."""
 
 from __future__ import annotations
 
@@ -12,6 +12,8 @@ from tallywheel.functions.numeric import quoted
 DIALECT = {
     "header": "true",
     "escape": '"',
+    # Left unset, this is the NUL character, which then vanishes from quoted text.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

@@ -1,4 +1,5 @@
 from datetime import date, datetime
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -121,6 +122,13 @@ def test_only_folders_that_nothing_needs_are_reported_as_unused(spark, output_di
     assert listed == ["history/v000002", "reports/plain/v000001", "upserted/v000001/part=2"]
 
 
+def test_any_text_survives_csv(spark, output_dir, pairs):
+    # Made-up text of the characters that CSV readers treat specially.
+    texts = ["".join(chars) for size in (1, 2, 3) for chars in product('\r\n"\\, \t\0\ufeff#a', repeat=size)]
+    stored = Workspace(spark, output_dir).write("t", pairs(*enumerate(texts)), "csv")
+    assert rows_of(stored) == list(enumerate(texts))
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_csv_types_come_from_headers_and_values(spark, tmp_path, line_end):
     (tmp_path / "t.csv").write_text(
