@@ -160,7 +160,7 @@ TRIP_LINES = {
     "2,2011-03-13 02:30:00,5, 6": False,
     "2,2011-03-13 02:30:00,5,6.0": False,
     "2,2011-03-13 02:30:00,5,٦": False,
-    "2,2011-03-13 02:30:00,5,6 ": False,
+    "2,2011-03-13 02:30:00,5,6\u2028": False,
     '"2,2011-03-13 02:30:00,5,6': False,
     "2,2011-03-13 02:30:00,5,na": False,
     "2,2011-03-13 02:30:00,5": False,
