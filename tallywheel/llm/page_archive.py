@@ -65,9 +65,9 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, path: str, record_type: str, wanted: str) -> DataFrame:
-    records = read_warc(spark, path, ["record_type", "record_id", "target_uri", "other_headers", wanted])
+    columns = ["record_type", "record_id", "target_uri", "other_headers", wanted]
+    chosen = read_warc(spark, path, columns, where=F.col("record_type") == record_type)
     page_id = F.col("other_headers")[PAGE_ID_HEADER].try_cast("long")
-    chosen = records.where(F.col("record_type") == record_type)
     return chosen.select(page_id.alias("page_id"), F.col("target_uri").alias("url"), "record_type", "record_id", wanted)
 
 

@@ -2,7 +2,7 @@
 
 Reading plans partitions of whole files, tests filters on a record's headers before its payload is touched, and skips
 the payloads of unwanted records, or of all records if the schema has no ``payload``. Paths are opened with PyArrow,
-so they can be local or on HDFS, S3 or GCS. Spark's names and signatures dictate the methods here.
+so they can be local or on HDFS, S3 or GCS.
 """
 
 from __future__ import annotations
@@ -20,8 +20,9 @@ from typing import Any
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as source
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -77,15 +78,25 @@ BATCH_ROWS = 4096
 IO_BUFFER_BYTES = 1 << 18
 
 
-def read_warc(spark: SparkSession, path: str, columns: Sequence[str] = tuple(COLUMNS)) -> DataFrame:
-    """A row per record of a file, or of the ``.warc`` and ``.warc.gz`` files under a folder.
+def read_warc(
+    spark: SparkSession, path: str, columns: Sequence[str] = tuple(COLUMNS), where: Column | None = None
+) -> DataFrame:
+    """A row per record of a file, or of the ``.warc`` and ``.warc.gz`` files under a folder, that meets ``where``.
 
     A missing header is null, and a folder without archives gives no rows. A malformed file fails the job by name.
+
+    Only ``where`` is pushed down. Spark 4.1 gives every scan of a loaded Python source the filters that were pushed
+    last, so pushing later filters too would lose rows as soon as the frame were used in two ways.
     """
     _register(spark)
-    limit = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    options = {"partition_bytes": limit, "min_partitions": spark.sparkContext.defaultParallelism}
-    return spark.read.load(path, WarcSource.name(), _schema_of(columns), **options)
+    options = {
+        "partition_bytes": spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes(),
+        "min_partitions": spark.sparkContext.defaultParallelism,
+        "push_filters": where is not None,
+    }
+    records = spark.read.load(path, WarcSource.name(), _schema_of(columns), **options)
+    # Always true, but Spark moves no later filter past a condition that it takes for nondeterministic.
+    return records if where is None else records.where(where & (F.spark_partition_id() >= 0))
 
 
 def write_warc(records: DataFrame, path: str, file_bytes: int = FILE_BYTES, level: int = 6) -> None:
@@ -100,6 +111,8 @@ def write_warc(records: DataFrame, path: str, file_bytes: int = FILE_BYTES, leve
 
 
 class WarcSource(source.DataSource):
+    """Reading takes the options ``partition_bytes``, ``min_partitions`` and ``push_filters``; see ``read_warc``."""
+
     @classmethod
     def name(cls) -> str:
         return "warc"
@@ -108,8 +121,13 @@ class WarcSource(source.DataSource):
         return _schema_of(COLUMNS)
 
     def reader(self, schema: StructType) -> WarcReader:
-        partition_bytes = int(self.options.get("partition_bytes", FILE_BYTES))
-        return WarcReader(self.options["path"], schema, partition_bytes, int(self.options.get("min_partitions", 1)))
+        return WarcReader(
+            self.options["path"],
+            schema,
+            partition_bytes=int(self.options.get("partition_bytes", FILE_BYTES)),
+            min_partitions=int(self.options.get("min_partitions", 1)),
+            takes_filters=self.options.get("push_filters", "false").lower() == "true",
+        )
 
     def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
         if overwrite:
@@ -124,10 +142,13 @@ class WarcReader(source.DataSourceReader):
     schema: StructType
     partition_bytes: int = FILE_BYTES
     min_partitions: int = 1
+    takes_filters: bool = False
     filters: Sequence[source.Filter] = ()
 
     def pushFilters(self, filters: list[source.Filter]) -> Iterable[source.Filter]:
         """Take over the filters on header columns, those on WARC headers ahead of those on HTTP headers."""
+        if not self.takes_filters:
+            return filters
         taken = [condition for condition in filters if _column_of(condition) in FILTERABLE]
         self.filters = sorted(taken, key=lambda condition: FILTERABLE.index(_column_of(condition)))
         return [condition for condition in filters if _column_of(condition) not in FILTERABLE]
