@@ -39,14 +39,20 @@ class FlatTrees:
 
 @dataclass(frozen=True)
 class Boosting:
-    """Newton boosting of the logistic loss. Splits are searched in histograms over ``bins`` quantiles a feature."""
+    """Newton boosting of the logistic loss. Splits are searched in histograms over ``bins`` quantiles a feature.
 
-    trees: int = 100
-    depth: int = 4
+    Each tree sees a random ``feature_share`` of the features. With few labels, that keeps the model from resting on
+    whichever feature happens to separate them first.
+    """
+
+    trees: int = 200
+    depth: int = 3
     learning_rate: float = 0.1
+    feature_share: float = 0.25
     bins: int = 64
     min_leaf_rows: int = 3
     l2: float = 1.0
+    seed: int = 0
 
     def fit(self, matrix: np.ndarray, labels: np.ndarray) -> FlatTrees:
         """Without rows every probability is a half; with one label only, every probability leans to it."""
@@ -59,12 +65,15 @@ class Boosting:
         borders = np.array([self._borders(column) for column in matrix.T])
         binned = np.array([np.searchsorted(*pair) for pair in zip(borders, matrix.T)])
         rows, margins = np.arange(len(labels)), np.full(len(labels), bias)
+        random = np.random.default_rng(self.seed)
         for tree in range(self.trees):
+            seen = random.permutation(len(binned))[: math.ceil(self.feature_share * len(binned))]
             chances = _sigmoid(margins)
             gradients, curvatures = chances - labels, chances * (1 - chances)
             nodes = np.zeros(len(labels), np.intp)
             for width in 2 ** np.arange(self.depth):
-                features, last_bins = self._best_splits(binned, nodes, width, gradients, curvatures)
+                chosen, last_bins = self._best_splits(binned[seen], nodes, width, gradients, curvatures)
+                features = seen[chosen]
                 model.features[tree, width - 1 : 2 * width - 1] = features
                 model.thresholds[tree, width - 1 : 2 * width - 1] = borders[features, last_bins]
                 nodes = 2 * nodes + (binned[features[nodes], rows] > last_bins[nodes])
