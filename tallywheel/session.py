@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tallywheel.sources.files import Files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 DEFAULT_SETTINGS = {
@@ -50,6 +53,22 @@ def new_run_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/run-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new path for an intermediate result, which is cleared when the application ends."""
+    path = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    Files(spark, path).create_until_exit(path)
+    return f"{path}/content"
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame in the executors' memory for a while. A lost part is computed again, so it must be repeatable."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and keep it on shared storage, where losing an executor cannot change or lose it."""
     shared_folder(frame.sparkSession)
@@ -62,7 +81,7 @@ def materialize_as_table(frame: DataFrame) -> DataFrame:
     Spark also knows its size when it plans a join: it broadcasts the table if it is below the session's threshold,
     which spares the other side its shuffle, and shuffles both sides if it is not.
     """
-    path = new_run_folder(frame.sparkSession)
+    path = scratch_folder(frame.sparkSession)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 

@@ -32,6 +32,19 @@ class Files:
         listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
         return [path.rpartition("/")[2] for path in listing.splitlines()]
 
+    def create_until_exit(self, folder: str) -> None:
+        """Create a new folder that lasts as long as this application."""
+        if self.exists(folder):
+            raise FileExistsError(folder)
+        self._system.mkdirs(self._path(folder))
+        self._system.deleteOnExit(self._path(folder))
+
+    def move(self, path: str, target: str) -> None:
+        """Give a file or folder a path that nothing has yet."""
+        self._system.mkdirs(self._path(target).getParent())
+        if self.exists(target) or not self._system.rename(self._path(path), self._path(target)):
+            raise OSError(f"Could not move {path} to {target}")
+
     def read_json(self, path: str) -> Any:
         stream = self._system.open(self._path(path))
         try:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Container, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +40,8 @@ class PartitionedTable:
     """Each change writes new files for its partitions, then commits the list of folders that make up the table.
 
     So a change is visible whole or not at all. It may carry the id of a streaming batch, which is committed with
-    it; when that batch is replayed after a stop, it is recognised and skipped.
+    it; when that batch is replayed after a stop, it is recognised and skipped. It may also carry ``built_from``,
+    a description of the input that the table then reflects.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column):
@@ -56,19 +58,24 @@ class PartitionedTable:
         """The rows as of the last commit; later commits don't change the returned frame."""
         return self._read()
 
-    def replace(self, rows: DataFrame) -> None:
+    def built_from(self) -> Any:
+        return self._state().get("built_from")
+
+    def replace(self, rows: DataFrame, built_from: Any = None) -> None:
         """Make these rows the whole content of the table."""
-        self._commit(rows, self._state()["layout"], None)
+        self._commit(rows, self._state()["layout"], built_from=built_from)
 
-    def merge(self, changes: DataFrame, combine: Combine, batch_id: int | None = None) -> None:
+    def merge(self, changes: DataFrame, combine: Combine, batch_id: int | None = None, built_from: Any = None) -> None:
         """Replace the partitions that ``changes`` falls in by ``combine(their stored rows, changes)``."""
         if self._has_applied(batch_id):
             return
         changes = materialize(changes)
-        if touched := self._partitions_of(changes):
-            self._commit(combine(self._read(touched), changes), touched, batch_id)
+        if (touched := self._partitions_of(changes)) or built_from:
+            self._commit(combine(self._read(touched), changes), touched, batch_id=batch_id, built_from=built_from)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None, unless_stored: Sequence[str] = ()) -> None:
+    def append(
+        self, rows: DataFrame, batch_id: int | None = None, unless_stored: Sequence[str] = (), built_from: Any = None
+    ) -> None:
         """Add rows, except those whose key ``unless_stored`` is in their partition already.
 
         Stored rows are rewritten only to compact a partition that many appends have left in pieces.
@@ -79,7 +86,8 @@ class PartitionedTable:
             rows = materialize(rows)
             rows = rows.join(self._read(self._partitions_of(rows)), list(unless_stored), "left_anti")
         fragmented = {part for part, numbers in self._state()["layout"].items() if len(numbers) >= MAX_PIECES}
-        self._commit(rows.select(*self._empty.columns).union(self._read(fragmented)), fragmented, batch_id)
+        rows = rows.select(*self._empty.columns).union(self._read(fragmented))
+        self._commit(rows, fragmented, batch_id=batch_id, built_from=built_from)
 
     def _has_applied(self, batch_id: int | None) -> bool:
         return batch_id is not None and batch_id <= self._state()["batch_id"]
@@ -99,7 +107,7 @@ class PartitionedTable:
         folders = folders_of(self._versions, wanted)
         return self.spark.read.schema(self._empty.schema).parquet(*folders) if folders else self._empty
 
-    def _commit(self, rows: DataFrame, replaced: Container[str], batch_id: int | None) -> None:
+    def _commit(self, rows: DataFrame, replaced: Container[str], **facts: Any) -> None:
         """Write rows as a new version, in which they take the place of the ``replaced`` partitions."""
         state, draft = self._state(), self._versions.begin()
         # Rebalancing gives each partition few files, yet splits an oversized one among several tasks.
@@ -111,4 +119,5 @@ class PartitionedTable:
             column, _, part = name.partition("=")
             if column == PARTITION:
                 layout[part] = [*layout.get(part, []), draft.number]
-        self._versions.commit(draft, batch_id=state["batch_id"] if batch_id is None else batch_id, layout=layout)
+        given = {name: value for name, value in facts.items() if value is not None}
+        self._versions.commit(draft, **{**state, **given, "layout": layout})

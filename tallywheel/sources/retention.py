@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from tallywheel.sources.files import Files
 from tallywheel.sources.partitioned_table import PARTITION, folders_of
 from tallywheel.sources.versions import FOLDER_NAME, Versions
+from tallywheel.sources.workspace import SUPERSEDED
 
 
 def unused_folders(spark: SparkSession, root: str) -> Iterator[str]:
@@ -21,6 +22,7 @@ def unused_folders(spark: SparkSession, root: str) -> Iterator[str]:
     """
     files = Files(spark, root)
     yield from _unused_versions(files, Versions(spark, root))
+    yield from (f"{root}/{SUPERSEDED}/{name}" for name in sorted(files.names(f"{root}/{SUPERSEDED}")))
     for name in sorted(files.names(root)):
         if not name.startswith("_") and not FOLDER_NAME.fullmatch(name) and files.is_folder(f"{root}/{name}"):
             yield from unused_folders(spark, f"{root}/{name}")

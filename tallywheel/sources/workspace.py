@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import logging
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallywheel.session import concurrently, new_run_folder
 from tallywheel.sources import csv_tables
+from tallywheel.sources.files import Files
 from tallywheel.sources.versions import Version, Versions
 
 WRITE_OPTIONS = {"parquet": {}, "csv": csv_tables.WRITE_OPTIONS}
 READ_OPTIONS = {"parquet": {}, "csv": csv_tables.READ_OPTIONS}
+UNPUBLISHED, SUPERSEDED = "_unpublished", "_superseded"
+
+log = logging.getLogger(__name__)
 
 
 class TableNotFound(LookupError):
@@ -25,30 +31,50 @@ class StagedTable:
     """Files that are written and can be inspected as ``rows``, but that readers see only after ``publish()``."""
 
     rows: DataFrame
-    publish: Callable[[], Version]
+    publish: Callable[[], object]
 
 
 class Workspace:
-    """Tables stored as ``<path>/<name>/<version>``. Writing a table again replaces it for readers in one step."""
+    """Tables stored as ``<path>/<name>/<version>``. Writing a table again replaces it for readers in one step.
+
+    ``built_from`` describes the present files of some raw tables. It is recorded with every table that is written.
+    """
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
+    def __init__(self, spark: SparkSession, path: str | None = None, built_from: Mapping[str, Sequence] | None = None):
         self.spark = spark
         self.path = path or new_run_folder(spark)
+        self._built_from = {name: list(files) for name, files in (built_from or {}).items()}
 
     def folder(self, name: str) -> str:
         return f"{self.path}/{name}"
 
     def within(self, name: str) -> Workspace:
         """A workspace in a subfolder, for tables that belong together."""
-        return Workspace(self.spark, self.folder(name))
+        return Workspace(self.spark, self.folder(name), self._built_from)
 
     def stage(self, name: str, rows: DataFrame, file_format: str = "parquet") -> StagedTable:
         """Write the next version of a table without publishing it yet."""
         versions = Versions(self.spark, self.folder(name))
         draft = versions.begin()
         rows.write.format(file_format).options(**WRITE_OPTIONS[file_format]).save(draft.path)
-        facts = {"file_format": file_format, "schema": rows.schema.jsonValue()}
-        return StagedTable(self._load(draft.path, **facts), lambda: versions.commit(draft, **facts))
+        facts = self._facts(file_format, rows.schema)
+        return StagedTable(self._load(draft.path, file_format, rows.schema), lambda: versions.commit(draft, **facts))
+
+    def stage_export(self, name: str, rows: DataFrame) -> StagedTable:
+        """Write CSV files for readers that know nothing of versions: once published, they lie directly in the folder.
+
+        They replace all that was in it, which is kept under ``_superseded``.
+        """
+        files, copy = Files(self.spark, self.path), f"{name}-{uuid.uuid4().hex}"
+        draft = f"{self.folder(UNPUBLISHED)}/{copy}"
+        rows.write.options(**WRITE_OPTIONS["csv"]).csv(draft)
+
+        def publish() -> None:
+            if files.exists(self.folder(name)):
+                files.move(self.folder(name), f"{self.folder(SUPERSEDED)}/{copy}")
+            files.move(draft, self.folder(name))
+
+        return StagedTable(self._load(draft, "csv", rows.schema), publish)
 
     def write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Store a table and return it as read from its files, which also cuts its lineage."""
@@ -70,6 +96,20 @@ class Workspace:
 
         return dict(zip(tables, concurrently(self.spark, write, tables)))
 
+    def write_divided(
+        self, rows: DataFrame, destination: Column, columns: Mapping[str, Sequence[str]]
+    ) -> dict[str, DataFrame]:
+        """Store each row in the table that ``destination`` names, in one pass. ``columns`` are those of each table."""
+        files, written = Files(self.spark, self.path), f"{self.folder(UNPUBLISHED)}/{uuid.uuid4().hex}"
+        rows.withColumn("destination", destination).write.parquet(written, partitionBy="destination")
+        for name, own_columns in columns.items():
+            versions = Versions(self.spark, self.folder(name))
+            draft = versions.begin()
+            if files.exists(part := f"{written}/destination={name}"):
+                files.move(part, draft.path)
+            versions.commit(draft, **self._facts("parquet", rows.select(*own_columns).schema))
+        return {name: self.read(name) for name in columns}
+
     def current(self, name: str) -> Version:
         """The version of a table that readers see."""
         version = Versions(self.spark, self.folder(name)).latest()
@@ -80,15 +120,23 @@ class Workspace:
     def read(self, name: str) -> DataFrame:
         """The current version of a table, with the schema it was written with."""
         version = self.current(name)
-        return self._load(version.path, **version.facts)
+        return self._load(version.path, version.facts["file_format"], StructType.fromJson(version.facts["schema"]))
 
     def read_or_build(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """Read what an earlier job stored under this name, or build and store it if none did."""
+        """Read what an earlier job stored under this name, or build and store it if none did.
+
+        Warns if the stored table was built from other files than ``built_from`` describes.
+        """
         try:
-            return self.read(name)
+            recorded = self.current(name).facts.get("built_from", {})
         except TableNotFound:
             return self.write(name, build())
+        if changed := [table for table, files in self._built_from.items() if recorded.get(table, files) != files]:
+            log.warning("The stored %s is out of date: %s changed after it was built.", name, ", ".join(changed))
+        return self.read(name)
+
+    def _facts(self, file_format: str, schema: StructType) -> dict:
+        return {"file_format": file_format, "schema": schema.jsonValue(), "built_from": self._built_from}
 
-    def _load(self, path: str, file_format: str, schema: dict) -> DataFrame:
-        reader = self.spark.read.format(file_format).options(**READ_OPTIONS[file_format])
-        return reader.schema(StructType.fromJson(schema)).load(path)
+    def _load(self, path: str, file_format: str, schema: StructType) -> DataFrame:
+        return self.spark.read.load(path, file_format, schema, **READ_OPTIONS[file_format])
