@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywheel import schemas
+from tallywheel.sources.csv_tables import with_file_order
 
 # Spellings of a missing value.
 NULL_WORDS = ("", "NA", "NaN")
@@ -61,23 +62,27 @@ PASSENGER_EXPORT = ExportLayout("passengers", schemas.PASSENGERS)
 
 
 def export_lines(files: DataFrame, layout: ExportLayout) -> DataFrame:
-    """The lines of the ``raw_files`` rows of one kind, without each file's header and without empty lines."""
+    """The lines of the ``raw_files`` rows of one kind, without each file's header and without empty lines.
+
+    ``place`` sorts them by file, and then as they lie in it.
+    """
     return (
         files.where(F.col("file_kind") == layout.kind)
         .select("file_id", F.posexplode(F.split("csv_text", r"\r?\n")).alias("position", "line"))
         .where((F.col("position") > 0) & (F.col("line") != ""))
-        .select("file_id", (F.col("position") + 1).alias("line_no"), "line")
+        .selectExpr("file_id", "position + 1 AS line_no", "line", "struct(file_id, position) AS place")
     )
 
 
 def landed_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``export_lines`` for files on storage, with a hash of the path as ``file_id``.
+    """``export_lines`` for files on storage, which are sorted by name and have a hash of their path as ``file_id``.
 
     A large file is split among many tasks, so its lines have no number.
     """
     # With a separator that never occurs and no quoting, the CSV reader drops headers but leaves lines whole.
-    lines = spark.read.csv(path, "line string", sep="\uffff", quote="", header=True)
-    return lines.select(F.xxhash64("_metadata.file_path").alias("file_id"), F.expr("int(NULL) AS line_no"), "line")
+    lines = with_file_order(spark.read.csv(path, "line string", sep="\uffff", quote="", header=True), "place")
+    file_path = F.col("_metadata.file_path")
+    return lines.select(F.xxhash64(file_path).alias("file_id"), F.expr("int(NULL) AS line_no"), "*", file_path)
 
 
 def parse_lines(lines: DataFrame, layout: ExportLayout) -> DataFrame:
@@ -94,17 +99,18 @@ def parse_lines(lines: DataFrame, layout: ExportLayout) -> DataFrame:
 
     checked = lines.select("*", *values).withColumn("reason", reason)
     text_if_bad = F.when(F.col("reason").isNotNull(), F.col("line"))
-    return checked.select("file_id", *layout.columns, "line_no", text_if_bad.alias("line"), "reason")
+    return checked.withColumn("line", text_if_bad).drop("fields")
 
 
 def good_rows(parsed: DataFrame) -> DataFrame:
-    """The typed rows among parsed lines."""
-    return parsed.where(F.col("reason").isNull()).drop("line_no", "line", "reason")
+    """The typed rows among parsed lines, with their ``file_id`` and ``place``."""
+    return parsed.where(F.col("reason").isNull()).drop("line_no", "line", "reason", "file_path")
 
 
 def bad_lines(parsed: DataFrame) -> DataFrame:
-    """The rejected ones among parsed lines, with their place, text and reason."""
-    return parsed.where(F.col("reason").isNotNull()).select("file_id", "line_no", "line", "reason")
+    """The rejected ones among parsed lines, with their file, number, text and reason."""
+    path = {"file_path"}.intersection(parsed.columns)
+    return parsed.where(F.col("reason").isNotNull()).select("file_id", "line_no", "line", "reason", *path)
 
 
 def _unquote(field: Column) -> Column:

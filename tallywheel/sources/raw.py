@@ -2,73 +2,135 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import hashlib
+import logging
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tallywheel.schemas import RAW_TABLES, SOURCE, TRIP_TABLES, ddl
-from tallywheel.sources.csv_tables import DIALECT
+from tallywheel.sources import raw_csv
 from tallywheel.sources.files import Files
-from tallywheel.sources.workspace import TableNotFound
+from tallywheel.sources.workspace import TableNotFound, Workspace
 
-# Accepted formats in order of preference. CSV columns are taken by position, whatever the header calls them.
-FORMAT_OPTIONS = {"parquet": {}, "csv": {**DIALECT, "mode": "FAILFAST"}}
+# Accepted formats in order of preference.
+FORMATS = ("parquet", "csv")
 
 # By default a stream skips files modified a week before the newest it has seen, as a restored backfill would be.
 MAX_FILE_AGE = "36500d"
 
+log = logging.getLogger(__name__)
+
+
+class Snapshot(NamedTuple):
+    """The files of a table at one moment: a digest of their names, sizes and times, and the latest of those times."""
+
+    digest: int = 0
+    newest_millis: int = -1
+
+
+Snapshots = Mapping[str, Snapshot]
+
 
 class RawTables:
-    """Tables stored as ``<folder>/<name>.parquet`` or ``<folder>/<name>.csv``: one file, or a folder of files."""
+    """Tables stored as ``<folder>/<name>.parquet`` or ``<folder>/<name>.csv``: one file, or a folder of files.
+
+    A bad CSV line is stored in the ``quarantine`` workspace if there is one, and otherwise fails the job.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, quarantine: Workspace | None = None):
         self.spark = spark
         self.folder = folder
+        self._quarantine = quarantine
         self._files = Files(spark, str(folder))
 
-    def read(self, name: str) -> DataFrame:
-        """A table with its declared schema."""
-        file_format = self._format_of(name)
-        path = f"{self.folder}/{name}.{file_format}"
-        rows = self.spark.read.load(path, file_format, ddl(RAW_TABLES[name]), **FORMAT_OPTIONS[file_format])
-        # A table that is partitioned into folders would otherwise gain their key as a column.
-        return rows.select(*RAW_TABLES[name])
+    def has(self, name: str) -> bool:
+        return any(self._files.exists(f"{self.folder}/{name}.{file_format}") for file_format in FORMATS)
+
+    def read(self, name: str, files: Column | None = None) -> DataFrame:
+        """A table with its declared schema; only the files that meet a condition on ``_metadata``, if one is given."""
+        return self._load(self.spark.read, name, self._path_of(name), files)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of files. New rows must arrive as new files; a rewritten file is not noticed."""
-        file_format = self._format_of(name)
-        path = f"{self.folder}/{name}.{file_format}"
+        path = self._path_of(name)
         if not self._files.is_folder(path):
             # A stream refuses the plain path of a single file, but takes a pattern that matches only that file.
-            path = f"{self.folder}/{{{name}}}.{file_format}"
+            path = f"{path[:-1]}{{{path[-1]}}}"
         pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-        reader = self.spark.readStream.options(maxFileAge=MAX_FILE_AGE, **FORMAT_OPTIONS[file_format], **pace)
-        return reader.load(path, file_format, ddl(RAW_TABLES[name])).select(*RAW_TABLES[name])
+        return self._load(self.spark.readStream.options(maxFileAge=MAX_FILE_AGE, **pace), name, path)
+
+    def trips(self, after: Snapshots | None = None, until: Snapshots | None = None) -> DataFrame:
+        """Booked and walk-up trips together: all, or those that landed by one snapshot and not by an earlier one."""
 
-    def trips(self) -> DataFrame:
-        """Booked and walk-up trips together, told apart by ``trip_source``."""
-        return _both_sources(self.read)
+        def landed(name: str) -> Column:
+            return _modified().between(after[name].newest_millis + 1 if after else 0, until[name].newest_millis)
+
+        return both_sources(lambda name: self.read(name, landed(name) if until else None))
 
     def trip_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """``trips`` as a stream."""
-        return _both_sources(lambda name: self.stream(name, files_per_batch))
+        return both_sources(lambda name: self.stream(name, files_per_batch))
+
+    def snapshots(self, names: Iterable[str], until: Snapshots | None = None) -> dict[str, Snapshot]:
+        """The files of each table, or those that are no newer than in ``until``. Reads no content."""
+
+        def listing(name: str) -> DataFrame:
+            files = self.spark.read.load(self._path_of(name), "binaryFile", recursiveFileLookup=True)
+            files = files.where(_modified() <= until[name].newest_millis) if until else files
+            return files.select(F.lit(name).alias("name"), "path", "length", _modified().alias("millis"))
+
+        listings = {name: listing(name) for name in names}
+        summary = (F.bit_xor(F.xxhash64("path", "length", "millis")), F.max("millis"))
+        found = reduce(DataFrame.union, listings.values()).groupBy("name").agg(*summary).collect()
+        return dict.fromkeys(listings, Snapshot()) | {name: Snapshot(*values) for name, *values in found}
+
+    def only_grew_since(self, earlier: Snapshots) -> bool:
+        """Whether the files of a snapshot are all unchanged, and every other file is newer than they are."""
+        return self.snapshots(earlier, until=earlier) == earlier
 
     def fingerprint(self, names: Iterable[str]) -> str:
-        """A short text that changes when a file of these tables is added, removed or rewritten. Reads no content."""
-        paths = [f"{self.folder}/{name}.{self._format_of(name)}" for name in names]
-        listing = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-        digest = F.coalesce(F.bit_xor(F.xxhash64("path", "length", "modificationTime")), F.lit(0))
-        return listing.agg(F.lower(F.lpad(F.hex(digest), 16, "0"))).first()[0]
-
-    def _format_of(self, name: str) -> str:
-        for file_format in FORMAT_OPTIONS:
-            if self._files.exists(f"{self.folder}/{name}.{file_format}"):
-                return file_format
+        """A short text that changes when a file of these tables is added, removed or rewritten."""
+        digests = sorted(snapshot.digest for snapshot in self.snapshots(names).values())
+        return hashlib.sha256(str(digests).encode()).hexdigest()[:16]
+
+    def _load(
+        self, reader: DataFrameReader | DataStreamReader, name: str, path: str, files: Column | None = None
+    ) -> DataFrame:
+        columns, is_csv = RAW_TABLES[name], self._path_of(name).endswith(".csv")
+        rows = raw_csv.scan(reader, path, columns) if is_csv else reader.load(path, "parquet", ddl(columns))
+        if files is not None:
+            rows = rows.where(files)
+        if not is_csv:
+            # A table that is partitioned into folders would otherwise gain their key as a column.
+            return rows.select(*columns)
+        if self._quarantine is None or rows.isStreaming:
+            return raw_csv.good_rows(rows, columns, fail_on_bad=True)
+        if count := self._quarantine.write(f"quarantined_{name}", raw_csv.bad_lines(rows, columns)).count():
+            log.warning("%d bad lines of %s were set aside in quarantined_%s.", count, path, name)
+        return raw_csv.good_rows(rows, columns)
+
+    def _path_of(self, name: str) -> str:
+        for file_format in FORMATS:
+            if self._files.exists(path := f"{self.folder}/{name}.{file_format}"):
+                return path
         raise TableNotFound(f"Found neither {name}.parquet nor {name}.csv in {self.folder}")
 
 
-def _both_sources(read: Callable[[str], DataFrame]) -> DataFrame:
+def both_sources(read: Callable[[str], DataFrame]) -> DataFrame:
+    """What a function gives for each trip table, told apart by ``trip_source``."""
     tagged = [read(table).select(F.lit(source).alias(SOURCE), "*") for source, table in TRIP_TABLES.items()]
     return reduce(DataFrame.unionByName, tagged)
+
+
+def stored_snapshots(stored: Mapping[str, list[int]] | None) -> dict[str, Snapshot] | None:
+    """Snapshots as they come back from JSON."""
+    return stored and {name: Snapshot(*values) for name, values in stored.items()}
+
+
+def _modified() -> Column:
+    return F.unix_millis("_metadata.file_modification_time")
