@@ -7,9 +7,8 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywheel.models.boosting import BoostedModel, Boosting
-from tallywheel.models.forest import Forest, ForestModel
 from tallywheel.models.linear import LeastSquares, LinearModel
+from tallywheel.models.trees import Boosting, Forest, TreeModel
 from tallywheel.operators.features import BASELINE_FEATURES, CATEGORY, MODEL_FEATURES
 from tallywheel.operators.metrics import ACTUAL, PREDICTED
 from tallywheel.operators.splits import TRAIN, side
@@ -20,7 +19,7 @@ from tallywheel.schemas import DEMAND
 class DemandModel:
     """A fitted regressor with the columns it needs and the scale it was fitted on."""
 
-    regressor: LinearModel | BoostedModel | ForestModel
+    regressor: LinearModel | TreeModel
     log_target: bool
     input_schema: dict[str, str]
 
@@ -65,7 +64,7 @@ class Recipe:
 
 RIDGE = LeastSquares(penalty=1.0, standardize=True)
 BOOSTED = Boosting(trees=600, max_depth=6, learning_rate=0.05)
-BOOSTED_SHALLOW = Boosting(trees=400, max_depth=4, learning_rate=0.05, l1=0.5, l2=1.0)
+BOOSTED_SHALLOW = Boosting(trees=400, max_depth=4, learning_rate=0.05)
 BOOSTED_DEEP = Boosting(trees=1200, max_depth=8, learning_rate=0.03)
 
 # The baseline is fitted on the prepared dataset, all other recipes on the engineered features.
@@ -82,4 +81,3 @@ RECIPES = {
     "ridge_log": Recipe(RIDGE, log_target=True),
 }
 CHOSEN = "boosted_default_log"
-CHOSEN_RECIPE = RECIPES[CHOSEN]

@@ -54,11 +54,12 @@ class LinearModel:
         names = ["intercept", *self.numeric, *OneHot(self.category, self.labels).names]
         return dict(zip(names, [self.intercept, *self.coefficients, *self.label_effects]))
 
-    def to_json(self) -> dict:
+    def save(self, _folder: str) -> dict:
+        """What ``load`` needs. The model is small enough to have no files of its own."""
         return asdict(self)
 
     @classmethod
-    def from_json(cls, content: dict) -> LinearModel:
+    def load(cls, _folder: str, content: dict) -> LinearModel:
         return cls(**content)
 
 

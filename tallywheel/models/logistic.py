@@ -7,30 +7,30 @@ the fit on the rows, and coded features have few patterns however many rows ther
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywheel.functions.numeric import PROBABILITY_CLIP, cross_entropy, sigmoid, sum_or_zero
+from tallywheel.functions.numeric import cross_entropy, sigmoid
 from tallywheel.models.encoding import NotEnoughData, Scaler
+from tallywheel.operators.frames import small_table
 from tallywheel.operators.metrics import PREDICTED
-from tallywheel.session import materialize
+from tallywheel.operators.splits import COPIES
+from tallywheel.session import cached, materialize
 
 PROBABILITY = "probability"
+THRESHOLD = 0.5
 MAX_ITERATIONS = 1000
 SOLVER_TOLERANCE = 1e-12
 
-# Up to this many patterns, gradient descent fetches their counts once instead of running a job per iteration.
-MAX_FETCHED_PATTERNS = 100_000
-
-# Maps the bias followed by the weights to the mean loss and its gradient.
-Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
+PATTERNS_PER_TASK = 250_000
+MODEL_SCHEMA = "term string, weight double, mean double, scale double, place int"
 
 
 @dataclass(frozen=True)
@@ -46,6 +46,19 @@ class LogisticModel:
         """A model from given weights that apply to the columns as they are."""
         return cls(Scaler.identity(list(weights)), bias, list(weights.values()))
 
+    @classmethod
+    def from_table(cls, table: DataFrame) -> LogisticModel:
+        """The model that ``as_table`` describes."""
+        *rows, bias = sorted(table.collect(), key=lambda row: row.place)
+        columns, weights, means, scales, _ = map(list, zip(*rows))
+        return cls(Scaler(columns, means, scales), bias.weight, weights)
+
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """Each weight with the mean and scale of its column, and the bias last."""
+        scaling = [*zip(self.scaler.means, self.scaler.scales), (None, None)]
+        rows = [(*term, *scaling[place], place) for place, term in enumerate(self.terms().items())]
+        return small_table(spark, rows, MODEL_SCHEMA)
+
     def terms(self) -> dict[str, float]:
         return {**dict(zip(self.scaler.columns, self.weights)), "bias": self.bias}
 
@@ -54,25 +67,22 @@ class LogisticModel:
         products = (weight * feature for weight, feature in zip(self.weights, self.scaler.scaled().values()))
         return sum(products, start=F.lit(self.bias))
 
-    def predict(self, rows: DataFrame, threshold: float = 0.5) -> DataFrame:
+    def predict(self, rows: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """Add ``probability``, and ``predicted``, which is 1 from the threshold upwards."""
         margin = self.margin()
         reaches = margin >= math.log(threshold / (1 - threshold))
         return rows.withColumns({PROBABILITY: sigmoid(margin), PREDICTED: reaches.cast("int")})
 
-    def loss_and_gradient(self, rows: DataFrame, label: str, copies: Column | None = None) -> DataFrame:
-        """One row: the mean cross-entropy and its gradient. ``copies`` says how often each row counts."""
-        copies = F.lit(1) if copies is None else copies
+    def loss_and_gradient(self, rows: DataFrame, label: str) -> DataFrame:
+        """One row: the mean cross-entropy and its gradient."""
         error = F.col(PROBABILITY) - F.col(label)
         means = {
             "loss": cross_entropy(F.col(label), F.col(PROBABILITY)),
             "grad_bias": error,
             **{f"grad_{name}": error * feature for name, feature in self.scaler.scaled().items()},
         }
-        return self.predict(rows).agg(
-            sum_or_zero(copies).alias("row_count"),
-            *((F.sum(copies * value) / F.sum(copies)).alias(name) for name, value in means.items()),
-        )
+        averages = (F.avg(value).alias(name) for name, value in means.items())
+        return self.predict(rows).agg(F.count("*").alias("row_count"), *averages)
 
 
 @dataclass(frozen=True)
@@ -85,8 +95,13 @@ class Patterns:
 
     @classmethod
     def of(cls, train: DataFrame, features: Sequence[str], label: str) -> Patterns:
-        counts = materialize(train.groupBy(*features, label).count())
-        return cls(counts, label, Scaler.fit(counts, features, copies="count"))
+        counts = train.groupBy(*features, label).agg(F.count("*").alias(COPIES))
+        return cls.of_counts(materialize(counts), features, label)
+
+    @classmethod
+    def of_counts(cls, counts: DataFrame, features: Sequence[str], label: str) -> Patterns:
+        """From patterns that already have their ``copies``."""
+        return cls(counts, label, Scaler.fit(counts, features, COPIES))
 
     def model(self, parameters: np.ndarray) -> LogisticModel:
         """The model whose bias is the first parameter and whose weights are the rest."""
@@ -103,14 +118,14 @@ class Step(NamedTuple):
 
 def fit_regularized(patterns: Patterns) -> LogisticModel:
     """Minimise the summed cross-entropy plus half the squared weights; the bias is free."""
-    rows, classes = patterns.counts.agg(F.sum("count"), F.count_distinct(patterns.label)).first()
+    rows, classes = patterns.counts.agg(F.sum(COPIES), F.count_distinct(patterns.label)).first()
     if classes < 2:
         raise NotEnoughData("The training rows hold only one class.")
     features = array_to_vector(F.array(*patterns.scaler.scaled().values()))
     # Spark ML averages the loss, so the penalty is divided by the number of rows.
     fitted = LogisticRegression(
         labelCol=patterns.label,
-        weightCol="count",
+        weightCol=COPIES,
         regParam=1 / rows,
         standardization=False,
         maxIter=MAX_ITERATIONS,
@@ -120,43 +135,29 @@ def fit_regularized(patterns: Patterns) -> LogisticModel:
 
 
 def descend(
-    patterns: Patterns,
-    learning_rate: float = 0.1,
-    tolerance: float = 1e-6,
-    max_iterations: int = MAX_ITERATIONS,
-    max_fetched: int = MAX_FETCHED_PATTERNS,
+    patterns: Patterns, learning_rate: float = 0.1, tolerance: float = 1e-6, max_iterations: int = MAX_ITERATIONS
 ) -> list[Step]:
-    """Full-batch gradient descent from zero, until the loss moves by less than ``tolerance``."""
-    few = patterns.counts.count() <= max_fetched
-    objective = _fetched_objective(patterns) if few else _distributed_objective(patterns)
+    """Full-batch gradient descent from zero, until the loss moves by less than ``tolerance``.
+
+    Each step is one aggregation over the cached patterns. The parameters enter it as one array, which generated code
+    refers to instead of spelling out, so all steps run the same compiled code.
+    """
     parameters, steps = np.zeros(1 + len(patterns.scaler.columns)), []
-    while len(steps) < max_iterations:
-        loss, gradient = objective(parameters)
-        parameters = parameters - learning_rate * gradient
-        steps.append(Step(loss, patterns.model(parameters)))
-        if len(steps) > 1 and abs(loss - steps[-2].loss) < tolerance:
-            break
+    count, rows = patterns.counts.agg(F.count("*"), F.sum(COPIES)).first()
+    inputs = F.array(F.lit(1.0), *patterns.scaler.scaled().values())
+    prepared = patterns.counts.select(inputs.alias("x"), patterns.label, (F.col(COPIES) / rows).alias("share"))
+
+    label, share, probability = F.col(patterns.label), F.col("share"), sigmoid(F.col("margin"))
+    slopes = ((probability - label) * F.col("x")[index] for index in range(len(parameters)))
+    sums = F.array(*(F.sum(share * term) for term in (cross_entropy(label, probability), *slopes)))
+
+    with cached(prepared.repartition(math.ceil(count / PATTERNS_PER_TASK))) as table:
+        while len(steps) < max_iterations:
+            weights = ", ".join(f"{value!r}D" for value in parameters.tolist())
+            margin = f"aggregate(zip_with(x, array({weights}), (a, b) -> a * b), 0D, (a, b) -> a + b)"
+            [[(loss, *gradient)]] = table.withColumn("margin", F.expr(margin)).select(sums).collect()
+            parameters = parameters - learning_rate * np.array(gradient)
+            steps.append(Step(loss, patterns.model(parameters)))
+            if len(steps) > 1 and abs(loss - steps[-2].loss) < tolerance:
+                break
     return steps
-
-
-def _distributed_objective(patterns: Patterns) -> Objective:
-    def evaluate(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        summary = patterns.model(parameters).loss_and_gradient(patterns.counts, patterns.label, F.col("count"))
-        _, loss, *gradient = summary.first()
-        return loss, np.array(gradient)
-
-    return evaluate
-
-
-def _fetched_objective(patterns: Patterns) -> Objective:
-    columns = ["count", patterns.label, F.lit(1.0), *patterns.scaler.scaled().values()]
-    table = np.array(sorted(patterns.counts.select(*columns).collect()), dtype=float)
-    share, label, inputs = table[:, 0] / table[:, 0].sum(), table[:, 1], table[:, 2:]
-
-    def evaluate(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        probability = np.exp(-np.logaddexp(0.0, -(inputs @ parameters)))
-        clipped = np.clip(probability, PROBABILITY_CLIP, 1 - PROBABILITY_CLIP)
-        loss = -share @ np.log(np.where(label == 1, clipped, 1 - clipped))
-        return float(loss), (share * (probability - label)) @ inputs
-
-    return evaluate

@@ -5,12 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from tallywheel.models.boosting import BoostedModel
 from tallywheel.models.demand import DemandModel
-from tallywheel.models.forest import ForestModel
 from tallywheel.models.linear import LinearModel
+from tallywheel.models.trees import TreeModel
 from tallywheel.sources.files import Files
 from tallywheel.sources.versions import Version, Versions
 
@@ -18,7 +17,7 @@ MODEL_NAME = "hourly_demand"
 MODEL_FILE = "model.json"
 CANDIDATE = "candidate"
 PRODUCTION = "production"
-REGRESSORS = {regressor.__name__: regressor for regressor in (LinearModel, BoostedModel, ForestModel)}
+REGRESSORS = {regressor.__name__: regressor for regressor in (LinearModel, TreeModel)}
 
 
 class ModelNotFound(LookupError):
@@ -36,16 +35,12 @@ class StoredModel:
 
 
 def save_model(spark: SparkSession, model: DemandModel, folder: str) -> None:
-    """Write a model with its encoding, scaling, target transform and input schema as JSON, its tables as Parquet."""
-    tables = {name: part for name, part in vars(model.regressor).items() if isinstance(part, DataFrame)}
-    for name, table in tables.items():
-        table.write.parquet(f"{folder}/{name}")
+    """Write a model with its encoding, scaling, target transform and input schema."""
     content = {
         "kind": type(model.regressor).__name__,
         "log_target": model.log_target,
         "input_schema": model.input_schema,
-        "tables": list(tables),
-        "regressor": model.regressor.to_json(),
+        "regressor": model.regressor.save(folder),
     }
     Files(spark, folder).create_json(f"{folder}/{MODEL_FILE}", content)
 
@@ -53,8 +48,7 @@ def save_model(spark: SparkSession, model: DemandModel, folder: str) -> None:
 def load_model(spark: SparkSession, folder: str) -> DemandModel:
     """Read what ``save_model`` wrote."""
     content = Files(spark, folder).read_json(f"{folder}/{MODEL_FILE}")
-    tables = {name: spark.read.parquet(f"{folder}/{name}") for name in content["tables"]}
-    regressor = REGRESSORS[content["kind"]].from_json(content["regressor"], **tables)
+    regressor = REGRESSORS[content["kind"]].load(folder, content["regressor"])
     return DemandModel(regressor, content["log_target"], content["input_schema"])
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,10 +11,25 @@ from tallywheel.operators.features import engineer_features
 from tallywheel.operators.hourly import hourly_counts
 from tallywheel.operators.splits import with_chronological_split
 from tallywheel.sources.raw import RawTables
+from tallywheel.sources.workspace import Workspace
 
 DEMAND_SOURCES = ("registered_trips", "direct_trips", "weather", "holidays")
 
 
+def tracking_workspace(
+    spark: SparkSession, input_dir: str, output_dir: str | None, sources: Iterable[str] = DEMAND_SOURCES
+) -> Workspace:
+    """A workspace that records the files of the raw tables, so that a later job notices a table that is out of date."""
+    raw = RawTables(spark, input_dir)
+    present = list(filter(raw.has, sources)) if output_dir else []
+    return Workspace(spark, output_dir, raw.snapshots(present) if present else None)
+
+
+def with_context(counts: DataFrame, raw: RawTables) -> DataFrame:
+    """Add calendar, weather and holiday flag to hourly counts."""
+    return with_holiday_flag(with_weather(with_calendar(counts), raw.read("weather")), raw.read("holidays"))
+
+
 def hourly(spark: SparkSession, input_dir: str, series: Sequence[str] = ()) -> DataFrame:
     """Trips per hour, citywide or for each series."""
     return hourly_counts(RawTables(spark, input_dir).trips(), series)
@@ -24,8 +39,7 @@ def prepared(spark: SparkSession, input_dir: str, series: Sequence[str] = ()) ->
     """Hourly demand with calendar, weather and holiday flag."""
     raw, counts = RawTables(spark, input_dir), hourly(spark, input_dir, series)
     # The windows that follow need each series in one place; gathering it now moves three columns instead of sixteen.
-    dated = with_calendar(counts.repartition(*series) if series else counts)
-    return with_holiday_flag(with_weather(dated, raw.read("weather")), raw.read("holidays"))
+    return with_context(counts.repartition(*series) if series else counts, raw)
 
 
 def split_features(spark: SparkSession, input_dir: str, series: Sequence[str] = ()) -> DataFrame:

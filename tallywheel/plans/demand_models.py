@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywheel.functions.clock import HOURS_PER_WEEK
-from tallywheel.models.demand import BASELINE_RECIPE, CHOSEN, CHOSEN_RECIPE, RECIPES, RIDGE, DemandModel, Recipe
+from tallywheel.models.demand import BASELINE_RECIPE, CHOSEN, RECIPES, RIDGE, DemandModel, Recipe
 from tallywheel.models.encoding import NotEnoughData, OneHot, Scaler
 from tallywheel.models.linear import predict_each
 from tallywheel.models.store import ModelStore
@@ -54,9 +54,15 @@ def train(recipe: Recipe, split_rows: DataFrame, **facts: Any) -> TrainingRun:
     model = recipe.fit(split_rows)
     scored = materialize(model.score(split_rows).drop(*model.input_schema))
     metrics = split_metrics(scored).first().asDict()
+    facts["trained_until"] = side(scored, TRAIN).agg(F.max(TIME).cast("string")).first()[0]
     return TrainingRun(model, scored, {"run_id": uuid.uuid4().hex, **recipe.describe(), "metrics": metrics, **facts})
 
 
+def train_chosen(split_rows: DataFrame, **facts: Any) -> TrainingRun:
+    """``train`` the model that the service uses."""
+    return train(RECIPES[CHOSEN], split_rows, **facts)
+
+
 def train_candidate(store: ModelStore, recipe: Recipe, input_dir: str, split_rows: DataFrame) -> TrainingRun:
     """``train``, then register the model with a fingerprint of the raw files that its rows came from."""
     data_version = RawTables(store.spark, input_dir).fingerprint(datasets.DEMAND_SOURCES)
@@ -77,20 +83,30 @@ def _terms(spark: SparkSession, model: DemandModel) -> DataFrame:
     return small_table(spark, list(model.regressor.terms().items()), TERMS_SCHEMA)
 
 
-def _scored_test_rows(recipe: Recipe, split_rows: DataFrame) -> DataFrame:
-    return recipe.fit(split_rows).score(side(split_rows, TEST)).select("row_no", TIME, "hour", ACTUAL, PREDICTED)
+def _chosen_model(workspace: Workspace, input_dir: str, split_rows: DataFrame) -> DemandModel:
+    """The boosted model on the present raw files: a stored version that is just that, or else a new fit."""
+    recipe, store = RECIPES[CHOSEN], ModelStore(workspace.spark, workspace.path)
+    data_version = RawTables(workspace.spark, input_dir).fingerprint(datasets.DEMAND_SOURCES)
+    for version in store.versions.history():
+        if {**recipe.describe(), "data_version": data_version}.items() <= version.facts.items():
+            return store.load(version.number).model
+    return recipe.fit(split_rows)
+
 
+def _scored_test_rows(model: DemandModel, split_rows: DataFrame) -> DataFrame:
+    return model.score(side(split_rows, TEST)).select("row_no", TIME, "hour", ACTUAL, PREDICTED)
 
-def _first_test_week(recipe: Recipe, split_rows: DataFrame) -> DataFrame:
+
+def _first_test_week(model: DemandModel, split_rows: DataFrame) -> DataFrame:
     test_row_no = F.col("row_no") - side(split_rows, TRAIN).count()
-    week = _scored_test_rows(recipe, split_rows).where(test_row_no <= HOURS_PER_WEEK)
+    week = _scored_test_rows(model, split_rows).where(test_row_no <= HOURS_PER_WEEK)
     return week.select(test_row_no.cast("int").alias("test_row_no"), TIME, ACTUAL, PREDICTED)
 
 
 @empty_if_untrainable("split string, row_count bigint, rmse double, mae double, r2 double")
 def linear_baseline(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Measure a least-squares fit on calendar and weather alone; also stores its terms and test predictions."""
-    workspace = Workspace(spark, output_dir)
+    workspace = datasets.tracking_workspace(spark, input_dir, output_dir)
     rows = _baseline_split(stored_final_dataset(workspace, input_dir))
     model = BASELINE_RECIPE.fit(rows)
     scored = model.score(rows)
@@ -111,14 +127,16 @@ def linear_baseline_coefficients(spark: SparkSession, input_dir: str) -> DataFra
 @empty_if_untrainable("hour int, row_count bigint, mean_residual double, std_residual double")
 def baseline_residuals_by_hour(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show at which hours of the day the baseline predicts too much or too little."""
-    scored = _scored_test_rows(BASELINE_RECIPE, _baseline_split(datasets.prepared(spark, input_dir)))
+    rows = _baseline_split(datasets.prepared(spark, input_dir))
+    scored = _scored_test_rows(BASELINE_RECIPE.fit(rows), rows)
     return residual_summary(scored, "hour").drop("mean_actual", "mean_predicted")
 
 
 @empty_if_untrainable(WEEK_SCHEMA)
 def baseline_first_test_week(spark: SparkSession, input_dir: str) -> DataFrame:
     """Set actual demand beside the baseline's prediction for the first 168 test rows."""
-    return _first_test_week(BASELINE_RECIPE, _baseline_split(datasets.prepared(spark, input_dir)))
+    rows = _baseline_split(datasets.prepared(spark, input_dir))
+    return _first_test_week(BASELINE_RECIPE.fit(rows), rows)
 
 
 @empty_if_untrainable(
@@ -185,32 +203,36 @@ def demand_model_comparison(spark: SparkSession, input_dir: str, output_dir: str
 )
 def demand_model_residuals_by_hour(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check whether the boosted model still errs at some hours of the day; also stores its test predictions."""
-    scored = _scored_test_rows(CHOSEN_RECIPE, datasets.split_features(spark, input_dir))
-    return residual_summary(Workspace(spark, output_dir).write("demand_model_test_predictions", scored), "hour")
+    workspace, rows = Workspace(spark, output_dir), datasets.split_features(spark, input_dir)
+    scored = _scored_test_rows(_chosen_model(workspace, input_dir, rows), rows)
+    return residual_summary(workspace.write("demand_model_test_predictions", scored), "hour")
 
 
 @empty_if_untrainable(WEEK_SCHEMA)
-def demand_model_first_test_week(spark: SparkSession, input_dir: str) -> DataFrame:
+def demand_model_first_test_week(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Set actual demand beside the boosted model's prediction for the first 168 test rows."""
-    return _first_test_week(CHOSEN_RECIPE, datasets.split_features(spark, input_dir))
+    workspace, rows = Workspace(spark, output_dir), datasets.split_features(spark, input_dir)
+    week = _first_test_week(_chosen_model(workspace, input_dir, rows), rows)
+    return workspace.write("demand_model_first_test_week", week)
 
 
 @empty_if_untrainable(IMPORTANCE_SCHEMA)
-def demand_feature_importance(spark: SparkSession, input_dir: str) -> DataFrame:
+def demand_feature_importance(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank the boosted model's encoded inputs by the gain of their splits, and mark the ten strongest.
 
     ``gain`` is the squared error of log demand that an input's splits removed, ``importance`` its share of all gain.
     """
-    gains = CHOSEN_RECIPE.fit(datasets.split_features(spark, input_dir)).regressor.split_gains()
+    workspace = Workspace(spark, output_dir)
+    gains = _chosen_model(workspace, input_dir, datasets.split_features(spark, input_dir)).regressor.split_gains(spark)
     all_gain = sum(gain for _, _, gain in gains) or 1.0
     ranking = enumerate(sorted(gains, key=lambda entry: (-entry[2], entry[0])), 1)
     rows = [(name, n, gain, gain / all_gain, place, place <= STRONGEST_FEATURES) for place, (name, n, gain) in ranking]
-    return small_table(spark, rows, IMPORTANCE_SCHEMA)
+    return workspace.write("demand_feature_importance", small_table(spark, rows, IMPORTANCE_SCHEMA))
 
 
 def _location_split(spark: SparkSession, input_dir: str) -> DataFrame:
     rows = datasets.split_features(spark, input_dir, [LOCATION])
-    return materialize_as_table(rows.select(LOCATION, "row_no", SPLIT, DEMAND, *MODEL_FEATURES, CATEGORY))
+    return materialize_as_table(rows.select(LOCATION, "row_no", TIME, SPLIT, DEMAND, *MODEL_FEATURES, CATEGORY))
 
 
 def location_ridge_models(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -228,6 +250,6 @@ def pooled_location_model(spark: SparkSession, input_dir: str, output_dir: str |
     """Train one boosted model on the hours of all locations, store it with its errors, and return its predictions."""
     workspace = Workspace(spark, output_dir)
     store = ModelStore(spark, workspace.path, "pooled_location_demand")
-    run = train_candidate(store, CHOSEN_RECIPE, input_dir, _location_split(spark, input_dir))
+    run = train_candidate(store, RECIPES[CHOSEN], input_dir, _location_split(spark, input_dir))
     workspace.write("pooled_location_metrics", _metrics_table(run))
     return run.scored.select(LOCATION, "row_no", *OUTCOME)

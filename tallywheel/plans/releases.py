@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywheel.functions.numeric import sum_or_zero
-from tallywheel.models.demand import CHOSEN_RECIPE, RECIPES
+from tallywheel.models.demand import RECIPES
 from tallywheel.models.encoding import NotEnoughData
 from tallywheel.models.store import CANDIDATE, PRODUCTION, ModelStore, load_model, save_model
 from tallywheel.operators.features import engineer_features
@@ -20,7 +20,7 @@ from tallywheel.operators.hourly import hourly_counts
 from tallywheel.operators.metrics import PREDICTED
 from tallywheel.operators.splits import TEST, TRAIN, side, with_chronological_split
 from tallywheel.plans import datasets
-from tallywheel.plans.demand_models import train
+from tallywheel.plans.demand_models import train_chosen
 from tallywheel.plans.guards import empty_if_untrainable
 from tallywheel.plans.preparation import FEATURES, STAGE_TABLES, write_stages
 from tallywheel.schemas import DEMAND, TIME
@@ -65,7 +65,7 @@ class Releases:
         tables = self.tables(draft)
         features = tables.write(FEATURES, engineer_features(write_stages(tables, raw, counts)))
         try:
-            run = train(CHOSEN_RECIPE, with_chronological_split(features), **facts)
+            run = train_chosen(with_chronological_split(features), **facts)
         except NotEnoughData as problem:
             log.warning("Data version %s is released without a model: %s", data_version, problem)
             return facts
@@ -96,7 +96,8 @@ class Releases:
 
 def rebuild_all_outputs(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild every table and the model from the raw sources as one release, and describe what it holds."""
-    raw, releases = RawTables(spark, input_dir), Releases(Workspace(spark, output_dir))
+    workspace = Workspace(spark, output_dir)
+    raw, releases = RawTables(spark, input_dir, quarantine=workspace), Releases(workspace)
     releases.build(raw, {raw.fingerprint(datasets.DEMAND_SOURCES): hourly_counts(raw.trips())})
     return releases.describe(releases.versions.latest())
 

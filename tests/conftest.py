@@ -1,13 +1,32 @@
 import os
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
+from tallywheel.models.demand import RECIPES
+from tallywheel.models.trees import Boosting, Forest
 from tallywheel.session import CHECKPOINT_SETTING, build_session
 from tests.awkward_tables import awkward_tables
 from tests.support import SPREAD_OUT, settings, write_raw_tables
 
 
+def pytest_addoption(parser):
+    parser.addoption("--full-size", action="store_true", help="fit the demand models with all their trees (slow)")
+
+
+@pytest.fixture(scope="session", autouse=True)
+def small_recipes(request):
+    """A hundredth of the trees, which learn faster to make up for it. At full size one fit takes minutes."""
+    with pytest.MonkeyPatch.context() as patch:
+        for name, recipe in [] if request.config.getoption("--full-size") else RECIPES.items():
+            if isinstance(recipe.learner, Boosting | Forest):
+                faster = {"learning_rate": 0.4} if isinstance(recipe.learner, Boosting) else {"min_leaf_rows": 20}
+                learner = replace(recipe.learner, trees=recipe.learner.trees // 100, **faster)
+                patch.setitem(RECIPES, name, replace(recipe, learner=learner))
+        yield
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(

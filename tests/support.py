@@ -9,6 +9,8 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tallywheel.models.demand import DemandModel
+from tallywheel.models.linear import LinearModel
 from tallywheel.schemas import RAW_TABLES
 from tallywheel.sources.versions import Versions
 from tallywheel.statements import statement
@@ -59,6 +61,21 @@ def stated(folder, name):
     return ask(folder, statement(name))
 
 
+def features_as_of(version, tables, folder):
+    """The engineered features of raw tables into which the updates up to a version have been merged."""
+    tables = tables | {"trip_updates": [update for update in tables["trip_updates"] if update[1] <= version]}
+    merged = rows_of(stated(write_raw_tables(folder / "delivered", **tables), "merge_trip_updates"))
+    for source in ("registered", "direct"):
+        tables[f"{source}_trips"] = [trip[1:5] for trip in merged if trip[0] == source]
+    return stated(write_raw_tables(folder / "merged", **tables), "engineered_features")
+
+
+def last_hour_plus(offset):
+    """A demand model that adds a constant to the demand of the hour before."""
+    regressor = LinearModel(["lag_1h"], "conditions", [0.0], [1.0], [1.0], ["clear"], [0.0], offset)
+    return DemandModel(regressor, False, {"lag_1h": "double", "conditions": "string"})
+
+
 def rows_of(table):
     """The rows of a Spark frame or an Arrow table as tuples, in a fixed order."""
     table = table if isinstance(table, pa.Table) else table.toArrow()

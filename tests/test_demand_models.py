@@ -1,9 +1,12 @@
-"""The demand models at their full size, judged on hours that they have not seen."""
+"""The demand models, judged on hours that they have not seen. ``--full-size`` fits them with all their trees."""
+
+from dataclasses import asdict
 
 import numpy as np
 import pytest
 
 from tallywheel.cli import jobs
+from tallywheel.models.demand import BOOSTED, CHOSEN, RECIPES, Recipe
 from tallywheel.models.store import CANDIDATE, ModelStore
 from tallywheel.operators.features import CATEGORY, MODEL_FEATURES
 from tallywheel.plans import demand_models
@@ -59,7 +62,10 @@ def test_training_registers_a_candidate_with_its_record(boosted, store):
     assert candidate.record["features"] == list(candidate.model.input_schema) == [*MODEL_FEATURES, CATEGORY]
     assert candidate.record["data_version"]
     settings = {"trees": 600, "max_depth": 6, "learning_rate": 0.05, "row_share": 0.9, "feature_share": 0.9, "seed": 0}
-    assert settings.items() <= candidate.record["parameters"].items()
+    assert settings.items() <= asdict(BOOSTED).items()
+    assert candidate.record["parameters"] == asdict(RECIPES[CHOSEN].learner)
+    assert candidate.model.regressor.ensembles[0].getNumTrees == candidate.record["parameters"]["trees"]
+    assert candidate.record["trained_until"] == str(boosted.datetime[boosted.split == "train"].max())
     for name, part in boosted.groupby("split"):
         recorded = [candidate.record["metrics"][key] for key in measures_of(name)]
         assert recorded == pytest.approx([len(part), *errors(part.actual, part.predicted)])
@@ -110,8 +116,11 @@ def test_diagnostics_describe_the_trained_model(spark, medium_dir, boosted, outp
     assert week == [(n, row.datetime, row.actual, row.predicted) for n, row in enumerate(test[:168].itertuples(), 1)]
 
 
-def test_the_last_hour_is_the_most_important_input(spark, medium_dir, rows):
-    table = demand_models.demand_feature_importance(spark, medium_dir).toArrow().to_pandas().sort_values("place")
+@pytest.mark.usefixtures("boosted")
+def test_the_last_hour_is_the_stored_models_most_important_input(spark, medium_dir, rows, store, monkeypatch):
+    monkeypatch.delattr(Recipe, "fit")
+    ranked = demand_models.demand_feature_importance(spark, medium_dir, store.output_dir)
+    table = ranked.toArrow().to_pandas().sort_values("place")
     labels = {f"conditions={label}" for label in rows.conditions[rows.split == "train"]}
     assert set(table.feature) == {*MODEL_FEATURES, *labels}
     assert table.feature.iloc[0] == "lag_1h"

@@ -4,157 +4,114 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark import cloudpickle
 
-from tallywheel.models import regions
-from tallywheel.models.boosting import Boosting
 from tallywheel.models.demand import DemandModel
-from tallywheel.models.forest import Forest
 from tallywheel.models.normal_equations import solve
 from tallywheel.models.store import load_model, save_model
-from tallywheel.models.subtrees import LeafRules, grow
+from tallywheel.models.trees import Boosting, Forest
 from tallywheel.operators.frames import small_table
+from tallywheel.session import concurrently
 from tests.plain_fits import rmse
-from tests.support import rows_of
+from tests.support import rows_of, settings
 
 NUMERIC = ["x", "y", "constant"]
-QUICK_BOOSTING = Boosting(trees=60, learning_rate=0.2, trees_per_stage=25)
-QUICK_FOREST = Forest(trees=12, trees_per_task=5)
+LEARNERS = {
+    "boosting": Boosting(trees=8, learning_rate=0.6),
+    "forest": Forest(trees=5, max_depth=10, trees_per_group=3),
+}
 
-both_ensembles = pytest.mark.parametrize("learner", [QUICK_BOOSTING, QUICK_FOREST], ids=["boosting", "forest"])
+both_ensembles = pytest.mark.parametrize("name", LEARNERS)
 
 
 @pytest.fixture(scope="module")
 def sample(spark):
-    """Training and held-out rows of a step, a wave and a label effect, under noise of deviation 0.3."""
-    draw = np.random.default_rng(1)
-    x, y, label = draw.integers(0, 24, 5000), draw.lognormal(size=5000), draw.choice(["a", "b", "c"], 5000)
-    target = 3 * (x > 7) * np.minimum(y, 2) + np.sin(x / 2) + 2 * (label == "b") + draw.normal(0, 0.3, 5000)
-    rows = list(zip(range(5000), x.tolist(), y, [4] * 5000, label.tolist(), target))
-    frame = small_table(spark, rows, "id int, x int, y double, constant int, label string, target double").checkpoint()
-    return frame.where("id < 4000"), frame.where("id >= 4000")
+    """Training and held-out rows of a smooth surface with a step for one label, and noise of 0.3."""
+    random = np.random.default_rng(0)
+    x, y, label = random.integers(0, 24, 4000), random.random(4000), random.choice(list("abc"), 4000)
+    target = 3 * np.sin(x / 4) + 4 * y * y + 2 * (label == "b") + random.normal(0, 0.3, 4000)
+    rows = list(zip(range(4000), x.tolist(), y.tolist(), [1] * 4000, label.tolist(), target.tolist()))
+    schema = "id int, x int, y double, constant int, label string, target double"
+    return small_table(spark, rows[:3000], schema), small_table(spark, rows[3000:], schema)
 
 
-def predictions(model, rows):
-    return np.array(rows_of(model.predict(rows).select("id", "target", "predicted")))[:, 1:].T
-
-
-def least_error_of_one_split(bins, target, min_rows):
-    errors = [np.var(target) * len(target)]
-    for feature in bins:
-        for cut in set(feature):
-            sides = [target[feature <= cut], target[feature > cut]]
-            if min(map(len, sides)) >= min_rows:
-                errors.append(sum(np.var(side) * len(side) for side in sides))
-    return min(errors)
-
-
-cells = st.lists(st.tuples(st.sampled_from([0, 1, 7, 255]), st.integers(0, 3), st.integers(-9, 9)), min_size=1)
-many_examples = settings(max_examples=200, deadline=None, derandomize=True, database=None)
-
-
-def as_arrays(rows):
-    table = np.array(rows).T
-    return np.ascontiguousarray(table[:2], dtype=np.uint8), np.ones(len(rows)), table[2].astype(float)
-
-
-@many_examples
-@given(cells, st.integers(1, 3))
-def test_a_stump_finds_the_best_of_all_splits(rows, min_rows):
-    bins, weight, target = as_arrays(rows)
-    stump = grow(bins, weight, target, np.arange(2), 1, LeafRules(min_rows))
-    error = np.sum((target - stump.total(bins)) ** 2)
-    assert error == pytest.approx(least_error_of_one_split(bins, target, min_rows), abs=1e-5)
-
-
-@many_examples
-@given(cells, st.integers(1, 4))
-def test_leaves_hold_the_mean_of_enough_rows_within_the_depth(rows, depth):
-    bins, weight, target = as_arrays(rows)
-    tree = grow(bins, weight, target, np.arange(2), depth, LeafRules(min_rows=2))
-    leaf_of_row = tree._replace(value=np.arange(len(tree.value), dtype=float)).total(bins).astype(int)
-    assert tree.depth.max() <= depth
-    for leaf in set(leaf_of_row):
-        inside = target[leaf_of_row == leaf]
-        assert len(inside) >= min(2, len(rows))
-        assert tree.value[leaf] == pytest.approx(inside.mean(), abs=1e-9)
-
-
-def test_penalties_shrink_leaf_values():
-    weight, total = np.array([3.0, 3.0, 0.0]), np.array([-8.5, 0.4, 0.0])
-    assert LeafRules(l1=0.5, l2=1.0).value(weight, total).tolist() == [-2.0, 0.0, 0.0]
-
-
-def test_task_helpers_load_where_the_package_is_not_installed(tmp_path):
-    shipped = cloudpickle.dumps([grow, LeafRules(), regions.Trunk(), regions.bin_matrix, regions.trees_in_row, solve])
-    loader = "import pickle, sys; sys.modules['tallywheel'] = None; pickle.load(sys.stdin.buffer)"
-    subprocess.run([sys.executable, "-c", loader], input=shipped, cwd=tmp_path, check=True)
+@pytest.fixture(scope="module")
+def models(spark, sample):
+    return dict(zip(LEARNERS, concurrently(spark, lambda learner: fit(learner, sample[0]), LEARNERS.values())))
 
 
-def test_binning_keeps_few_values_apart_and_resolves_a_long_tail(spark):
-    rows = spark.range(50_000).selectExpr("id % 24 AS few", "if(id < 1000, id * 10, id % 3) AS tailed", "'a' AS label")
-    borders = regions.Binning.fit(rows, ["few", "tailed"], "label").borders
-    assert borders["few"] == [value + 0.5 for value in range(23)]
-    assert borders["tailed"][:2] == [0.5, 1.5]
-    assert 100 < len(borders["tailed"]) < regions.MAX_BINS
+def fit(learner, rows, numeric=NUMERIC):
+    return learner.fit(rows, numeric, "label", "target")
 
 
-def test_a_trunk_divides_cells_until_every_region_is_small(sample):
-    train, _ = sample
-    cells = regions.Binning.fit(train, NUMERIC, "label").cells(train, "target")
-    trunk = regions.plant_trunk(cells, LeafRules(), min_depth=1, max_depth=30, region_cells=400)
-    located = cells.select(regions.BINS, regions.region_of(trunk).alias("region")).toArrow().combine_chunks()
-    in_spark = located["region"].to_numpy()
-    assert np.array_equal(in_spark, trunk.locate(regions.bin_matrix(located[regions.BINS].chunk(0))))
-    assert 0 < np.bincount(in_spark).min() <= np.bincount(in_spark).max() <= 400
+def predictions(model, rows):
+    return np.array(rows_of(model.predict(rows).select("id", "target", "predicted"))).T[1:]
 
 
 @both_ensembles
-def test_ensembles_approach_the_noise_and_ignore_partitioning(sample, learner):
+def test_ensembles_approach_the_noise_and_ignore_partitioning(spark, sample, models, name):
     train, held_out = sample
-    actual, predicted = predictions(learner.fit(train, NUMERIC, "label", "target"), held_out)
+    actual, predicted = predictions(models[name], held_out)
     assert rmse(actual, predicted) < 0.45 < 0.2 * actual.std()
 
-    again = learner.fit(train.orderBy("y").repartition(5), NUMERIC, "label", "target")
+    refits = [(LEARNERS[name], train.orderBy("y").repartition(5)), (replace(LEARNERS[name], seed=1), train)]
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        again, reseeded = concurrently(spark, lambda refit: fit(*refit), refits)
     assert np.array_equal(predictions(again, held_out.repartition(3))[1], predicted)
-    reseeded = replace(learner, seed=1).fit(train, NUMERIC, "label", "target")
     assert not np.array_equal(predictions(reseeded, held_out)[1], predicted)
 
 
-def test_a_boosted_model_has_the_requested_shape(sample):
-    train, _ = sample
-    model = QUICK_BOOSTING.fit(train, NUMERIC, "label", "target")
-    for (trunk, subtrees), size in zip(model.stages, [25, 25, 10], strict=True):
-        assert len(subtrees) == 8
-        for depth, trees in zip(trunk.depths(), subtrees, strict=True):
-            assert (trees.depth == 0).sum() == size
-            assert depth + trees.depth.max() == QUICK_BOOSTING.max_depth
+def test_boosted_trees_have_the_requested_shape_and_their_own_top_splits(spark, sample, models):
+    [boosted] = models["boosting"].ensembles
+    assert [tree.depth for tree in boosted.trees] == [6] * 8
+    assert len({tree.toDebugString.splitlines()[1] for tree in boosted.trees}) > 4
 
-    gains = {name: gain for name, _, gain in model.split_gains()}
+    gains = {name: gain for name, _, gain in models["boosting"].split_gains(spark)}
+    actual, predicted = predictions(models["boosting"], sample[0])
+    assert sum(gains.values()) == pytest.approx(len(actual) * (actual.var() - rmse(actual, predicted) ** 2), rel=0.15)
     assert gains["constant"] == 0
     assert gains["label=b"] > 10 * gains["label=c"]
 
 
+def test_every_tree_of_a_forest_has_its_own_bootstrap_sample(spark, models, output_dir):
+    models["forest"].save(output_dir)
+    roots = spark.read.parquet(f"{output_dir}/trees-*/data").where("nodeData.id = 0").select("nodeData.prediction")
+    assert roots.count() == roots.distinct().count() == 5
+
+
+def test_a_forest_too_large_to_broadcast_is_refused(sample):
+    with pytest.raises(ValueError, match="min_leaf_rows"):
+        fit(Forest(trees=10_000), sample[0])
+
+
 @both_ensembles
-def test_saving_and_loading_changes_no_prediction(spark, sample, learner, output_dir):
-    train, held_out = sample
-    model = DemandModel(learner.fit(train, NUMERIC, "label", "target"), False, {"x": "int"})
+def test_saving_and_loading_changes_no_prediction(spark, sample, models, name, output_dir):
+    model = DemandModel(models[name], False, {"x": "int"})
     save_model(spark, model, output_dir)
-    assert np.array_equal(predictions(load_model(spark, output_dir), held_out), predictions(model, held_out))
+    assert np.array_equal(predictions(load_model(spark, output_dir), sample[1]), predictions(model, sample[1]))
 
 
 def test_each_boosting_step_takes_the_learning_rate_of_what_is_left(spark):
-    rows = spark.range(100).selectExpr("id", "id % 2 AS x", "'a' AS label", "10D * (id % 2) AS target")
-    plain = Boosting(trees=7, learning_rate=0.25, row_share=1.0, feature_share=1.0, l2=0.0, trees_per_stage=4)
-    actual, predicted = predictions(plain.fit(rows, ["x"], "label", "target"), rows)
-    assert np.abs(actual - predicted) == pytest.approx(5 * 0.75**7, abs=1e-5)
+    # The first stump removes the large effect of x, and leaves the others the small one of y.
+    rows = spark.sql("SELECT id, id % 2 AS x, id DIV 50 AS y, 'a' AS label, 99D * x + 10 * y AS target FROM range(100)")
+    plain = Boosting(trees=7, max_depth=1, learning_rate=0.25, row_share=1.0, feature_share=1.0)
+    actual, predicted = predictions(fit(plain, rows, ["x", "y"]), rows)
+    assert np.abs(actual - predicted) == pytest.approx(5 * 0.75**6, abs=1e-5)
 
 
-@both_ensembles
-def test_one_training_row_predicts_itself_for_anything_unseen(spark, learner):
+@pytest.mark.parametrize("learner", [Boosting(trees=3), Forest(trees=3)], ids=LEARNERS)
+def test_a_constant_target_is_predicted_for_anything_unseen(spark, learner):
     schema = "id int, x double, label string, target double"
-    model = learner.fit(small_table(spark, [(1, 2.0, "a", 7.0)], schema), ["x"], "label", "target")
+    model = fit(learner, small_table(spark, [(1, 2.0, "a", 7.0)] * 20, schema), ["x"])
     unseen = small_table(spark, [(1, -1e300, "snow", 0.0), (2, 1e300, None, 0.0)], schema)
     assert predictions(model, unseen)[1].tolist() == [7.0, 7.0]
+
+
+def test_a_forest_on_one_row_predicts_that_row(spark):
+    row = small_table(spark, [(1, 2.0, "a", 7.0)], "id int, x double, label string, target double")
+    assert predictions(fit(Forest(trees=20), row, ["x"]), row)[1].tolist() == [7.0]
+
+
+def test_task_helpers_load_where_the_package_is_not_installed(tmp_path):
+    loader = "import pickle, sys; sys.modules['tallywheel'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", loader], input=cloudpickle.dumps(solve), cwd=tmp_path, check=True)
