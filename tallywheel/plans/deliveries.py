@@ -2,36 +2,87 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallywheel.operators import corrections
-from tallywheel.schemas import ddl
-from tallywheel.sources.partitioned_table import PartitionedTable, by_id_range
-from tallywheel.sources.raw import RawTables
-from tallywheel.sources.workspace import Workspace
+from tallywheel.schemas import TRIP_TABLES, TRIP_UPDATES, ddl
+from tallywheel.session import concurrently
+from tallywheel.sources.partitioned_table import Combine, PartitionedTable, by_id_range
+from tallywheel.sources.raw import RawTables, stored_snapshots
+from tallywheel.sources.workspace import TableNotFound, Workspace
+
+
+class StoredTrips:
+    """The copy of the trips that ``merge_trip_updates`` maintains.
+
+    Corrections are scattered over all ids, so rewriting the trips that they replace would rewrite everything. The
+    winning updates are kept in a small table of their own instead, and put in place when the copy is read.
+    """
+
+    def __init__(self, workspace: Workspace):
+        schema, partition = ddl(corrections.TRACKED_TRIPS), by_id_range("trip_id")
+        self.originals = PartitionedTable(workspace.spark, workspace.folder("trips/originals"), schema, partition)
+        self.winners = PartitionedTable(workspace.spark, workspace.folder("trips/winners"), schema, partition)
+
+    def read(self) -> DataFrame:
+        if not (self.originals.exists() and self.winners.exists()):
+            raise TableNotFound("The trips have not been merged yet; run merge_trip_updates first.")
+        return corrections.replace_trips(self.originals.read(), self.winners.read())
+
+    def upsert(self, updates: DataFrame) -> None:
+        """Take in the updates that are newer than the stored ones, all in one commit."""
+        winners = corrections.winning_updates(updates)
+        if self.winners.exists():
+            self.winners.merge(corrections.not_yet_superseded(winners, self.winners.read()), corrections.replace_trips)
+        else:
+            self.winners.replace(winners)
 
 
-def stored_trips(workspace: Workspace) -> PartitionedTable:
-    """The copy of the trips that ``merge_trip_updates`` maintains."""
-    schema = ddl(corrections.TRACKED_TRIPS)
-    return PartitionedTable(workspace.spark, workspace.folder("trips"), schema, by_id_range("trip_id"))
+def delivered_updates(workspace: Workspace) -> PartitionedTable:
+    """Every update delivered so far. None is ever replaced, so the trips of any data version can be restored."""
+    folder = workspace.folder("delivered_updates")
+    return PartitionedTable(workspace.spark, folder, ddl(TRIP_UPDATES), F.col(corrections.VERSION))
+
+
+def follow_trip_files(
+    table: PartitionedTable,
+    raw: RawTables,
+    derive: Callable[[DataFrame, bool], DataFrame],
+    combine: Combine | None = None,
+) -> None:
+    """Bring a table that is derived from the raw trips up to date with their files.
+
+    If files were only added, just those are read, and what they give is appended or merged in by ``combine``. Any
+    other change rebuilds the table. ``derive`` is given trips, and whether they are all of them. Which files the
+    table reflects is committed together with its rows.
+    """
+    earlier, now = stored_snapshots(table.built_from()), raw.snapshots(TRIP_TABLES.values())
+    if earlier == now:
+        return
+    if not (earlier and raw.only_grew_since(earlier)):
+        table.replace(derive(raw.trips(until=now), True), built_from=now)
+    elif combine:
+        table.merge(derive(raw.trips(earlier, now), False), combine, built_from=now)
+    else:
+        table.append(derive(raw.trips(earlier, now), False), built_from=now)
 
 
 def merge_trip_updates(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the deliveries into a stored copy of the trips, and keep the updates of unknown sources aside.
 
-    The first run makes that copy from the raw trips, with the updates already in place. Later runs rewrite only
-    the id ranges for which there is a newer update than the stored one, and don't read the raw trips again.
+    A later run copies only the trip files that have landed since, and rewrites no trip for an update.
     """
     raw, workspace = RawTables(spark, input_dir), Workspace(spark, output_dir)
-    updates = raw.read("trip_updates")
-    workspace.write("rejected_trip_updates", updates.where(~corrections.has_known_source()).distinct())
-
-    trips, winners = stored_trips(workspace), corrections.winning_updates(updates)
-    if trips.exists():
-        trips.merge(corrections.not_yet_superseded(winners, trips.read()), corrections.replace_trips)
-    else:
-        trips.replace(corrections.replace_trips(corrections.as_tracked(raw.trips()), winners))
+    trips, updates = StoredTrips(workspace), raw.read("trip_updates")
+    steps = [
+        lambda: follow_trip_files(trips.originals, raw, lambda landed, _: corrections.as_tracked(landed)),
+        lambda: trips.upsert(updates),
+        lambda: workspace.write("rejected_trip_updates", updates.where(~corrections.has_known_source()).distinct()),
+    ]
+    concurrently(spark, lambda step: step(), steps)
     return trips.read().drop("update_id")
 
 

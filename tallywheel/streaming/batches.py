@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+REPORT_SECONDS = 5
+
+log = logging.getLogger(__name__)
 
 
 def drain(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None], mode: str = "append") -> None:
@@ -12,7 +18,7 @@ def drain(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], Non
 
     Progress is kept inside ``folder``, the folder of the table being maintained, so that the two are copied,
     moved or discarded together. A batch that was cut short is replayed under the same id, which ``handle`` must
-    be able to bear.
+    be able to bear. A batch in which a watermark drops rows is reported as a warning.
     """
     query = (
         stream.writeStream.outputMode(mode)
@@ -22,6 +28,17 @@ def drain(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], Non
         .start()
     )
     try:
-        query.awaitTermination()
+        _await_reporting_drops(query)
     finally:
         query.stop()
+
+
+def _await_reporting_drops(query: StreamingQuery) -> None:
+    reported, has_ended = -1, False
+    while not has_ended:
+        has_ended = query.awaitTermination(REPORT_SECONDS)
+        for batch in query.recentProgress:
+            dropped = sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators)
+            if dropped and batch.batchId > reported:
+                log.warning("Batch %d: rows for %d closed windows came too late to count.", batch.batchId, dropped)
+                reported = batch.batchId

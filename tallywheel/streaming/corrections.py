@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywheel.operators import corrections
 from tallywheel.operators.hourly import add_counts, hourly_counts
+from tallywheel.plans.deliveries import follow_trip_files
 from tallywheel.schemas import LOCATION, TIME, ddl
-from tallywheel.session import materialize_as_table
+from tallywheel.session import cached
 from tallywheel.sources.partitioned_table import PartitionedTable, by_id_range, by_month
-from tallywheel.sources.raw import RawTables
+from tallywheel.sources.raw import RawTables, stored_snapshots
 from tallywheel.sources.workspace import Workspace
 from tallywheel.streaming.batches import drain
 from tallywheel.streaming.counts import LOCATION_COUNTS_SCHEMA
 
+MAX_ID_RANGES = 64
+
 
 def corrected_hourly_stream(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
@@ -25,25 +29,38 @@ def corrected_hourly_stream(
 
     A second table remembers the last update applied to each trip, so that stale and repeated updates change
     nothing. It is committed after the counts: a batch that stops in between is replayed against the same memory,
-    finds the counts done and completes the rest. The trip tables must not change after the first run.
+    finds the counts done and completes the rest. Trip files that have landed or changed are taken in at the end of
+    each call, when no batch is half done.
     """
     raw, workspace = RawTables(spark, input_dir), Workspace(spark, output_dir)
     counts = PartitionedTable(spark, workspace.folder("corrected_counts"), LOCATION_COUNTS_SCHEMA, by_month(TIME))
     applied = PartitionedTable(
         spark, f"{counts.path}/applied_updates", ddl(corrections.TRACKED_TRIPS), by_id_range("trip_id")
     )
-    trips = raw.trips()
-    if not counts.exists():
-        counts.replace(hourly_counts(trips, [LOCATION]))
+    add = partial(add_counts, keys=[LOCATION, TIME])
+
+    def count_trips(trips: DataFrame, are_all: bool) -> DataFrame:
+        untouched = corrections.as_tracked(trips).join(applied.read(), corrections.TRIP_KEY, "left_anti")
+        return hourly_counts(untouched.unionByName(applied.read()) if are_all else untouched, [LOCATION])
 
     def apply_batch(updates: DataFrame, batch_id: int) -> None:
         earlier = applied.read()
-        winners = materialize_as_table(corrections.not_yet_superseded(corrections.winning_updates(updates), earlier))
-        # Trips are stored in the order of their ids, so this lets the scan skip the files outside the batch's range.
-        nearby = trips.where(F.col("id").between(*winners.agg(F.min("trip_id"), F.max("trip_id")).first()))
-        changes = corrections.count_changes(corrections.as_tracked(nearby), earlier, winners, [LOCATION])
-        counts.merge(changes, partial(add_counts, keys=[LOCATION, TIME]), batch_id)
-        applied.merge(winners, corrections.replace_trips, batch_id)
+        with cached(corrections.not_yet_superseded(corrections.winning_updates(updates), earlier)) as winners:
+            nearby = raw.trips(until=stored_snapshots(counts.built_from())).where(_near_ids_of(winners))
+            changes = corrections.count_changes(corrections.as_tracked(nearby), earlier, winners, [LOCATION])
+            counts.merge(changes, add, batch_id)
+            applied.merge(winners, corrections.replace_trips, batch_id)
 
+    if not counts.exists():
+        follow_trip_files(counts, raw, count_trips, add)
     drain(raw.stream("trip_updates", files_per_batch), counts.path, apply_batch)
+    follow_trip_files(counts, raw, count_trips, add)
     return counts.read()
+
+
+def _near_ids_of(updates: DataFrame) -> Column:
+    """A few ranges that hold every updated id. Trips are stored in id order, so a scan skips what lies between."""
+    ids = (F.min("trip_id"), F.max("trip_id"))
+    lowest, highest = updates.agg(*ids).first()
+    ranges = updates.groupBy(F.width_bucket("trip_id", F.lit(lowest), F.lit(highest), MAX_ID_RANGES)).agg(*ids)
+    return reduce(or_, (F.col("id").between(low, high) for _, low, high in ranges.collect()), F.lit(False))

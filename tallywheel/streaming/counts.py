@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallywheel.operators.enrichment import WEATHER_COLUMNS, with_holiday_flag, with_weather
 from tallywheel.operators.hourly import add_counts, aggregate_hourly, hourly_counts, hourly_counts_by_source
 from tallywheel.schemas import DEMAND, LOCATION, TIME, WEATHER, ddl
-from tallywheel.session import materialize
+from tallywheel.session import cached
 from tallywheel.sources.csv_exports import TRIP_EXPORT, bad_lines, export_lines, good_rows, parse_lines
 from tallywheel.sources.partitioned_table import PartitionedTable, by_id_range, by_month
 from tallywheel.sources.raw import RawTables
@@ -81,10 +81,10 @@ def trip_file_stream(
     measures = {DEMAND: F.count("*"), "file_count": F.count_distinct("file_id")}
 
     def load_batch(files: DataFrame, batch_id: int) -> None:
-        parsed = materialize(parse_lines(export_lines(files, TRIP_EXPORT), TRIP_EXPORT).drop("id", "user_id", LOCATION))
-        quarantine.append(bad_lines(parsed), batch_id)
-        counts = aggregate_hourly(good_rows(parsed), measures)
-        table.merge(counts, partial(add_counts, keys=[TIME]), batch_id)
+        lines = parse_lines(export_lines(files, TRIP_EXPORT), TRIP_EXPORT)
+        with cached(lines.drop("place", "id", "user_id", LOCATION)) as parsed:
+            quarantine.append(bad_lines(parsed), batch_id)
+            table.merge(aggregate_hourly(good_rows(parsed), measures), partial(add_counts, keys=[TIME]), batch_id)
 
     drain(RawTables(spark, input_dir).stream("raw_files", files_per_batch), table.path, load_batch)
     return table.read()

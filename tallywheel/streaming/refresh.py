@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tallywheel.functions.numeric import sum_or_zero
 from tallywheel.operators.corrections import VERSION, counts_at_version, hourly_ledger
 from tallywheel.operators.frames import small_table
+from tallywheel.plans.deliveries import delivered_updates
 from tallywheel.plans.preparation import FEATURES, HOURLY
 from tallywheel.plans.releases import Releases
-from tallywheel.schemas import DEMAND, TRIP_UPDATES, ddl
+from tallywheel.schemas import DEMAND
 from tallywheel.session import materialize
-from tallywheel.sources.partitioned_table import PartitionedTable
 from tallywheel.sources.raw import RawTables
 from tallywheel.sources.versions import Version
 from tallywheel.sources.workspace import Workspace
@@ -30,8 +30,7 @@ def refresh_on_new_data(spark: SparkSession, input_dir: str, output_dir: str | N
     twice. Rows that arrive for a version already released are kept, and take effect with the next release.
     """
     raw, workspace = RawTables(spark, input_dir), Workspace(spark, output_dir)
-    releases = Releases(workspace)
-    delivered = PartitionedTable(spark, workspace.folder("delivered_updates"), ddl(TRIP_UPDATES), F.col(VERSION))
+    releases, delivered = Releases(workspace), delivered_updates(workspace)
 
     def release_batch(updates: DataFrame, batch_id: int) -> None:
         delivered.append(updates, batch_id)

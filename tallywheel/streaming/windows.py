@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallywheel.functions.clock import HourSpan, hour_number, hour_start
 from tallywheel.schemas import DEMAND, TIME
 from tallywheel.sources.partitioned_table import PartitionedTable, by_month
-from tallywheel.sources.raw import RawTables
+from tallywheel.sources.raw import RawTables, both_sources
 from tallywheel.sources.workspace import Workspace
 from tallywheel.streaming.batches import drain
 
@@ -21,11 +21,15 @@ SECONDS_PER_HOUR = 3600
 ORIGIN = HourSpan.of_years(1, 1).first
 
 
-def windowed_counts(trips: DataFrame, lateness: str) -> DataFrame:
-    """A streaming count per hour whose state is dropped ``lateness`` behind the newest trip."""
+def with_watermark(trips: DataFrame, lateness: str) -> DataFrame:
+    """The hours of one source's trips as ``instant``, with a watermark ``lateness`` behind the newest."""
     # Watermarks need instants. Deriving them from hour numbers keeps the session's time zone out of it.
     instant = F.timestamp_seconds((hour_number(F.col(TIME)) - ORIGIN) * SECONDS_PER_HOUR)
-    timed = trips.where(F.col(TIME).isNotNull()).select(instant.alias("instant")).withWatermark("instant", lateness)
+    return trips.where(F.col(TIME).isNotNull()).select(instant.alias("instant")).withWatermark("instant", lateness)
+
+
+def windowed_counts(timed: DataFrame) -> DataFrame:
+    """A streaming count per hour, whose state is dropped once the earliest of the watermarks has passed it."""
     counts = timed.groupBy(F.window("instant", "1 hour")).agg(F.count("*").alias(DEMAND))
     hour = F.floor(F.unix_seconds("window.start") / SECONDS_PER_HOUR) + ORIGIN
     return counts.select(hour_start(hour).alias(TIME), DEMAND)
@@ -38,13 +42,18 @@ def watermarked_hourly_stream(
     files_per_batch: int | None = None,
     lateness: str = "90 days",
 ) -> DataFrame:
-    """Keep citywide hourly counts current, and close each hour once trips are more than ``lateness`` past it."""
-    folder = Workspace(spark, output_dir).folder("watermarked_hourly_rentals")
+    """Keep citywide hourly counts current, and close each hour once both sources are ``lateness`` past it.
+
+    Each source has its own watermark, so one that runs ahead cannot close the hours of the other. Trips that arrive
+    for a closed hour are not counted, and a warning says so.
+    """
+    raw, folder = RawTables(spark, input_dir), Workspace(spark, output_dir).folder("watermarked_hourly_rentals")
     table = PartitionedTable(spark, folder, f"{TIME} timestamp_ntz, {DEMAND} bigint", by_month(TIME))
 
     def upsert(totals: DataFrame, _batch_id: int) -> None:
         # These are totals, so a replay is harmless. It must not be skipped: Spark saves state only if it is read.
         table.merge(totals, lambda stored, new: stored.join(new, TIME, "left_anti").unionByName(new))
 
-    drain(windowed_counts(RawTables(spark, input_dir).trip_stream(files_per_batch), lateness), folder, upsert, "update")
+    timed = both_sources(lambda name: with_watermark(raw.stream(name, files_per_batch), lateness))
+    drain(windowed_counts(timed), folder, upsert, "update")
     return table.read()

@@ -22,7 +22,17 @@ from tallywheel.streaming.counts import (
 from tallywheel.streaming.refresh import refresh_on_new_data
 from tallywheel.streaming.windows import watermarked_hourly_stream
 from tests.awkward_tables import at, awkward_tables
-from tests.support import assert_same_table, land, rows_of, stated, stopping_before_commit, write_raw_tables
+from tests.plain_fits import ridge_predictions, rmse, split_in_time
+from tests.support import (
+    ask,
+    assert_same_table,
+    features_as_of,
+    land,
+    rows_of,
+    stated,
+    stopping_before_commit,
+    write_raw_tables,
+)
 
 TRIPS = ["registered_trips", "direct_trips"]
 
@@ -82,22 +92,49 @@ def test_the_file_stream_quarantines_what_the_batch_load_does(spark, awkward_dir
     assert rows_of(quarantined_trip_lines(workspace).read()) == rows_of(workspace.read("quarantined_trips"))
 
 
-def test_a_watermark_takes_late_trips_until_it_closes_their_hour(spark, tmp_path, output_dir):
-    folder = write_raw_tables(tmp_path / "in", direct_trips=[(hour, at(hour), 1, 1) for hour in (0, 90, 100)])
+def test_a_watermark_takes_late_trips_until_it_closes_their_hour(spark, tmp_path, output_dir, caplog):
+    direct, registered = [(hour, at(hour), 1, 1) for hour in (0, 90, 100)], [(0, at(101), 1, 1)]
+    folder = write_raw_tables(tmp_path / "in", direct_trips=direct, registered_trips=registered)
     watermarked_hourly_stream(spark, folder, output_dir, lateness="1 day")
     land(folder, "registered_trips", [(1, at(0, 30), 1, 1), (2, at(90, 30), 1, 1)])
     counts = watermarked_hourly_stream(spark, folder, output_dir, lateness="1 day")
-    assert rows_of(counts) == [(at(0), 1), (at(90), 2), (at(100), 1)]
+    assert rows_of(counts) == [(at(0), 1), (at(90), 2), (at(100), 1), (at(101), 1)]
+    assert caplog.text.count("rows for 1 closed windows came too late") == 1
+
+
+def test_a_source_that_runs_ahead_closes_no_hour_of_the_other(spark, small_dir, tmp_path, caplog):
+    folder = write_raw_tables(tmp_path)
+    for name, files in {"registered_trips": 8, "direct_trips": 2}.items():
+        trips = sorted(rows_of(ask(small_dir, f"FROM {name} WHERE datetime IS NOT NULL")), key=lambda trip: trip[1])
+        for number in range(files):
+            path = land(folder, name, trips[number * len(trips) // files : (number + 1) * len(trips) // files])
+            os.utime(path, (1e9 + number, 1e9 + number))
+    assert_same_table(watermarked_hourly_stream(spark, folder, files_per_batch=1), stated(small_dir, "hourly_rentals"))
+    assert "too late" not in caplog.text
 
 
-def features_as_of(version, folder):
-    """The engineered features of raw tables into which the updates up to a version have been merged."""
+def test_corrected_counts_follow_trip_files_that_land_or_go(spark, tmp_path, output_dir):
     tables = awkward_tables()
-    tables["trip_updates"] = [update for update in tables["trip_updates"] if update[1] <= version]
-    merged = rows_of(stated(write_raw_tables(folder / "delivered", **tables), "merge_trip_updates"))
-    for source in ("registered", "direct"):
-        tables[f"{source}_trips"] = [trip[1:5] for trip in merged if trip[0] == source]
-    return stated(write_raw_tables(folder / "merged", **tables), "engineered_features")
+    later = {name: tables[name][::2] for name in (*TRIPS, "trip_updates")}
+    folder = write_raw_tables(tmp_path / "in", **tables | {name: tables[name][1::2] for name in later})
+    corrected_hourly_stream(spark, folder, output_dir)
+    landed = [land(folder, name, rows) for name, rows in later.items()]
+    assert_same_table(corrected_hourly_stream(spark, folder, output_dir), stated(folder, "corrected_location_counts"))
+    landed[0].unlink()
+    assert_same_table(corrected_hourly_stream(spark, folder, output_dir), stated(folder, "corrected_location_counts"))
+
+
+def test_every_refreshed_model_beats_the_mean_and_ridge(spark, medium_dir, tmp_path):
+    names = (*TRIPS, "trip_updates", "weather", "holidays")
+    tables = {name: rows_of(ask(medium_dir, f"FROM {name}")) for name in names}
+    summaries = refresh_on_new_data(spark, medium_dir).collect()
+    assert len(summaries) == 3
+    for summary in summaries:
+        features = features_as_of(summary.data_version, tables, tmp_path / str(summary.data_version))
+        rows = split_in_time(features.to_pandas().sort_values("row_no"))
+        train, test = (rows.total_count[rows.split == name] for name in ("train", "test"))
+        assert summary.rmse_test <= 0.7 * rmse(test, train.mean())
+        assert summary.rmse_test < rmse(test, ridge_predictions(rows, "raw")[test.index])
 
 
 def test_each_data_version_is_released_exactly_once(spark, tmp_path, output_dir, monkeypatch):
@@ -122,7 +159,7 @@ def test_each_data_version_is_released_exactly_once(spark, tmp_path, output_dir,
     for row, record in zip(summary, records):
         version = row[0]
         counts = [count for counted_version, _, count in by_version if counted_version == version]
-        features = features_as_of(version, tmp_path / str(version))
+        features = features_as_of(version, awkward_tables(), tmp_path / str(version))
         sizes = (sum(counts), len(counts), len(features), int(0.8 * len(features)))
         assert row == (version, *sizes, record["metrics"]["rmse_test"])
         assert_same_table(releases.tables(released[version]).read("engineered_features"), features)
