@@ -56,5 +56,5 @@ def cross_entropy(label: Column, probability: Column) -> Column:
 
 
 def whole_count(estimate: Column) -> Column:
-    """An estimate as a count: rounded half to even, and never below zero."""
-    return F.greatest(F.rint(estimate), F.lit(0.0)).cast("long")
+    """An estimate as a count: rounded half to even, and never below zero. Null if it is not finite or too large."""
+    return F.when(is_finite(estimate), F.greatest(F.rint(estimate), F.lit(0.0)).try_cast("long"))

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywheel.functions.numeric import whole_count
-from tallywheel.models.demand import CHOSEN_RECIPE
+from tallywheel.models.demand import CHOSEN, RECIPES
 from tallywheel.models.store import PRODUCTION, ModelStore, StoredModel
 from tallywheel.operators.metrics import PREDICTED
 from tallywheel.operators.requests import model_inputs, observed_lags, rejection_reasons
 from tallywheel.plans import datasets
 from tallywheel.plans.demand_models import train_candidate
+from tallywheel.session import cached
 from tallywheel.sources.raw import RawTables
 from tallywheel.sources.workspace import Workspace
 
+PREDICTIONS = "predictions"
 REJECTED = "rejected_requests"
 
 
@@ -24,21 +27,27 @@ def _requests(spark: SparkSession, input_dir: str) -> DataFrame:
     return RawTables(spark, input_dir).read("prediction_requests")
 
 
-def answer(requests: DataFrame, stored: StoredModel, keep: Sequence[str] = ("request_id",)) -> DataFrame:
-    """The model's answer to each valid request: as it comes, and as a whole number of rentals."""
-    return stored.model.predict(model_inputs(requests, keep)).select(
-        *keep,
-        F.col(PREDICTED).alias("raw_prediction"),
-        whole_count(F.col(PREDICTED)).alias("predicted_total_count"),
-        F.lit(stored.name).alias("model_name"),
-        F.lit(str(stored.version)).alias("model_version"),
-    )
+@contextmanager
+def answering(
+    requests: DataFrame, stored: StoredModel, keep: Sequence[str] = ("request_id",)
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Run the model once, and give its answers and the reasons for the requests that get none.
+
+    A request gets none if it is invalid, or if the model's output for it is too large to be a number of rentals.
+    """
+    outputs = stored.model.predict(model_inputs(requests, keep)).select(*keep, F.col(PREDICTED).alias("raw_prediction"))
+    count = whole_count(F.col("raw_prediction"))
+    origin = {"model_name": F.lit(stored.name), "model_version": F.lit(str(stored.version))}
+    with cached(outputs):
+        answers = outputs.where(count.isNotNull()).withColumns({"predicted_total_count": count, **origin})
+        unusable = outputs.where(count.isNull()).select("request_id", F.lit("raw_prediction"), F.lit("out_of_range"))
+        yield answers, rejection_reasons(requests).union(unusable.distinct())
 
 
 def deploy_new_model(workspace: Workspace, input_dir: str) -> None:
     """Train the demand model and promote it straight to production."""
     store = ModelStore(workspace.spark, workspace.path)
-    train_candidate(store, CHOSEN_RECIPE, input_dir, datasets.split_features(workspace.spark, input_dir))
+    train_candidate(store, RECIPES[CHOSEN], input_dir, datasets.split_features(workspace.spark, input_dir))
     store.promote()
 
 
@@ -60,11 +69,9 @@ def request_history_lookup(spark: SparkSession, input_dir: str) -> DataFrame:
 def score_requests(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Answer the valid requests with the production model, and quarantine the others. Fails without such a model."""
     production, requests = ModelStore(spark, output_dir).load(PRODUCTION), _requests(spark, input_dir)
-    tables = {
-        "predictions": answer(requests, production).withColumn("model_alias", F.lit(PRODUCTION)),
-        REJECTED: rejection_reasons(requests),
-    }
-    return Workspace(spark, output_dir).write_all(tables)["predictions"]
+    with answering(requests, production) as (answers, rejections):
+        tables = {PREDICTIONS: answers.withColumn("model_alias", F.lit(PRODUCTION)), REJECTED: rejections}
+        return Workspace(spark, output_dir).write_all(tables)[PREDICTIONS]
 
 
 def deploy_and_score_requests(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywheel.models.store import PRODUCTION, ModelStore
-from tallywheel.operators.requests import rejection_reasons
-from tallywheel.plans.serving import answer, deploy_new_model
+from tallywheel.plans.serving import answering, deploy_new_model
 from tallywheel.sources.partitioned_table import PartitionedTable, by_id_range
 from tallywheel.sources.raw import RawTables
 from tallywheel.sources.workspace import Workspace
@@ -21,7 +20,7 @@ REJECTIONS_SCHEMA = "request_id bigint, field_name string, reason string"
 
 
 def rejected_requests(workspace: Workspace) -> PartitionedTable:
-    """The invalid requests that ``score_requests_stream`` has set aside, with their reasons."""
+    """The requests that ``score_requests_stream`` has set aside, with their reasons."""
     folder = workspace.folder("live_rejected_requests")
     return PartitionedTable(workspace.spark, folder, REJECTIONS_SCHEMA, by_id_range(REQUEST_ID))
 
@@ -39,9 +38,9 @@ def score_requests_stream(
     rejected = rejected_requests(workspace)
 
     def answer_batch(requests: DataFrame, batch_id: int) -> None:
-        rejected.append(rejection_reasons(requests), batch_id, unless_stored=[REQUEST_ID])
-        answered = answer(requests.distinct(), production, keep=[REQUEST_ID, "received_at", "target_time"])
-        answers.append(answered, batch_id, unless_stored=[REQUEST_ID])
+        with answering(requests.distinct(), production, [REQUEST_ID, "received_at", "target_time"]) as (good, bad):
+            rejected.append(bad, batch_id, unless_stored=[REQUEST_ID])
+            answers.append(good, batch_id, unless_stored=[REQUEST_ID])
 
     drain(RawTables(spark, input_dir).stream("prediction_requests", files_per_batch), answers.path, answer_batch)
     return answers.read()

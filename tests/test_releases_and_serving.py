@@ -5,8 +5,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallywheel.cli import jobs, main
-from tallywheel.models.demand import DemandModel
-from tallywheel.models.linear import LinearModel
 from tallywheel.models.store import CANDIDATE, PRODUCTION, ModelNotFound, ModelStore
 from tallywheel.plans import demand_models, serving
 from tallywheel.plans.releases import Releases, rebuild_all_outputs
@@ -14,12 +12,15 @@ from tallywheel.sources.workspace import Workspace
 from tallywheel.streaming import scoring
 from tests.awkward_tables import awkward_tables
 from tests.plain_fits import feature_rows
-from tests.support import assert_same_table, land, rows_of, stated, stopping_before_commit, write_raw_tables
-
-
-def last_hour_plus(offset):
-    regressor = LinearModel(["lag_1h"], "conditions", [0.0], [1.0], [1.0], ["clear"], [0.0], offset)
-    return DemandModel(regressor, False, {"lag_1h": "double", "conditions": "string"})
+from tests.support import (
+    assert_same_table,
+    land,
+    last_hour_plus,
+    rows_of,
+    stated,
+    stopping_before_commit,
+    write_raw_tables,
+)
 
 
 @pytest.fixture
@@ -109,7 +110,8 @@ def test_a_request_like_a_training_row_gets_that_rows_prediction(spark, awkward_
 
 
 def test_streamed_requests_are_answered_once_across_restarts(spark, tmp_path, output_dir, store, monkeypatch):
-    requests = [request for request in awkward_tables()["prediction_requests"] if request[5] != 1e300]
+    requests = awkward_tables()["prediction_requests"]
+    [huge] = {request[0] for request in requests if request[5] == 1e300}
     folder = write_raw_tables(tmp_path / "in", prediction_requests=requests[:40] + requests[-4:])
     store.promote(store.register(last_hour_plus(-0.5), {}))
     first = rows_of(scoring.score_requests_stream(spark, folder, output_dir))
@@ -121,11 +123,27 @@ def test_streamed_requests_are_answered_once_across_restarts(spark, tmp_path, ou
         scoring.score_requests_stream(spark, folder, output_dir)
     answers = rows_of(scoring.score_requests_stream(spark, folder, output_dir))
 
-    assert [row[0] for row in answers] == sorted({row[0] for row in rows_of(stated(folder, "request_features"))})
+    valid = {row[0] for row in rows_of(stated(folder, "request_features"))}
+    assert [row[0] for row in answers] == sorted(valid - {huge})
     assert answers[:40] == first
     assert {row[4:] for row in answers[40:]} == {(0, "2")}
     rejected = scoring.rejected_requests(Workspace(spark, output_dir)).read()
-    assert_same_table(rejected, stated(folder, "request_validation"))
+    invalid = rows_of(stated(folder, "request_validation"))
+    assert rows_of(rejected) == sorted([*invalid, (huge, "raw_prediction", "out_of_range")])
+
+
+def test_a_request_that_overflows_the_log_model_fails_no_other(spark, medium_dir, output_dir, store):
+    demand_models.train_demand_model(spark, medium_dir, output_dir, recipe="ridge_log")
+    store.promote()
+    workspace, valid = Workspace(spark, output_dir), {row[0] for row in rows_of(stated(medium_dir, "request_features"))}
+    outcomes = [
+        (serving.score_requests(spark, medium_dir, output_dir), workspace.read(serving.REJECTED)),
+        (scoring.score_requests_stream(spark, medium_dir, output_dir), scoring.rejected_requests(workspace).read()),
+    ]
+    for answers, rejected in outcomes:
+        overflowing = {row.request_id for row in rejected.where("reason = 'out_of_range'").collect()}
+        assert 0 < len(overflowing) < len(valid) / 20
+        assert {row.request_id for row in answers.collect()} == valid - overflowing
 
 
 def test_the_command_line_lists_and_runs_jobs(spark, awkward_dir, output_dir, capsys):
