@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywheel.functions.numeric import ratio_or_zero
-from tallywheel.operators.frames import as_rows, finite_values
+from tallywheel.functions.numeric import ratio_or_zero, sum_or_zero
+from tallywheel.operators.frames import as_rows, finite_values, named
 from tallywheel.operators.ordering import with_running_totals
 from tallywheel.operators.profiling import RANK_ACCURACY, for_every_column
 from tallywheel.operators.splits import SPLIT, TEST, TRAIN
@@ -21,12 +21,16 @@ PREDICTED = "predicted"
 CLASS_QUANTILES = 1000
 
 
-def regression_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """RMSE, MAE and R² of ``predicted`` against ``actual`` per group. R² is null where ``actual`` is constant."""
+def regression_metrics(scored: DataFrame, by: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Per group: its size, any further aggregates, and RMSE, MAE and R² of ``predicted`` against ``actual``.
+
+    R² is null where ``actual`` is constant.
+    """
     error = F.col(ACTUAL).cast("double") - F.col(PREDICTED)
     mean_square = F.avg(error * error)
     return scored.groupBy(*by).agg(
         F.count("*").alias("row_count"),
+        *named(aggregates),
         F.sqrt(mean_square).alias("rmse"),
         F.avg(F.abs(error)).alias("mae"),
         F.when(F.min(ACTUAL) < F.max(ACTUAL), 1 - F.try_divide(mean_square, F.var_pop(ACTUAL))).alias("r2"),
@@ -107,22 +111,48 @@ def _class_scores(hits: Column, false_alarms: Column, misses: Column) -> dict[st
 
 def roc_curve(rows: DataFrame, label: str, score: str) -> DataFrame:
     """True and false positive rate at every distinct score, highest first, after a point 0 at the origin."""
-    tallies = _class_tallies(rows, label, [score]).withColumn("points", F.lit(1))
-    origin = rows.sparkSession.range(0, 1, 1, 1).select(
-        F.lit(score).alias("column_name"), *(F.lit(0).alias(name) for name in ("positives", "negatives", "points"))
-    )
-    swept = with_running_totals(
-        tallies.unionByName(origin, allowMissingColumns=True),
-        by=["column_name"],
-        order=[F.desc_nulls_first("value")],
-        weights=["points", "positives", "negatives"],
-    )
-    return swept.select(
-        F.col("running_points").alias("point_no"),
-        F.col("value").alias("threshold"),
-        F.try_divide("running_negatives", "total_negatives").alias("fpr"),
-        F.try_divide("running_positives", "total_positives").alias("tpr"),
-    )
+    return ThresholdSweep(_class_tallies(rows, label, [score])).curve()
+
+
+class ThresholdSweep:
+    """The ``positives`` and ``negatives`` at each ``value`` of a score, totalled once from the highest value down.
+
+    The curve, its area and the confusion counts at any threshold all follow from those totals.
+    """
+
+    def __init__(self, tallies: DataFrame):
+        origin = tallies.sparkSession.range(0, 1, 1, 1).selectExpr("double(NULL)", "0", "0", "0")
+        points = tallies.selectExpr("value", "positives", "negatives", "1 AS points").union(origin)
+        weights, highest_first = ["points", "positives", "negatives"], [F.desc_nulls_first("value")]
+        self._swept = with_running_totals(points.withColumn("curve", F.lit(0)), ["curve"], highest_first, weights)
+
+    @classmethod
+    def of_counts(cls, counted: DataFrame, label: str, score: str, copies: str) -> ThresholdSweep:
+        """From rows that each stand for ``copies`` equal ones."""
+        of_class = {"positives": F.col(label) == 1, "negatives": F.col(label) == 0}
+        sums = {name: F.sum(F.col(copies) * is_member.cast("int")) for name, is_member in of_class.items()}
+        return cls(counted.groupBy(F.col(score).alias("value")).agg(*named(sums)))
+
+    def curve(self) -> DataFrame:
+        return self._swept.select(
+            F.col("running_points").alias("point_no"),
+            F.col("value").alias("threshold"),
+            F.try_divide("running_negatives", "total_negatives").alias("fpr"),
+            F.try_divide("running_positives", "total_positives").alias("tpr"),
+        )
+
+    def summary(self, threshold: float) -> DataFrame:
+        """One row: ``decision_metrics`` of predicting 1 from the threshold upwards, and ``roc_auc``."""
+        positives, negatives, is_above = F.col("positives"), F.col("negatives"), F.col("value") >= threshold
+        cells = {
+            "tp": F.when(is_above, positives),
+            "fp": F.when(is_above, negatives),
+            "tn": F.when(~is_above, negatives),
+            "fn": F.when(~is_above, positives),
+        }
+        area = _area(positives, negatives, F.col("total_negatives") - F.col("running_negatives") + negatives)
+        totals = {name: sum_or_zero(cell) for name, cell in cells.items()}
+        return decision_metrics(self._swept.agg(*named(totals), F.coalesce(area, F.lit(math.nan)).alias("roc_auc")))
 
 
 def roc_auc(rows: DataFrame, label: str, scores: Sequence[str]) -> DataFrame:

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallywheel.functions.numeric import finite_or_null
 from tallywheel.operators.frames import null_non_finite
 
 LABEL = "survived"
 FEATURES = ("sex", "age", "first_class", "second_class", "family_size_lt4")
+CLEAN_COLUMNS = ("sex", "age", "first_class", "second_class", LABEL, "family_size_lt4")
 LARGE_FAMILY_FROM = 4
 
 
@@ -18,16 +20,14 @@ def clean(passengers: DataFrame) -> DataFrame:
     The fare mirrors the ticket class, and third class follows from the other two. An age too large for an
     integer becomes null.
     """
+    return with_features(null_non_finite(passengers).distinct()).select(*CLEAN_COLUMNS)
+
+
+def with_features(passengers: DataFrame) -> DataFrame:
+    """Floor ages and flag small families, the same way for training and for scoring."""
     is_small_family = F.when(F.col("family_size") < LARGE_FAMILY_FROM, 1).otherwise(0)
-    distinct = null_non_finite(passengers).distinct()
-    return distinct.select(
-        "sex",
-        F.floor("age").try_cast("int").alias("age"),
-        "first_class",
-        "second_class",
-        LABEL,
-        is_small_family.alias("family_size_lt4"),
-    )
+    age = F.floor(finite_or_null(F.col("age"))).try_cast("int")
+    return passengers.withColumns({"age": age, "family_size_lt4": is_small_family})
 
 
 def labelled(passengers: DataFrame) -> DataFrame:

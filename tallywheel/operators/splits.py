@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywheel.operators.frames import expand_copies
-from tallywheel.operators.ordering import with_position
-from tallywheel.session import materialize_as_table
+from tallywheel.session import materialize, materialize_as_table
 
 SPLIT = "split"
 TRAIN = "train"
 TEST = "test"
 TRAIN_SHARE = Fraction(4, 5)
+COPIES = "copies"
+DRAW_BUCKET_BITS = 12
 
 
 def side(rows: DataFrame, name: str) -> DataFrame:
@@ -32,20 +33,47 @@ def with_chronological_split(
 
 
 def with_stratified_split(rows: DataFrame, label: str, seed: int, train_share: Fraction = TRAIN_SHARE) -> DataFrame:
-    """Draw ``train_share`` of each class at random, exact to one row. Rows without a label are left out.
+    """Draw ``train_share`` of each class at random, exact to one row. Rows without a label are left out."""
+    return as_single_rows(stratified_counts(rows, label, seed, train_share))
+
+
+def stratified_counts(rows: DataFrame, label: str, seed: int, train_share: Fraction = TRAIN_SHARE) -> DataFrame:
+    """The stratified split as the number of ``copies`` of each distinct row on each side.
 
     Equal rows are told apart by a copy number, and the draw is a hash of the values, that number and the seed.
-    It therefore doesn't depend on input order, partitioning or retried tasks.
+    It therefore doesn't depend on input order, partitioning or retried tasks. A histogram of each class's draws shows
+    which bucket its cut falls in, and only the rows of that bucket are sorted.
     """
     columns = rows.columns
-    copies = expand_copies(rows.groupBy(*columns).agg(F.count("*").alias("_copies")), "_copies", "_copy_no")
-    drawn = copies.withColumn("_draw", F.xxhash64(F.lit(seed), *columns, "_copy_no"))
-    shuffled = with_position(drawn, [label, "_draw", *columns, "_copy_no"], "_position")
-
-    classes = shuffled.groupBy(label).agg(F.min("_position").alias("_first"), F.count("*").alias("_size"))
-    position_in_class = F.col("_position") - F.col("_first") + 1
-    split = _split(position_in_class, F.col("_size"), train_share)
-    return shuffled.join(materialize_as_table(classes), label).select(*columns, split.alias(SPLIT))
+    counted = materialize(rows.dropna(subset=[label]).groupBy(*columns).agg(F.count("*").alias(COPIES)))
+    drawn = expand_copies(counted, COPIES, "_copy_no")
+    drawn = drawn.withColumn("_draw", F.xxhash64(F.lit(seed), *columns, "_copy_no"))
+    drawn = drawn.withColumn("_bucket", F.shiftright("_draw", 64 - DRAW_BUCKET_BITS))
+
+    whole_class = Window.partitionBy(label)
+    buckets = drawn.groupBy(label, "_bucket").agg(F.count("*").alias("_count"))
+    buckets = buckets.withColumn("_size", F.sum("_count").over(whole_class))
+    buckets = buckets.withColumn("_before", F.sum("_count").over(whole_class.orderBy("_bucket")) - F.col("_count"))
+
+    def side_of(place_in_bucket: Column) -> Column:
+        return _split(F.col("_before") + place_in_bucket, F.col("_size"), train_share)
+
+    # The first bucket with a test row. Stored, so that Spark knows how few classes there are and broadcasts them.
+    first_tested = F.min(F.struct(F.col("_bucket").alias("_cut"), "_before", "_size")).alias("cut")
+    cuts = buckets.where(side_of(F.col("_count")) == TEST).groupBy(label).agg(first_tested).select(label, "cut.*")
+    placed = drawn.join(materialize_as_table(cuts), label, "left")
+
+    is_cut = F.col("_bucket").eqNullSafe(F.col("_cut"))
+    by_bucket = F.when(F.col("_bucket") > F.col("_cut"), TEST).otherwise(TRAIN)
+    by_place = side_of(F.row_number().over(whole_class.orderBy("_draw", *columns, "_copy_no")))
+    in_whole_buckets = placed.where(~is_cut).select(*columns, by_bucket.alias(SPLIT))
+    in_cut_buckets = placed.where(is_cut).select(*columns, by_place.alias(SPLIT))
+    return materialize(in_whole_buckets.union(in_cut_buckets).groupBy(*columns, SPLIT).agg(F.count("*").alias(COPIES)))
+
+
+def as_single_rows(counted: DataFrame) -> DataFrame:
+    """Each row as often as its ``copies`` say."""
+    return expand_copies(counted, COPIES, "_copy_no").drop("_copy_no")
 
 
 def _split(position: Column, size: Column, train_share: Fraction) -> Column:

@@ -9,7 +9,7 @@ from tallywheel.functions.numeric import sum_or_zero
 from tallywheel.operators import profiling, quality
 from tallywheel.operators.correlation import correlation_matrix
 from tallywheel.operators.frames import as_rows, union_labelled
-from tallywheel.operators.passengers import LABEL, labelled
+from tallywheel.operators.passengers import LABEL, clean, labelled
 from tallywheel.plans.datasets import passengers
 from tallywheel.session import materialize
 from tallywheel.sources.workspace import Workspace
@@ -30,6 +30,12 @@ def passenger_profile(spark: SparkSession, input_dir: str, output_dir: str | Non
     return Workspace(spark, output_dir).within("passenger_profile").write_all(reports)["columns"]
 
 
+def clean_passenger_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Summarise every column of the cleaned passengers, as the models will see them."""
+    rows = clean(passengers(spark, input_dir))
+    return profiling.describe(rows, rows.columns)
+
+
 def passenger_correlations(spark: SparkSession, input_dir: str) -> DataFrame:
     """Correlate all passenger columns, to find predictors of survival and redundant features."""
     rows = passengers(spark, input_dir)

@@ -5,21 +5,23 @@ from __future__ import annotations
 from collections.abc import Sequence
 from contextlib import suppress
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallywheel.models.encoding import NotEnoughData
-from tallywheel.models.logistic import PROBABILITY, LogisticModel, Patterns, Step, descend, fit_regularized
+from tallywheel.models.logistic import PROBABILITY, THRESHOLD, LogisticModel, Patterns, Step, descend, fit_regularized
 from tallywheel.operators import metrics
 from tallywheel.operators.frames import null_non_finite, small_table
-from tallywheel.operators.passengers import FEATURES, LABEL, clean, labelled, trainable
-from tallywheel.operators.splits import SPLIT, TEST, TRAIN, side, with_stratified_split
-from tallywheel.plans.datasets import passengers
+from tallywheel.operators.passengers import FEATURES, LABEL, clean, labelled, trainable, with_features
+from tallywheel.operators.splits import COPIES, SPLIT, TEST, TRAIN, as_single_rows, side, stratified_counts
+from tallywheel.plans.datasets import passengers, tracking_workspace
 from tallywheel.plans.guards import empty_if_untrainable
+from tallywheel.plans.ingestion import read_passenger_files
 from tallywheel.plans.passenger_reports import MEASURES
 from tallywheel.sources.workspace import Workspace
 
 CLEANED = "clean_passengers"
+MODEL = "survival_model"
 SPLIT_SEED = 42
 CLASS_NAMES = ("died", "survived")
 HEADLINE_METRICS = ("accuracy", "precision", "recall", "f1", "roc_auc")
@@ -28,24 +30,21 @@ HEADLINE_METRICS = ("accuracy", "precision", "recall", "f1", "roc_auc")
 SCORECARD = LogisticModel.unscaled(1.5, {"sex": -2.5, "age": -1 / 32, "first_class": 2.0, "second_class": 1.0})
 
 SCORED_SCHEMA = f"{' int, '.join(FEATURES)} int, survived int, split string, probability double, predicted int"
+NEW_SCORED_SCHEMA = f"file_id bigint, {' int, '.join(FEATURES)} int, probability double, predicted int"
 HISTORY_SCHEMA = "iteration int, loss double, bias double, " + ", ".join(f"w_{name} double" for name in FEATURES)
 COMPARISON_SCHEMA = "term string, regularized_weight double, descent_weight double"
 
 
 def _stored_split(workspace: Workspace, input_dir: str) -> DataFrame:
-    """The split that both classifiers share, drawn from the table that ``clean_passengers`` last wrote."""
+    """The split that both classifiers share, as counted rows, from the table that ``clean_passengers`` last wrote."""
     cleaned = workspace.read_or_build(CLEANED, lambda: clean(passengers(workspace.spark, input_dir)))
-    return with_stratified_split(trainable(cleaned), LABEL, SPLIT_SEED)
+    return stratified_counts(trainable(cleaned), LABEL, SPLIT_SEED)
 
 
 def _all_patterns(spark: SparkSession, input_dir: str) -> Patterns:
     return Patterns.of(trainable(clean(passengers(spark, input_dir))), FEATURES, LABEL)
 
 
-def _weights(spark: SparkSession, model: LogisticModel) -> DataFrame:
-    return small_table(spark, list(model.terms().items()), "term string, weight double")
-
-
 def _history(spark: SparkSession, steps: Sequence[Step]) -> DataFrame:
     rows = [(number, loss, model.bias, *model.weights) for number, (loss, model) in enumerate(steps, 1)]
     return small_table(spark, rows, HISTORY_SCHEMA)
@@ -56,10 +55,8 @@ def _weights_side_by_side(spark: SparkSession, regularized: LogisticModel, desce
     return small_table(spark, rows, COMPARISON_SCHEMA)
 
 
-def _evaluate(scored: DataFrame) -> DataFrame:
-    """One row of confusion counts and ``HEADLINE_METRICS``."""
-    area = metrics.roc_auc(scored, LABEL, [PROBABILITY]).select("auc").scalar()
-    return metrics.decision_metrics(metrics.confusion_counts(scored, LABEL)).withColumn("roc_auc", area)
+def _test_sweep(model: LogisticModel, counts: DataFrame) -> metrics.ThresholdSweep:
+    return metrics.ThresholdSweep.of_counts(model.predict(side(counts, TEST)), LABEL, PROBABILITY, COPIES)
 
 
 def _metrics_side_by_side(regularized: DataFrame, descended: DataFrame) -> DataFrame:
@@ -71,43 +68,42 @@ def _metrics_side_by_side(regularized: DataFrame, descended: DataFrame) -> DataF
 
 def clean_passengers(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the passengers for modelling and store them as CSV, with the row counts before and after."""
-    workspace, raw = Workspace(spark, output_dir), passengers(spark, input_dir)
-    cleaned = workspace.write(CLEANED, clean(raw), "csv")
-    counts = small_table(spark, [(raw.count(), cleaned.count())], "rows_before bigint, rows_after bigint")
+    workspace, raw = tracking_workspace(spark, input_dir, output_dir, ["passengers"]), passengers(spark, input_dir)
+    written = Observation()
+    cleaned = workspace.write(CLEANED, clean(raw).observe(written, F.count("*").alias("rows")), "csv")
+    counts = small_table(spark, [(raw.count(), written.get["rows"])], "rows_before bigint, rows_after bigint")
     workspace.write("clean_passenger_counts", counts)
     return cleaned
 
 
 def stratified_split(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the cleaned passengers 80/20 within each outcome; also stores each side's size and survival rate."""
-    rows = with_stratified_split(trainable(clean(passengers(spark, input_dir))), LABEL, SPLIT_SEED)
-    sides = rows.groupBy(SPLIT).agg(F.count("*").alias("row_count"), F.avg(LABEL).alias("survival_rate"))
+    counts = stratified_counts(trainable(clean(passengers(spark, input_dir))), LABEL, SPLIT_SEED)
+    size, survivors = F.sum(COPIES), F.sum(F.col(COPIES) * F.col(LABEL))
+    sides = counts.groupBy(SPLIT).agg(size.alias("row_count"), (survivors / size).alias("survival_rate"))
     Workspace(spark, output_dir).write("stratified_split_sides", sides)
-    return rows
+    return as_single_rows(counts)
 
 
 @empty_if_untrainable(SCORED_SCHEMA)
 def survival_classifier(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the regularised classifier and score every passenger; also stores its weights and test reports."""
-    workspace = Workspace(spark, output_dir)
-    rows = _stored_split(workspace, input_dir)
-    model = fit_regularized(Patterns.of(side(rows, TRAIN), FEATURES, LABEL))
-    tested = model.predict(side(rows, TEST))
-    reports = workspace.within("survival_classifier")
-    evaluation = reports.write_all(
-        {
-            "weights": _weights(spark, model),
-            "test_metrics": lambda: _evaluate(tested),
-            "roc_curve": lambda: metrics.roc_curve(tested, LABEL, PROBABILITY),
-        }
-    )["test_metrics"]
-    reports.write_all(
+    workspace = tracking_workspace(spark, input_dir, output_dir, ["passengers"])
+    counts = _stored_split(workspace, input_dir)
+    model = fit_regularized(Patterns.of_counts(side(counts, TRAIN), FEATURES, LABEL))
+    sweep = _test_sweep(model, counts)
+    summary = sweep.summary(THRESHOLD)
+    evaluation = small_table(spark, summary.collect(), summary.schema.toDDL())
+    workspace.within("survival_classifier").write_all(
         {
+            "weights": model.as_table(spark),
+            "test_metrics": evaluation,
+            "roc_curve": sweep.curve(),
             "confusion_matrix": metrics.confusion_matrix(evaluation),
             "class_report": metrics.class_report(evaluation, *CLASS_NAMES),
         }
     )
-    return model.predict(rows)
+    return as_single_rows(model.predict(counts))
 
 
 @empty_if_untrainable(SCORED_SCHEMA)
@@ -117,30 +113,54 @@ def survival_gradient_descent(spark: SparkSession, input_dir: str, output_dir: s
     Also stores its weights, history and test metrics, and how they differ from the regularised fit on the same
     split, where both outcomes are there to allow one.
     """
-    workspace = Workspace(spark, output_dir)
-    rows = _stored_split(workspace, input_dir)
-    patterns, test = Patterns.of(side(rows, TRAIN), FEATURES, LABEL), side(rows, TEST)
+    workspace = tracking_workspace(spark, input_dir, output_dir, ["passengers"])
+    counts = _stored_split(workspace, input_dir)
+    patterns = Patterns.of_counts(side(counts, TRAIN), FEATURES, LABEL)
     steps = descend(patterns)
     model = steps[-1].model
     reports = workspace.within("survival_gradient_descent")
     evaluation = reports.write_all(
         {
-            "weights": _weights(spark, model),
+            "weights": model.as_table(spark),
             "history": _history(spark, steps),
-            "test_metrics": lambda: _evaluate(model.predict(test)),
+            "test_metrics": lambda: _test_sweep(model, counts).summary(THRESHOLD),
         }
     )["test_metrics"]
     with suppress(NotEnoughData):
         regularized = fit_regularized(patterns)
         weights = _weights_side_by_side(spark, regularized, model)
-        scores = _metrics_side_by_side(_evaluate(regularized.predict(test)), evaluation)
+        scores = _metrics_side_by_side(_test_sweep(regularized, counts).summary(THRESHOLD), evaluation)
         reports.write_all(
             {
                 "weight_differences": weights.selectExpr("*", "descent_weight - regularized_weight AS difference"),
                 "metric_differences": scores.selectExpr("*", "descent - regularized AS difference"),
             }
         )
-    return model.predict(rows)
+    return as_single_rows(model.predict(counts))
+
+
+def score_landed_passengers(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Score the passengers in the exports with the stored classifier, which needs no training data.
+
+    Bad lines and passengers who lack an input are quarantined. Fails if no classifier is stored.
+    """
+    workspace = Workspace(spark, output_dir)
+    model = LogisticModel.from_table(workspace.read(MODEL))
+    landed = with_features(read_passenger_files(spark, input_dir, output_dir))
+    lacking = F.concat_ws(", ", *(F.when(F.col(name).isNull(), name) for name in FEATURES))
+    tables = {
+        "new_passenger_predictions": model.predict(landed.select("file_id", *FEATURES).where(lacking == "")),
+        "rejected_passengers": landed.withColumn("lacking", lacking).where(lacking != ""),
+    }
+    return workspace.write_all(tables)["new_passenger_predictions"]
+
+
+@empty_if_untrainable(NEW_SCORED_SCHEMA)
+def score_new_passengers(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fit the regularised classifier to all cleaned passengers, store it with its scaling, and score the exports."""
+    workspace = Workspace(spark, output_dir)
+    workspace.write(MODEL, fit_regularized(_all_patterns(spark, input_dir)).as_table(spark))
+    return score_landed_passengers(spark, input_dir, workspace.path)
 
 
 @empty_if_untrainable(HISTORY_SCHEMA)

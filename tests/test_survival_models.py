@@ -1,12 +1,13 @@
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from tallywheel.models.logistic import LogisticModel, Patterns, descend
+from tallywheel.models.logistic import LogisticModel
 from tallywheel.operators.frames import small_table
-from tallywheel.operators.passengers import FEATURES, LABEL, clean, trainable
-from tallywheel.plans import datasets, survival
+from tallywheel.operators.passengers import FEATURES, LABEL
+from tallywheel.plans import survival
 from tallywheel.sources.workspace import Workspace
 from tests.plain_fits import descent_history, logistic_inputs, newton_fit, probabilities
 from tests.support import rows_of, stated, write_raw_tables
@@ -60,7 +61,7 @@ def test_both_classifiers_reach_their_textbook_fit_on_one_split(spark, folder, o
 
         reports = workspace.within(job.__name__)
         terms = {**dict(zip(FEATURES, weights)), "bias": bias}
-        assert dict(rows_of(reports.read("weights"))) == pytest.approx(terms, abs=1e-5)
+        assert dict(rows_of(reports.read("weights").select("term", "weight"))) == pytest.approx(terms, abs=1e-5)
         test, measured = scored[scored.split == "test"], reports.read("test_metrics").first()
         pairs = np.subtract.outer(*(test.probability[test.survived == label].to_numpy() for label in (1, 0)))
         assert measured.accuracy == pytest.approx((test.predicted == test.survived).mean())
@@ -92,13 +93,23 @@ def test_history_and_weights_on_all_passengers(spark, folder):
     ]
 
 
-def test_descent_takes_the_same_steps_when_the_patterns_are_too_many_to_fetch(spark, small_dir):
-    patterns = Patterns.of(trainable(clean(datasets.passengers(spark, small_dir))), FEATURES, LABEL)
-    fetched, distributed = (
-        np.array([(loss, model.bias, *model.weights) for loss, model in descend(patterns, max_iterations=4, **limit)])
-        for limit in ({}, {"max_fetched": 0})
-    )
-    assert distributed == pytest.approx(fetched, abs=1e-12)
+def test_new_passengers_are_scored_by_the_stored_model_alone(spark, small_dir, tmp_path, output_dir):
+    scored = survival.score_new_passengers(spark, small_dir, output_dir)
+    landed = stated(small_dir, "read_passenger_files")
+    assert scored.count() == len(landed.select(["sex", "age", "first_class", "second_class"]).drop_null())
+
+    # Made-up passengers: two that can be scored, two that cannot, and a line that is broken on purpose.
+    lines = ["0,29.9,NA,1,1,0,0,NA", "7,-0.5,3,NA,0,0,1,1", "NA,1,0,1,0,0,1,0", "0,9999999999,0,1,0,0,1,0", "0;1"]
+    folder = write_raw_tables(tmp_path / "in", raw_files=[(5, "passengers", "\n".join(["header", *lines]))])
+    found = rows_of(survival.score_landed_passengers(spark, folder, output_dir))
+    assert [row[:6] for row in found] == [(5, 0, 29, 1, 0, 0), (5, 7, -1, 0, 0, 1)]
+
+    newcomers = pd.DataFrame([row[1:6] for row in found], columns=FEATURES).assign(split="new")
+    inputs, *training = matrices(pd.concat([usable_rows(small_dir).assign(split="train"), newcomers]))
+    assert [row[6] for row in found] == pytest.approx(probabilities(inputs[-2:], newton_fit(*training)), abs=1e-6)
+    workspace = Workspace(spark, output_dir)
+    assert rows_of(workspace.read("rejected_passengers").select("file_id", "lacking")) == [(5, "age"), (5, "sex")]
+    assert workspace.read("quarantined_passengers").count() == 1
 
 
 def test_one_class_allows_descent_but_no_regularized_fit(spark, tmp_path):
