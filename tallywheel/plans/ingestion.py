@@ -1,26 +1,64 @@
-"""Loading the CSV exports in ``raw_files`` into typed tables, with the bad lines set aside."""
+"""Loading CSV exports into typed tables, with the bad lines set aside.
+
+Exports are the rows of ``raw_files``. An input folder without that table holds them as ordinary files instead, in
+the folders ``trips``, ``weather``, ``holidays`` and ``passengers``.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallywheel.session import materialize
+from tallywheel.operators.enrichment import WEATHER_COLUMNS, with_calendar, with_holiday_flag, with_weather
+from tallywheel.operators.hourly import hourly_counts
+from tallywheel.plans.preparation import publish_if_sound
+from tallywheel.schemas import TIME
+from tallywheel.session import concurrently, materialize_as_table
 from tallywheel.sources import csv_exports
-from tallywheel.sources.csv_exports import ExportLayout, bad_lines, export_lines, good_rows, parse_lines
+from tallywheel.sources.csv_exports import ExportLayout, bad_lines, export_lines, good_rows, landed_lines, parse_lines
 from tallywheel.sources.raw import RawTables
 from tallywheel.sources.workspace import Workspace
 
+FROM_FILES = "final_dataset_from_files"
+
 
 def load_exports(workspace: Workspace, lines: DataFrame, layout: ExportLayout) -> DataFrame:
     """Parse the lines once, store ``loaded_<kind>`` and ``quarantined_<kind>``, and return the former."""
-    parsed = materialize(parse_lines(lines, layout))
+    parsed = parse_lines(lines, layout)
     loaded, quarantined = f"loaded_{layout.kind}", f"quarantined_{layout.kind}"
-    return workspace.write_all({loaded: good_rows(parsed), quarantined: bad_lines(parsed)})[loaded]
+    destination = F.when(F.col("reason").isNull(), loaded).otherwise(quarantined)
+    columns = {loaded: good_rows(parsed).columns, quarantined: bad_lines(parsed).columns}
+    return workspace.write_divided(parsed, destination, columns)[loaded]
+
+
+def _lines(spark: SparkSession, input_dir: str, layout: ExportLayout) -> DataFrame:
+    raw = RawTables(spark, input_dir)
+    if raw.has("raw_files"):
+        return export_lines(raw.read("raw_files"), layout)
+    return landed_lines(spark, f"{input_dir}/{layout.kind}")
 
 
 def _load_raw_files(spark: SparkSession, input_dir: str, output_dir: str | None, layout: ExportLayout) -> DataFrame:
-    lines = export_lines(RawTables(spark, input_dir).read("raw_files"), layout)
-    return load_exports(Workspace(spark, output_dir), lines, layout)
+    return load_exports(Workspace(spark, output_dir), _lines(spark, input_dir, layout).drop("place"), layout)
+
+
+def final_dataset_from_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Prepare the hourly dataset straight from dirty exports, check it, and publish it as CSV.
+
+    Exports may overlap without multiplying hours: of an hour's weather lines, the last one in the last file counts.
+    """
+    workspace = Workspace(spark, output_dir)
+    trips, weather, holidays = concurrently(
+        spark,
+        lambda layout: load_exports(workspace, _lines(spark, input_dir, layout), layout),
+        [csv_exports.TRIP_EXPORT, csv_exports.WEATHER_EXPORT, csv_exports.HOLIDAY_EXPORT],
+    )
+    latest = weather.groupBy(TIME).agg(F.max_by(F.struct(*WEATHER_COLUMNS), "place").alias("line"))
+    calendar = holidays.groupBy("holiday_date").agg(F.max("holiday").alias("holiday"))
+    with_readings = with_weather(with_calendar(hourly_counts(trips)), latest.select(TIME, "line.*"))
+    rows = materialize_as_table(with_holiday_flag(with_readings, calendar))
+    publish_if_sound(workspace, FROM_FILES, workspace.stage_export(FROM_FILES, rows.orderBy(TIME)))
+    return rows
 
 
 def read_trip_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

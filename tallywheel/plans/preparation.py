@@ -16,10 +16,11 @@ from tallywheel.operators.ordering import with_position
 from tallywheel.operators.quality import series_checks
 from tallywheel.operators.splits import SPLIT, TEST, TRAIN, side
 from tallywheel.plans import datasets
+from tallywheel.plans.datasets import tracking_workspace
 from tallywheel.schemas import DEMAND, SOURCE, TIME, TRIP_TABLES
 from tallywheel.sources.csv_tables import read_untyped_csv, with_file_order
 from tallywheel.sources.raw import RawTables
-from tallywheel.sources.workspace import Workspace
+from tallywheel.sources.workspace import StagedTable, Workspace
 
 # The stage tables, in the order in which they build on each other.
 HOURLY = "hourly_rentals"
@@ -52,6 +53,20 @@ def write_stages(
     return (stages if final_format == "csv" else stored)[FINAL_DATASET]
 
 
+def publish_if_sound(workspace: Workspace, name: str, staged: StagedTable) -> DataFrame:
+    """Publish hourly files if they are in time order, with no hour twice and no negative count.
+
+    Returns the checks, which are also stored as ``<name>_checks``.
+    """
+    as_filed = with_position(with_file_order(staged.rows, "place").select(TIME, DEMAND, "place"), ["place"])
+    checks = workspace.write(f"{name}_checks", series_checks(as_filed, TIME, DEMAND))
+    if failed := [check.check_name for check in checks.collect() if not check.passed]:
+        log.warning("%s was not published; it failed: %s", name, ", ".join(failed))
+    else:
+        staged.publish()
+    return checks
+
+
 def _stored_counts(workspace: Workspace, input_dir: str) -> DataFrame:
     return workspace.read_or_build(HOURLY, lambda: datasets.hourly(workspace.spark, input_dir))
 
@@ -63,7 +78,8 @@ def stored_final_dataset(workspace: Workspace, input_dir: str) -> DataFrame:
 
 def hourly_rentals(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count booked and walk-up trips together per clock hour."""
-    return Workspace(spark, output_dir).write(HOURLY, datasets.hourly(spark, input_dir))
+    workspace = tracking_workspace(spark, input_dir, output_dir)
+    return workspace.write(HOURLY, hourly_counts(RawTables(spark, input_dir, quarantine=workspace).trips()))
 
 
 def hourly_rentals_by_source(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -79,25 +95,28 @@ def citywide_clock_lags(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def rentals_with_time_features(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the calendar stage alone, on the stored hourly counts."""
-    workspace = Workspace(spark, output_dir)
+    workspace = tracking_workspace(spark, input_dir, output_dir, TRIP_TABLES.values())
     return workspace.write(WITH_CALENDAR, with_calendar(_stored_counts(workspace, input_dir)))
 
 
 def rentals_with_weather(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the weather stage on the stored hourly counts, so that revised weather needs no new pass over the trips."""
-    workspace, weather = Workspace(spark, output_dir), RawTables(spark, input_dir).read("weather")
+    workspace = tracking_workspace(spark, input_dir, output_dir, TRIP_TABLES.values())
+    weather = RawTables(spark, input_dir, quarantine=workspace).read("weather")
     return workspace.write(WITH_WEATHER, with_weather(with_calendar(_stored_counts(workspace, input_dir)), weather))
 
 
 def final_dataset(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the model-ready hourly table. It has no per-source counts, because they add up to the target."""
-    raw = RawTables(spark, input_dir)
-    return write_stages(Workspace(spark, output_dir), raw, hourly_counts(raw.trips()))
+    workspace = tracking_workspace(spark, input_dir, output_dir)
+    raw = RawTables(spark, input_dir, quarantine=workspace)
+    return write_stages(workspace, raw, hourly_counts(raw.trips()))
 
 
 def prepared_dataset_by_source(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the analysts' hourly table, which keeps booked and walk-up counts apart, as CSV under ``by_source``."""
-    raw, workspace = RawTables(spark, input_dir), Workspace(spark, output_dir).within("by_source")
+    workspace = Workspace(spark, output_dir).within("by_source")
+    raw = RawTables(spark, input_dir, quarantine=workspace)
     return write_stages(workspace, raw, hourly_counts_by_source(raw.trips()), with_day_parts, final_format="csv")
 
 
@@ -106,27 +125,21 @@ def stored_table_round_trip(spark: SparkSession, input_dir: str, output_dir: str
     raw, workspace = RawTables(spark, input_dir), Workspace(spark, output_dir)
     dated = with_day_parts(hourly_counts_by_source(raw.trips()))
     rows = with_holiday_flag(with_weather(dated, raw.read("weather")), raw.read("holidays"))
-    workspace.write("prepared_dataset_by_source", rows, "csv")
+    workspace.stage_export("prepared_dataset_by_source", rows).publish()
     widened = {name: "bigint" if data_type == "int" else data_type for name, data_type in rows.dtypes}
-    return read_untyped_csv(spark, workspace.current("prepared_dataset_by_source").path, if_blank=widened)
+    return read_untyped_csv(spark, workspace.folder("prepared_dataset_by_source"), if_blank=widened)
 
 
 def final_dataset_verified_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the model-ready table as CSV in time order, and publish the files only if they pass all checks."""
     workspace = Workspace(spark, output_dir)
     staged = workspace.stage("final_dataset_export", datasets.prepared(spark, input_dir).orderBy(*TIME_ORDER), "csv")
-    as_filed = with_position(with_file_order(staged.rows, "place").select(TIME, DEMAND, "place"), ["place"])
-    checks = workspace.write("final_dataset_export_checks", series_checks(as_filed, TIME, DEMAND))
-    if failed := [check.check_name for check in checks.collect() if not check.passed]:
-        log.warning("The export was not published; it failed: %s", ", ".join(failed))
-    else:
-        staged.publish()
-    return checks
+    return publish_if_sound(workspace, "final_dataset_export", staged)
 
 
 def engineered_features(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the training table from the stored model-ready table: cyclic hour, peak flag, merged rain and lags."""
-    workspace = Workspace(spark, output_dir)
+    workspace = tracking_workspace(spark, input_dir, output_dir)
     return workspace.write(FEATURES, engineer_features(stored_final_dataset(workspace, input_dir)))
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from tallywheel.plans import audits, deliveries, demand_reports, ingestion, passenger_reports, preparation
 from tallywheel.sources.csv_exports import HOLIDAY_EXPORT, landed_lines
+from tallywheel.sources.retention import unused_folders
 from tallywheel.sources.workspace import TableNotFound, Workspace
 from tests.awkward_tables import TRIP_LINES, at, awkward_tables
 from tests.support import assert_same_table, land, rows_of, settings, stated, stopping_before_commit, write_raw_tables
@@ -111,12 +112,91 @@ def test_merging_in_any_order_and_after_a_stop_gives_the_same_trips(spark, tmp_p
     before = stated(folder, "merge_trip_updates")
 
     land(folder, "trip_updates", newest_first[5:])
-    with stopping_before_commit(monkeypatch, "trips"), pytest.raises(InterruptedError):
+    with stopping_before_commit(monkeypatch, "winners"), pytest.raises(InterruptedError):
         deliveries.merge_trip_updates(spark, folder, output_dir)
     workspace = Workspace(spark, output_dir)
-    assert_same_table(deliveries.stored_trips(workspace).read().drop("update_id"), before)
+    assert_same_table(deliveries.StoredTrips(workspace).read().drop("update_id"), before)
 
     merged = deliveries.merge_trip_updates(spark, folder, output_dir)
     assert_same_table(merged, stated(folder, "merge_trip_updates"))
     assert set(deliveries.merge_trip_updates(spark, folder, output_dir).inputFiles()) == set(merged.inputFiles())
     assert [row[0] for row in rows_of(workspace.read("rejected_trip_updates"))] == [14, 15, 16]
+
+
+def test_a_merge_takes_in_new_trip_files_and_rewrites_no_old_trip(spark, tmp_path, output_dir):
+    tables = awkward_tables()
+    later = {name: tables[name][::2] for name in ("registered_trips", "trip_updates")}
+    folder = write_raw_tables(tmp_path / "in", **tables | {name: tables[name][1::2] for name in later})
+    deliveries.merge_trip_updates(spark, folder, output_dir)
+    copied = deliveries.StoredTrips(Workspace(spark, output_dir)).originals.read().inputFiles()
+
+    landed = [land(folder, name, rows) for name, rows in later.items()]
+    merged = deliveries.merge_trip_updates(spark, folder, output_dir)
+    assert_same_table(merged, stated(folder, "merge_trip_updates"))
+    assert set(copied) < set(merged.inputFiles())
+    landed[0].unlink()
+    assert_same_table(deliveries.merge_trip_updates(spark, folder, output_dir), stated(folder, "merge_trip_updates"))
+
+
+def test_a_stored_table_that_is_out_of_date_is_warned_of(spark, tmp_path, output_dir, caplog):
+    folder = steady_tables(tmp_path / "in", 5)
+    preparation.final_dataset(spark, folder, output_dir)
+    land(folder, "weather", [])
+    preparation.rentals_with_weather(spark, folder, output_dir)
+    assert "out of date" not in caplog.text
+    preparation.engineered_features(spark, folder, output_dir)
+    assert "The stored final_dataset is out of date: weather changed" in caplog.text
+
+
+def test_a_plain_reader_finds_one_copy_of_the_handed_on_table(spark, tmp_path, output_dir):
+    for hours in (3, 5):
+        preparation.stored_table_round_trip(spark, steady_tables(tmp_path / str(hours), hours), output_dir)
+    parts = Path(output_dir, "prepared_dataset_by_source").rglob("*.csv")
+    assert sum(len(part.read_text().splitlines()) - 1 for part in parts) == 5
+    assert len(list(unused_folders(spark, output_dir))) == 1
+
+
+def write_files(folder, files):
+    for name, lines in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text("\n".join(["header", *lines]))
+    return str(folder)
+
+
+def test_raw_csv_tables_may_have_missing_values_and_bad_lines(spark, tmp_path, output_dir):
+    # These lines are deliberately broken for the test.
+    bad = {"3,2011-02-30 00:00:00,1,1": "impossible datetime", "4,1": "malformed line", "5,,,,": "malformed line"}
+    files = {
+        "registered_trips.csv": ["1,2011-03-01 00:10:00,NA,1", "2,NA,1,1", *bad],
+        "direct_trips.csv": ["1,2011-03-01 00:20:00,,NaN"],
+        "weather.csv": ["1,2011-03-01 00:00:00,clear,NA,1e1,3,4"],
+        "holidays.csv": ['1,2011-03-01,"Bells, Boats"'],
+    }
+    folder = write_files(tmp_path / "in", files)
+    [row] = rows_of(preparation.final_dataset(spark, folder, output_dir))
+    assert (*row[:2], *row[-6:]) == (at(0), 2, "clear", None, 10, 3, 4, True)
+    quarantined = Workspace(spark, output_dir).read("quarantined_registered_trips").collect()
+    assert {row.line: row.reason for row in quarantined} == bad
+    assert all(row.file_path.endswith("/registered_trips.csv") for row in quarantined)
+    with pytest.raises(Exception, match="Bad CSV line"):
+        demand_reports.mean_demand_by_hour(spark, folder).collect()
+
+
+def test_overlapping_files_give_one_published_row_an_hour(spark, tmp_path, output_dir):
+    files = {
+        "trips/a.csv": ["1,2011-03-01 00:10:00,NA,1", "cut off on purpose", "2,2011-03-01 01:00:00,1,1"],
+        "trips/b.csv": ["1,2011-03-01 00:10:00,NA,1"],
+        "weather/a.csv": ["9,2011-03-01 00:00:00,snow,9,9,9,9"] * 3,
+        "weather/b.csv": ["2,2011-03-01 00:00:00,clouds,2,2,2,2", "1,2011-03-01 00:00:00,Clear ,NA,1,1,1"],
+        "holidays/a.csv": ["1,2011-03-01,NA", "2,2011-03-01,Bell Day", "3,2011-03-01,Boat Day"],
+    }
+    folder = write_files(tmp_path / "in", files)
+    for _ in range(2):
+        rows = rows_of(ingestion.final_dataset_from_files(spark, folder, output_dir))
+    assert [(*row[:2], *row[-6:]) for row in rows] == [
+        (at(0), 2, "Clear ", None, 1, 1, 1, True),
+        (at(1), 1, None, None, None, None, None, True),
+    ]
+    assert spark.read.csv(f"{output_dir}/final_dataset_from_files", header=True).count() == 2
+    [bad] = Workspace(spark, output_dir).read("quarantined_trips").collect()
+    assert bad.file_path.endswith("trips/a.csv")
