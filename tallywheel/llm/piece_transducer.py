@@ -126,7 +126,7 @@ class PieceTransducer:
         return pa.ListArray.from_arrays(np.searchsorted(tokens, byte_offsets).astype(np.int32), per_byte[tokens])
 
     def _arcs(self, symbols: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The lattice of the composition: the first and last character that each arc reads, and the piece it writes."""
+        """The lattice, short arcs first: the first and last character that each reads, and the piece it writes."""
         singles = np.full(len(symbols), self._unknown, np.int32)
         everywhere = np.arange(len(symbols))
         arcs = [(everywhere, everywhere, singles)]
@@ -137,6 +137,21 @@ class PieceTransducer:
                 arcs.append((starts, starts + length - 1, pieces))
         return tuple(map(np.concatenate, zip(*arcs)))
 
+    def _may_follow(
+        self, origins: np.ndarray, targets: np.ndarray, pieces: np.ndarray, extents: np.ndarray, states: int
+    ) -> np.ndarray:
+        """Compose the lattice with the merge order: whether each arc may follow the arc of each extent before it."""
+        allowed = np.ones((extents[-1] + 1, len(pieces)), bool)
+        if self._merge_order:
+            borders = offsets_of(np.bincount(extents))
+            for row, low, high in zip(allowed, borders, borders[1:]):
+                arriving = np.full(states, NO_PIECE, np.int32)
+                arriving[targets[low:high]] = pieces[low:high]
+                before = arriving[origins]
+                followers = np.flatnonzero(before != NO_PIECE)
+                row[followers] = self._merge_order.allows(before[followers], pieces[followers])
+        return allowed
+
     def _shortest_paths(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """For each character, the piece that starts there on its word's best path. All words advance in step."""
         places = places_within(lengths)
@@ -148,12 +163,12 @@ class PieceTransducer:
         origins = np.where(places[firsts] > 0, firsts - 1, -1)
         distance = np.append(np.full(len(symbols), np.inf), 0.0)
         best_arc = np.zeros(len(symbols), np.int64)
+        extents = lasts - firsts
+        may_follow = self._may_follow(origins, lasts, pieces, extents, len(distance))
         for low, high in zip(borders, borders[1:]):
             arcs = in_order[low:high]
-            if self._merge_order:
-                # Merging gives every prefix one segmentation, so the best arc into a state is the only one.
-                before = origins[arcs]
-                arcs = arcs[(before < 0) | self._merge_order.allows(pieces[best_arc[before]], pieces[arcs])]
+            # Merging gives every prefix one segmentation, so under its order the best arc into a state is the only one.
+            arcs = arcs[may_follow[extents[best_arc[origins[arcs]]], arcs]]
             sums, targets = distance[origins[arcs]] + self._weights[pieces[arcs]], lasts[arcs]
             np.minimum.at(distance, targets, sums)
             # Among equal sums the later arc, which is the longer piece, wins.

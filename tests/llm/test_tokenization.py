@@ -55,6 +55,12 @@ def test_merged_pieces_equal_the_sentencepiece_library(addition):
     assert transducer.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
+def test_a_very_long_text_without_spaces():
+    transducer, library = both()
+    texts = ["".join(prose(0, 20_000).split()), "=" * 50_001]
+    assert transducer.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
 def test_unigram_paths_are_as_short_as_the_sentencepiece_library_finds():
     # Without spaces, whose score of minus a billion would swamp the library's single-precision sums.
     transducer, library = both(AS_UNIGRAM + NO_DUMMY_PREFIX)
