@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywheel.llm.arrays import code_points
-from tallywheel.llm.columns import pack, text_of, unpack
+from tallywheel.llm.columns import text_of
 from tallywheel.llm.components import connected_components
 from tallywheel.llm.edit_embedding import EditEmbedding
 from tallywheel.llm.hot_keys import look_up
@@ -30,21 +30,27 @@ def with_fingerprint(docs: DataFrame, embedding: EditEmbedding = EditEmbedding()
 
 
 def compare(pairs: DataFrame, left: str, right: str, embedding: EditEmbedding = EditEmbedding()) -> DataFrame:
-    """Compare the two texts of each row.
+    """Take the two texts of each row through embedding, banding and the check, without a shuffle.
 
-    Adds ``left_fingerprint``, ``right_fingerprint``, their ``likeness``, and the number of ``shared_bands``: with one
-    or more, ``near_duplicate_classes`` would propose the pair.
+    Adds ``left_fingerprint``, ``right_fingerprint``, their ``likeness``, the number of ``shared_bands``, and for a pair
+    that shares one its ``edit_similarity``, which is otherwise null.
     """
-    embedded = pack(pairs, both=embedding.fingerprints(F.col(left), F.col(right)))
-    first, second = F.col("both")[0], F.col("both")[1]
+    # Until the results replace it, this column holds both fingerprints.
+    embedded = pairs.withColumn("left_fingerprint", embedding.fingerprints(F.col(left), F.col(right)))
+    first, second = F.col("left_fingerprint")[0], F.col("left_fingerprint")[1]
     equal_bands = F.zip_with(embedding.bands(first), embedding.bands(second), lambda a, b: a == b)
+    shared_bands = F.size(F.array_remove(equal_bands, False))
+    proposed = shared_bands > 0
+    # A Python function runs on every row, so the other pairs are hidden from it.
+    checked = edit_similarity(F.when(proposed, text_of(left)), F.when(proposed, text_of(right)))
     results = {
         "left_fingerprint": first,
         "right_fingerprint": second,
         "likeness": embedding.likeness(first, second),
-        "shared_bands": F.size(F.array_remove(equal_bands, False)),
+        "shared_bands": shared_bands,
+        "edit_similarity": F.when(proposed, checked),
     }
-    return unpack(embedded.withColumns(results), *results)
+    return embedded.withColumns(results)
 
 
 def edit_similarity(left: Column, right: Column) -> Column:

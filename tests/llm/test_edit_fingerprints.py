@@ -74,6 +74,8 @@ def test_compared_pairs_and_single_fingerprints_agree(spark):
         left, right = embed([row.text or "", row.other])
         assert (row.fingerprint, row.left_fingerprint, row.right_fingerprint, row.both) == (left, left, right, "mine")
         assert (row.likeness, row.shared_bands) == (agreement(left, right).mean(), shared_bands(left, right))
+        distance = edit_distance(row.text or "", row.other) / max(len(row.text or ""), len(row.other), 1)
+        assert row.edit_similarity == (1 - distance if row.shared_bands else None)
 
 
 def test_classes_equal_checking_every_pair_that_shares_a_band(spark):
