@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 from itertools import cycle
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,8 +121,8 @@ def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_tokenizer(spark: SparkSession, model_path: str | None = None) -> Tokenizer:
-    """The given model, or else the standard one in the folder that ``TOKENIZER_DIR`` names."""
-    return Tokenizer(spark, model_path or f"{os.environ['TOKENIZER_DIR']}/{PIECE_MODEL}")
+    """The given model, or else the standard one in the local folder that ``TOKENIZER_DIR`` names."""
+    return Tokenizer(spark, model_path or f"file:{Path(os.environ['TOKENIZER_DIR'], PIECE_MODEL).absolute()}")
 
 
 def standard_mixture(docs: DataFrame) -> mixing.Mixture:
