@@ -151,7 +151,7 @@ def descend(
     slopes = ((probability - label) * F.col("x")[index] for index in range(len(parameters)))
     sums = F.array(*(F.sum(share * term) for term in (cross_entropy(label, probability), *slopes)))
 
-    with cached(prepared.repartition(math.ceil(count / PATTERNS_PER_TASK))) as table:
+    with cached(prepared.coalesce(math.ceil(count / PATTERNS_PER_TASK))) as table:
         while len(steps) < max_iterations:
             weights = ", ".join(f"{value!r}D" for value in parameters.tolist())
             margin = f"aggregate(zip_with(x, array({weights}), (a, b) -> a * b), 0D, (a, b) -> a + b)"

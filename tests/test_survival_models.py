@@ -8,6 +8,7 @@ from tallywheel.models.logistic import LogisticModel
 from tallywheel.operators.frames import small_table
 from tallywheel.operators.passengers import FEATURES, LABEL
 from tallywheel.plans import survival
+from tallywheel.session import concurrently
 from tallywheel.sources.workspace import Workspace
 from tests.plain_fits import descent_history, logistic_inputs, newton_fit, probabilities
 from tests.support import rows_of, stated, write_raw_tables
@@ -81,13 +82,15 @@ def test_both_classifiers_reach_their_textbook_fit_on_one_split(spark, folder, o
 def test_history_and_weights_on_all_passengers(spark, folder):
     _, inputs, label = matrices(usable_rows(folder).assign(split="train"))
     history = descent_history(inputs, label)
-    found = np.array(rows_of(survival.gradient_descent_history(spark, folder)))
+    descents = [survival.gradient_descent_history, survival.survival_weight_comparison]
+    steps, weights = concurrently(spark, lambda job: rows_of(job(spark, folder)), descents)
+    found = np.array(steps)
     assert found == pytest.approx(history, abs=1e-10)
     assert found[0, 1] == pytest.approx(np.log(2))
     assert (np.diff(found[:, 1]) < 0).all()
 
     expected = sorted(zip(["bias", *FEATURES], newton_fit(inputs, label), history[-1, 2:]))
-    assert rows_of(survival.survival_weight_comparison(spark, folder)) == [
+    assert weights == [
         (term, pytest.approx(exact, abs=1e-6), pytest.approx(descended, abs=1e-10))
         for term, exact, descended in expected
     ]
