@@ -50,9 +50,8 @@ def write_raw_tables(folder, **tables):
 def ask(folder, sql):
     """The answer of DuckDB over the raw tables of a folder, as an Arrow table."""
     with duckdb.connect() as connection:
-        for name in RAW_TABLES:
-            path = Path(folder) / f"{name}.parquet"
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
