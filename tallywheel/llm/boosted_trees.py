@@ -41,8 +41,8 @@ class FlatTrees:
 class Boosting:
     """Newton boosting of the logistic loss. Splits are searched in histograms over ``bins`` quantiles a feature.
 
-    Each tree sees a random ``feature_share`` of the features. With few labels, that keeps the model from resting on
-    whichever feature happens to separate them first.
+    Each tree sees a random ``feature_share`` of the features, and no fewer than it has levels. With few labels, that
+    keeps the model from resting on whichever feature happens to separate them first.
     """
 
     trees: int = 200
@@ -67,7 +67,7 @@ class Boosting:
         rows, margins = np.arange(len(labels)), np.full(len(labels), bias)
         random = np.random.default_rng(self.seed)
         for tree in range(self.trees):
-            seen = random.permutation(len(binned))[: math.ceil(self.feature_share * len(binned))]
+            seen = random.permutation(len(binned))[: max(math.ceil(self.feature_share * len(binned)), self.depth)]
             chances = _sigmoid(margins)
             gradients, curvatures = chances - labels, chances * (1 - chances)
             nodes = np.zeros(len(labels), np.intp)
