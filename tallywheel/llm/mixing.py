@@ -129,7 +129,9 @@ def draw_mix(docs: DataFrame, mixture: Mixture, text: str = "text") -> Mix:
         return (schedule.slots(run) for batch in batches for run in batch["id"].to_pylist())
 
     runs = spark.range(schedule.runs, numPartitions=max(min(schedule.runs, shuffle_partitions(docs)), 1))
-    joined = runs.mapInArrow(draw, SLOTS).join(_packed(documents, block_size, mixture.seed), ["source_no", "block"])
+    # Spark takes the slots for as small as the list of runs, and would broadcast them however many there are.
+    slots = runs.mapInArrow(draw, SLOTS).hint("merge")
+    joined = slots.join(_packed(documents, block_size, mixture.seed), ["source_no", "block"])
     trimmed = joined.withColumn("n_tokens", F.least("n_tokens", F.col("block_tokens") - F.col("position")))
     return Mix(sources, documents, trimmed.where(F.col("n_tokens") > 0).drop("block_tokens"))
 
