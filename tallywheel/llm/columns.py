@@ -26,7 +26,8 @@ def words_of(text: Column) -> Column:
 
 def identity_of(text: str) -> Column:
     """A key to find a document's row again by, which also works where ``doc_id`` is null or stands for two texts."""
-    return F.struct("doc_id", F.xxhash64(text_of(text)).alias("text_hash"))
+    # Nullable, as it is once stored. Otherwise a join with the stored key would cast this one, and shuffle again.
+    return F.struct("doc_id", F.when(F.col(text).isNotNull(), F.xxhash64(text)).alias("text_hash"))
 
 
 def once_each(rows: DataFrame) -> DataFrame:

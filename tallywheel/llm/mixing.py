@@ -99,7 +99,8 @@ class Mix:
     def _beside_text(self, docs: DataFrame, text: str, span: Column) -> DataFrame:
         """Each document that the mix takes from, once, with all its spans: about one per block and epoch."""
         spans = self.spans.groupBy("identity").agg(F.sort_array(F.collect_list(span)).alias("spans"))
-        return once_each(pack(docs, identity=_identity(text), text=text_of(text))).join(spans, "identity")
+        found = once_each(pack(docs, identity=_identity(text))).join(spans, "identity")
+        return found.withColumn("text", text_of(f"{ROW}.{text}"))
 
 
 def draw_mix(docs: DataFrame, mixture: Mixture, text: str = "text") -> Mix:
