@@ -23,7 +23,7 @@ TOKEN_LISTS = pa.list_(pa.int32())
 # What an unknown character costs beyond the rarest piece.
 UNKNOWN_PENALTY = 10.0
 # Bytes of text whose repeated words are solved once, and bytes of distinct words in one lattice.
-TEXT_BYTES, LATTICE_BYTES = 12 << 20, 1 << 18
+TEXT_BYTES, LATTICE_BYTES = 12 << 20, 1 << 17
 # Python's stand-ins for the bytes of malformed UTF-8.
 STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -85,11 +85,11 @@ class PieceTransducer:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The piece ids of each text; none may be null."""
-        return pa.concat_arrays([self._encode(some) for some in slices_of(texts, TEXT_BYTES)])
+        return _without_scratch(pa.concat_arrays([self._encode(some) for some in slices_of(texts, TEXT_BYTES)]))
 
     def decode(self, token_lists: pa.Array) -> pa.Array:
         """The text of each list. Control pieces write nothing, and a null or foreign id is the unknown piece."""
-        return pa.array(map(self._decode, token_lists), pa.string())
+        return _without_scratch(pa.array(map(self._decode, token_lists), pa.string()))
 
     def _encode(self, texts: pa.Array) -> pa.Array:
         data, text_offsets = bytes_of(self._normalise(texts))
@@ -193,3 +193,9 @@ class PieceTransducer:
         # The space that encoding put in front goes, if the first piece that writes anything brings one.
         spare = int(len(data) > 0 and self._has_spare_space[ids[np.searchsorted(offsets, 0, "right") - 1]])
         return STRAY_BYTE.sub("�", data[spare:].tobytes().decode(errors="surrogateescape"))
+
+
+def _without_scratch(result: pa.Array) -> pa.Array:
+    """Hand back the memory that Arrow would keep. A Python worker outlives its task, and later jobs need the room."""
+    pa.default_memory_pool().release_unused()
+    return result
