@@ -6,18 +6,15 @@ nine in ten are while the edits number about a fifth of the square root of the l
 
 from __future__ import annotations
 
-from os.path import commonprefix
-
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywheel.llm.arrays import code_points
 from tallywheel.llm.columns import text_of
 from tallywheel.llm.components import connected_components
 from tallywheel.llm.edit_embedding import EditEmbedding
 from tallywheel.llm.hot_keys import look_up
+from tallywheel.llm.levenshtein import edit_distance
 from tallywheel.session import materialize_as_table
 
 MIN_SIMILARITY = 0.8
@@ -89,27 +86,6 @@ def near_duplicate_classes(
     return look_up(printed, named, "node", spread_by="doc_id").select("doc_id", "fingerprint", "class_id")
 
 
-def edit_distance(left: str, right: str) -> int:
-    """Levenshtein distance in code points, by Myers' method: a column of the table is a few integers of bits."""
-    shared = len(commonprefix([left, right]))
-    left, right = left[shared:][::-1], right[shared:][::-1]
-    shared = len(commonprefix([left, right]))
-    shorter, longer = sorted((left[shared:], right[shared:]), key=len)
-
-    characters, all_rows = code_points(longer), (1 << len(longer)) - 1
-    rows_with = {
-        character: int.from_bytes(np.packbits(characters == ord(character), bitorder="little").tobytes(), "little")
-        for character in set(shorter)
-    }
-    rises, falls = all_rows, 0
-    for character in shorter:
-        matches = rows_with[character] | falls
-        level = ((matches & rises) + rises ^ rises) | matches
-        grows, shrinks = (falls | ~(level | rises)) << 1 | 1, (rises & level) << 1
-        rises, falls = (shrinks | ~(level | grows)) & all_rows, grows & level & all_rows
-    return len(shorter) + rises.bit_count() - falls.bit_count()
-
-
 def _verified_classes(members: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
     """The components of all pairs that share a bucket and pass the check, without listing those pairs.
 

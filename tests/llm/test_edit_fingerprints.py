@@ -7,8 +7,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tallywheel.llm import jobs
-from tallywheel.llm.edit_duplicates import compare, edit_distance, near_duplicate_classes, with_fingerprint
+from tallywheel.llm.edit_duplicates import compare, near_duplicate_classes, with_fingerprint
 from tallywheel.llm.edit_embedding import EditEmbedding
+from tallywheel.llm.levenshtein import edit_distance
 from tallywheel.operators.frames import small_table
 from tests.llm.corpus import ODD_TEXTS, documents, least_reachable, prose, with_clutter
 
