@@ -43,6 +43,10 @@ class PieceModel:
     dummy_prefix: bool
     squeeze_spaces: bool
 
+    def ids_of(self, wanted: Kind) -> dict[str, int]:
+        """The pieces of one kind, each with its id."""
+        return {piece: number for number, (piece, kind) in enumerate(zip(self.pieces, self.kinds)) if kind == wanted}
+
     @classmethod
     def parse(cls, content: bytes) -> PieceModel:
         """Refuses models with features that the transducer lacks, rather than encode them wrongly."""
@@ -56,8 +60,8 @@ class PieceModel:
         kinds = [Kind(entry.get(PIECE_KIND, Kind.NORMAL)) for entry in entries]
         if trainer.get(TRAINER_MODEL_TYPE, UNIGRAM) not in (UNIGRAM, BPE) or Kind.UNKNOWN not in kinds:
             raise ValueError("This is not a BPE or unigram SentencePiece model.")
-        if trainer.get(TRAINER_SPACE_AS_SUFFIX) or {Kind.USER_DEFINED, Kind.UNUSED}.intersection(kinds):
-            raise ValueError("Models with user-defined or unused pieces, or spaces as suffixes, are not supported.")
+        if trainer.get(TRAINER_SPACE_AS_SUFFIX) or Kind.UNUSED in kinds:
+            raise ValueError("Models with unused pieces, or spaces as suffixes, are not supported.")
         return cls(
             pieces=[entry[PIECE_TEXT].decode().replace(SPACE_MARK, " ") for entry in entries],
             scores=[struct.unpack("<f", entry.get(PIECE_SCORE, bytes(4)))[0] for entry in entries],

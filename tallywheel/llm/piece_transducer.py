@@ -5,11 +5,14 @@ each weighted by its negated score; and fallback arcs read any other character a
 an acceptor of its merge order. Composing a text with the cascade gives an acyclic lattice whose states are positions
 in the text, and the encoding is its shortest path in the tropical semiring: weights add along a path, and the least
 sum wins. The composition is lazy, so only the arcs that the texts reach ever exist.
+
+User-defined pieces, such as the marks of chat turns, stay whole: where one stands, its arc is the only path.
 """
 
 from __future__ import annotations
 
 import re
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +32,16 @@ STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
 class Normaliser:
-    """Rewrites the leftmost, longest matches of the model's rules, and then arranges spaces as the model expects."""
+    """Rewrites the leftmost, longest matches of the model's rules, and then arranges spaces as the model expects.
+
+    A user-defined piece is a rule that changes nothing and goes before all others.
+    """
 
     def __init__(self, model: PieceModel):
         self._rules = Lexicon({source: number for number, source in enumerate(model.rewrites)})
-        self._replacements = list(model.rewrites.values())
+        reserved = [piece.replace(" ", SPACE_MARK) for piece in model.ids_of(Kind.USER_DEFINED)]
+        self._reserved = Lexicon({piece: number for number, piece in enumerate(reserved, len(model.rewrites))})
+        self._replacements = [*model.rewrites.values(), *reserved] if model.rewrites else []
         self._squeeze_spaces, self._dummy_prefix = model.squeeze_spaces, model.dummy_prefix
 
     def __call__(self, texts: pa.Array) -> pa.Array:
@@ -46,8 +54,8 @@ class Normaliser:
         return pc.replace_substring(texts, SPACE_MARK, " ")
 
     def _rewritten(self, text: str) -> str:
-        longest = {}
-        for length, starts, rules in self._rules.matches(code_points(text), np.arange(len(text), 0, -1)):
+        symbols, room, longest = code_points(text), np.arange(len(text), 0, -1), {}
+        for length, starts, rules in chain(self._rules.matches(symbols, room), self._reserved.matches(symbols, room)):
             longest.update((start, (length, rule)) for start, rule in zip(starts.tolist(), rules.tolist()))
         parts, position = [], 0
         for start, (length, rule) in sorted(longest.items()):
@@ -57,15 +65,38 @@ class Normaliser:
         return "".join([*parts, text[position:]])
 
 
+class ReservedPieces:
+    """A model's user-defined pieces. Where they overlap in a text, the leftmost and then the longest counts."""
+
+    def __init__(self, ids: dict[str, int]):
+        longest_first = sorted(ids, key=len, reverse=True)
+        self._pattern = re.compile(b"|".join(re.escape(piece.encode()) for piece in longest_first))
+        self._pieces = pa.array(longest_first, pa.large_binary())
+        self._ids = np.array([*map(ids.get, longest_first), NO_PIECE], np.int32)
+
+    def cut_out(self, data: np.ndarray, text_offsets: np.ndarray, is_cut: np.ndarray) -> None:
+        """Change the cuts so that each occurrence is a word of its own."""
+        if not len(self._pieces):
+            return
+        for first, last in pairwise(text_offsets.tolist()):
+            for found in self._pattern.finditer(data.data, first, last):
+                is_cut[found.start() : found.end()] = False
+                is_cut[found.start()] = is_cut[found.end()] = True
+
+    def ids_of(self, words: pa.Array) -> np.ndarray:
+        """For each word the piece that it is, or ``NO_PIECE``."""
+        return self._ids[pc.index_in(words, self._pieces).fill_null(-1).to_numpy()]
+
+
 class PieceTransducer:
     """Encodes and decodes Arrow arrays. Its size follows from the vocabulary alone."""
 
     def __init__(self, model: PieceModel):
-        entries = list(enumerate(zip(model.pieces, model.kinds)))
-        ids = {piece: number for number, (piece, kind) in entries if kind == Kind.NORMAL}
-        byte_ids = {int(piece[1:-1], 16): number for number, (piece, kind) in entries if kind == Kind.BYTE}
+        ids, reserved_ids = model.ids_of(Kind.NORMAL), model.ids_of(Kind.USER_DEFINED)
+        byte_ids = {int(piece[1:-1], 16): number for piece, number in model.ids_of(Kind.BYTE).items()}
 
         self._normalise = Normaliser(model)
+        self._reserved = ReservedPieces(reserved_ids)
         self._merge_order = MergeOrder(ids, model.scores) if model.is_bpe else None
         self._lexicon = Lexicon(self._merge_order.reachable if self._merge_order else ids)
         self._unknown = model.kinds.index(Kind.UNKNOWN)
@@ -75,13 +106,14 @@ class PieceTransducer:
         # If no piece reaches from a word into the spaces after it, every path passes through the ends of words.
         self._words_stand_alone = not any(re.search("[^ ] ", piece) for piece in ids)
 
-        surfaces = {number: piece.encode() for piece, number in ids.items()}
-        self._has_spare_space = np.zeros(len(entries), bool)
+        surfaces = {number: piece.encode() for piece, number in (ids | reserved_ids).items()}
+        self._squeeze_spaces = model.squeeze_spaces
+        self._has_spare_space = np.zeros(len(model.pieces), bool)
         if model.dummy_prefix or model.squeeze_spaces:
-            self._has_spare_space[[number for piece, number in ids.items() if piece.startswith(" ")]] = True
+            self._has_spare_space[[number for number, surface in surfaces.items() if surface.startswith(b" ")]] = True
         surfaces |= {number: bytes([byte]) for byte, number in byte_ids.items()}
         surfaces[self._unknown] = model.unknown_surface
-        self._surfaces = pa.array([surfaces.get(number, b"") for number in range(len(entries))], pa.large_binary())
+        self._surfaces = pa.array([surfaces.get(number, b"") for number in range(len(model.pieces))], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The piece ids of each text; none may be null."""
@@ -98,6 +130,7 @@ class PieceTransducer:
             is_space = data == ord(" ")
             is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
         is_cut[text_offsets] = True
+        self._reserved.cut_out(data, text_offsets, is_cut)
         cuts = np.flatnonzero(is_cut)
 
         words = pc.dictionary_encode(cut_bytes(data, cuts))
@@ -112,6 +145,8 @@ class PieceTransducer:
         first_bytes = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
         lengths = np.diff(np.searchsorted(first_bytes, byte_offsets))
         written = self._shortest_paths(code_points(data.tobytes().decode()), lengths)
+        reserved = np.repeat(self._reserved.ids_of(words), lengths)
+        np.copyto(written, np.where(places_within(lengths) == 0, reserved, NO_PIECE), where=reserved != NO_PIECE)
 
         unknown = written == self._unknown
         if self._byte_ids is None:
@@ -190,8 +225,12 @@ class PieceTransducer:
         ids = tokens.values.fill_null(self._unknown).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown)
         data, offsets = bytes_of(self._surfaces.take(ids))
-        # The space that encoding put in front goes, if the first piece that writes anything brings one.
-        spare = int(len(data) > 0 and self._has_spare_space[ids[np.searchsorted(offsets, 0, "right") - 1]])
+        # The space that encoding put in front goes. A model that squeezes spaces drops lone ones after it as well.
+        spare = 0
+        for piece, end in zip(ids, offsets[1:]):
+            spare += int(self._has_spare_space[piece])
+            if end > (spare if self._squeeze_spaces else 0):
+                break
         return STRAY_BYTE.sub("�", data[spare:].tobytes().decode(errors="surrogateescape"))
 
 

@@ -7,7 +7,7 @@ import pytest
 import sentencepiece
 
 from tallywheel.llm import jobs
-from tallywheel.llm.piece_model import PieceModel
+from tallywheel.llm.piece_model import Kind, PieceModel
 from tallywheel.llm.piece_transducer import PieceTransducer
 from tallywheel.operators.frames import small_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clutter
@@ -32,6 +32,11 @@ def both(addition=b""):
     return PieceTransducer(PieceModel.parse(content)), sentencepiece.SentencePieceProcessor(model_proto=content)
 
 
+def added_piece(piece, kind):
+    entry = bytes([0x0A, len(piece.encode()), *piece.encode(), 0x18, kind])
+    return bytes([0x0A, len(entry), *entry])
+
+
 def piece_soup(library, count):
     """Pieces glued together at random, which meet in ways that ordinary text rarely has."""
     draw = random.Random(0)
@@ -55,6 +60,21 @@ def test_merged_pieces_equal_the_sentencepiece_library(addition):
     assert transducer.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
+@pytest.mark.parametrize(
+    "addition", [b"", PIECE_ACROSS_WORDS, NFKC + SQUEEZE_SPACES], ids=["standard", "across words", "normalising"]
+)
+def test_user_defined_pieces_stay_whole_as_in_the_sentencepiece_library(addition):
+    # Made-up marks that overlap each other, span words, or would be changed by the normaliser.
+    marks = ["<turn>", "<turn>user", "user<t", "\n\n", "▁end▁of", "ﬁ①", "(a|b)*", "🧪"]
+    transducer, library = both(addition + b"".join(added_piece(mark, Kind.USER_DEFINED) for mark in marks))
+    parts = [*marks, " end of", "end of", "<tu", "urn>", "user", "the", "ing", " ", "\n", "ﬁ", "①", "😀"]
+    draw = random.Random(2)
+    texts = ["", "<tu", "rn>", *("".join(draw.choices(parts, k=draw.randint(1, 8))) for _ in range(3000))]
+    expected = library.encode(texts)
+    assert transducer.encode(pa.array(texts)).to_pylist() == expected
+    assert transducer.decode(pa.array(expected)).to_pylist() == library.decode(expected)
+
+
 def test_a_very_long_text_without_spaces():
     transducer, library = both()
     texts = ["".join(prose(0, 20_000).split()), "=" * 50_001]
@@ -78,8 +98,8 @@ def test_any_ids_decode_as_in_the_sentencepiece_library():
 
 
 def test_unsupported_models_are_refused():
-    with pytest.raises(ValueError, match="user-defined"):
-        PieceModel.parse(model_file() + b"\x0a\x07\x0a\x03<m>\x18\x04")
+    with pytest.raises(ValueError, match="unused"):
+        PieceModel.parse(model_file() + added_piece("<m>", Kind.UNUSED))
 
 
 def test_odd_repeated_and_very_long_texts_come_back(spark, tokenizer):
