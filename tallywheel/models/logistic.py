@@ -6,9 +6,11 @@ the fit on the rows, and coded features have few patterns however many rows ther
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain, islice, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -29,7 +31,10 @@ THRESHOLD = 0.5
 MAX_ITERATIONS = 1000
 SOLVER_TOLERANCE = 1e-12
 
-PATTERNS_PER_TASK = 250_000
+STEPS_PER_PASS = 128
+EVALUATIONS_PER_TASK = 1_000_000
+# Missing a measured point by this much leaves an error of its square, which is below rounding.
+NEGLIGIBLE_MISS = 1e-8
 MODEL_SCHEMA = "term string, weight double, mean double, scale double, place int"
 
 
@@ -135,29 +140,75 @@ def fit_regularized(patterns: Patterns) -> LogisticModel:
 
 
 def descend(
-    patterns: Patterns, learning_rate: float = 0.1, tolerance: float = 1e-6, max_iterations: int = MAX_ITERATIONS
+    patterns: Patterns,
+    learning_rate: float = 0.1,
+    tolerance: float = 1e-6,
+    max_iterations: int = MAX_ITERATIONS,
+    steps_per_pass: int = STEPS_PER_PASS,
 ) -> list[Step]:
     """Full-batch gradient descent from zero, until the loss moves by less than ``tolerance``.
 
-    Each step is one aggregation over the cached patterns. The parameters enter it as one array, which generated code
-    refers to instead of spelling out, so all steps run the same compiled code.
+    Every step's loss and gradient are summed by Spark over the cached patterns. Starting a job costs far more than
+    those sums, so one job takes them for ``steps_per_pass`` steps. That number changes the result only by rounding;
+    1 gives a job per step, which is about a tenth of the arithmetic and so suits many millions of patterns.
     """
-    parameters, steps = np.zeros(1 + len(patterns.scaler.columns)), []
     count, rows = patterns.counts.agg(F.count("*"), F.sum(COPIES)).first()
-    inputs = F.array(F.lit(1.0), *patterns.scaler.scaled().values())
-    prepared = patterns.counts.select(inputs.alias("x"), patterns.label, (F.col(COPIES) / rows).alias("share"))
-
-    label, share, probability = F.col(patterns.label), F.col("share"), sigmoid(F.col("margin"))
-    slopes = ((probability - label) * F.col("x")[index] for index in range(len(parameters)))
-    sums = F.array(*(F.sum(share * term) for term in (cross_entropy(label, probability), *slopes)))
-
-    with cached(prepared.coalesce(math.ceil(count / PATTERNS_PER_TASK))) as table:
-        while len(steps) < max_iterations:
-            weights = ", ".join(f"{value!r}D" for value in parameters.tolist())
-            margin = f"aggregate(zip_with(x, array({weights}), (a, b) -> a * b), 0D, (a, b) -> a + b)"
-            [[(loss, *gradient)]] = table.withColumn("margin", F.expr(margin)).select(sums).collect()
-            parameters = parameters - learning_rate * np.array(gradient)
+    inputs = F.array(F.lit(1.0), *patterns.scaler.scaled().values()).alias("x")
+    prepared = patterns.counts.select(inputs, F.col(patterns.label).alias("y"), (F.col(COPIES) / rows).alias("share"))
+    start, steps = np.zeros((steps_per_pass, 1 + len(patterns.scaler.columns))), []
+
+    with cached(prepared.repartition(math.ceil(count * steps_per_pass / EVALUATIONS_PER_TASK))) as table:
+        for loss, parameters in islice(_descent_path(table, start, learning_rate), max_iterations):
             steps.append(Step(loss, patterns.model(parameters)))
             if len(steps) > 1 and abs(loss - steps[-2].loss) < tolerance:
                 break
     return steps
+
+
+def _descent_path(table: DataFrame, forecast: np.ndarray, learning_rate: float) -> Iterator[tuple[float, np.ndarray]]:
+    """Each step's loss and the parameters after it, starting from the first row of a forecast of the path.
+
+    A pass measures the loss at every forecast point. Steps are final for as long as the path really goes through those
+    points, which the first always does; beyond that the measurements give a better forecast, whose error is about the
+    square of the last one's (Lim et al., "Parallelizing non-linear sequential models over the sequence length", 2024).
+    """
+    sums = _loss_sums(forecast.shape[1])
+    while True:
+        measured = _measure(table, sums, forecast)
+        parameters, ahead = forecast[0], []
+        for point, loss, gradient, curvature in chain(measured, repeat(measured[-1])):
+            miss = parameters - point
+            following = parameters - learning_rate * (gradient + curvature @ miss)
+            if ahead or not np.allclose(parameters, point, rtol=0, atol=NEGLIGIBLE_MISS, equal_nan=True):
+                ahead.append(parameters)
+            else:
+                yield float(loss + gradient @ miss), following
+            if len(ahead) == len(forecast):
+                break
+            parameters = following
+        forecast = np.array(ahead)
+
+
+def _loss_sums(size: int) -> Column:
+    """The mean cross-entropy, its gradient and the lower triangle of its second derivatives, as one array."""
+    slopes = (f"(p - y) * x[{index}]" for index in range(size))
+    bends = (f"p * (1 - p) * x[{row}] * x[{column}]" for row, column in zip(*np.tril_indices(size)))
+    loss = F.sum(F.col("share") * cross_entropy(F.col("y"), F.col("p")))
+    return F.array(loss, *(F.expr(f"sum(share * {term})") for term in chain(slopes, bends)))
+
+
+def _measure(table: DataFrame, sums: Column, points: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+    """Each point with its loss, gradient and second derivatives, from one aggregation.
+
+    The points enter as one constant, which generated code refers to, so all passes run the same compiled code.
+    """
+    count, size = points.shape
+    numbered = F.posexplode(F.from_json(F.lit(json.dumps(points.tolist())), "array<array<double>>"))
+    margin = F.expr(" + ".join(f"x[{index}] * w[{index}]" for index in range(size)))
+    margins = table.select("*", numbered.alias("point", "w")).withColumn("margin", margin)
+    found = dict(margins.withColumn("p", sigmoid(F.col("margin"))).groupBy("point").agg(sums).collect())
+    totals = np.array([found[point] for point in range(count)])
+
+    curvatures, (rows, columns) = np.empty((count, size, size)), np.tril_indices(size)
+    curvatures[:, rows, columns] = curvatures[:, columns, rows] = totals[:, 1 + size :]
+    return list(zip(points, totals[:, 0], totals[:, 1 : 1 + size], curvatures))

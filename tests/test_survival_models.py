@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tallywheel.models.logistic import LogisticModel
+from tallywheel.models.logistic import LogisticModel, Patterns, descend
 from tallywheel.operators.frames import small_table
 from tallywheel.operators.passengers import FEATURES, LABEL
 from tallywheel.plans import survival
@@ -96,6 +96,20 @@ def test_history_and_weights_on_all_passengers(spark, folder):
     ]
 
 
+@pytest.mark.parametrize("learning_rate", [0.1, 12.0], ids=["smooth", "overshooting"])
+def test_the_steps_in_a_pass_do_not_change_the_descent(spark, learning_rate):
+    rows = spark.range(200).selectExpr("id % 7 AS a", "id % 5 + id % 7 AS b", "int(id % 7 + id % 11 > 8) AS label")
+    patterns = Patterns.of(rows, ["a", "b"], "label")
+
+    def history(steps_per_pass):
+        steps = descend(patterns, learning_rate, tolerance=0, max_iterations=8, steps_per_pass=steps_per_pass)
+        return np.array([(step.loss, *step.model.terms().values()) for step in steps])
+
+    one_by_one, *others = concurrently(spark, history, [1, 3, 128])
+    assert len(one_by_one) == 8
+    assert all(other == pytest.approx(one_by_one, abs=1e-11) for other in others)
+
+
 def test_new_passengers_are_scored_by_the_stored_model_alone(spark, small_dir, tmp_path, output_dir):
     scored = survival.score_new_passengers(spark, small_dir, output_dir)
     landed = stated(small_dir, "read_passenger_files")
