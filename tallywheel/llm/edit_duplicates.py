@@ -36,18 +36,16 @@ def compare(pairs: DataFrame, left: str, right: str, embedding: EditEmbedding =
     embedded = pairs.withColumn("left_fingerprint", embedding.fingerprints(F.col(left), F.col(right)))
     first, second = F.col("left_fingerprint")[0], F.col("left_fingerprint")[1]
     equal_bands = F.zip_with(embedding.bands(first), embedding.bands(second), lambda a, b: a == b)
-    shared_bands = F.size(F.array_remove(equal_bands, False))
-    proposed = shared_bands > 0
-    # A Python function runs on every row, so the other pairs are hidden from it.
-    checked = edit_similarity(F.when(proposed, text_of(left)), F.when(proposed, text_of(right)))
     results = {
         "left_fingerprint": first,
         "right_fingerprint": second,
         "likeness": embedding.likeness(first, second),
-        "shared_bands": shared_bands,
-        "edit_similarity": F.when(proposed, checked),
+        "shared_bands": F.size(F.array_remove(equal_bands, False)),
     }
-    return embedded.withColumns(results)
+    proposed = F.col("shared_bands") > 0
+    # A Python function runs on every row, so the other pairs are hidden from it.
+    checked = edit_similarity(F.when(proposed, text_of(left)), F.when(proposed, text_of(right)))
+    return embedded.withColumns(results).withColumn("edit_similarity", F.when(proposed, checked))
 
 
 def edit_similarity(left: Column, right: Column) -> Column:

@@ -7,6 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tallywheel.llm import jobs
+from tallywheel.llm.arrays import scramble
 from tallywheel.llm.edit_duplicates import compare, near_duplicate_classes, with_fingerprint
 from tallywheel.llm.edit_embedding import EditEmbedding
 from tallywheel.llm.levenshtein import edit_distance
@@ -47,6 +48,32 @@ def test_edit_distance_equals_the_full_table(left, right):
     assert edit_distance(left, right) == row[-1]
 
 
+def walked_step_by_step(text, embedding):
+    raw = np.random.PCG64(embedding.seed).random_raw((3 * len(text) + 100) * embedding.walks * 4)
+    coins = np.unpackbits(raw.astype("<u8").view(np.uint8)).reshape(-1, embedding.walks, 256)
+    written = [[] for _ in range(embedding.walks)]
+    for walk, symbols in enumerate(written):
+        place = 0
+        while place < len(text):
+            symbols.append(ord(text[place]) % 255 + 1)
+            place += int(coins[len(symbols) - 1, walk, symbols[-1]])
+
+    digits = [0] * embedding.samples
+    for sample in range(embedding.samples):
+        step, symbols = 0, written[sample * embedding.walks // embedding.samples]
+        while step < len(symbols):
+            key = scramble(scramble(np.array([embedding.seed])) + np.uint64(step << 16 | sample))
+            digits[sample] = int(scramble(key + np.uint64(symbols[step]))[0]) % 16
+            step = ((step + 1) << 64) // (int(scramble(key)[0]) + 1)
+    return "".join(f"{digit:x}" for digit in digits)
+
+
+def test_fingerprints_equal_those_of_plain_walks():
+    texts = [text or "" for text in ODD_TEXTS] + [prose(3, 2000)[:length] for length in (1, 63, 64, 65, 9000)]
+    for embedding in (EMBEDDING, EditEmbedding(walks=3, bands_per_walk=1, samples_per_band=7, seed=5)):
+        assert embedding.embed(pa.array(texts)).to_pylist() == [walked_step_by_step(text, embedding) for text in texts]
+
+
 def test_a_fingerprint_depends_on_its_text_alone():
     texts = [text or "" for text in ODD_TEXTS] + [prose(1), prose(2, 900)]
     assert embed(texts) == [embed([text])[0] for text in texts]
