@@ -36,5 +36,23 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path, output_dir):
     assert all(row.round_trip for row in tokenized)
 
 
+def test_each_stage_alone_gives_odd_rows_a_defined_result(spark, tmp_path):
+    texts = [None, "", prose(2), prose(2), prose(2), prose(4, 20_000), prose(5)]
+    ids, groups = [0, 1, 2, 2, 3, 4, None], [None, "a", None, None, None, "a", "a"]
+    docs = with_clutter(documents(spark, texts, ids, groups, groups), "document", "kept", "score", "component", "epoch")
+    folder = store(spark, tmp_path, docs, [])
+    results = [stage(spark, docs, folder) for _, stage in corpus_pipeline.STAGES]
+    assert all(result.dtypes == docs.dtypes for result in results[:-1])
+
+    ruled, classified, deduplicated, mixed, tokenized = (result.collect() for result in results)
+    for rows, expected in [(ruled, ids[2:]), (classified, ids), (deduplicated, [0, 2, 4, None]), (tokenized, ids)]:
+        assert Counter(row.doc_id for row in rows) == Counter(expected)
+    assert Counter(row.doc_id for row in mixed if row.source is None) == {2: 2, 3: 2}
+    assert {row.doc_id for row in mixed} == {2, 3, 4, None}
+    assert sum(len(words(row.text)) for row in mixed) == 1.5 * (3 * 120 + 20_000)
+    assert sorted(row.doc_id for row in tokenized if not row.token_ids) == [0, 1]
+    assert all(row.document == row.score == row.epoch == "mine" for row in ruled + classified + deduplicated + mixed)
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, store(spark, tmp_path, documents(spark, []), [])).collect() == []
