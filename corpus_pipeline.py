@@ -1,6 +1,8 @@
 """From raw documents to a tokenized training mix: two quality filters, deduplication, mixing and encoding.
 
 Each stage is a function of the session, the documents that the stage before it kept, and the folder of input tables.
+Each can also run alone: it reads texts whole, gives no rows for no rows, and, but for the last, returns the columns
+that it was given, whatever their names.
 """
 
 from __future__ import annotations
@@ -13,28 +15,44 @@ from tallywheel.sources.workspace import Workspace
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, too repetitive, or far from what is usual for their language and source."""
+    """Drop documents that are too short, too repetitive, or far from what is usual for their language and source.
+
+    Null and empty texts are too short. A null language or source is a group of its own. Repeated rows fare alike.
+    """
     return quality_rules.keep_passing(docs)
 
 
 def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the classifier rejects. It learns from the unfiltered table, which still has the junk."""
+    """Drop documents that the classifier rejects. It learns from the unfiltered table, which still has the junk.
+
+    Only the text counts, a null one as empty, so repeated rows fare alike. Without usable labels all documents stay.
+    """
     return quality_classifier.keep_accepted(docs, jobs.train_quality_model(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of least id from each group of near copies."""
+    """Keep the document of least id from each group of near copies.
+
+    Null and empty texts form one group. Of rows that tie, one stays; a null id wins only where there is no other.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat, shorten and leave out documents until each source has its share of the words."""
+    """Repeat, shorten and leave out documents until each source has its share of the words.
+
+    There is a row per document and epoch. Repeated rows are one document, a null source is weighted last, and null and
+    empty texts are never taken.
+    """
     mixed = mixing.draw_mix(docs, jobs.standard_mixture(docs)).passages(docs)
     return mixed.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ids, noting whether they decode to it again."""
+    """Replace each text by its SentencePiece ids, noting whether they decode to it again.
+
+    Every row stays, repeated ones too, and a null or empty text has no ids.
+    """
     tokenized = jobs.load_tokenizer(spark).tokenize(docs)
     return tokenized.select("doc_id", "lang", "source", "token_ids", "n_tokens", "round_trip")
 
