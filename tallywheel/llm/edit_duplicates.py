@@ -1,18 +1,22 @@
-"""Finding texts that are a few edits apart: bands of their fingerprints propose pairs, and edit distance decides.
+"""Finding texts that are a few edits apart: bands propose pairs, and edit distance decides.
 
-No pair is linked without that check. Whether a pair is proposed is a matter of chance: with the default embedding,
-nine in ten are while the edits number about a fifth of the square root of the length, and fewer beyond that.
+No pair is linked without that check. Whether a pair is proposed is a matter of chance. The bands of the fingerprints
+find nine in ten only while the edits number about a fifth of the square root of the length, so the search of a corpus
+adds bands of anchors, which are laid out for the similarity asked for.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywheel.llm.columns import text_of
 from tallywheel.llm.components import connected_components
+from tallywheel.llm.edit_anchors import AnchorBands
 from tallywheel.llm.edit_embedding import EditEmbedding
+from tallywheel.llm.edit_limits import within_edits
 from tallywheel.llm.hot_keys import look_up
 from tallywheel.llm.levenshtein import edit_distance
 from tallywheel.session import materialize_as_table
@@ -59,6 +63,20 @@ def edit_similarity(left: Column, right: Column) -> Column:
     return similarity(left, right)
 
 
+def reaches_similarity(left: Column, right: Column, min_similarity: float) -> Column:
+    """Whether ``edit_similarity`` is at least ``min_similarity``, which costs far less to tell than its value."""
+
+    @F.arrow_udf("boolean")
+    def reaches(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        pairs = [(a.as_py() or "", b.as_py() or "") for a, b in zip(lefts, rights)]
+        lengths = np.array([max(len(a), len(b), 1) for a, b in pairs], np.int64)
+        limits = np.rint((1 - min_similarity) * lengths).astype(np.int64)
+        limits -= 1 - limits / lengths < min_similarity
+        return pa.array(within_edits(pairs, limits), pa.bool_())
+
+    return reaches(left, right)
+
+
 def near_duplicate_classes(
     docs: DataFrame,
     embedding: EditEmbedding = EditEmbedding(),
@@ -67,18 +85,22 @@ def near_duplicate_classes(
 ) -> DataFrame:
     """For every row: ``doc_id``, ``fingerprint`` and ``class_id``, the least ``doc_id`` that links lead to.
 
-    Two texts are linked if they are equal, or share a band and reach ``min_similarity``. Null and empty texts are one
-    class. Repeated rows stay, and rows that share an id each go by their own text.
+    Two texts are linked if they are equal, or share a band of either kind and reach ``min_similarity``. Null and empty
+    texts are one class. Repeated rows stay, and rows that share an id each go by their own text.
     """
     texts = docs.select("doc_id", text_of(text).alias("text")).withColumn("node", F.unhex(F.md5("text")))
-    printed = materialize_as_table(with_fingerprint(texts, embedding).drop("text"))
-    distinct = materialize_as_table(printed.groupBy("node", "fingerprint").agg(F.min("doc_id").alias("least_id")))
-
-    banded = distinct.select("node", F.posexplode(embedding.bands(F.col("fingerprint"))).alias("band", "bits"))
-    members = banded.select("node", F.xxhash64("band", "bits").alias("bucket"))
-    classes = _verified_classes(members, texts, min_similarity)
-
-    grouped = materialize_as_table(_with_class(distinct.drop("fingerprint"), classes))
+    anchored = AnchorBands.for_similarity(min_similarity).buckets(F.col("text"))
+    described = with_fingerprint(texts, embedding).withColumns({"length": F.length("text"), "anchored": anchored})
+    printed = materialize_as_table(described.drop("text"))
+    copies = printed.groupBy("node", "length", "fingerprint", "anchored")
+    distinct = materialize_as_table(copies.agg(F.min("doc_id").alias("least_id")))
+
+    walked = F.transform(embedding.bands(F.col("fingerprint")), lambda bits, band: F.xxhash64(band, bits))
+    members = distinct.select("node", "length", F.explode(F.concat(walked, "anchored")).alias("bucket"))
+    shared = materialize_as_table(members.groupBy("bucket").count().where("count > 1").select("bucket"))
+    classes = _verified_classes(materialize_as_table(members.join(shared, "bucket", "semi")), texts, min_similarity)
+
+    grouped = materialize_as_table(_with_class(distinct.select("node", "least_id"), classes))
     least_ids = grouped.groupBy("component").agg(F.min("least_id").alias("class_id"))
     named = look_up(grouped, least_ids, "component", spread_by="node")
     return look_up(printed, named, "node", spread_by="doc_id").select("doc_id", "fingerprint", "class_id")
@@ -102,11 +124,12 @@ def _verified_classes(members: DataFrame, texts: DataFrame, min_similarity: floa
         is_pivot = (F.col("node") == F.col("first_node")) | (
             F.pmod(F.xxhash64("node", F.lit(pivots_per_bucket)), F.col("bucket_size")) < pivots_per_bucket - 1
         )
-        pivots = members.where(is_pivot).select("bucket", F.col("node").alias("left"), F.col("component").alias("own"))
-        proposed = members.join(pivots, "bucket").where("component != own").selectExpr("left", "node AS right")
-        pairs = proposed.distinct().join(texts.toDF("right", "right_text"), "right")
+        pivots = members.where(is_pivot).selectExpr("bucket", "node AS left", "component AS own", "length AS own_chars")
+        best_case = 1 - F.abs(F.col("length") - F.col("own_chars")) / F.greatest("length", "own_chars", F.lit(1))
+        proposed = members.join(pivots, "bucket").where("component != own").where(best_case >= min_similarity)
+        pairs = proposed.selectExpr("left", "node AS right").distinct().join(texts.toDF("right", "right_text"), "right")
         pairs = pairs.join(texts.toDF("left", "left_text"), "left").repartition("left", "right")
-        passed = pairs.where(edit_similarity(F.col("left_text"), F.col("right_text")) >= min_similarity)
+        passed = pairs.where(reaches_similarity(F.col("left_text"), F.col("right_text"), min_similarity))
         links = links.union(materialize_as_table(passed.select("left", "right")))
         classes = materialize_as_table(connected_components(links))
         members = _in_open_buckets(members.where(~is_pivot), classes)
@@ -116,7 +139,7 @@ def _verified_classes(members: DataFrame, texts: DataFrame, min_similarity: floa
 
 def _in_open_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
     """The members of buckets that still hold more than one class."""
-    members = _with_class(members.select("node", "bucket"), classes)
+    members = _with_class(members.select("node", "length", "bucket"), classes)
     buckets = members.groupBy("bucket").agg(
         F.count("*").alias("bucket_size"),
         F.min("node").alias("first_node"),
