@@ -55,13 +55,12 @@ OVERLONG_NUMBER = re.compile(r"&#\d{100,};?")
 class LineBlocks:
     """Settings of the extraction.
 
-    A surge is a window of ``window`` lines with ``surge_chars`` characters and ``surge_share`` of the page's fullest
-    window. The fullest window always is one, so a short article is not lost.
+    A surge is a window of ``window`` lines with ``surge_chars`` characters, however full the page's other windows are.
+    The fullest window always is one, so a short article is not lost.
     """
 
     window: int = 3
     surge_chars: int = 80
-    surge_share: float = 0.2
 
     def main_text(self, html: str) -> str:
         lines = _Stripper(self.window).lines_of(html)
@@ -75,8 +74,7 @@ class LineBlocks:
             return
         # Each sum is that of the window which ends at its line; one more blank line makes the last sum a dive.
         sums = np.convolve(np.append(lengths, 0), np.ones(self.window, np.int64))
-        peak = sums.max()
-        surge = min(peak, max(self.surge_chars, self.surge_share * peak))
+        surge = min(sums.max(), self.surge_chars)
         for foot, dive in np.flatnonzero(np.diff(sums > 0, prepend=False)).reshape(-1, 2):
             if sums[foot:dive].max() >= surge:
                 yield foot, dive - self.window + 1

@@ -56,6 +56,13 @@ def test_stretches_run_from_the_foot_of_a_surge_to_the_dive():
     assert list(LineBlocks().stretches(lengths)) == [(4, 9), (16, 18)]
 
 
+@pytest.mark.parametrize("length", [80, 600])
+def test_a_very_long_paragraph_does_not_hide_the_rest_of_a_split_article(length):
+    first, second = "a" * 5000, "b" * length
+    page = f"<div><p>{first}</p></div><div class=ad>Buy now</div><div><p>{second}</p></div>"
+    assert LineBlocks().main_text(page) == f"{first}\n{second}"
+
+
 @given(st.lists(st.sampled_from("< > <p> </p> <li> <nav> <article> </article> <!-- <script & = ' a \n".split(" "))))
 def test_any_soup_gives_trimmed_lines(parts):
     text = LineBlocks().main_text("".join(parts))
