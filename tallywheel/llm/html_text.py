@@ -23,6 +23,8 @@ from tallywheel.llm.columns import text_of
 # HTML elements by what they do to the text.
 LINE_TAGS = frozenset("address blockquote br caption dd dt figcaption h1 h2 h3 h4 h5 h6 hr li p pre summary tr".split())
 LAYOUT_TAGS = frozenset("article body center details div dl fieldset figure header main ol section table ul".split())
+PROSE_TAGS = frozenset("address blockquote caption figcaption h1 p pre tr".split())
+SUBHEADING_TAGS = frozenset("dt h2 h3 h4 h5 h6 summary".split())
 CELL_TAGS = frozenset("td th".split())
 ARTICLE_TAGS = frozenset("article main".split())
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
@@ -56,25 +58,26 @@ class LineBlocks:
     """Settings of the extraction.
 
     A surge is a window of ``window`` lines with ``surge_chars`` characters, however full the page's other windows are.
-    The fullest window always is one, so a short article is not lost.
+    The fullest window always is one, so a short article is not lost. Inside an article that the page marks, any text
+    that counts is one, so a dive there drops links and never a short part of the article.
     """
 
     window: int = 3
     surge_chars: int = 80
 
     def main_text(self, html: str) -> str:
-        lines = _Stripper(self.window).lines_of(html)
+        lines, has_article = _Stripper(self.window).lines_of(html)
         lengths = np.array([length for _, length in lines], np.int64)
-        kept = (text for first, last in self.stretches(lengths) for text, _ in lines[first:last])
+        kept = (text for first, last in self.stretches(lengths, has_article) for text, _ in lines[first:last])
         return "\n".join(filter(None, kept))
 
-    def stretches(self, lengths: np.ndarray) -> Iterator[tuple[int, int]]:
+    def stretches(self, lengths: np.ndarray, has_article: bool = False) -> Iterator[tuple[int, int]]:
         """Ranges of lines from the foot of each surge to the dive after it."""
         if not lengths.any():
             return
         # Each sum is that of the window which ends at its line; one more blank line makes the last sum a dive.
         sums = np.convolve(np.append(lengths, 0), np.ones(self.window, np.int64))
-        surge = min(sums.max(), self.surge_chars)
+        surge = 1 if has_article else min(sums.max(), self.surge_chars)
         for foot, dive in np.flatnonzero(np.diff(sums > 0, prepend=False)).reshape(-1, 2):
             if sums[foot:dive].max() >= surge:
                 yield foot, dive - self.window + 1
@@ -105,6 +108,7 @@ class _Element:
     form: bool = False
     article: bool = False
     link: bool = False
+    line_tag: str = ""
 
     def hides_text(self) -> bool:
         return self.furniture or self.form
@@ -121,7 +125,9 @@ class _Element:
         )
         # Some site builders wrap the whole page in a form, so an article inside one still counts.
         form = tag == "form" or (self.form and tag != "article")
-        return _Element(tag, furniture, form, self.article or tag == "article", self.link or tag == "a")
+        # A paragraph or heading in one of the article's lists is still an item of that list.
+        line_tag = tag if self.article and tag in LINE_TAGS and self.line_tag != "li" else self.line_tag
+        return _Element(tag, furniture, form, self.article or tag == "article", self.link or tag == "a", line_tag)
 
     def _marks_furniture(self, attributes: str) -> bool:
         values = {name: value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes.lower())}
@@ -141,11 +147,13 @@ class _Stripper:
         self._open_tags: Counter[str] = Counter()
         self._runs: list[tuple[str, _Element]] = []
         self._lines: list[tuple[str, int, bool]] = []
+        self._linked_heading: int | None = None
+        self._last_line_tag = ""
 
-    def lines_of(self, html: str) -> list[tuple[str, int]]:
-        """Each line with the length that it counts for.
+    def lines_of(self, html: str) -> tuple[list[tuple[str, int]], bool]:
+        """Each line with the length that it counts for, and whether the page marks an article.
 
-        A line that is mostly links counts for nothing, and so does one outside the article, if the page marks one.
+        A line of links counts for nothing, and so does one outside the article, if the page marks one.
         """
         position = 0
         for markup in MARKUP.finditer(html):
@@ -158,7 +166,8 @@ class _Stripper:
         self._add_text(html[position:])
         self._end_line()
         has_article = any(in_article for _, _, in_article in self._lines)
-        return [(text, length if in_article == has_article else 0) for text, length, in_article in self._lines]
+        lines = [(text, length if in_article == has_article else 0) for text, length, in_article in self._lines]
+        return lines, has_article
 
     def _add_text(self, text: str) -> None:
         if text and not self._open[-1].hides_text():
@@ -194,12 +203,28 @@ class _Stripper:
             self._add_text(" ")
         elif element.tag in BLOCK_TAGS and not (outer.hides_text() and element.hides_text()):
             self._end_line()
-            if element.tag not in LINE_TAGS and not outer.article:
+            if element.tag not in LINE_TAGS:
                 self._lines += [("", 0, False)] * (self._window if element.tag in ARTICLE_TAGS else 1)
 
     def _end_line(self) -> None:
         runs, self._runs = self._runs, []
         if text := " ".join("".join(run for run, _ in runs).split()):
-            in_article = runs[0][1].article
-            mostly_links = 2 * sum(len(run.strip()) for run, element in runs if element.link) > len(text)
-            self._lines.append((text, 0 if mostly_links and not in_article else len(text), in_article))
+            if runs[0][1].article:
+                self._add_article_line(text, runs)
+            else:
+                mostly_links = 2 * sum(len(run.strip()) for run, element in runs if element.link) > len(text)
+                self._lines.append((text, 0 if mostly_links else len(text), False))
+
+    def _add_article_line(self, text: str, runs: list[tuple[str, _Element]]) -> None:
+        """Links without a word beside them count for nothing, unless they are set as prose or head some text."""
+        line_tag = runs[0][1].line_tag
+        unlinked = [run for run, element in runs if not element.link]
+        counts = line_tag in PROSE_TAGS or len(unlinked) == len(runs) or any(map(str.isalnum, "".join(unlinked)))
+        if counts and self._linked_heading is not None:
+            heading = self._lines[self._linked_heading][0]
+            self._lines[self._linked_heading] = (heading, len(heading), True)
+        # Linked headings in a row are teasers, and the text after them is not theirs.
+        is_heading = not counts and line_tag in SUBHEADING_TAGS
+        self._linked_heading = len(self._lines) if is_heading and line_tag != self._last_line_tag else None
+        self._last_line_tag = line_tag
+        self._lines.append((text, len(text) if counts else 0, True))

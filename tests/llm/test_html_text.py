@@ -14,6 +14,12 @@ from tests.llm.corpus import with_clutter
 # All pages here are made up, some with broken markup on purpose.
 LONG, OTHER = "Long enough to be prose. " * 8 + "End.", "Another part of the story. " * 6 + "Done."
 MENU = "<div><ul>" + "<li><a href='/x?a>b'>A section of this site</a>" * 12 + "</ul></div>"
+LINKS = {
+    "a menu": MENU,
+    "a menu in one line": "<div><a href=/a>Home</a> | <a href=/b>News</a></div>",
+    "listed teasers": "<ul>" + f"<li><h3><a href=/a>Another story</a></h3><p><a href=/a>{OTHER}</a></li>" * 2 + "</ul>",
+    "boxed teasers": "<div><h3><a href=/a>Another story</a></h3></div>" * 3,
+}
 
 PAGES = {
     "no hints but density": (
@@ -63,6 +69,22 @@ def test_a_very_long_paragraph_does_not_hide_the_rest_of_a_split_article(length)
     assert LineBlocks().main_text(page) == f"{first}\n{second}"
 
 
+@pytest.mark.parametrize("tag", ["main", "article"])
+@pytest.mark.parametrize("name", LINKS)
+def test_links_inside_the_article_are_a_dive_and_its_short_parts_stay(tag, name):
+    links = LINKS[name]
+    page = f"<{tag}>{links}<h1>Title</h1><div><div><div><p>{LONG}</div></div></div>{links}<p>Ok.{links}</{tag}>"
+    assert LineBlocks().main_text(page) == f"Title\n{LONG}\nOk."
+
+
+def test_links_that_are_part_of_the_article_stay():
+    page = (
+        f"<article><h1><a href=/a>Title</a></h1><section><p>{LONG}</section><section><h2><a href=#b>Part</a></h2>"
+        "<ul><li>See <a href=/c>the whole report</a></ul></section><p><a href=/d>Source</a></article>"
+    )
+    assert LineBlocks().main_text(page) == f"Title\n{LONG}\nPart\nSee the whole report\nSource"
+
+
 @given(st.lists(st.sampled_from("< > <p> </p> <li> <nav> <article> </article> <!-- <script & = ' a \n".split(" "))))
 def test_any_soup_gives_trimmed_lines(parts):
     text = LineBlocks().main_text("".join(parts))
