@@ -7,9 +7,11 @@ adds bands of anchors, which are laid out for the similarity asked for.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywheel.llm.columns import text_of
@@ -23,6 +25,10 @@ from tallywheel.session import materialize_as_table
 
 MIN_SIMILARITY = 0.8
 PIVOT_GROWTH = 4
+# These set the cost and never the result.
+BANDS_PER_TASK = 1 << 20
+CHARS_PER_BATCH = 1 << 23
+TILE_SIDE = 64
 
 
 def with_fingerprint(docs: DataFrame, embedding: EditEmbedding = EditEmbedding(), text: str = "text") -> DataFrame:
@@ -63,18 +69,12 @@ def edit_similarity(left: Column, right: Column) -> Column:
     return similarity(left, right)
 
 
-def reaches_similarity(left: Column, right: Column, min_similarity: float) -> Column:
+def reaches_similarity(pairs: Sequence[tuple[str, str]], min_similarity: float) -> np.ndarray:
     """Whether ``edit_similarity`` is at least ``min_similarity``, which costs far less to tell than its value."""
-
-    @F.arrow_udf("boolean")
-    def reaches(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        pairs = [(a.as_py() or "", b.as_py() or "") for a, b in zip(lefts, rights)]
-        lengths = np.array([max(len(a), len(b), 1) for a, b in pairs], np.int64)
-        limits = np.rint((1 - min_similarity) * lengths).astype(np.int64)
-        limits -= 1 - limits / lengths < min_similarity
-        return pa.array(within_edits(pairs, limits), pa.bool_())
-
-    return reaches(left, right)
+    lengths = np.array([max(len(a), len(b), 1) for a, b in pairs], np.int64)
+    limits = np.rint((1 - min_similarity) * lengths).astype(np.int64)
+    limits -= 1 - limits / lengths < min_similarity
+    return within_edits(pairs, limits)
 
 
 def near_duplicate_classes(
@@ -88,22 +88,33 @@ def near_duplicate_classes(
     Two texts are linked if they are equal, or share a band of either kind and reach ``min_similarity``. Null and empty
     texts are one class. Repeated rows stay, and rows that share an id each go by their own text.
     """
-    texts = docs.select("doc_id", text_of(text).alias("text")).withColumn("node", F.unhex(F.md5("text")))
+    texts = docs.select("doc_id", text_of(text).alias("text")).withColumn("digest", F.unhex(F.md5("text")))
     anchored = AnchorBands.for_similarity(min_similarity).buckets(F.col("text"))
     described = with_fingerprint(texts, embedding).withColumns({"length": F.length("text"), "anchored": anchored})
-    printed = materialize_as_table(described.drop("text"))
-    copies = printed.groupBy("node", "length", "fingerprint", "anchored")
-    distinct = materialize_as_table(copies.agg(F.min("doc_id").alias("least_id")))
+    copies = described.groupBy("digest", "length", "fingerprint", "anchored").agg(F.min("doc_id").alias("least_id"))
+    # A text is named once for each of its bands, and a number takes a fraction of the room of its digest.
+    distinct = materialize_as_table(copies.withColumn("node", F.monotonically_increasing_id()))
 
     walked = F.transform(embedding.bands(F.col("fingerprint")), lambda bits, band: F.xxhash64(band, bits))
-    members = distinct.select("node", "length", F.explode(F.concat(walked, "anchored")).alias("bucket"))
-    shared = materialize_as_table(members.groupBy("bucket").count().where("count > 1").select("bucket"))
-    classes = _verified_classes(materialize_as_table(members.join(shared, "bucket", "semi")), texts, min_similarity)
+    members = _in_shared_buckets(distinct.select("node", "length", F.concat(walked, "anchored").alias("buckets")))
+    wanted = materialize_as_table(distinct.select("node", "digest").join(members.select("node").distinct(), "node"))
+    candidates = texts.select("digest", "text").join(wanted, "digest").dropDuplicates(["digest"])
+    classes = _verified_classes(members, materialize_as_table(candidates.select("node", "text")), min_similarity)
 
     grouped = materialize_as_table(_with_class(distinct.select("node", "least_id"), classes))
     least_ids = grouped.groupBy("component").agg(F.min("least_id").alias("class_id"))
-    named = look_up(grouped, least_ids, "component", spread_by="node")
-    return look_up(printed, named, "node", spread_by="doc_id").select("doc_id", "fingerprint", "class_id")
+    named = look_up(grouped, least_ids, "component", spread_by="node").select("node", "class_id").join(distinct, "node")
+    rows = materialize_as_table(texts.drop("text"))
+    return look_up(rows, named, "digest", spread_by="doc_id").select("doc_id", "fingerprint", "class_id")
+
+
+def _in_shared_buckets(banded: DataFrame) -> DataFrame:
+    """A row for each text and each of its ``buckets`` that another text is in. The bands are shuffled only once."""
+    bands = banded.agg(F.sum(F.size("buckets"))).first()[0] or 0
+    members = banded.select("node", "length", F.explode("buckets").alias("bucket"))
+    gathered = members.repartition(_tasks(banded, bands, BANDS_PER_TASK), "bucket")
+    sized = gathered.withColumn("bucket_size", F.count("*").over(Window.partitionBy("bucket")))
+    return materialize_as_table(sized.where("bucket_size > 1").drop("bucket_size"))
 
 
 def _verified_classes(members: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
@@ -116,8 +127,6 @@ def _verified_classes(members: DataFrame, texts: DataFrame, min_similarity: floa
     links = members.select(F.col("node").alias("left"), F.col("node").alias("right")).where(F.lit(False))
     classes = links.toDF("node", "component")
     members = _in_open_buckets(members, classes)
-    wanted = texts.select("node", "text").join(members.select("node").distinct(), "node", "semi")
-    texts = materialize_as_table(wanted.dropDuplicates(["node"]))
 
     pivots_per_bucket = 1
     while not members.isEmpty():
@@ -127,16 +136,52 @@ def _verified_classes(members: DataFrame, texts: DataFrame, min_similarity: floa
         pivots = members.where(is_pivot).selectExpr("bucket", "node AS left", "component AS own", "length AS own_chars")
         best_case = 1 - F.abs(F.col("length") - F.col("own_chars")) / F.greatest("length", "own_chars", F.lit(1))
         proposed = members.join(pivots, "bucket").where("component != own").where(best_case >= min_similarity)
-        pairs = proposed.selectExpr("left", "node AS right").distinct().join(texts.toDF("right", "right_text"), "right")
-        pairs = pairs.join(texts.toDF("left", "left_text"), "left").repartition("left", "right")
-        passed = pairs.where(reaches_similarity(F.col("left_text"), F.col("right_text"), min_similarity))
-        links = links.union(materialize_as_table(passed.select("left", "right")))
+        pairs = _in_batches(proposed.withColumnRenamed("node", "right"), pivots_per_bucket)
+        links = links.union(materialize_as_table(_similar_pairs(pairs, texts, min_similarity)))
         classes = materialize_as_table(connected_components(links))
         members = _in_open_buckets(members.where(~is_pivot), classes)
         pivots_per_bucket *= PIVOT_GROWTH
     return classes
 
 
+def _in_batches(proposed: DataFrame, pivots_per_bucket: int) -> DataFrame:
+    """Each pair once, with a ``batch`` in which it meets the other pairs that need the same texts.
+
+    A pair goes with the largest bucket that proposes it. The pairs of a bucket are cut into tiles of about
+    ``TILE_SIDE`` pivots and as many members, so a huge bucket spreads out, and whole tiles are dealt into batches.
+    """
+    size_then_name = F.shiftleft("bucket_size", 32).bitwiseOR(F.shiftrightunsigned("bucket", 32))
+    pairs = materialize_as_table(proposed.groupBy("left", "right", "length").agg(F.max(size_then_name).alias("home")))
+    batches = _tasks(pairs, pairs.agg(F.sum("length")).first()[0] or 0, CHARS_PER_BATCH)
+
+    def strip(side: str, texts: Column) -> Column:
+        return F.pmod(F.xxhash64(side), F.ceil(texts / TILE_SIDE))
+
+    size = F.shiftright("home", 32)
+    tile = F.xxhash64("home", strip("left", F.least(size, F.lit(pivots_per_bucket))), strip("right", size))
+    return pairs.select(F.pmod(tile, F.lit(batches)).alias("batch"), "left", "right")
+
+
+def _similar_pairs(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
+    """The pairs that pass the check. A text is sent once to each batch that needs it, not once for each pair."""
+    needed = materialize_as_table(pairs.select("batch", F.explode(F.array("left", "right")).alias("node")).distinct())
+    # A batch is much work in few bytes, so adaptive execution must not merge the partitions.
+    tasks = 1 + (needed.agg(F.max("batch")).first()[0] or 0)
+
+    def check(own_pairs: pa.Table, own_texts: pa.Table) -> pa.Table:
+        text = dict(zip(own_texts["node"].to_pylist(), own_texts["text"].to_pylist()))
+        ends = zip(own_pairs["left"].to_pylist(), own_pairs["right"].to_pylist())
+        passed = reaches_similarity([(text[left], text[right]) for left, right in ends], min_similarity)
+        return own_pairs.select(["left", "right"]).filter(pa.array(passed))
+
+    asked, sent = (rows.repartition(tasks, "batch").groupBy("batch") for rows in (pairs, needed.join(texts, "node")))
+    return asked.cogroup(sent).applyInArrow(check, "left long, right long")
+
+
+def _tasks(rows: DataFrame, amount: int, per_task: int) -> int:
+    return max(rows.sparkSession.sparkContext.defaultParallelism, 1 + amount // per_task)
+
+
 def _in_open_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
     """The members of buckets that still hold more than one class."""
     members = _with_class(members.select("node", "length", "bucket"), classes)
