@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallywheel.models.linear import LeastSquares, LinearModel
 from tallywheel.models.trees import Boosting, Forest, TreeModel
 from tallywheel.operators.features import BASELINE_FEATURES, CATEGORY, MODEL_FEATURES
+from tallywheel.operators.frames import join_null_safe
 from tallywheel.operators.metrics import ACTUAL, PREDICTED
 from tallywheel.operators.splits import TRAIN, side
 from tallywheel.schemas import DEMAND
@@ -30,9 +31,19 @@ class DemandModel:
         scored = self.regressor.predict(rows)
         return scored.withColumn(PREDICTED, F.expm1(PREDICTED)) if self.log_target else scored
 
+    def predict_many(self, rows: DataFrame) -> DataFrame:
+        """``predict`` for a table in which inputs recur: trees are applied once to each. The table is read twice."""
+        if not isinstance(self.regressor, TreeModel):
+            return self.predict(rows)
+        inputs = [name for name in self.input_schema if name in rows.columns]
+        # The inputs are much work in few bytes, so adaptive execution must not merge their partitions.
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        answers = self.predict(rows.select(*inputs).distinct().repartition(tasks))
+        return join_null_safe(rows.drop(PREDICTED), answers.hint("merge"), inputs)
+
     def score(self, rows: DataFrame) -> DataFrame:
-        """``predict`` for rows whose demand is known, which becomes ``actual``."""
-        return self.predict(rows).withColumnRenamed(DEMAND, ACTUAL)
+        """``predict_many`` for rows whose demand is known, which becomes ``actual``."""
+        return self.predict_many(rows).withColumnRenamed(DEMAND, ACTUAL)
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from pyspark import cloudpickle
 from tallywheel.models.demand import DemandModel
 from tallywheel.models.normal_equations import solve
 from tallywheel.models.store import load_model, save_model
-from tallywheel.models.trees import Boosting, Forest
+from tallywheel.models.trees import WEIGHT, Boosting, Forest, TreeModel, bundled
 from tallywheel.operators.frames import small_table
 from tallywheel.session import concurrently
 from tests.plain_fits import rmse
@@ -99,6 +99,42 @@ def test_each_boosting_step_takes_the_learning_rate_of_what_is_left(spark):
     assert np.abs(actual - predicted) == pytest.approx(5 * 0.75**6, abs=1e-5)
 
 
+@pytest.fixture
+def repetitive(spark):
+    """6,000 rows with only 30 combinations of features, and many targets for each."""
+    features = "id % 5 AS x, id % 3 AS y, if(id % 2 = 0, 'a', NULL) AS label"
+    return spark.sql(f"SELECT id, {features}, ln(1 + x * x + 3 * y + id % 14) AS target FROM range(6000)")
+
+
+def test_bundles_hold_every_row_whatever_the_partitioning(repetitive):
+    features = ["x", "y", "label"]
+    bundles = bundled(repetitive, features, "target", 50)
+    assert bundles.count() == 6000 / 50
+    assert rows_of(bundles.groupBy(*features).sum(WEIGHT)) == rows_of(repetitive.groupBy(*features).count())
+    assert rows_of(bundled(repetitive.repartition(7), features, "target", 50)) == rows_of(bundles)
+
+
+def test_boosting_passes_over_bundles_and_grows_the_trees_of_their_rows(spark, repetitive, output_dir):
+    plain = Boosting(trees=3, max_depth=2, learning_rate=0.5, row_share=1.0, feature_share=1.0)
+    by_row, by_bundle = (fit(replace(plain, min_draws=draws), repetitive, ["x", "y"]) for draws in (None, 120))
+    assert predictions(by_bundle, repetitive)[1] == pytest.approx(predictions(by_row, repetitive)[1], abs=1e-9)
+    assert by_bundle.split_gains(spark) == [(*used, pytest.approx(gain)) for *used, gain in by_row.split_gains(spark)]
+
+    by_bundle.save(output_dir)
+    roots = spark.read.parquet(f"{output_dir}/trees-0/data").select("nodeData.*").where("id = 0")
+    assert rows_of(roots.selectExpr("rawCount", "impurityStats[0]")) == [(120, 6000)] * 3
+
+
+@both_ensembles
+def test_trees_are_applied_once_to_each_distinct_input(repetitive, models, name, monkeypatch):
+    rows = repetitive.union(repetitive).selectExpr("*", "1 AS constant")
+    model = DemandModel(models[name], True, dict(rows.select(*NUMERIC, "label").dtypes))
+    expected, predict, seen = rows_of(model.predict(rows)), TreeModel.predict, []
+    monkeypatch.setattr(TreeModel, "predict", lambda trees, given: seen.append(given.count()) or predict(trees, given))
+    assert rows_of(model.predict_many(rows)) == expected
+    assert seen == [30]
+
+
 @pytest.mark.parametrize("learner", [Boosting(trees=3), Forest(trees=3)], ids=LEARNERS)
 def test_a_constant_target_is_predicted_for_anything_unseen(spark, learner):
     schema = "id int, x double, label string, target double"
