@@ -48,11 +48,13 @@ def engineer_features(prepared: DataFrame, series: Sequence[str] = ()) -> DataFr
 
     Lags come first, so an hour without weather still lends its demand to the hours after it.
     """
-    numbered = with_position(prepared, TIME_ORDER, "_position", series)
-    complete = with_row_lags(numbered, DEMAND, LAGS, "_position", series).dropna()
+    numbered = prepared if series else with_position(prepared, TIME_ORDER, "_position")
+    # The windows over a series share one sort if they name one order, and tied rows then keep their places.
+    order = TIME_ORDER if series else ["_position"]
+    complete = with_row_lags(numbered, DEMAND, LAGS, order, series).dropna()
     features = context_features(F.col(TIME), F.col("is_holiday"), F.col(CATEGORY))
     columns = dict.fromkeys([*series, "row_no", *prepared.columns, *features, *LAGS])
-    return with_position(complete, ["_position"], "row_no", series).withColumns(features).select(*columns)
+    return with_position(complete, order, "row_no", series).withColumns(features).select(*columns)
 
 
 def baseline_rows(prepared: DataFrame) -> DataFrame:

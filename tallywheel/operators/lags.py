@@ -18,12 +18,17 @@ STEP = "_step"
 
 
 def with_row_lags(
-    frame: DataFrame, value: str, lags: Mapping[str, int], position: str, series: Sequence[str] = ()
+    frame: DataFrame, value: str, lags: Mapping[str, int], order: str | Sequence[str], series: Sequence[str] = ()
 ) -> DataFrame:
-    """Add, for each name and distance in ``lags``, the value that many rows earlier. Positions are consecutive."""
+    """Add, for each name and distance in ``lags``, the value that many rows earlier.
+
+    Without a series, ``order`` must be one column of consecutive positions.
+    """
+    order = [order] if isinstance(order, str) else order
     if not series:
+        [position] = order
         return _lags_in_blocks(frame.withColumn(STEP, F.col(position)), value, lags)
-    in_order = Window.partitionBy(*series).orderBy(position)
+    in_order = Window.partitionBy(*series).orderBy(*order)
     return frame.withColumns({name: F.lag(value, rows).over(in_order) for name, rows in lags.items()})
 
 

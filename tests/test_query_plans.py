@@ -45,6 +45,10 @@ def test_all_windows_over_a_location_share_one_shuffle(spark, small_dir, plan_of
         assert plan_of(frame).count("Exchange hashpartitioning") == 2
 
 
+def test_the_features_of_a_location_need_one_sort(spark, small_dir, plan_of):
+    assert plan_of(datasets.split_features(spark, small_dir, locations.SERIES)).count("- Sort [") == 1
+
+
 def test_the_kind_of_export_is_filtered_in_the_scan(spark, small_dir, plan_of):
     plan = plan_of(parse_lines(export_lines(RawTables(spark, small_dir).read("raw_files"), TRIP_EXPORT), TRIP_EXPORT))
     assert "EqualTo(file_kind,trips)" in plan
