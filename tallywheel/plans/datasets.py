@@ -14,6 +14,7 @@ from tallywheel.sources.raw import RawTables
 from tallywheel.sources.workspace import Workspace
 
 DEMAND_SOURCES = ("registered_trips", "direct_trips", "weather", "holidays")
+TRIPS_PER_TASK = 500_000
 
 
 def tracking_workspace(
@@ -38,8 +39,12 @@ def hourly(spark: SparkSession, input_dir: str, series: Sequence[str] = ()) -> D
 def prepared(spark: SparkSession, input_dir: str, series: Sequence[str] = ()) -> DataFrame:
     """Hourly demand with calendar, weather and holiday flag."""
     raw, counts = RawTables(spark, input_dir), hourly(spark, input_dir, series)
-    # The windows that follow need each series in one place; gathering it now moves three columns instead of sixteen.
-    return with_context(counts.repartition(*series) if series else counts, raw)
+    if series:
+        # The windows that follow need each series in one place; gathering it now moves three columns instead of
+        # sixteen. Spark would size the tasks by those narrow rows, so they are sized by the trips, which bound them.
+        tasks = max(spark.sparkContext.defaultParallelism, 1 + raw.trips().count() // TRIPS_PER_TASK)
+        counts = counts.repartition(tasks, *series)
+    return with_context(counts, raw)
 
 
 def split_features(spark: SparkSession, input_dir: str, series: Sequence[str] = ()) -> DataFrame:

@@ -10,7 +10,7 @@ from tallywheel.plans import audits, datasets, deliveries, locations, preparatio
 from tallywheel.sources.csv_exports import TRIP_EXPORT, export_lines, parse_lines
 from tallywheel.sources.raw import RawTables
 from tests.awkward_tables import at
-from tests.support import settings, write_raw_tables
+from tests.support import rows_of, settings, write_raw_tables
 
 
 @pytest.fixture
@@ -49,6 +49,15 @@ def test_the_features_of_a_location_need_one_sort(spark, small_dir, plan_of):
     assert plan_of(datasets.split_features(spark, small_dir, locations.SERIES)).count("- Sort [") == 1
 
 
+def test_more_trips_spread_the_locations_over_more_tasks(spark, tmp_path, monkeypatch):
+    folder = write_raw_tables(tmp_path, direct_trips=[(n, at(n % 10), 1, n // 10) for n in range(2000)])
+    expected = rows_of(datasets.prepared(spark, folder, locations.SERIES))
+    monkeypatch.setattr(datasets, "TRIPS_PER_TASK", 50)
+    prepared = datasets.prepared(spark, folder, locations.SERIES)
+    assert prepared.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 3 * 50
+    assert rows_of(prepared) == expected
+
+
 def test_the_kind_of_export_is_filtered_in_the_scan(spark, small_dir, plan_of):
     plan = plan_of(parse_lines(export_lines(RawTables(spark, small_dir).read("raw_files"), TRIP_EXPORT), TRIP_EXPORT))
     assert "EqualTo(file_kind,trips)" in plan
