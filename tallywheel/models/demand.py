@@ -24,11 +24,16 @@ class DemandModel:
     log_target: bool
     input_schema: dict[str, str]
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted``, in rentals, neither rounded nor clamped."""
+    def predict(self, rows: DataFrame, by_cell: bool = False) -> DataFrame:
+        """Add ``predicted``, in rentals, neither rounded nor clamped.
+
+        With ``by_cell``, stored trees are applied once to all rows that they cannot tell apart. That gives the same
+        predictions and suits large tables, but reads the rows twice.
+        """
         if missing := [name for name in self.input_schema if name not in rows.columns]:
             raise ValueError(f"The model needs the columns {', '.join(missing)}.")
-        scored = self.regressor.predict(rows)
+        has_grid = isinstance(self.regressor, TreeModel) and self.regressor.grid is not None
+        scored = self.regressor.predict_by_cell(rows) if by_cell and has_grid else self.regressor.predict(rows)
         return scored.withColumn(PREDICTED, F.expm1(PREDICTED)) if self.log_target else scored
 
     def predict_many(self, rows: DataFrame) -> DataFrame:

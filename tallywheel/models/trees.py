@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywheel.models.encoding import NotEnoughData, OneHot
+from tallywheel.models.grid import Grid
 from tallywheel.operators.frames import expand_copies
 from tallywheel.operators.metrics import PREDICTED
 from tallywheel.session import concurrently, materialize, materialize_as_table, scratch_folder
@@ -44,6 +45,13 @@ class TreeInputs:
         numbers = F.array(*(F.col(name).cast("double") for name in self.numeric))
         return array_to_vector(F.concat(numbers, self.one_hot.flags().cast("array<double>")))
 
+    def grid(self, nodes: DataFrame) -> Grid:
+        """The grid of the stored nodes of some trees. An ensemble cuts an input at fewer than ``max_bins`` values."""
+        splits = nodes.where("leftChild >= 0").selectExpr("split.featureIndex", "split.leftCategoriesOrThreshold[0]")
+        found = sorted(splits.distinct().collect())
+        cuts = {name: [cut for index, cut in found if index == n] for n, name in enumerate(self.numeric)}
+        return Grid(cuts, self.one_hot)
+
     def training_rows(self, train: DataFrame, target: str, min_draws: int | None = None) -> DataFrame:
         """Spark ML samples rows by their position. This arranges them by their content, so that refits agree.
 
@@ -83,11 +91,13 @@ class TreeModel:
     """One boosted ensemble, or the groups of a forest, whose predictions are averaged by their number of trees.
 
     A forest stays within the ``bounds`` of its training targets, also if the sample of a tree came out empty.
+    Spark ML lists the cuts of its trees only in their files, so only a loaded model has a ``grid``.
     """
 
     inputs: TreeInputs
     ensembles: list[GBTRegressionModel | RandomForestRegressionModel]
     bounds: list[float] | None = None
+    grid: Grid | None = None
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted``, in the JVM and without a shuffle."""
@@ -100,6 +110,15 @@ class TreeModel:
             mean = F.least(F.greatest(mean, F.lit(self.bounds[0])), F.lit(self.bounds[1]))
         return scored.withColumn(PREDICTED, mean).drop(VECTOR, *trees)
 
+    def predict_by_cell(self, rows: DataFrame) -> DataFrame:
+        """``predict`` once for each cell of the ``grid`` that holds rows, however many. The rows are read twice."""
+        located, keys = self.grid.with_cell(rows.drop(PREDICTED)), self.grid.keys
+        # The cells are much work in few bytes, so adaptive execution must not merge their partitions.
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        cells = located.select(*keys).distinct().repartitionByRange(tasks, *keys).sortWithinPartitions(*keys)
+        answers = materialize_as_table(self.predict(self.grid.with_inputs(cells)).select(*keys, PREDICTED))
+        return located.join(answers, keys, "left").drop(*keys)
+
     def split_gains(self, spark: SparkSession) -> list[tuple[str, int, float]]:
         """For each input of a boosted model: its splits, and the squared error that they removed."""
         [boosted], folder = self.ensembles, scratch_folder(spark)
@@ -121,8 +140,11 @@ class TreeModel:
 
     @classmethod
     def load(cls, folder: str, content: dict) -> TreeModel:
-        ensembles = [ENSEMBLES[kind].load(f"{folder}/trees-{n}") for n, kind in enumerate(content["ensembles"])]
-        return cls(TreeInputs(content["numeric"], OneHot(**content["one_hot"])), ensembles, content["bounds"])
+        kinds = {f"{folder}/trees-{number}": ENSEMBLES[kind] for number, kind in enumerate(content["ensembles"])}
+        inputs = TreeInputs(content["numeric"], OneHot(**content["one_hot"]))
+        ensembles = [kind.load(path) for path, kind in kinds.items()]
+        nodes = SparkSession.active().read.parquet(*(f"{path}/data" for path in kinds)).select("nodeData.*")
+        return cls(inputs, ensembles, content["bounds"], inputs.grid(nodes))
 
 
 @dataclass(frozen=True)

@@ -35,7 +35,8 @@ def answering(
 
     A request gets none if it is invalid, or if the model's output for it is too large to be a number of rentals.
     """
-    outputs = stored.model.predict(model_inputs(requests, keep)).select(*keep, F.col(PREDICTED).alias("raw_prediction"))
+    scored = stored.model.predict(model_inputs(requests, keep), by_cell=True)
+    outputs = scored.select(*keep, F.col(PREDICTED).alias("raw_prediction"))
     count = whole_count(F.col("raw_prediction"))
     origin = {"model_name": F.lit(stored.name), "model_version": F.lit(str(stored.version))}
     with cached(outputs):

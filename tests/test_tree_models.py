@@ -1,3 +1,4 @@
+import math
 import subprocess
 import sys
 from dataclasses import replace
@@ -6,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark import cloudpickle
 
+from tallywheel.models import grid
 from tallywheel.models.demand import DemandModel
 from tallywheel.models.normal_equations import solve
 from tallywheel.models.store import load_model, save_model
@@ -135,6 +137,40 @@ def test_trees_are_applied_once_to_each_distinct_input(repetitive, models, name,
     assert seen == [30]
 
 
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize(("name", "cells_per_key", "keys"), [("boosting", 2**63 - 1, 1), ("forest", 500, 2)])
+def test_predicting_by_cell_is_exact_on_and_beside_every_cut(
+    spark, models, name, cells_per_key, keys, output_dir, monkeypatch
+):
+    monkeypatch.setattr(grid, "MAX_CELLS_PER_KEY", cells_per_key)
+    fitted = DemandModel(models[name], True, {"x": "double"})
+    save_model(spark, fitted, output_dir)
+    loaded = load_model(spark, output_dir)
+    assert len(loaded.regressor.grid.keys) == keys
+
+    def probes(cuts):
+        beside = [math.nextafter(cut, towards) for cut in cuts for towards in (-math.inf, cut, math.inf)]
+        return [*beside, 0.0, -0.0, 1e300, math.inf, -math.inf, math.nan]
+
+    xs, ys = (probes(loaded.regressor.grid.cuts[feature]) for feature in "xy")
+    points = [(xs[n % len(xs)], y, label) for n, y in enumerate(ys * 2) for label in ("a", "b", "c", "snow", None)]
+    schema = "id int, constant int, x double, y double, label string"
+    rows = small_table(spark, [(n, n % 3, *point) for n, point in enumerate(points)] * 2, schema)
+    by_row, by_cell = fitted.predict(rows), loaded.predict(rows, by_cell=True)
+    assert by_cell.dtypes == by_row.dtypes
+    assert rows_of(by_cell.select("id", "predicted")) == rows_of(by_row.select("id", "predicted"))
+
+
+def test_trees_without_splits_or_labels_predict_by_cell(spark, output_dir):
+    schema = "id int, x double, label string, target double"
+    model = fit(Boosting(trees=2), small_table(spark, [(1, 2.0, None, 7.0)] * 20, schema), ["x"])
+    save_model(spark, DemandModel(model, False, {"x": "double"}), output_dir)
+    loaded = load_model(spark, output_dir)
+    unseen = small_table(spark, [(1, -1e300, "snow", 0.0), (2, 1e300, None, 0.0)], schema)
+    assert rows_of(loaded.predict(unseen, by_cell=True).select("id", "predicted")) == [(1, 7.0), (2, 7.0)]
+    assert loaded.predict(unseen.limit(0), by_cell=True).isEmpty()
+
+
 @pytest.mark.parametrize("learner", [Boosting(trees=3), Forest(trees=3)], ids=LEARNERS)
 def test_a_constant_target_is_predicted_for_anything_unseen(spark, learner):
     schema = "id int, x double, label string, target double"
