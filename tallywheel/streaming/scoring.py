@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywheel.models.store import PRODUCTION, ModelStore
 from tallywheel.plans.serving import answering, deploy_new_model
+from tallywheel.session import cached
 from tallywheel.sources.partitioned_table import PartitionedTable, by_id_range
 from tallywheel.sources.raw import RawTables
 from tallywheel.sources.workspace import Workspace
@@ -38,7 +39,8 @@ def score_requests_stream(
     rejected = rejected_requests(workspace)
 
     def answer_batch(requests: DataFrame, batch_id: int) -> None:
-        with answering(requests.distinct(), production, [REQUEST_ID, "received_at", "target_time"]) as (good, bad):
+        keep = [REQUEST_ID, "received_at", "target_time"]
+        with cached(requests.distinct()) as distinct, answering(distinct, production, keep) as (good, bad):
             rejected.append(bad, batch_id, unless_stored=[REQUEST_ID])
             answers.append(good, batch_id, unless_stored=[REQUEST_ID])
 

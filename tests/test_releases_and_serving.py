@@ -3,6 +3,7 @@ from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from tallywheel.cli import jobs, main
 from tallywheel.models.store import CANDIDATE, PRODUCTION, ModelNotFound, ModelStore
@@ -132,6 +133,15 @@ def test_streamed_requests_are_answered_once_across_restarts(spark, tmp_path, ou
     assert rows_of(rejected) == sorted([*invalid, (huge, "raw_prediction", "out_of_range")])
 
 
+def test_a_streamed_batch_of_requests_is_read_once(spark, awkward_dir, output_dir, store, monkeypatch):
+    store.promote(store.register(last_hour_plus(0.0), {}))
+    start, started = DataStreamWriter.start, []
+    monkeypatch.setattr(DataStreamWriter, "start", lambda writer: started.append(start(writer)) or started[-1])
+    scoring.score_requests_stream(spark, awkward_dir, output_dir)
+    [query] = started
+    assert sum(batch.numInputRows for batch in query.recentProgress) == len(awkward_tables()["prediction_requests"])
+
+
 def test_a_request_that_overflows_the_log_model_fails_no_other(spark, medium_dir, output_dir, store):
     demand_models.train_demand_model(spark, medium_dir, output_dir, recipe="ridge_log")
     store.promote()
