@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from tallywheel.models.store import ModelStore
+from tallywheel.models.trees import TreeModel
 from tallywheel.plans import monitoring, serving
 from tallywheel.sources.workspace import TableNotFound, Workspace
 from tests.awkward_tables import at, awkward_tables
@@ -51,6 +52,16 @@ def test_served_answers_meet_the_rentals_that_happened(spark, tmp_path, output_d
     assert rows_of(compared.select("request_id", "actual")) == [(0, 2), (1, 2), (2, 0), (3, 1)]
 
 
+def test_requests_that_the_trees_cannot_tell_apart_are_scored_once_and_all_counted(spark, tmp_path, monkeypatch):
+    # The lags all differ, but lie beyond those that the model was trained on.
+    requests = [(serial, at(0), at(100), "clear", None, 1e6 + serial, 2e6 + serial) for serial in range(500)]
+    folder = write_raw_tables(tmp_path, **awkward_tables() | {"prediction_requests": requests})
+    predict, seen = TreeModel.predict, []
+    monkeypatch.setattr(TreeModel, "predict", lambda trees, given: seen.append(given.count()) or predict(trees, given))
+    assert rows_of(monitoring.deploy_and_measure_accuracy(spark, folder).select("request_count")) == [(500,)]
+    assert seen[-1] == 1
+
+
 @pytest.mark.parametrize("job", [monitoring.reproduce_production_run, monitoring.deploy_and_measure_accuracy])
 def test_nothing_to_train_on_gives_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()
