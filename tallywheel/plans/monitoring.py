@@ -17,7 +17,7 @@ from tallywheel.plans.deliveries import delivered_updates
 from tallywheel.plans.demand_models import train_chosen
 from tallywheel.plans.guards import empty_if_untrainable
 from tallywheel.schemas import DEMAND, TIME
-from tallywheel.session import materialize_as_table
+from tallywheel.session import cached, materialize_as_table
 from tallywheel.sources.raw import RawTables
 from tallywheel.sources.workspace import TableNotFound, Workspace
 
@@ -111,5 +111,7 @@ def served_prediction_accuracy(spark: SparkSession, input_dir: str, output_dir:
 def deploy_and_measure_accuracy(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and promote the demand model, answer the requests with it, and report how good the answers were."""
     folder = Workspace(spark, output_dir).path
-    serving.deploy_and_score_requests(spark, input_dir, folder)
-    return served_prediction_accuracy(spark, input_dir, folder)
+    # Training and the comparison both start from the hourly counts, and so share one pass over the trips.
+    with cached(datasets.hourly(spark, input_dir)):
+        serving.deploy_and_score_requests(spark, input_dir, folder)
+        return served_prediction_accuracy(spark, input_dir, folder)

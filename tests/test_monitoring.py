@@ -3,10 +3,12 @@ from math import sqrt
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallywheel.models.store import ModelStore
 from tallywheel.models.trees import TreeModel
 from tallywheel.plans import monitoring, serving
+from tallywheel.sources.raw import RawTables
 from tallywheel.sources.workspace import TableNotFound, Workspace
 from tests.awkward_tables import at, awkward_tables
 from tests.plain_fits import split_in_time
@@ -62,6 +64,15 @@ def test_requests_that_the_trees_cannot_tell_apart_are_scored_once_and_all_count
     assert seen[-1] == 1
 
 
+def test_training_and_the_comparison_share_one_pass_over_the_trips(spark, awkward_dir, monkeypatch):
+    timed = RawTables(spark, awkward_dir).trips().dropna(subset=["datetime"]).count()
+    trips, reads = RawTables.trips, spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda time: reads.add(int(time is not None)) or True, "boolean")
+    monkeypatch.setattr(RawTables, "trips", lambda raw: trips(raw).where(counted("datetime")))
+    assert not monitoring.deploy_and_measure_accuracy(spark, awkward_dir).isEmpty()
+    assert reads.value == timed
+
+
 @pytest.mark.parametrize("job", [monitoring.reproduce_production_run, monitoring.deploy_and_measure_accuracy])
 def test_nothing_to_train_on_gives_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()
