@@ -78,12 +78,12 @@ class PartitionedTable:
     ) -> None:
         """Add rows, except those whose key ``unless_stored`` is in their partition already.
 
-        Stored rows are rewritten only to compact a partition that many appends have left in pieces.
+        Stored rows are rewritten only to compact a partition that many appends have left in pieces. Looking up keys
+        reads the rows twice, so they must be repeatable, and should be cached if they are costly.
         """
         if self._has_applied(batch_id):
             return
-        if unless_stored:
-            rows = materialize(rows)
+        if unless_stored and self.exists():
             rows = rows.join(self._read(self._partitions_of(rows)), list(unless_stored), "left_anti")
         fragmented = {part for part, numbers in self._state()["layout"].items() if len(numbers) >= MAX_PIECES}
         rows = rows.select(*self._empty.columns).union(self._read(fragmented))

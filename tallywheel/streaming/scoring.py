@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywheel.models.store import PRODUCTION, ModelStore
 from tallywheel.plans.serving import answering, deploy_new_model
-from tallywheel.session import cached
+from tallywheel.session import materialize, materialize_as_table
 from tallywheel.sources.partitioned_table import PartitionedTable, by_id_range
 from tallywheel.sources.raw import RawTables
 from tallywheel.sources.workspace import Workspace
@@ -40,8 +40,8 @@ def score_requests_stream(
 
     def answer_batch(requests: DataFrame, batch_id: int) -> None:
         keep = [REQUEST_ID, "received_at", "target_time"]
-        with cached(requests.distinct()) as distinct, answering(distinct, production, keep) as (good, bad):
-            rejected.append(bad, batch_id, unless_stored=[REQUEST_ID])
+        with answering(materialize_as_table(requests.distinct()), production, keep) as (good, bad):
+            rejected.append(materialize(bad), batch_id, unless_stored=[REQUEST_ID])
             answers.append(good, batch_id, unless_stored=[REQUEST_ID])
 
     drain(RawTables(spark, input_dir).stream("prediction_requests", files_per_batch), answers.path, answer_batch)

@@ -11,7 +11,7 @@ from tallywheel.plans import demand_models, serving
 from tallywheel.plans.releases import Releases, rebuild_all_outputs
 from tallywheel.sources.workspace import Workspace
 from tallywheel.streaming import scoring
-from tests.awkward_tables import awkward_tables
+from tests.awkward_tables import at, awkward_tables
 from tests.plain_fits import feature_rows
 from tests.support import (
     assert_same_table,
@@ -142,6 +142,20 @@ def test_a_streamed_batch_of_requests_is_read_once(spark, awkward_dir, output_di
     assert sum(batch.numInputRows for batch in query.recentProgress) == len(awkward_tables()["prediction_requests"])
 
 
+def test_streamed_answers_are_stored_without_a_copy_on_the_way(spark, tmp_path, output_dir, store, monkeypatch):
+    requests = [(serial, at(0), at(1), "clear", None, float(serial), 0.0) for serial in range(30)]
+    folder = tmp_path / "in"
+    store.promote(store.register(last_hour_plus(0.0), {}))
+    frame = type(spark.range(0))
+    checkpoint, copied = frame.checkpoint, set()
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: copied.update(rows.columns) or checkpoint(rows))
+    for batch in (requests[:20], requests[10:] * 2):
+        land(folder, "prediction_requests", batch)
+        answers = scoring.score_requests_stream(spark, str(folder), output_dir)
+    assert rows_of(answers.select("request_id", "predicted_total_count")) == [(serial, serial) for serial in range(30)]
+    assert "raw_prediction" not in copied
+
+
 def test_a_request_that_overflows_the_log_model_fails_no_other(spark, medium_dir, output_dir, store):
     demand_models.train_demand_model(spark, medium_dir, output_dir, recipe="ridge_log")
     store.promote()
