@@ -1,4 +1,4 @@
-"""Boosted trees and random forests on numeric features and one category, fitted and applied by Spark ML."""
+"""Boosted trees and random forests on numeric features and one category, fitted by Spark ML."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallywheel.models.encoding import NotEnoughData, OneHot
 from tallywheel.models.grid import Grid
+from tallywheel.models.leaves import MAX_INDEXED_DEPTH, LeafIndex
 from tallywheel.operators.frames import expand_copies
 from tallywheel.operators.metrics import PREDICTED
 from tallywheel.session import concurrently, materialize, materialize_as_table, scratch_folder
@@ -41,9 +42,12 @@ class TreeInputs:
     def names(self) -> list[str]:
         return [*self.numeric, *self.one_hot.names]
 
-    def vector(self) -> Column:
+    def array(self) -> Column:
         numbers = F.array(*(F.col(name).cast("double") for name in self.numeric))
-        return array_to_vector(F.concat(numbers, self.one_hot.flags().cast("array<double>")))
+        return F.concat(numbers, self.one_hot.flags().cast("array<double>"))
+
+    def vector(self) -> Column:
+        return array_to_vector(self.array())
 
     def grid(self, nodes: DataFrame) -> Grid:
         """The grid of the stored nodes of some trees. An ensemble cuts an input at fewer than ``max_bins`` values."""
@@ -86,21 +90,39 @@ def bundled(rows: DataFrame, features: Sequence[str], target: str, size: int) ->
     return dealt.groupBy(*features, "_bundle").agg(mean.alias(target), F.count("*").alias(WEIGHT)).drop("_bundle")
 
 
+def _stored_nodes(spark: SparkSession, *folders: str) -> DataFrame:
+    return spark.read.parquet(*(f"{folder}/data" for folder in folders)).select("treeID", "nodeData.*")
+
+
+def _nodes(spark: SparkSession, boosted: GBTRegressionModel) -> DataFrame:
+    folder = scratch_folder(spark)
+    boosted.save(folder)
+    return _stored_nodes(spark, folder)
+
+
+def _can_index(ensemble: GBTRegressionModel | RandomForestRegressionModel) -> bool:
+    return isinstance(ensemble, GBTRegressionModel) and ensemble.getMaxDepth() <= MAX_INDEXED_DEPTH
+
+
 @dataclass(frozen=True)
 class TreeModel:
     """One boosted ensemble, or the groups of a forest, whose predictions are averaged by their number of trees.
 
     A forest stays within the ``bounds`` of its training targets, also if the sample of a tree came out empty.
     Spark ML lists the cuts of its trees only in their files, so only a loaded model has a ``grid``.
+    Shallow boosted trees are applied through an index of their ``leaves``, all others by Spark ML.
     """
 
     inputs: TreeInputs
     ensembles: list[GBTRegressionModel | RandomForestRegressionModel]
     bounds: list[float] | None = None
     grid: Grid | None = None
+    leaves: LeafIndex | None = None
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted``, in the JVM and without a shuffle."""
+        """Add ``predicted``, without a shuffle."""
+        if self.leaves:
+            return rows.withColumn(PREDICTED, self.leaves.prediction(self.inputs.array()))
         trees = {ensemble.getPredictionCol(): ensemble.getNumTrees for ensemble in self.ensembles}
         scored = rows.withColumn(VECTOR, self.inputs.vector())
         for ensemble in self.ensembles:
@@ -121,9 +143,8 @@ class TreeModel:
 
     def split_gains(self, spark: SparkSession) -> list[tuple[str, int, float]]:
         """For each input of a boosted model: its splits, and the squared error that they removed."""
-        [boosted], folder = self.ensembles, scratch_folder(spark)
-        boosted.save(folder)
-        nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").where("leftChild >= 0")
+        [boosted] = self.ensembles
+        nodes = _nodes(spark, boosted).where("leftChild >= 0")
         # The first tree is applied in full. The others are fitted to twice the residual and applied in part.
         share = F.when(F.col("treeID") == 0, 1.0).otherwise(boosted.getStepSize() * (1 - boosted.getStepSize()))
         rows = F.col("impurityStats")[0]
@@ -143,8 +164,9 @@ class TreeModel:
         kinds = {f"{folder}/trees-{number}": ENSEMBLES[kind] for number, kind in enumerate(content["ensembles"])}
         inputs = TreeInputs(content["numeric"], OneHot(**content["one_hot"]))
         ensembles = [kind.load(path) for path, kind in kinds.items()]
-        nodes = SparkSession.active().read.parquet(*(f"{path}/data" for path in kinds)).select("nodeData.*")
-        return cls(inputs, ensembles, content["bounds"], inputs.grid(nodes))
+        nodes = _stored_nodes(SparkSession.active(), *kinds)
+        leaves = LeafIndex.of(nodes, ensembles[0].treeWeights) if _can_index(ensembles[0]) else None
+        return cls(inputs, ensembles, content["bounds"], inputs.grid(nodes), leaves)
 
 
 @dataclass(frozen=True)
@@ -185,7 +207,9 @@ class Boosting:
             # Every task carries the trees since the last checkpoint.
             checkpointInterval=5,
         )
-        return TreeModel(inputs, [estimator.fit(inputs.training_rows(train, target, self.min_draws))])
+        boosted = estimator.fit(inputs.training_rows(train, target, self.min_draws))
+        leaves = LeafIndex.of(_nodes(train.sparkSession, boosted), boosted.treeWeights) if _can_index(boosted) else None
+        return TreeModel(inputs, [boosted], leaves=leaves)
 
 
 @dataclass(frozen=True)

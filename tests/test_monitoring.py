@@ -3,6 +3,7 @@ from math import sqrt
 from pathlib import Path
 
 import pytest
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import functions as F
 
 from tallywheel.models.store import ModelStore
@@ -64,6 +65,13 @@ def test_requests_that_the_trees_cannot_tell_apart_are_scored_once_and_all_count
     assert seen[-1] == 1
 
 
+def test_requests_are_answered_without_walking_down_every_tree(spark, tmp_path, monkeypatch):
+    requests = [(serial, at(0), at(100), "clear", None, float(serial), float(serial % 7)) for serial in range(50)]
+    folder = write_raw_tables(tmp_path, **awkward_tables() | {"prediction_requests": requests})
+    monkeypatch.setattr(GBTRegressionModel, "transform", lambda *_: pytest.fail("The trees were walked."))
+    assert rows_of(monitoring.deploy_and_measure_accuracy(spark, folder).select("request_count")) == [(50,)]
+
+
 def test_training_and_the_comparison_share_one_pass_over_the_trips(spark, awkward_dir, monkeypatch):
     timed = RawTables(spark, awkward_dir).trips().dropna(subset=["datetime"]).count()
     trips, reads = RawTables.trips, spark.sparkContext.accumulator(0)

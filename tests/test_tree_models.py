@@ -11,7 +11,7 @@ from tallywheel.models import grid
 from tallywheel.models.demand import DemandModel
 from tallywheel.models.normal_equations import solve
 from tallywheel.models.store import load_model, save_model
-from tallywheel.models.trees import WEIGHT, Boosting, Forest, TreeModel, bundled
+from tallywheel.models.trees import VECTOR, WEIGHT, Boosting, Forest, TreeModel, bundled
 from tallywheel.operators.frames import small_table
 from tallywheel.session import concurrently
 from tests.plain_fits import rmse
@@ -161,6 +161,34 @@ def test_predicting_by_cell_is_exact_on_and_beside_every_cut(
     assert rows_of(by_cell.select("id", "predicted")) == rows_of(by_row.select("id", "predicted"))
 
 
+def walked(model, rows):
+    """What Spark ML predicts by walking down each boosted tree."""
+    [boosted] = model.ensembles
+    scored = boosted.transform(rows.withColumn(VECTOR, model.inputs.vector()))
+    return [vote for _, vote in rows_of(scored.select("id", boosted.getPredictionCol()))]
+
+
+def test_looking_leaves_up_agrees_with_walking_on_and_beside_every_cut(spark, models):
+    model, extremes = models["boosting"], [0.0, -0.0, 1e300, math.inf, -math.inf, math.nan]
+    xs, ys = (
+        [math.nextafter(cut, towards) for cut in cuts for towards in (-math.inf, cut, math.inf)] + extremes
+        for cuts in (model.leaves.cuts[0], model.leaves.cuts[1])
+    )
+    points = [(x, y) for x in xs for y in ys]
+    labels = np.random.default_rng(0).choice(["a", "b", "c", "snow", None], len(points))
+    schema = "id int, x double, y double, constant int, label string, target double"
+    rows = small_table(spark, [(n, *point, 1, labels[n], 0.0) for n, point in enumerate(points)], schema)
+    assert predictions(model, rows)[1] == pytest.approx(walked(model, rows), abs=1e-12)
+
+
+@pytest.mark.parametrize(("depth", "is_indexed"), [(6, True), (7, False)])
+def test_every_leaf_of_a_full_tree_is_reached(spark, depth, is_indexed):
+    rows = spark.sql(f"SELECT id, id AS x, 'a' AS label, double(id) AS target FROM range({2**depth})")
+    model = fit(Boosting(trees=1, max_depth=depth, row_share=1.0, feature_share=1.0), rows, ["x"])
+    assert (model.leaves is not None) == is_indexed
+    assert predictions(model, rows)[1].tolist() == list(range(2**depth))
+
+
 def test_trees_without_splits_or_labels_predict_by_cell(spark, output_dir):
     schema = "id int, x double, label string, target double"
     model = fit(Boosting(trees=2), small_table(spark, [(1, 2.0, None, 7.0)] * 20, schema), ["x"])
@@ -187,3 +215,9 @@ def test_a_forest_on_one_row_predicts_that_row(spark):
 def test_task_helpers_load_where_the_package_is_not_installed(tmp_path):
     loader = "import pickle, sys; sys.modules['tallywheel'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", loader], input=cloudpickle.dumps(solve), cwd=tmp_path, check=True)
+
+
+def test_a_leaf_index_loads_where_the_package_is_not_installed(models, tmp_path):
+    loader = "import pickle, sys; sys.modules['tallywheel'] = None; pickle.load(sys.stdin.buffer)"
+    shipped = cloudpickle.dumps(models["boosting"].leaves)
+    subprocess.run([sys.executable, "-c", loader], input=shipped, cwd=tmp_path, check=True)
